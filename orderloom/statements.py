@@ -1,0 +1,16 @@
+"""What each query returns, stated in plain SQL.
+
+A query whose result is exact has a file ``sql/<its name>.sql`` in its package. The files are
+written for DuckDB over views named after the tables, for clarity and not for scale, and the tests
+compare the queries with them.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+
+def statements() -> dict[str, str]:
+    """The SQL of every query that has some, by the query's name."""
+    files = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
+    return {file.stem: file.read_text(encoding="utf-8") for file in files}
