@@ -15,6 +15,7 @@ from orderloom.schemas import ARCHIVE_LINES, LAKE_ORDERS, TEXT, Table
 from orderloom.session import set_if_unset
 from orderloom.sources.files import Location
 from orderloom.sources.literals import literal_rows
+from orderloom.sources.scratch import new_folder
 
 GOOD, BAD, BLANK = "good", "bad", "blank"
 
@@ -49,6 +50,13 @@ def as_file_text(line: str = "line") -> Column:
     return F.replace(F.col(line), F.lit("\n"), F.lit("\r")).alias("value")
 
 
+def restore_files(lines: DataFrame) -> str:
+    """Write a table of archive lines out as files in the shared folder, and return where."""
+    folder = new_folder(lines.sparkSession, "archive")
+    lines.select(as_file_text()).write.text(folder)
+    return folder
+
+
 def with_object(lines: DataFrame, fields: StructType | MapType) -> DataFrame:
     """Add each line's JSON ``object``, which is null unless the line is one object and no more."""
     set_if_unset(lines.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.lake import audit, compaction, extracts
-from orderloom.lake.lines import as_file_text, read_lines
+from orderloom.lake.lines import read_lines, restore_files
 from orderloom.schemas import (
     ARCHIVE_LINES,
     ARCHIVE_RECORDS,
@@ -20,13 +20,6 @@ from orderloom.sources.tables import read_table
 from orderloom.vault.model import Vault
 
 
-def restore_archive(spark: SparkSession, data_dir: str) -> str:
-    """Write the data folder's archive lines out as JSON Lines files, and return their folder."""
-    folder = new_folder(spark, "archive")
-    read_table(spark, data_dir, ARCHIVE_LINES).select(as_file_text()).write.text(folder)
-    return folder
-
-
 def archive_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the vault's last five minutes of orders, and return the extract read back."""
     archive = extracts.Archive(new_folder(spark, "archive"))
@@ -48,8 +41,8 @@ def archive_backfill_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the archive's files into the Parquet table, and return that table."""
-    lake = working_store(spark)
-    compaction.compact(lake, read_lines(spark, restore_archive(spark, data_dir)))
+    archive, lake = restore_files(read_table(spark, data_dir, ARCHIVE_LINES)), working_store(spark)
+    compaction.compact(lake, read_lines(spark, archive))
     return lake.read(LAKE_ORDERS)
 
 

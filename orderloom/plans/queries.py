@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.lake.extracts import Archive
-from orderloom.lake.queries import restore_archive
+from orderloom.lake.lines import restore_files
 from orderloom.operators.skew import equi_join
 from orderloom.plans.city_stats import refresh_city_stats
 from orderloom.plans.ingestion import archive_last_load, run_ingestion
-from orderloom.schemas import CITY_STATS, LAKE_ORDERS, MART_ORDERS, STAGING_ORDERS, VAULT_TABLES
+from orderloom.schemas import (
+    ARCHIVE_LINES,
+    CITY_STATS,
+    LAKE_ORDERS,
+    MART_ORDERS,
+    STAGING_ORDERS,
+    VAULT_TABLES,
+)
 from orderloom.sources.scratch import new_folder, scratch_scope
 from orderloom.sources.store import working_store
 from orderloom.sources.tables import read_table, table_path
@@ -27,8 +34,9 @@ def ingestion_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the average check per city from the archive, and return the published table."""
-    results = working_store(spark)
-    refresh_city_stats(restore_archive(spark, data_dir), working_store(spark), results)
+    archive = restore_files(read_table(spark, data_dir, ARCHIVE_LINES))
+    lake, results = working_store(spark), working_store(spark)
+    refresh_city_stats(archive, lake, results)
     return results.read(CITY_STATS)
 
 

@@ -80,7 +80,7 @@ class Database:
         share = whole.rows / self.connections
         cuts, filled = [], 0
         for piece in self._refine(table, key, whole, share / 4):
-            if filled >= share * (len(cuts) + 1):
+            if filled and filled >= share * (len(cuts) + 1):
                 cuts.append(piece.low)
             filled += piece.rows
         if not cuts:

@@ -42,7 +42,12 @@ class Location:
         return bool(self._fs.globStatus(self._hadoop_path))
 
     def names(self) -> list[str]:
-        return [child.getPath().getName() for child in self._fs.listStatus(self._hadoop_path)]
+        """What is in the folder; nothing if it is missing."""
+        children = self._fs.listStatus(self._hadoop_path) if self.exists() else []
+        return [child.getPath().getName() for child in children]
+
+    def size(self) -> int:
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._hadoop_path)

@@ -14,22 +14,26 @@ A store has one writer at a time; a second one is refused when it commits.
 from __future__ import annotations
 
 import json
+import math
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
-from typing import Any
+from typing import Any, TypedDict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.picks import last_per_key
-from orderloom.operators.sizing import in_full_files
+from orderloom.operators.sizing import TARGET_FILE_BYTES, in_full_files
 from orderloom.schemas import LONG, Table
 from orderloom.sources.files import Location, Written, read_files, unique_name, write_new
 from orderloom.sources.scratch import new_folder
 from orderloom.sources.tables import table_path
 
+# A table that has this many folders smaller than a full file gets them merged on its next append.
+MAX_SMALL_FOLDERS = 32
+
 _VERSION = "_store_version"
 
 
@@ -37,6 +41,13 @@ class ConcurrentWrite(RuntimeError):
     """Another writer committed to the store first."""
 
 
+class Part(TypedDict):
+    """Files of a table: an own folder, relative to the root, or adopted ones of unknown size."""
+
+    path: str
+    bytes: int | None
+
+
 class Snapshot:
     """A store's tables at one commit, with the small JSON ``facts`` that were saved beside them."""
 
@@ -44,14 +55,11 @@ class Snapshot:
         self.root = root
         self.version = version
         self.facts: dict[str, Any] = deepcopy(manifest["facts"])
-        self._parts: dict[str, dict[str, str]] = deepcopy(manifest["tables"])
+        self._tables: dict[str, dict[str, Part]] = deepcopy(manifest["tables"])
 
     def folders(self, table: Table) -> list[str]:
         """Where the table's files are, for tools that read them directly."""
-        return [
-            path if ":" in path else (self.root / path).path
-            for path in self._parts.get(table.name, {}).values()
-        ]
+        return [self._path(part) for part in self._tables.get(table.name, {}).values()]
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never written."""
@@ -62,12 +70,26 @@ class Snapshot:
         rows = read_files(spark, folders, versioned, table.format).fillna({_VERSION: 0})
         return last_per_key(rows, table.key, [_VERSION]).select(*table.columns)
 
+    def unused_folders(self) -> list[str]:
+        """Folders that were replaced or never committed.
+
+        The store doesn't delete them: only its owner knows when the last reader has finished, and
+        that no transaction is under way.
+        """
+        parts = [part for table in self._tables.values() for part in table.values()]
+        used = {"/".join(part["path"].split("/")[:2]) for part in parts}
+        folders = [f"{name}/{f}" for name in self._tables for f in (self.root / name).names()]
+        return [(self.root / folder).path for folder in sorted(set(folders) - used)]
+
+    def _path(self, part: Part) -> str:
+        return part["path"] if part["bytes"] is None else (self.root / part["path"]).path
+
 
 class Transaction(Snapshot):
     """The next commit of a store. It reads its own writes; nobody else sees them yet."""
 
     def __init__(self, base: Snapshot):
-        self._base = {"tables": base._parts, "facts": base.facts}
+        self._base = {"tables": base._tables, "facts": base.facts}
         super().__init__(base.root, base.version + 1, self._base)
 
     def append(self, table: Table, rows: DataFrame, **measures: Column) -> Written:
@@ -75,6 +97,8 @@ class Transaction(Snapshot):
 
         Columns beyond the declared ones are stored too, and are read by declaring them.
         """
+        if len(self._own_parts(table, TARGET_FILE_BYTES)) >= MAX_SMALL_FOLDERS:
+            self.compact(table, TARGET_FILE_BYTES)
         if table.key:
             rows = rows.withColumn(_VERSION, F.lit(self.version).cast(LONG))
         written = write_new(rows, self.root / table.name, table.format, **measures)
@@ -86,7 +110,7 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame, **measures: Column) -> Written:
         """Make the rows the table's whole contents. They may be computed from the table itself."""
-        self._parts.pop(table.name, None)
+        self._tables.get(table.name, {}).clear()
         return self.append(table, rows, **measures)
 
     def replace_partitions(self, table: Table, rows: DataFrame, by: str) -> None:
@@ -99,15 +123,21 @@ class Transaction(Snapshot):
     def adopt(self, table: Table, path: str) -> None:
         """Add existing files to a table without copying them. They are never changed."""
         absolute = Location(self.root.spark, path).absolute()
-        self._parts.setdefault(table.name, {})[absolute] = absolute
+        self._tables.setdefault(table.name, {})[absolute] = Part(path=absolute, bytes=None)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite the many small folders that frequent commits leave as one."""
-        if len(self.folders(table)) > 1:
-            self.replace(table, in_full_files(self.read(table)))
+    def compact(self, table: Table, smaller_than: float = math.inf) -> None:
+        """Merge a Parquet table's own folders, dropping the rows that newer ones have replaced."""
+        names = self._own_parts(table, smaller_than)
+        if len(names) < 2:
+            return
+        folders = [self._path(self._tables[table.name].pop(name)) for name in names]
+        rows = self.root.spark.read.option("mergeSchema", "true").parquet(*folders)
+        rows = last_per_key(rows, table.key, [_VERSION]) if table.key else rows
+        merged = write_new(in_full_files(rows), self.root / table.name)
+        self._list(table, unique_name(), merged.location)
 
     def commit(self) -> None:
-        manifest = {"tables": self._parts, "facts": self.facts}
+        manifest = {"tables": self._tables, "facts": self.facts}
         if manifest == self._base:
             return
         try:
@@ -115,10 +145,13 @@ class Transaction(Snapshot):
         except FileExistsError as taken:
             raise ConcurrentWrite(f"{self.root.path} changed during the transaction") from taken
 
-    def _list(self, table: Table, part: str, folder: Location) -> None:
-        """Own folders are listed relative to the root, so that a store can be moved."""
+    def _list(self, table: Table, name: str, folder: Location) -> None:
         relative = folder.path.removeprefix(f"{self.root.path}/")
-        self._parts.setdefault(table.name, {})[part] = relative
+        self._tables.setdefault(table.name, {})[name] = Part(path=relative, bytes=folder.size())
+
+    def _own_parts(self, table: Table, smaller_than: float) -> list[str]:
+        parts = self._tables.get(table.name, {}) if table.format == "parquet" else {}
+        return [name for name, part in parts.items() if (part["bytes"] or math.inf) < smaller_than]
 
 
 class Store:
@@ -159,10 +192,6 @@ class Store:
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
 
-def _manifest_file(root: Location, version: int) -> Location:
-    return root / f"_commits/{version:012d}.json"
-
-
 def working_store(spark: SparkSession, data_dir: str | None = None, *tables: Table) -> Store:
     """A new store in the shared folder that starts with the given tables of a data folder."""
     store = Store(spark, new_folder(spark, "store"))
@@ -178,3 +207,7 @@ def publish(store: Store, name: str, rows: DataFrame, format: str = "parquet") -
     with store.transaction() as transaction:
         transaction.replace(table, rows)
     return transaction.read(table)
+
+
+def _manifest_file(root: Location, version: int) -> Location:
+    return root / f"_commits/{version:012d}.json"
