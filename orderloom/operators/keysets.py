@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.sizing import input_bytes, reads_little
+from orderloom.sources.scratch import reusable
 
 # The filter is at most this many 64-bit words, whatever the number of keys: 32 MB of payload.
 # It lets about one in a hundred other keys through at ten million keys, and degrades gently.
@@ -42,10 +43,13 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 
 def absent_from_sequence(rows: DataFrame, stored: DataFrame, number: str) -> DataFrame:
-    """``absent_from`` for a number that grows over time, so that older files are not even read."""
+    """``absent_from`` for a number that grows over time.
+
+    Older files are not even read. The overlap is usually tiny, and then nothing is shuffled.
+    """
     if not reads_little(stored):
         low, high = rows.agg(F.min(number), F.max(number)).first()
-        stored = stored.where(F.col(number).between(low, high))
+        stored = reusable(stored.select(number).where(F.col(number).between(low, high)))
     return absent_from(rows, stored, number)
 
 

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+MIN_FILE_BYTES = 8 * 1024 * 1024
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -25,6 +26,10 @@ def reads_little(rows: DataFrame) -> bool:
 
 
 def in_full_files(rows: DataFrame) -> DataFrame:
-    """Merge the partitions of rows read from Parquet, so that they are written as large files."""
-    files = math.ceil(input_bytes(rows) / TARGET_FILE_BYTES)
-    return rows.coalesce(min(max(files, 1), 2**31 - 1))
+    """Merge the partitions of rows read from Parquet, so that they are written as large files.
+
+    A table of middling size gets smaller files rather than leaving cores idle.
+    """
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    files = max(1, math.ceil(size / TARGET_FILE_BYTES), min(cores, size // MIN_FILE_BYTES))
+    return rows.coalesce(min(files, 2**31 - 1))

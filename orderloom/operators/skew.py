@@ -87,12 +87,13 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a dimension that has one row, or a few, per key.
 
-    A small dimension is left to Spark to broadcast. Otherwise the facts of a hot key are salted
-    and only its dimension rows are copied. ``skew_of`` names cheaper rows to look for hot keys in,
-    usually the stored table that the facts come from.
+    A dimension within Spark's broadcast threshold is broadcast; pass an aggregate that is likely
+    to be small as ``reusable``, so that its true size is known. Beyond the threshold, the facts of
+    a hot key are salted and only its dimension rows are copied. ``skew_of`` names cheaper rows to
+    look for hot keys in, usually the stored table that the facts come from.
     """
     if reads_little(dimension):
-        return equi_join(facts, dimension, keys, how, nulls_match)
+        return equi_join(facts, F.broadcast(dimension), keys, how, nulls_match)
     hot = find_hot_keys(facts if skew_of is None else skew_of, keys)
     if not hot:
         return equi_join(facts, dimension, keys, how, nulls_match)

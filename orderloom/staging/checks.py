@@ -13,6 +13,7 @@ from orderloom.operators.picks import first_per_key
 from orderloom.operators.skew import lookup
 from orderloom.schemas import STAGING_ORDERS, TEXT
 from orderloom.sources.files import Written
+from orderloom.sources.scratch import reusable
 from orderloom.sources.store import Transaction
 from orderloom.staging.tiers import price_range
 
@@ -54,7 +55,7 @@ def repeated_orders(staged: DataFrame) -> DataFrame:
         .otherwise("resent")
     )
     return (
-        lookup(messages, repeated, ["order_id"], nulls_match=True)
+        lookup(messages, reusable(repeated), ["order_id"], nulls_match=True)
         .where(F.col("seq") != F.col("first.seq"))
         .select(
             "seq",
@@ -80,7 +81,7 @@ def lateness(staged: DataFrame) -> DataFrame:
     is_late = F.col("load_date") <= F.col("mark")
     delay = F.when(is_late, F.unix_micros("mark") - F.unix_micros("load_date"))
     return (
-        lookup(staged.select("batch_id", "load_date", "price"), marks, ["batch_id"])
+        lookup(staged.select("batch_id", "load_date", "price"), reusable(marks), ["batch_id"])
         .groupBy("batch_id")
         .agg(
             F.count("*").alias("row_count"),

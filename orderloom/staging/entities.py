@@ -51,7 +51,7 @@ def same_as_link(staged: DataFrame) -> DataFrame:
         .agg(F.min("user_id").alias("b"), F.count("*").alias("users"))
         .where(F.col("users") > 1)
     )
-    ties = lookup(aliases, shared, identity).select(F.col("user_id").alias("a"), "b")
+    ties = lookup(aliases, reusable(shared), identity).select(F.col("user_id").alias("a"), "b")
     followers = connected_components(ties).toDF("user_id", "master_user_id")
     sizes = followers.groupBy("master_user_id").agg((F.count("*") + 1).alias("group_size"))
     users = (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.keys import hash_key, order_ref
 from orderloom.operators.skew import lookup
 from orderloom.schemas import ORDER_KEY, PRODUCT_KEY, USER_KEY
+from orderloom.sources.scratch import reusable
 from orderloom.vault.model import Vault
 
 
@@ -42,7 +43,7 @@ def ref_collisions(links: DataFrame) -> DataFrame:
     """The orders whose short display form is shared with another order."""
     orders = links.select(ORDER_KEY, order_ref(ORDER_KEY).alias("order_ref"), USER_KEY)
     counts = orders.groupBy("order_ref").agg(F.count("*").alias("orders_sharing"))
-    shared = counts.where(F.col("orders_sharing") > 1)
+    shared = reusable(counts.where(F.col("orders_sharing") > 1))
     return lookup(orders, shared, ["order_ref"]).select(*orders.columns, "orders_sharing")
 
 

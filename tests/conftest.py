@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from orderloom.session import build_session
 from orderloom.sources.store import Store
 from tests.odd_shop import odd_tables
-from tests.support import AS_IF_HUGE, settings, write_data_folder
+from tests.support import AS_IF_HUGE, given_data, settings, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +46,15 @@ def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(params=["odd", "sf0.01"])
+def any_data(request: pytest.FixtureRequest, odd_data: str) -> str:
+    """The odd shop with its hot keys split, and a given data folder with the usual settings."""
+    if request.param != "odd":
+        return given_data(request.param)
+    request.getfixturevalue("as_if_huge")
+    return odd_data
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("empty"))

@@ -74,6 +74,10 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def table_rows(data_dir: str, name: str) -> list[dict[str, Any]]:
+    return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}
