@@ -59,8 +59,8 @@ def json_price(value: Column) -> Column:
     return F.when(text.rlike(_NUMBER_OR_PLAIN_DECIMAL), F.btrim(text, F.lit('"')).try_cast(PRICE))
 
 
-def json_kind(value: Column) -> Column:
-    """A variant's JSON type: string, number, boolean, null, object or array."""
+def json_kind(variant_schema: Column) -> Column:
+    """The JSON type behind a ``schema_of_variant``, such as string, number or null."""
     kinds = F.create_map(*[F.lit(text) for pair in _KINDS.items() for text in pair])
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    spark_type = F.substring_index(variant_schema, "<", 1)
     return F.coalesce(F.try_element_at(kinds, spark_type), F.lit("number"))

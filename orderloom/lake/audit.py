@@ -2,41 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.json_text import ANY_FIELDS, json_kind
-from orderloom.functions.money import average_check, ratio
-from orderloom.lake.compaction import parse_once, quarantine
-from orderloom.lake.lines import BAD, BLANK, GOOD, good_records, with_object
+from orderloom.functions.money import ratio
+from orderloom.lake.compaction import ParsedArchive
+from orderloom.lake.lines import BAD, BLANK, GOOD, parse_distinct, with_object
 from orderloom.sources.store import Store
 
 
 def audit_files(store: Store, lines: DataFrame) -> DataFrame:
     """Count every file's lines by state, and put the bad ones in the store's quarantine."""
-    parsed = parse_once(lines, "state", "price")
+    archive = ParsedArchive(lines)
     with store.transaction() as transaction:
-        quarantine(transaction, parsed)
-    state = F.col("state")
-    return parsed.rows.groupBy("file_name").agg(
-        F.count("*").alias("total_lines"),
-        *[F.count_if(state == kind).alias(f"{kind}_lines") for kind in (BLANK, GOOD, BAD)],
-        F.count_if((state == GOOD) & F.col("price").isNull()).alias("unpriced_lines"),
+        archive.quarantine(transaction)
+    blank, bad, unpriced = (F.count_if(F.col("flaw") == flaw) for flaw in (BLANK, BAD, "unpriced"))
+    total = F.count("*")
+    files = archive.with_flaws().groupBy("file_name")
+    return files.agg(
+        total.alias("total_lines"),
+        blank.alias("blank_lines"),
+        (total - blank - bad).alias("good_lines"),
+        bad.alias("bad_lines"),
+        unpriced.alias("unpriced_lines"),
     )
 
 
 def field_profile(lines: DataFrame) -> DataFrame:
-    """Which top-level fields occur with which JSON type, in how many lines and files."""
-    record = F.col("object")
-    fields = F.transform(
-        F.array_distinct(F.map_keys(record)),
-        lambda name: F.struct(name.alias("field"), json_kind(record[name]).alias("kind")),
+    """Which top-level fields occur with which JSON type, in how many lines and files.
+
+    A file's lines come in few layouts, so these are counted before they are split into fields.
+    """
+    names, types = F.col("names"), F.col("types")
+    layouts = with_object(lines, ANY_FIELDS).groupBy(
+        "file_name",
+        F.map_keys("object").alias("names"),
+        F.transform(F.map_values("object"), F.schema_of_variant).alias("types"),
     )
+    first_type = F.element_at(types, F.array_position(names, F.col("field")).cast("int"))
     return (
-        with_object(lines, ANY_FIELDS)
-        .select("file_name", F.inline(fields))
-        .groupBy("field", "kind")
-        .agg(F.count("*").alias("line_count"), F.count_distinct("file_name").alias("file_count"))
+        layouts.count()
+        .withColumn("field", F.explode(F.array_distinct(names)))
+        .groupBy("field", json_kind(first_type).alias("kind"))
+        .agg(F.sum("count").alias("line_count"), F.count_distinct("file_name").alias("file_count"))
     )
 
 
@@ -45,14 +54,18 @@ def city_drift(lines: DataFrame, mart: DataFrame) -> DataFrame:
 
     The archive repeats an order for every run and user version, so the two can be far apart.
     """
-    archived = good_records(lines).select("user_city", "price", F.lit("archive").alias("side"))
-    both = archived.union(mart.select("user_city", "price", F.lit("mart")))
-    sides = {side: F.col("side") == side for side in ("archive", "mart")}
+    good = parse_distinct(lines).where(F.col("state") == GOOD)
+    both = good.select("user_city", "price", "copies", F.lit("archive").alias("side")).union(
+        mart.select("user_city", "price", F.lit(1), F.lit("mart"))
+    )
+    sides = {side: F.when(F.col("side") == side, F.col("copies")) for side in ("archive", "mart")}
+
+    def mean(weight: Column) -> Column:
+        price = F.col("price")
+        return ratio(F.sum(price * weight), F.sum(F.when(price.isNotNull(), weight)))
+
     cities = both.groupBy("user_city").agg(
-        *[F.count_if(on_side).alias(f"{side}_count") for side, on_side in sides.items()],
-        *[
-            average_check(F.when(on_side, F.col("price"))).alias(f"{side}_average")
-            for side, on_side in sides.items()
-        ],
+        *[F.coalesce(F.sum(rows), F.lit(0)).alias(f"{side}_count") for side, rows in sides.items()],
+        *[mean(rows).alias(f"{side}_average") for side, rows in sides.items()],
     )
     return cities.withColumn("ratio", ratio("archive_average", "mart_average"))

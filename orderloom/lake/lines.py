@@ -79,6 +79,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return with_object(lines, _FIELDS).withColumns({"state": state, **fields}).drop("object")
 
 
-def good_records(lines: DataFrame) -> DataFrame:
-    """One typed row per good line; equal lines are all kept."""
-    return parse_lines(lines).where(F.col("state") == GOOD).select(LAKE_ORDERS.columns)
+def parse_distinct(lines: DataFrame) -> DataFrame:
+    """``parse_lines`` for each distinct line, with its number of ``copies``.
+
+    An order is archived by several runs and for every version of its user, so most lines are
+    copies, and counting them costs a fraction of parsing them.
+    """
+    return parse_lines(lines.groupBy("line").agg(F.count("*").alias("copies")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 MIN_FILE_BYTES = 8 * 1024 * 1024
@@ -12,7 +12,7 @@ MIN_FILE_BYTES = 8 * 1024 * 1024
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything that a DataFrame reads; huge where Spark doesn't know it."""
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
 
 
@@ -25,11 +25,7 @@ def reads_little(rows: DataFrame) -> bool:
     return input_bytes(rows) <= limit
 
 
-def in_full_files(rows: DataFrame) -> DataFrame:
-    """Merge the partitions of rows read from Parquet, so that they are written as large files.
-
-    A table of middling size gets smaller files rather than leaving cores idle.
-    """
-    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    files = max(1, math.ceil(size / TARGET_FILE_BYTES), min(cores, size // MIN_FILE_BYTES))
-    return rows.coalesce(min(files, 2**31 - 1))
+def file_count(spark: SparkSession, size: int) -> int:
+    """How many files to write: full ones, but smaller ones rather than leaving cores idle."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
+    return max(1, math.ceil(size / TARGET_FILE_BYTES), busy_cores)

@@ -137,12 +137,12 @@ def fan_out(
     return joined.drop(_LEFT_PIECE, _RIGHT_PIECE)
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, partitions: int | None = None) -> DataFrame:
     """Each row as often as its ``times`` column says, with large counts spread over tasks."""
     chunk, count = rows_per_task(rows.sparkSession), F.col(times).cast("long")
     starts = F.sequence(F.lit(0).cast("long"), count - 1, F.lit(chunk).cast("long"))
     chunks = rows.where(count > 0).withColumn("_start", F.explode(starts))
-    chunks = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
+    chunks = chunks.repartition(partitions or shuffle_partitions(rows.sparkSession), *chunks.columns)
     copies = F.array_repeat(F.lit(0), F.least(count - F.col("_start"), F.lit(chunk)).cast("int"))
     return chunks.withColumn("_copy", F.explode(copies)).drop(times, "_start", "_copy")
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.picks import last_per_key
-from orderloom.operators.sizing import TARGET_FILE_BYTES, in_full_files
+from orderloom.operators.sizing import TARGET_FILE_BYTES, file_count
 from orderloom.schemas import LONG, Table
 from orderloom.sources.files import Location, Written, read_files, unique_name, write_new
 from orderloom.sources.scratch import new_folder
@@ -130,10 +130,11 @@ class Transaction(Snapshot):
         names = self._own_parts(table, smaller_than)
         if len(names) < 2:
             return
-        folders = [self._path(self._tables[table.name].pop(name)) for name in names]
-        rows = self.root.spark.read.option("mergeSchema", "true").parquet(*folders)
+        spark, parts = self.root.spark, [self._tables[table.name].pop(name) for name in names]
+        rows = spark.read.option("mergeSchema", "true").parquet(*map(self._path, parts))
         rows = last_per_key(rows, table.key, [_VERSION]) if table.key else rows
-        merged = write_new(in_full_files(rows), self.root / table.name)
+        files = file_count(spark, sum(part["bytes"] for part in parts))
+        merged = write_new(rows.coalesce(files), self.root / table.name)
         self._list(table, unique_name(), merged.location)
 
     def commit(self) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderloom.lake.lines import TEXT_OPTIONS, as_lines
+from orderloom.operators.sizing import reads_little
 from orderloom.schemas import Table
 from orderloom.sources.scratch import scratch_scope
 from orderloom.sources.store import Store, Transaction
@@ -55,10 +56,12 @@ def progress_key(batch: DataFrame) -> str:
 
 
 @contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch that several jobs read, instead of reading its files for each."""
+def cached(batch: DataFrame) -> Iterator[None]:
+    """Keep a large micro-batch that several jobs read, instead of reading its files for each."""
+    if not reads_little(batch):
+        batch.persist()
     try:
-        yield batch.persist()
+        yield
     finally:
         batch.unpersist()
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.clock import run_label, runs_looking_back_at, utc_date
 from orderloom.functions.money import or_zero, ratio, revenue
-from orderloom.lake.lines import good_records
+from orderloom.lake.compaction import ParsedArchive
 from orderloom.operators.picks import last_per_key
 from orderloom.operators.skew import equi_join
 from orderloom.reports.cities import price_totals
@@ -115,9 +115,10 @@ def track_city_stats(lines: DataFrame, store: Store, schedule: Schedule) -> Stre
     """Append arriving archive lines to the lake table, and keep each city's totals with it."""
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
-        _add_totals(transaction, CITY_TOTALS, transaction.append(LAKE_ORDERS, batch).rows)
+        appended = transaction.append(LAKE_ORDERS, ParsedArchive(batch).records())
+        _add_totals(transaction, CITY_TOTALS, appended.rows)
 
-    return write_once(good_records(lines), store, schedule, write)
+    return write_once(lines.select("line"), store, schedule, write)
 
 
 def city_stats(snapshot: Snapshot) -> DataFrame:

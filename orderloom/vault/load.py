@@ -7,17 +7,15 @@ Each new row also keeps the ``seq`` and ``batch_id`` of the staged row that it c
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
+from collections.abc import Mapping
 from enum import StrEnum
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import schemas
+from orderloom.concurrency import side_by_side
 from orderloom.functions.keys import hash_key
 from orderloom.functions.money import revenue
 from orderloom.operators.keysets import absent_from, absent_from_sequence, narrow
@@ -27,7 +25,6 @@ from orderloom.schemas import LONG, ORDER_KEY, PRODUCT_KEY, USER_KEY, VERSION_OR
 from orderloom.sources.files import Written
 from orderloom.sources.scratch import reusable
 from orderloom.sources.store import Transaction
-from orderloom.vault.model import Vault
 
 # The values that every loaded order is stored with.
 RECORD_SOURCE = "WEB"
@@ -118,30 +115,22 @@ def load_vault(
     """Write the new rows of all five tables; return them by table name. No rows: no writes."""
     if staged.isEmpty():
         return {}
-    vault = Vault(transaction.read)
-
-    def step(table: Table, rows: Callable[[], DataFrame], **measures: Column) -> Callable:
-        return lambda: (table.name, transaction.append(table, rows(), **measures))
-
-    steps = [
-        step(schemas.LINK_ORDERS, lambda: new_links(staged, vault.link_orders)),
-        step(
-            schemas.SAT_ORDER_DETAILS,
-            lambda: new_order_details(staged, vault.sat_order_details),
-            amount=revenue("final_price"),
-        ),
-        step(schemas.SAT_USERS, lambda: new_user_versions(staged, vault.sat_users, versioning)),
-        step(schemas.HUB_USERS, lambda: new_users(staged, vault.hub_users)),
-        step(schemas.HUB_PRODUCTS, lambda: new_products(staged, vault.hub_products)),
-    ]
-    # The tables don't depend on each other, so their jobs share the cluster instead of queueing.
-    in_this_job_group = inheritable_thread_target(staged.sparkSession)
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(copy_context().run, in_this_job_group(step)) for step in steps]
-    loaded = dict(job.result() for job in running)
-    if any(written.count for written in loaded.values()):
+    loaders = {
+        schemas.LINK_ORDERS: new_links,
+        schemas.SAT_ORDER_DETAILS: new_order_details,
+        schemas.SAT_USERS: partial(new_user_versions, versioning=versioning),
+        schemas.HUB_USERS: new_users,
+        schemas.HUB_PRODUCTS: new_products,
+    }
+
+    def load(table: Table) -> Written:
+        measures = {"amount": revenue("final_price")} if "final_price" in table.columns else {}
+        return transaction.append(table, loaders[table](staged, transaction.read(table)), **measures)
+
+    written = side_by_side(staged.sparkSession, *[partial(load, table) for table in loaders])
+    if any(rows.count for rows in written):
         transaction.facts[LAST_LOAD] = transaction.version
-    return loaded
+    return {table.name: rows for table, rows in zip(loaders, written)}
 
 
 def drain_staging(

@@ -79,8 +79,11 @@ class Vault:
         if attribution == Attribution.LATEST:
             profiles = latest_versions(versions).select(USER_KEY, "name", "city")
             return lookup(labelled, profiles.join(users, USER_KEY), [USER_KEY], skew_of=orders)
-        known = reusable(lookup(labelled, users, [USER_KEY], skew_of=orders))
-        return with_profile(known, reusable(versions), attribution)
+        known = lookup(labelled, users, [USER_KEY], skew_of=orders)
+        if attribution == Attribution.AS_OF:
+            return with_profile(reusable(known), reusable(versions), attribution)
+        versions = reusable(versions.select(USER_KEY, "name", "city"))
+        return fan_out(known, versions, USER_KEY, skew_of=(orders, versions))
 
 
 def with_details(links: DataFrame, details: DataFrame) -> DataFrame:

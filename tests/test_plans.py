@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from orderloom import catalog
-from orderloom.lake.lines import good_records
+from orderloom.lake.lines import parse_distinct
 from orderloom.operators.keysets import absent_from
 from orderloom.schemas import ARCHIVE_LINES, LINK_ORDERS, ORDER_KEY
 from orderloom.sources.tables import read_table
@@ -48,8 +48,8 @@ def test_a_time_filter_reaches_the_scan(spark, plan_of, odd_data):
 
 
 def test_an_archive_line_is_parsed_once(spark, plan_of, odd_data):
-    plan = plan_of(good_records(read_table(spark, odd_data, ARCHIVE_LINES)))
-    assert plan.count("from_json(") == 1
+    parsed = parse_distinct(read_table(spark, odd_data, ARCHIVE_LINES))
+    assert plan_of(parsed.where("state = 'good' AND price > 0")).count("from_json(") == 1
 
 
 def test_a_large_stored_table_is_filtered_before_it_is_shuffled(spark, plan_of, as_if_huge):
