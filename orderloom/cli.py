@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 
@@ -14,10 +15,11 @@ from orderloom.functions.clock import LOOKBACK, SYNC_INTERVAL
 from orderloom.lake.extracts import Archive
 from orderloom.mart import upkeep
 from orderloom.mart.sync import stored_revenue
-from orderloom.plans.city_stats import refresh_city_stats
+from orderloom.plans.city_stats import publish_city_stats, refresh_city_stats
 from orderloom.plans.ingestion import run_ingestion
-from orderloom.schemas import MART_ORDERS, STAGING_ORDERS, VAULT_TABLES
+from orderloom.schemas import LAKE_ORDERS, MART_ORDERS, STAGING_ORDERS, VAULT_TABLES
 from orderloom.session import build_session
+from orderloom.sources.database import Database
 from orderloom.sources.files import Location, write_new
 from orderloom.sources.store import Store
 from orderloom.sources.tables import table_path
@@ -67,7 +69,10 @@ def stream(spark: SparkSession, args: Args) -> None:
 
 def city_stats(spark: SparkSession, args: Args) -> None:
     """Compact the archive and replace the average check per city."""
-    report = refresh_city_stats(args.archive, Store(spark, args.lake), Store(spark, args.results))
+    lake = Store(spark, args.lake)
+    report = refresh_city_stats(args.archive, lake, Store(spark, args.results))
+    if args.database and report.rows_written:
+        publish_city_stats(lake.read(LAKE_ORDERS), Database(spark, args.database))
     print(f"{report.rows_written} rows compacted, {report.bad_lines} lines set aside")
 
 
@@ -131,7 +136,8 @@ def build_parser() -> argparse.ArgumentParser:
         cycle.add_argument("--lookback", type=_seconds, default=LOOKBACK, metavar="SECONDS")
         cycle.add_argument("--versioning", choices=list(Versioning), default=Versioning.ALL)
 
-    command(city_stats, "archive", "lake", "results")
+    refreshing = command(city_stats, "archive", "lake", "results")
+    refreshing.add_argument("--database", metavar="JDBC_URL", help="also refill city_stats there")
     for run in (revenue, repair, restate, unused):
         command(run, "store")
 
@@ -154,6 +160,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("orderloom").setLevel(logging.INFO)
     args.run(SparkSession.getActiveSession() or build_session(), args)
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.functions.clock import LOOKBACK
 from orderloom.lake import audit, compaction, extracts
 from orderloom.lake.lines import read_lines, restore_files
 from orderloom.schemas import (
@@ -20,10 +23,15 @@ from orderloom.sources.tables import read_table
 from orderloom.vault.model import Vault
 
 
-def archive_backup(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_backup(
+    spark: SparkSession,
+    data_dir: str,
+    run_at: datetime | None = None,
+    lookback: timedelta = LOOKBACK,
+) -> DataFrame:
     """Archive the vault's last five minutes of orders, and return the extract read back."""
-    archive = extracts.Archive(new_folder(spark, "archive"))
-    extract = archive.write_extract(Vault.in_folder(spark, data_dir))
+    archive = extracts.Archive(new_folder(spark, "archive"), lookback)
+    extract = archive.write_extract(Vault.in_folder(spark, data_dir), run_at)
     return extract.rows if extract else literal_rows(spark, ARCHIVE_RECORDS.schema)
 
 

@@ -12,7 +12,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.sizing import reads_little
@@ -87,10 +87,11 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a dimension that has one row, or a few, per key.
 
-    A dimension within Spark's broadcast threshold is broadcast; pass an aggregate that is likely
-    to be small as ``reusable``, so that its true size is known. Beyond the threshold, the facts of
-    a hot key are salted and only its dimension rows are copied. ``skew_of`` names cheaper rows to
-    look for hot keys in, usually the stored table that the facts come from.
+    The dimension must be no larger than what it is computed from. If that is within Spark's
+    broadcast threshold it is broadcast; pass an aggregate that is likely to be small as
+    ``reusable``, so that its true size counts. Beyond the threshold, the facts of a hot key are
+    salted and only its dimension rows are copied. ``skew_of`` names cheaper rows to look for hot
+    keys in, usually the stored table that the facts come from.
     """
     if reads_little(dimension):
         return equi_join(facts, F.broadcast(dimension), keys, how, nulls_match)
@@ -147,7 +148,7 @@ def repeat_rows(rows: DataFrame, times: str, partitions: int | None = None) -> D
     return chunks.withColumn("_copy", F.explode(copies)).drop(times, "_start", "_copy")
 
 
-def _side_counts(left: DataFrame, right: DataFrame, key: str) -> list:
+def _side_counts(left: DataFrame, right: DataFrame, key: str) -> list[Row]:
     def tagged(rows: DataFrame, is_left: bool) -> DataFrame:
         return rows.select(fingerprint([key]).alias("key"), F.lit(is_left).alias("is_left"))
 
@@ -160,7 +161,7 @@ def _side_counts(left: DataFrame, right: DataFrame, key: str) -> list:
     return _largest(counts.withColumn("size", F.col("left").cast("double") * F.col("right")))
 
 
-def _largest(sizes: DataFrame) -> list:
+def _largest(sizes: DataFrame) -> list[Row]:
     too_large = sizes.where(F.col("size") > rows_per_task(sizes.sparkSession))
     return too_large.orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect()
 
@@ -173,8 +174,13 @@ def _pieces(keys: Sequence[str], by_fingerprint: Mapping[int, int]) -> Column:
 
 
 def _one_piece(rows: DataFrame, pieces: Column) -> Column:
-    """A salt that a retried task repeats. The partition id separates rows that are exact copies."""
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces).cast("int")
+    """A salt that a retried task repeats, or rows could be lost or doubled with an executor.
+
+    So it is not random, and it ignores floats, whose last digits depend on the order of a sum.
+    The partition id separates rows that are exact copies.
+    """
+    stable = [name for name, kind in rows.dtypes if kind not in ("float", "double")]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *stable), pieces).cast("int")
 
 
 def _every_piece(pieces: Column) -> Column:

@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom.lake.extracts import Archive
 from orderloom.lake.lines import restore_files
-from orderloom.operators.skew import equi_join
 from orderloom.plans.city_stats import refresh_city_stats
 from orderloom.plans.ingestion import archive_last_load, run_ingestion
 from orderloom.schemas import (
     ARCHIVE_LINES,
     CITY_STATS,
-    LAKE_ORDERS,
+    COUNTED_CITY_STATS,
     MART_ORDERS,
     STAGING_ORDERS,
     VAULT_TABLES,
@@ -48,6 +46,4 @@ def orders_to_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
             load_vault(transaction, delivery)
         archive_last_load(transaction, archive)
     refresh_city_stats(archive.path, lake=store, results=store)
-    lines = store.read(LAKE_ORDERS).groupBy("user_city").agg(F.count("*").alias("line_count"))
-    published = store.read(CITY_STATS)
-    return equi_join(lines, published, ["user_city"], nulls_match=True)
+    return store.read(COUNTED_CITY_STATS)

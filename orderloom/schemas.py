@@ -132,5 +132,6 @@ LAKE_ORDERS = Table.of(
     "lake_orders", user_id=LONG, user_name=TEXT, user_city=TEXT, price=PRICE, product_name=TEXT
 )
 CITY_STATS = Table.of("city_stats", user_city=TEXT, average_check=DOUBLE)
+COUNTED_CITY_STATS = Table.of("city_stats", user_city=TEXT, line_count=LONG, average_check=DOUBLE)
 
 HISTORY_REQUESTS = Table.of("history_requests", request_id=LONG, user_id=LONG, requested_at=INSTANT)

@@ -14,6 +14,7 @@ A store has one writer at a time; a second one is refused when it commits.
 from __future__ import annotations
 
 import json
+import logging
 import math
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping
@@ -36,6 +37,8 @@ MAX_SMALL_FOLDERS = 32
 
 _VERSION = "_store_version"
 
+log = logging.getLogger(__name__)
+
 
 class ConcurrentWrite(RuntimeError):
     """Another writer committed to the store first."""
@@ -104,6 +107,7 @@ class Transaction(Snapshot):
         written = write_new(rows, self.root / table.name, table.format, **measures)
         if written.count:
             self._list(table, unique_name(), written.location)
+            log.info("wrote %d rows for %s", written.count, table.name)
         else:
             written.discard()
         return written
@@ -145,6 +149,7 @@ class Transaction(Snapshot):
             _manifest_file(self.root, self.version).create_text(json.dumps(manifest))
         except FileExistsError as taken:
             raise ConcurrentWrite(f"{self.root.path} changed during the transaction") from taken
+        log.info("committed version %d of %s", self.version, self.root.path)
 
     def _list(self, table: Table, name: str, folder: Location) -> None:
         relative = folder.path.removeprefix(f"{self.root.path}/")

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.concurrency import side_by_side
 from orderloom.functions.money import revenue
 from orderloom.functions.text import is_blank
 from orderloom.operators.picks import first_per_key
@@ -20,6 +21,8 @@ from orderloom.staging.tiers import price_range
 ACCEPTED = STAGING_ORDERS.named("accepted_orders")
 REJECTED = STAGING_ORDERS.named("rejected_orders").with_columns(reasons=TEXT)
 
+_SKETCH_GROUPS = 1_000
+
 
 def broken_rules() -> Column:
     """The names of the rules that a staged row breaks, joined by commas; empty if none."""
@@ -36,9 +39,13 @@ def broken_rules() -> Column:
 
 def validate(transaction: Transaction, staged: DataFrame) -> Written:
     """Split staged rows into accepted ones and a quarantine, and return the quarantined."""
-    judged = staged.withColumn("reasons", broken_rules())
-    transaction.append(ACCEPTED, judged.where(F.col("reasons") == "").drop("reasons"))
-    return transaction.append(REJECTED, judged.where(F.col("reasons") != ""))
+    checked, is_sound = staged.withColumn("reasons", broken_rules()), F.col("reasons") == ""
+    _, rejected = side_by_side(
+        staged.sparkSession,
+        lambda: transaction.append(ACCEPTED, checked.where(is_sound).drop("reasons")),
+        lambda: transaction.append(REJECTED, checked.where(~is_sound)),
+    )
+    return rejected
 
 
 def repeated_orders(staged: DataFrame) -> DataFrame:
@@ -114,18 +121,26 @@ def heavy_keys(staged: DataFrame, share: float = 0.01) -> DataFrame:
     """
     kinds = {"user": "user_id", "product": "product_id", "city": "user_city"}
     reported, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(20 / share))
+    # The tasks' sketches are merged in two steps, so that no task has to merge them all.
+    sketches = staged.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(
+        F.count("*").alias("rows"),
+        *[
+            F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias(kind)
+            for kind, column in kinds.items()
+        ],
+    )
 
-    def top(kind: str, column: str) -> Column:
-        sketch = F.call_function("approx_top_k", F.col(column), reported, tracked)
-        counts = sketch.cast("array<struct<key_value:string,estimated_rows:bigint>>")
-        return F.struct(F.lit(kind).alias("key_kind"), counts.alias("counts"))
+    def top(kind: str) -> Column:
+        merged = F.call_function("approx_top_k_combine", F.col(kind), tracked)
+        counts = F.call_function("approx_top_k_estimate", merged, reported)
+        as_text = counts.cast("array<struct<key_value:string,estimated_rows:bigint>>")
+        return F.struct(F.lit(kind).alias("key_kind"), as_text.alias("counts"))
 
-    sketches = staged.agg(
-        F.count("*").alias("rows"), F.array(*[top(*kind) for kind in kinds.items()]).alias("tops")
-    )
     is_heavy = F.col("estimated_rows") > F.col("rows") * (0.75 * share)
     return (
-        sketches.select("rows", F.inline("tops"))
+        sketches.groupBy(F.col("rows") > 0)
+        .agg(F.sum("rows").alias("rows"), F.array(*map(top, kinds)).alias("tops"))
+        .select("rows", F.inline("tops"))
         .select("rows", "key_kind", F.inline("counts"))
         .where(F.col("key_value").isNotNull() & is_heavy)
         .drop("rows")

@@ -17,6 +17,7 @@ from orderloom.reports.cities import price_totals
 from orderloom.schemas import (
     AMOUNT,
     DATE,
+    DOUBLE,
     INSTANT,
     LAKE_ORDERS,
     LONG,
@@ -45,8 +46,9 @@ ARCHIVE_RUNS = Table.of(
 ).keyed_by("run_at")
 
 _TOTALS = {"rows": LONG, "priced": LONG, "amount": AMOUNT}
-DAY_TOTALS = Table.of("day_totals", order_date=DATE, **_TOTALS).keyed_by("order_date")
-CITY_TOTALS = Table.of("city_totals", user_city=TEXT, **_TOTALS).keyed_by("user_city")
+_FIGURES = {**_TOTALS, "average_check": DOUBLE}
+DAY_TOTALS = Table.of("day_totals", order_date=DATE, **_FIGURES).keyed_by("order_date")
+CITY_TOTALS = Table.of("city_totals", user_city=TEXT, **_FIGURES).keyed_by("user_city")
 COUNTED_ORDERS = Table.of("counted_orders", order_hash_key=TEXT)
 
 
@@ -103,11 +105,12 @@ def track_daily_revenue(staged: DataFrame, store: Store, schedule: Schedule) ->
 
 
 def daily_revenue(snapshot: Snapshot) -> DataFrame:
+    """The table that ``track_daily_revenue`` keeps."""
     return snapshot.read(DAY_TOTALS).select(
         "order_date",
         F.col("rows").alias("order_count"),
         or_zero("amount").alias("revenue"),
-        ratio("amount", "priced").alias("average_check"),
+        "average_check",
     )
 
 
@@ -122,11 +125,9 @@ def track_city_stats(lines: DataFrame, store: Store, schedule: Schedule) -> Stre
 
 
 def city_stats(snapshot: Snapshot) -> DataFrame:
-    return snapshot.read(CITY_TOTALS).select(
-        "user_city",
-        F.col("rows").alias("line_count"),
-        ratio("amount", "priced").alias("average_check"),
-    )
+    """The table that ``track_city_stats`` keeps."""
+    line_count = F.col("rows").alias("line_count")
+    return snapshot.read(CITY_TOTALS).select("user_city", line_count, "average_check")
 
 
 def _upsert_changes(
@@ -143,5 +144,5 @@ def _add_totals(transaction: Transaction, table: Table, orders: DataFrame) -> No
         (F.coalesce(name, F.lit(0)) + F.coalesce(f"old_{name}", F.lit(0))).cast(kind).alias(name)
         for name, kind in _TOTALS.items()
     ]
-    merged = equi_join(added, stored, table.key, "left", nulls_match=True)
-    transaction.append(table, merged.select(*table.key, *sums))
+    merged = equi_join(added, stored, table.key, "left", nulls_match=True).select(*table.key, *sums)
+    transaction.append(table, merged.withColumn("average_check", ratio("amount", "priced")))

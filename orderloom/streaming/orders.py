@@ -23,7 +23,7 @@ from orderloom.schemas import (
 )
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Store, Transaction
-from orderloom.streaming.batches import Schedule, write_once
+from orderloom.streaming.batches import Schedule, cached, write_once
 from orderloom.vault.load import new_orders
 from orderloom.vault.model import Vault, latest_versions
 
@@ -82,11 +82,13 @@ def tag_orders(
         "stored_city": F.col("stored.city"),
         "city_changed": F.when(F.col("stored").isNotNull(), moved),
     }
+    keys = {USER_KEY: hash_key("user_id"), PRODUCT_KEY: hash_key("product_id")}
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
-        keyed = batch.withColumns({USER_KEY: hash_key("user_id"), PRODUCT_KEY: hash_key("product_id")})
-        with_user = lookup(keyed, narrow(users, keyed, USER_KEY), [USER_KEY], "left")
-        tagged = lookup(with_user, products, [PRODUCT_KEY], "left", skew_of=keyed).withColumns(tags)
-        transaction.append(TAGGED_ORDERS, tagged.select(TAGGED_ORDERS.columns))
+        with cached(batch):
+            keyed = batch.withColumns(keys)
+            with_user = lookup(keyed, narrow(users, keyed, USER_KEY), [USER_KEY], "left")
+            tagged = lookup(with_user, products, [PRODUCT_KEY], "left", skew_of=keyed)
+            transaction.append(TAGGED_ORDERS, tagged.withColumns(tags).select(TAGGED_ORDERS.columns))
 
     return write_once(staged, store, schedule, write)

@@ -66,10 +66,12 @@ def sat_users_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return inserted.select(USER_KEY, "name", "city", "load_date", "seq")
 
 
-def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchase history of every requested user: each order with each of their versions."""
-    requests = read_table(spark, data_dir, HISTORY_REQUESTS)
-    return history.purchase_history(Vault.in_folder(spark, data_dir), requests)
+def user_history(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
+    """The purchase history of every requested user, or of one: each order with each version."""
+    vault = Vault.in_folder(spark, data_dir)
+    if user_id is not None:
+        return history.history_of_user(vault, user_id)
+    return history.purchase_history(vault, read_table(spark, data_dir, HISTORY_REQUESTS))
 
 
 def user_history_as_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +83,7 @@ def user_history_as_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_history_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one JSON document per history request, and return the documents read back."""
     requests = read_table(spark, data_dir, HISTORY_REQUESTS)
-    documents = history.history_documents(user_history(spark, data_dir), requests)
+    documents = history.history_documents(Vault.in_folder(spark, data_dir), requests)
     return publish(working_store(spark), "history_documents", documents, format="json")
 
 

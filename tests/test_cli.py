@@ -6,8 +6,9 @@ import pytest
 
 from orderloom.cli import main
 from orderloom.schemas import CITY_STATS, MART_ORDERS
+from orderloom.sources.database import Database
 from orderloom.sources.store import Store
-from tests.support import records
+from tests.support import assert_same_rows, records
 
 
 @pytest.fixture
@@ -30,8 +31,11 @@ def test_from_invented_orders_to_city_stats(spark, run, tmp_path, command):
     assert 395 <= len(mart) <= 400
     assert run("revenue", store) == f"${sum(row['price'] for row in mart):,.2f}\n"
 
-    assert "0 lines set aside" in run("city-stats", archive, results, results)
-    for city in records(Store(spark, str(results)).read(CITY_STATS)):
+    database = Database.of_session(spark)
+    report = run("city-stats", archive, results, results, "--database", database.url)
+    assert "0 lines set aside" in report
+    assert_same_rows(database.read(CITY_STATS), Store(spark, str(results)).read(CITY_STATS))
+    for city in records(database.read(CITY_STATS)):
         assert (city["average_check"] >= 500) == (city["user_city"][0] <= "H")
 
     run("history", store, 1, "--attribution", "latest", "--output", tmp_path / "history")

@@ -17,8 +17,9 @@ from orderloom.reports.queries import (
     approx_city_price_quantiles,
     product_rank,
 )
+from orderloom.schemas import STAGING_ORDERS
 from orderloom.staging.queries import approx_heavy_keys
-from tests.support import records, table_rows
+from tests.support import frame, records, table_rows
 
 
 def prices_by_city(data: str) -> dict:
@@ -30,7 +31,21 @@ def prices_by_city(data: str) -> dict:
 
 
 def test_heavy_keys_are_all_found_and_light_ones_are_not(spark, any_data):
-    staged = table_rows(any_data, "staging_orders")
+    assert_heavy_keys(spark, any_data)
+
+
+def test_heavy_keys_among_more_keys_than_a_sketch_holds(spark, tmp_path):
+    def user(seq: int) -> int:
+        return -1 if seq % 3 == 0 else -2 if seq % 62 == 1 else -3 if seq % 250 == 2 else seq
+
+    staged = [{"seq": seq, "user_id": user(seq)} for seq in range(60_000)]
+    table = str(tmp_path / "staging_orders.parquet")
+    frame(spark, STAGING_ORDERS, staged).repartition(5).write.parquet(table)
+    assert_heavy_keys(spark, str(tmp_path))
+
+
+def assert_heavy_keys(spark, data: str) -> None:
+    staged = table_rows(data, "staging_orders")
     kinds = {"user": "user_id", "product": "product_id", "city": "user_city"}
     true = Counter(
         (kind, str(row[column]))
@@ -38,7 +53,7 @@ def test_heavy_keys_are_all_found_and_light_ones_are_not(spark, any_data):
         for kind, column in kinds.items()
         if row[column] is not None
     )
-    rows = records(approx_heavy_keys(spark, any_data))
+    rows = records(approx_heavy_keys(spark, data))
     found = {(row["key_kind"], row["key_value"]): row["estimated_rows"] for row in rows}
     assert len(found) == len(rows)
     assert set(found) >= {key for key, count in true.items() if count > 0.01 * len(staged)}

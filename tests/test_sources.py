@@ -62,7 +62,7 @@ def test_publishing_replaces_earlier_figures_unless_there_are_no_orders(spark, o
     database.append(with_owner, literal_rows(spark, with_owner.schema, [("Gone", 1.0, 5)]))
     assert publish_city_stats(mart.limit(0), database).isEmpty()
     assert tuples(database.read(CITY_STATS)) == [("Gone", 1.0)]
-    assert_same_rows(publish_city_stats(mart, database), average_checks(mart))
+    assert_same_rows(publish_city_stats(mart, database), average_checks(mart).drop("line_count"))
     # The extra column is still there, so the table was emptied and not dropped.
     assert tuples(database.read(with_owner).select("owner").distinct()) == [(None,)]
 
