@@ -146,12 +146,12 @@ def build_parser() -> argparse.ArgumentParser:
     for paired in (ingesting, streaming, looking_up):
         paired.add_argument("--attribution", choices=list(Attribution), default=Attribution.ALL)
 
-    querying = command(query)
+    querying, queries = command(query), catalog.queries()
     querying.formatter_class = argparse.RawDescriptionHelpFormatter
     querying.epilog = "\n".join(
-        f"{name:30} {inspect.getdoc(run).splitlines()[0]}" for name, run in catalog.queries().items()
+        f"{name:30} {inspect.getdoc(run).splitlines()[0]}" for name, run in queries.items()
     )
-    querying.add_argument("name", choices=list(catalog.queries()), metavar="name")
+    querying.add_argument("name", choices=list(queries), metavar="name")
     querying.add_argument("data_dir")
     for reading in (looking_up, querying):
         reading.add_argument("--output", help="a new folder for the whole result, as Parquet")

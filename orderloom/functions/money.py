@@ -29,6 +29,17 @@ def average_check(price: ColumnOrName) -> Column:
     return ratio(F.sum(price), F.count(price))
 
 
+def price_totals(price: ColumnOrName = "price") -> list[Column]:
+    """Aggregates ``rows``, ``priced`` and ``amount``, which unlike a mean can be added up again."""
+    totals = {"rows": F.count("*"), "priced": F.count(price), "amount": F.sum(price)}
+    return [total.alias(name) for name, total in totals.items()]
+
+
+def mean_of_totals() -> Column:
+    """Aggregate: the ``average_check`` over rows of ``price_totals``."""
+    return ratio(F.sum("amount"), F.sum("priced")).alias("average_check")
+
+
 def to_cents(price: ColumnOrName) -> Column:
     return (as_column(price) * 100).cast(LONG)
 

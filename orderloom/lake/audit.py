@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.json_text import ANY_FIELDS, json_kind
 from orderloom.functions.money import ratio
-from orderloom.lake.compaction import ParsedArchive
+from orderloom.lake.compaction import UNPRICED, ParsedArchive
 from orderloom.lake.lines import BAD, BLANK, GOOD, parse_distinct, with_object
 from orderloom.sources.store import Store
 
@@ -17,7 +17,7 @@ def audit_files(store: Store, lines: DataFrame) -> DataFrame:
     archive = ParsedArchive(lines)
     with store.transaction() as transaction:
         archive.quarantine(transaction)
-    blank, bad, unpriced = (F.count_if(F.col("flaw") == flaw) for flaw in (BLANK, BAD, "unpriced"))
+    blank, bad, unpriced = (F.count_if(F.col("flaw") == flaw) for flaw in (BLANK, BAD, UNPRICED))
     total = F.count("*")
     files = archive.with_flaws().groupBy("file_name")
     return files.agg(

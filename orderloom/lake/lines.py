@@ -33,7 +33,7 @@ _FIELDS = Table.of(
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """``file_name`` and ``line`` for all files under some folders or globs; missing ones add none."""
+    """The lines of all files under some folders or globs, which may be missing."""
     found = [path for path in paths if Location(spark, path).exists()]
     if not found:
         return literal_rows(spark, ARCHIVE_LINES.schema)
@@ -42,7 +42,7 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
 
 def as_lines(text: DataFrame) -> DataFrame:
     """Name the columns of a text source, be it a batch or a stream."""
-    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    return text.select("_metadata.file_path", "value").toDF(*ARCHIVE_LINES.columns)
 
 
 def as_file_text(line: str = "line") -> Column:

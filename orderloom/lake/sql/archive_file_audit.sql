@@ -1,7 +1,7 @@
 WITH objects AS (
     SELECT file_name, line, CASE WHEN json_valid(line) THEN line::JSON END AS doc
     FROM archive_lines
-), judged AS (
+), classified AS (
     SELECT file_name,
         regexp_full_match(line, '[ \t\r\n]*') AS is_blank,
         coalesce(json_type(doc) = 'OBJECT', false) AS is_good,
@@ -17,5 +17,5 @@ SELECT file_name, count(*) AS total_lines,
     count(*) FILTER (is_good) AS good_lines,
     count(*) FILTER (NOT is_blank AND NOT is_good) AS bad_lines,
     count(*) FILTER (is_good AND price IS NULL) AS unpriced_lines
-FROM judged
+FROM classified
 GROUP BY file_name

@@ -22,7 +22,9 @@ def mart_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the vault's orders past the mart's high-water mark, and return them."""
     with working_store(spark, data_dir, *VAULT_TABLES, MART_ORDERS).transaction() as transaction:
         added = sync.sync_mart(transaction)
-    return added.rows.select(MART_ORDERS.columns) if added else literal_rows(spark, MART_ORDERS.schema)
+    if added is None:
+        return literal_rows(spark, MART_ORDERS.schema)
+    return added.rows.select(MART_ORDERS.columns)
 
 
 def order_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:

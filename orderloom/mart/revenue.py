@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from decimal import Decimal
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +18,13 @@ from orderloom.sources.literals import literal_rows
 from orderloom.sources.scratch import reusable
 from orderloom.vault.load import new_orders
 
-_LAYERS = Table.of("revenue_by_layer", layer=TEXT, order_count=LONG, revenue=REVENUE, newest_at=INSTANT)
+_LAYERS = Table.of("layers", layer=TEXT, order_count=LONG, revenue=REVENUE, newest_at=INSTANT)
+
+
+class _Figures(NamedTuple):
+    order_count: int
+    revenue: Decimal
+    newest_at: datetime | None
 
 
 def all_time(mart: DataFrame) -> DataFrame:
@@ -28,12 +38,13 @@ def all_time(mart: DataFrame) -> DataFrame:
 def by_layer(mart: DataFrame, details: DataFrame, staged: DataFrame) -> DataFrame:
     """Revenue in the mart, revenue still waiting in the vault and in staging, and their total."""
 
-    def figures(rows: DataFrame, price: str, time: str) -> tuple:
-        count, amount, last = rows.agg(F.count("*"), revenue(price), F.unix_micros(F.max(time))).first()
-        return count, amount, instant(last)
+    def figures(rows: DataFrame, price: str, time: str) -> _Figures:
+        totals = rows.agg(F.count("*"), revenue(price), F.unix_micros(F.max(time)))
+        count, amount, last = totals.first()
+        return _Figures(count, amount, instant(last))
 
     synced = figures(mart, "price", "created_at")
-    unsynced = details.where(F.col("load_date") > (synced[-1] or EPOCH))
+    unsynced = details.where(F.col("load_date") > (synced.newest_at or EPOCH))
     unloaded = new_orders(staged, details, "seq", "price", "load_date")
     layers = {
         "mart": synced,
@@ -41,8 +52,9 @@ def by_layer(mart: DataFrame, details: DataFrame, staged: DataFrame) -> DataFram
         "staging": figures(unloaded, "price", "load_date"),
     }
     counts, amounts, times = zip(*layers.values())
-    layers["total"] = (sum(counts), sum(amounts), max(filter(None, times), default=None))
-    return literal_rows(mart.sparkSession, _LAYERS.schema, [(n, *f) for n, f in layers.items()])
+    layers["total"] = _Figures(sum(counts), sum(amounts), max(filter(None, times), default=None))
+    rows = [(name, *layer) for name, layer in layers.items()]
+    return literal_rows(mart.sparkSession, _LAYERS.schema, rows)
 
 
 def by_tick(mart: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ def first_messages(staged: DataFrame, *columns: str) -> DataFrame:
 
 def latest_messages(staged: DataFrame, *columns: str) -> DataFrame:
     """The given columns of each user's latest message, even one that repeats an order."""
-    return last_per_key(staged.select("user_id", *VERSION_ORDER, *columns), ["user_id"], VERSION_ORDER)
+    messages = staged.select("user_id", *VERSION_ORDER, *columns)
+    return last_per_key(messages, ["user_id"], VERSION_ORDER)
 
 
 def from_staging(staged: DataFrame) -> DataFrame:

@@ -80,19 +80,23 @@ def restate(transaction: Transaction) -> DataFrame:
     """Bring names and cities up to each user's latest version. Log and return the changed rows."""
     mart = transaction.read(MART_ORDERS).withColumn(USER_KEY, hash_key("user_id"))
     latest = latest_versions(Vault(transaction.read).sat_users)
-    profiles = latest.select(USER_KEY, F.struct("name", "city").alias("new"))
+    profiles = latest.select(USER_KEY, F.struct("name", "city").alias("latest"))
     old = F.struct(F.col("user_name").alias("name"), F.col("user_city").alias("city"))
+    new = F.coalesce("latest", old)
+    values = {
+        "old_name": F.col("user_name"),
+        "old_city": F.col("user_city"),
+        "new_name": new["name"],
+        "new_city": new["city"],
+        "is_changed": old != new,
+    }
     with scratch_scope():
-        both = reusable(
-            lookup(mart, profiles, [USER_KEY], "left")
-            .withColumns({"old": old, "new": F.coalesce("new", old)})
-            .drop(USER_KEY, "user_name", "user_city")
-        )
-        flat = {f"{age}_{part}": F.col(age)[part] for age in ("old", "new") for part in ("name", "city")}
-        changed = both.where(F.col("old") != F.col("new")).withColumns(flat)
-        changes = transaction.append(RESTATEMENTS, changed.select(RESTATEMENTS.columns))
+        matched = lookup(mart, profiles, [USER_KEY], "left").withColumns(values)
+        both = reusable(matched.drop(USER_KEY, "latest", "user_name", "user_city"))
+        changed = both.where("is_changed").select(RESTATEMENTS.columns)
+        changes = transaction.append(RESTATEMENTS, changed)
         if changes.count:
-            restated = both.withColumns({"user_name": flat["new_name"], "user_city": flat["new_city"]})
+            restated = both.withColumnsRenamed({"new_name": "user_name", "new_city": "user_city"})
             replace_mart(transaction, restated.select(MART_ORDERS.columns))
     return changes.rows
 

@@ -58,8 +58,8 @@ def repeat_purchases(mart: DataFrame, horizon: timedelta = HORIZON) -> DataFrame
     cutoff = (newest(mart, "created_at") or EPOCH) - horizon
     orders = identified(mart).select("user_id", "created_at")
     past = orders.where(F.col("created_at") <= cutoff)
-    probability = _fit_return_chance(_behaviour(past, cutoff - horizon), horizon)
-    return _behaviour(orders, cutoff).select("user_id", "bought_again", probability.alias("probability"))
+    chance = _fit_return_chance(_behaviour(past, cutoff - horizon), horizon)
+    return _behaviour(orders, cutoff).select("user_id", "bought_again", chance.alias("probability"))
 
 
 def _standardised(axis: Column, mean: float | None, deviation: float | None) -> Column:

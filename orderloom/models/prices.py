@@ -67,11 +67,13 @@ class PriceModel:
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add ``predicted_price`` to rows that have ``user_city`` and ``product_id``."""
-        return self._score(orders).select(*orders.columns, F.exp("log_price").alias("predicted_price"))
+        predicted = F.exp("log_price").alias("predicted_price")
+        return self._score(orders).select(*orders.columns, predicted)
 
     def _score(self, orders: DataFrame) -> DataFrame:
         initial = F.coalesce(F.substring("user_city", 1, 1), F.lit(""))
-        scored = features = orders.withColumns({"initial": initial, "log_price": F.lit(self.log_price)})
+        features = orders.withColumn("initial", initial)
+        scored = features.withColumn("log_price", F.lit(self.log_price))
         for factor, effects in self.effects:
             found = lookup(scored, effects, [factor], "left", nulls_match=True, skew_of=features)
             adjusted = F.col("log_price") + F.coalesce("effect", F.lit(0.0))

@@ -62,11 +62,12 @@ def recommend(orders: DataFrame, k: int = 5) -> DataFrame:
         .where(~F.col("is_bought"))
     )
     share = F.col("buyers") / max(customers.count, 1)
-    score = (F.col("votes") + F.col("openness") * share) / F.col("bought")
+    # Rounded, so that the order in which votes were added up doesn't decide a tie.
+    score = F.round((F.col("votes") + F.col("openness") * share) / F.col("bought"), 12)
     scored = (
         lookup(candidates, popularity, ["candidate"], skew_of=popular)
         .join(customers.rows, "user_id")
-        .select("user_id", F.col("candidate").alias("product_id"), F.round(score, 12).alias("score"))
+        .select("user_id", F.col("candidate").alias("product_id"), score.alias("score"))
     )
     best = top_per_key(scored, ["user_id"], [F.desc("score"), F.asc("product_id")], k)
     return best.select("user_id", "position", "product_id", "score")

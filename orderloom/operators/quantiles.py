@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.ordered import Timeline
@@ -26,10 +26,10 @@ def exact_quantiles(
         .running_sum(reached=F.col("count"))
         .total(value_count=F.col("count"))
     )
-    picks = [
-        F.min(
-            F.when(F.col("reached") * q.denominator >= F.col("value_count") * q.numerator, F.col(value))
-        ).alias(name)
-        for name, q in quantiles.items()
-    ]
+
+    def at(quantile: Fraction) -> Column:
+        needed = F.col("value_count") * quantile.numerator
+        return F.min(F.when(F.col("reached") * quantile.denominator >= needed, F.col(value)))
+
+    picks = [at(quantile).alias(name) for name, quantile in quantiles.items()]
     return counted.rows.groupBy(*keys).agg(F.max("value_count").alias("value_count"), *picks)

@@ -1,7 +1,7 @@
 """Joins that spread a hot key over many tasks.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and it
-judges by input size. That misses a join with an aggregate, such as each user's latest version,
+goes by input size. That misses a join with an aggregate, such as each user's latest version,
 and a join whose output explodes, such as orders times versions. These operators find the hot keys
 first and salt only those; without hot keys they are plain joins.
 """
@@ -143,9 +143,10 @@ def repeat_rows(rows: DataFrame, times: str, partitions: int | None = None) -> D
     chunk, count = rows_per_task(rows.sparkSession), F.col(times).cast("long")
     starts = F.sequence(F.lit(0).cast("long"), count - 1, F.lit(chunk).cast("long"))
     chunks = rows.where(count > 0).withColumn("_start", F.explode(starts))
-    chunks = chunks.repartition(partitions or shuffle_partitions(rows.sparkSession), *chunks.columns)
+    tasks = partitions or shuffle_partitions(rows.sparkSession)
+    spread = chunks.repartition(tasks, *chunks.columns)
     copies = F.array_repeat(F.lit(0), F.least(count - F.col("_start"), F.lit(chunk)).cast("int"))
-    return chunks.withColumn("_copy", F.explode(copies)).drop(times, "_start", "_copy")
+    return spread.withColumn("_copy", F.explode(copies)).drop(times, "_start", "_copy")
 
 
 def _side_counts(left: DataFrame, right: DataFrame, key: str) -> list[Row]:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.clock import utc_date, utc_week
-from orderloom.functions.money import or_zero, ratio, revenue
+from orderloom.functions.money import mean_of_totals, or_zero, price_totals, ratio, revenue
 from orderloom.operators.ordered import running_total
 from orderloom.operators.skew import lookup
-from orderloom.reports.cities import mean_of_totals, price_totals
 from orderloom.sources.scratch import reusable
 
 # A sketch has 2**14 registers: at most 16 kB, for a standard error of 0.8%.
@@ -83,15 +82,19 @@ def daily_buyer_sketches(mart: DataFrame) -> DataFrame:
 def active_buyers(sketches: DataFrame, days: int = 7) -> DataFrame:
     """Each day's distinct buyers and those of the ``days`` ending with it, from sketches alone."""
     spread = sketches.withColumn("days_ago", F.explode(F.lit(list(range(days)))))
-    is_today = F.col("days_ago") == 0
+
+    def todays(column: str) -> Column:
+        return F.when(F.col("days_ago") == 0, F.col(column))
+
+    def distinct_in(sketch: Column) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+
     return (
         spread.groupBy(F.date_add("order_date", F.col("days_ago")).alias("order_date"))
         .agg(
-            F.sum(F.when(is_today, F.col("order_count"))).alias("order_count"),
-            F.hll_sketch_estimate(F.hll_union_agg(F.when(is_today, F.col("buyers")))).alias(
-                "daily_buyers"
-            ),
-            F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("weekly_buyers"),
+            F.sum(todays("order_count")).alias("order_count"),
+            distinct_in(todays("buyers")).alias("daily_buyers"),
+            distinct_in(F.col("buyers")).alias("weekly_buyers"),
         )
         .where(F.col("order_count").isNotNull())
     )

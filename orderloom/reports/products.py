@@ -13,7 +13,6 @@ from orderloom.operators.cooccurrence import shared_owners
 from orderloom.operators.ordered import Timeline
 from orderloom.operators.pagerank import page_rank
 from orderloom.operators.picks import top_per_key
-from orderloom.operators.skew import lookup
 from orderloom.sources.scratch import materialize, reusable
 
 _DRILL_DOWN = ("week_start", "user_city", "product_id")
@@ -22,7 +21,7 @@ _LEVELS = ("total", "week", "city", "product")
 
 @dataclass(frozen=True)
 class Purchases:
-    """Who has bought what: distinct ``pairs`` of user and product, and each product's ``buyers``."""
+    """Who bought what: distinct ``pairs`` of user and product, and each product's ``buyers``."""
 
     pairs: DataFrame
     buyers: DataFrame

@@ -51,6 +51,9 @@ class Table:
     def keyed_by(self, *key: str) -> Table:
         return replace(self, key=key)
 
+    def stored_as(self, format: str) -> Table:
+        return replace(self, format=format)
+
     def named(self, name: str) -> Table:
         return replace(self, name=name)
 
@@ -123,10 +126,9 @@ MART_ORDERS = Table.of(
 )
 
 # One line of an archive extract. The price is text, so that no JSON reader makes a float of it.
-ARCHIVE_RECORDS = replace(
-    Table.of("archive", user_id=LONG, user_name=TEXT, user_city=TEXT, price=TEXT, product_name=TEXT),
-    format="json",
-)
+ARCHIVE_RECORDS = Table.of(
+    "archive", user_id=LONG, user_name=TEXT, user_city=TEXT, price=TEXT, product_name=TEXT
+).stored_as("json")
 ARCHIVE_LINES = Table.of("archive_lines", file_name=TEXT, line=TEXT)
 LAKE_ORDERS = Table.of(
     "lake_orders", user_id=LONG, user_name=TEXT, user_city=TEXT, price=PRICE, product_name=TEXT

@@ -117,6 +117,6 @@ class Database:
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.options}
         # A new table's columns must allow null even if these particular rows cannot hold one.
-        nullable = [F.when(F.col(name).isNotNull(), F.col(name)).alias(name) for name in table.columns]
+        nullable = [F.when(F.isnotnull(name), F.col(name)).alias(name) for name in table.columns]
         writer = rows.select(nullable).write.format("jdbc")
         return writer.options(url=self.url, dbtable=table.name, **options)

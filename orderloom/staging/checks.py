@@ -137,6 +137,7 @@ def heavy_keys(staged: DataFrame, share: float = 0.01) -> DataFrame:
         return F.struct(F.lit(kind).alias("key_kind"), as_text.alias("counts"))
 
     is_heavy = F.col("estimated_rows") > F.col("rows") * (0.75 * share)
+    # There is only one group. Without grouping, Spark would fail to merge no sketches at all.
     return (
         sketches.groupBy(F.col("rows") > 0)
         .agg(F.sum("rows").alias("rows"), F.array(*map(top, kinds)).alias("tops"))

@@ -44,13 +44,13 @@ def invent_orders(
 
     low, high = price_range("user_city")
     located = numbered.select("seq", word("city", _CITY_STEMS, _CITY_ENDINGS).alias("user_city"))
-    name = F.concat_ws(" ", word("given", _GIVEN_NAME_ENDINGS), word("family", _FAMILY_NAME_ENDINGS))
+    names = word("given", _GIVEN_NAME_ENDINGS), word("family", _FAMILY_NAME_ENDINGS)
     label = F.concat(F.lit(PRODUCT_NAME_PREFIX), draw.integer("label", *PRODUCT_IDS).cast("string"))
     return located.select(
         "seq",
         draw.integer("order", *order_ids).alias("order_id"),
         draw.integer("user", *user_ids).alias("user_id"),
-        name.alias("user_name"),
+        F.concat_ws(" ", *names).alias("user_name"),
         "user_city",
         draw.integer("product", *PRODUCT_IDS).alias("product_id"),
         label.alias("product_name"),

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.clock import run_label, runs_looking_back_at, utc_date
-from orderloom.functions.money import or_zero, ratio, revenue
+from orderloom.functions.money import or_zero, price_totals, ratio, revenue
 from orderloom.lake.compaction import ParsedArchive
 from orderloom.operators.picks import last_per_key
 from orderloom.operators.skew import equi_join
-from orderloom.reports.cities import price_totals
 from orderloom.schemas import (
     AMOUNT,
     DATE,
@@ -31,7 +30,9 @@ from orderloom.sources.store import Snapshot, Store, Transaction
 from orderloom.streaming.batches import Schedule, write_once
 from orderloom.vault.load import new_orders
 
-LIVE_REVENUE = Table.of("live_revenue", row_count=LONG, total_revenue=REVENUE, last_created_at=INSTANT)
+LIVE_REVENUE = Table.of(
+    "live_revenue", row_count=LONG, total_revenue=REVENUE, last_created_at=INSTANT
+)
 LIVE_PROFILES = Table.of(
     "live_profiles",
     user_id=LONG,
@@ -99,7 +100,8 @@ def track_daily_revenue(staged: DataFrame, store: Store, schedule: Schedule) ->
     def write(transaction: Transaction, batch: DataFrame) -> None:
         first = new_orders(batch, transaction.read(COUNTED_ORDERS), *columns)
         counted = transaction.append(COUNTED_ORDERS, first).rows
-        _add_totals(transaction, DAY_TOTALS, counted.withColumn("order_date", utc_date("load_date")))
+        dated = counted.withColumn("order_date", utc_date("load_date"))
+        _add_totals(transaction, DAY_TOTALS, dated)
 
     return write_once(staged.select("order_id", *columns), store, schedule, write)
 

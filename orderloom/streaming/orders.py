@@ -55,12 +55,14 @@ def pass_first_orders(
     The output table is the memory. ``dropDuplicates`` would keep an arbitrary message of a batch,
     and would hold every order ever seen in the state store.
     """
+    columns = [name for name in FIRST_ORDERS.columns if name != ORDER_KEY]
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
-        seen = known_orders.select(ORDER_KEY).union(transaction.read(FIRST_ORDERS).select(ORDER_KEY))
-        transaction.append(FIRST_ORDERS, new_orders(batch, seen, *FIRST_ORDERS.columns[1:]))
+        passed = transaction.read(FIRST_ORDERS).select(ORDER_KEY)
+        seen = known_orders.select(ORDER_KEY).union(passed)
+        transaction.append(FIRST_ORDERS, new_orders(batch, seen, *columns))
 
-    return write_once(staged.select(FIRST_ORDERS.columns[1:]), store, schedule, write)
+    return write_once(staged.select(columns), store, schedule, write)
 
 
 def known_users(vault: Vault) -> DataFrame:
@@ -88,7 +90,8 @@ def tag_orders(
         with cached(batch):
             keyed = batch.withColumns(keys)
             with_user = lookup(keyed, narrow(users, keyed, USER_KEY), [USER_KEY], "left")
-            tagged = lookup(with_user, products, [PRODUCT_KEY], "left", skew_of=keyed)
-            transaction.append(TAGGED_ORDERS, tagged.withColumns(tags).select(TAGGED_ORDERS.columns))
+            with_both = lookup(with_user, products, [PRODUCT_KEY], "left", skew_of=keyed)
+            tagged = with_both.withColumns(tags).select(TAGGED_ORDERS.columns)
+            transaction.append(TAGGED_ORDERS, tagged)
 
     return write_once(staged, store, schedule, write)

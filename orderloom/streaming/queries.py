@@ -52,7 +52,7 @@ def stream_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingestion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interrupt the middle delivery, restart, and count from the stores what each delivery added."""
+    """Interrupt the middle delivery, restart, and count in the store what each delivery added."""
     ingestion = Ingestion(working_store(spark))
     replay = Replay.by_delivery(_staged(spark, data_dir))
     staged = _arriving(spark, replay)
@@ -115,8 +115,8 @@ def stream_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the live revenue counter over the mart's rows, and return its last value."""
     replay = Replay.in_any_order(read_table(spark, data_dir, MART_ORDERS))
-    store = working_store(spark)
-    replay.run(partial(figures.count_revenue, table_stream(spark, replay.landing, MART_ORDERS), store))
+    mart_rows, store = table_stream(spark, replay.landing, MART_ORDERS), working_store(spark)
+    replay.run(partial(figures.count_revenue, mart_rows, store))
     return figures.live_revenue(store.snapshot())
 
 

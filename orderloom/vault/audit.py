@@ -15,20 +15,20 @@ from orderloom.vault.model import Vault
 
 
 def integrity_findings(vault: Vault) -> DataFrame:
-    """Rows that lack their partner, and hub keys that aren't their id's hash; none if all is well."""
+    """The rows that lack their partner, and the hub keys that aren't their id's hash."""
 
     def without_hub(hub: DataFrame, key: str) -> DataFrame:
         return lookup(vault.link_orders.select(ORDER_KEY, key), hub.select(key), [key], "left_anti")
 
-    def mismatched(hub: DataFrame, key: str, business_key: str) -> DataFrame:
-        return hub.where(F.col(key) != hash_key(business_key))
+    def mismatched(finding: str, hub: DataFrame, key: str, business_key: str) -> DataFrame:
+        return _finding(finding, hub.where(F.col(key) != hash_key(business_key)), key)
 
     users, products = vault.hub_users, vault.hub_products
     findings = [
         _finding("link_without_user", without_hub(users, USER_KEY), ORDER_KEY),
         _finding("link_without_product", without_hub(products, PRODUCT_KEY), ORDER_KEY),
-        _finding("user_key_mismatch", mismatched(users, USER_KEY, "user_id"), USER_KEY),
-        _finding("product_key_mismatch", mismatched(products, PRODUCT_KEY, "product_id"), PRODUCT_KEY),
+        mismatched("user_key_mismatch", users, USER_KEY, "user_id"),
+        mismatched("product_key_mismatch", products, PRODUCT_KEY, "product_id"),
         _one_sided(
             ORDER_KEY,
             link_without_details=vault.link_orders,

@@ -125,7 +125,8 @@ def load_vault(
 
     def load(table: Table) -> Written:
         measures = {"amount": revenue("final_price")} if "final_price" in table.columns else {}
-        return transaction.append(table, loaders[table](staged, transaction.read(table)), **measures)
+        new_rows = loaders[table](staged, transaction.read(table))
+        return transaction.append(table, new_rows, **measures)
 
     written = side_by_side(staged.sparkSession, *[partial(load, table) for table in loaders])
     if any(rows.count for rows in written):
@@ -174,4 +175,5 @@ def _changes(arrived: DataFrame, satellite: DataFrame) -> DataFrame:
     )
     profile = F.struct("name", "city")
     rows = Timeline.of(history, [USER_KEY], VERSION_ORDER).previous(before=profile).rows
-    return rows.where(F.col("is_new") & ~profile.eqNullSafe(F.col("before"))).select(arrived.columns)
+    differs = ~profile.eqNullSafe(F.col("before"))
+    return rows.where(F.col("is_new") & differs).select(arrived.columns)

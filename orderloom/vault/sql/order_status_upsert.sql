@@ -1,5 +1,6 @@
 WITH candidates AS (
-    SELECT order_hash_key, final_price, status, load_date, seq, true AS is_stored FROM sat_order_details
+    SELECT order_hash_key, final_price, status, load_date, seq, true AS is_stored
+    FROM sat_order_details
     UNION ALL
     SELECT md5(coalesce(order_id::VARCHAR, 'None')), price, status, load_date, seq, false
     FROM staging_orders

@@ -1,6 +1,7 @@
 WITH snapshots AS (
-    SELECT DISTINCT timezone('UTC', (date_trunc('week', timezone('UTC', load_date))::DATE + 7)::TIMESTAMP)
-        AS snapshot_at
+    SELECT DISTINCT
+        timezone('UTC', (date_trunc('week', timezone('UTC', load_date))::DATE + 7)::TIMESTAMP)
+            AS snapshot_at
     FROM sat_users
 )
 SELECT snapshot_at, user_hash_key, seq AS version_seq, load_date AS version_load_date, city

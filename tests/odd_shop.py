@@ -16,10 +16,12 @@ from tests.support import md5, utc
 HOT_USER = 7
 START = utc("2025-03-02 23:50:00")
 
-NAMES = ["Ann", "Ann", "Bo", "Cy", "ann ", "", " ", None, 'Q"uo\\te', "Two\nlines\t", "Zoë", "x" * 3000]
+NAMES = ["Ann", "Ann", "Bo", "Cy", "ann ", "", " ", None]
+NAMES += ['Q"uo\\te', "Two\nlines\t", "Zoë", "x" * 3000]
 CITIES = ["Avon", "Avon", "Avon", "avon", " Avon", "A  von", "Zug", "Zug", "Köln", "Köln"]
 CITIES += ["", "  ", None, "Ёлки", "𝔸", "Ａ"]
-PRICES = ["10.00", "10.00", "20.50", "0.00", "-0.50", "300.00", "500.00", "1999.99", "99999.99", None]
+PRICES = ["10.00", "10.00", "20.50", "0.00", "-0.50", "300.00", "500.00", "1999.99"]
+PRICES += ["99999.99", None]
 STATUSES = ["completed", "completed", " Completed ", "CANCELLED", "refunded", "", None]
 
 # Two order ids whose hash keys begin with the same eight digits.
@@ -81,12 +83,12 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
 
 
 def _message(rng: random.Random, seq: int, around: datetime, order_ids: range) -> dict:
-    price = rng.choice(PRICES)
+    price, users = rng.choice(PRICES), [*range(1, 10 + seq // 200), None]
     offset = timedelta(minutes=rng.randrange(14), microseconds=rng.choice([0, 0, 1, -1, 123_456]))
     return {
         "seq": seq,
-        "order_id": rng.choice([None, order_ids[-1]]) if rng.random() < 0.15 else rng.choice(order_ids),
-        "user_id": HOT_USER if rng.random() < 1 / 3 else rng.choice([*range(1, 10 + seq // 200), None]),
+        "order_id": rng.choice([None, order_ids[-1]] if rng.random() < 0.15 else order_ids),
+        "user_id": HOT_USER if rng.random() < 1 / 3 else rng.choice(users),
         "user_name": rng.choice(NAMES),
         "user_city": rng.choice(CITIES),
         "product_id": rng.choice([*range(1, 9 + seq // 400), None]),

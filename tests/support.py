@@ -60,7 +60,8 @@ def write_data_folder(folder: Path, **rows: list[Mapping[str, Any]]) -> str:
     """A data folder with all input tables; those that aren't given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in INPUT_TABLES:
-        pq.write_table(arrow_table(table, rows.get(table.name, [])), folder / f"{table.name}.parquet")
+        contents = arrow_table(table, rows.get(table.name, []))
+        pq.write_table(contents, folder / f"{table.name}.parquet")
     return str(folder)
 
 
@@ -87,11 +88,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def records(rows: DataFrame | pa.Table) -> list[dict[str, Any]]:
-    return (rows if isinstance(rows, pa.Table) else rows.toArrow()).to_pylist()
+    return _as_arrow(rows).to_pylist()
 
 
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -102,13 +106,17 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and rows in any order; doubles may differ in their last digits."""
-    got, wanted = (rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in (actual, expected))
+    got, wanted = _as_arrow(actual), _as_arrow(expected)
     assert got.column_names == wanted.column_names
     assert got.num_rows == wanted.num_rows
     for got_row, wanted_row in zip(tuples(got), tuples(wanted)):
         assert all(map(_same_value, got_row, wanted_row)), f"{got_row} is not {wanted_row}"
 
 
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows if isinstance(rows, pa.Table) else rows.toArrow()
+
+
 def _same_value(got: Any, wanted: Any) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-10, abs_tol=1e-12)

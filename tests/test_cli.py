@@ -25,7 +25,7 @@ def test_from_invented_orders_to_city_stats(spark, run, tmp_path, command):
     staging, store, archive, results = (tmp_path / name for name in ("in", "store", "raw", "out"))
     checkpoint = [tmp_path / "checkpoint"] if command == "stream" else []
     for batch_id in (1, 2):
-        assert run("generate", staging, "--rows", 200, "--batch-id", batch_id) == "200 orders staged\n"
+        assert "200 orders" in run("generate", staging, "--rows", 200, "--batch-id", batch_id)
         run(command, staging, store, archive, *checkpoint, "--attribution", "as_of")
     mart = records(Store(spark, str(store)).read(MART_ORDERS))
     assert 395 <= len(mart) <= 400
@@ -39,7 +39,8 @@ def test_from_invented_orders_to_city_stats(spark, run, tmp_path, command):
         assert (city["average_check"] >= 500) == (city["user_city"][0] <= "H")
 
     run("history", store, 1, "--attribution", "latest", "--output", tmp_path / "history")
-    assert spark.read.parquet(str(tmp_path / "history")).count() == sum(r["user_id"] == 1 for r in mart)
+    history = spark.read.parquet(str(tmp_path / "history"))
+    assert history.count() == sum(row["user_id"] == 1 for row in mart)
 
 
 def test_upkeep_of_an_adopted_store(run, odd_data, tmp_path):

@@ -90,9 +90,11 @@ def test_spellings_merge_across_case_spacing_and_form_but_not_accents(spark):
 
 
 def test_only_spaces_count_as_blank(spark):
-    assert applied(spark, text.is_blank, TEXT, [None, "", "  ", "\t", "a"]) == [True] * 3 + [False] * 2
+    blank = applied(spark, text.is_blank, TEXT, [None, "", "  ", "\t", "a"])
+    assert blank == [True, True, True, False, False]
 
 
 def test_a_mean_of_no_prices_is_null_and_their_sum_is_zero(spark):
     nothing = spark.range(3).select(F.lit(None).cast(PRICE).alias("price"))
-    assert tuple(nothing.agg(money.average_check("price"), money.revenue("price")).first()) == (None, 0)
+    figures = nothing.agg(money.average_check("price"), money.revenue("price"))
+    assert tuple(figures.first()) == (None, 0)

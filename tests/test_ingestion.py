@@ -56,9 +56,9 @@ def files_under(path: str) -> list[Path]:
 
 @pytest.fixture(scope="module")
 def shop(spark, tmp_path_factory):
-    """The store, the archive and each run's report after three deliveries. Staging keeps growing."""
-    folder = tmp_path_factory.mktemp("shop")
-    store, archive, reports = Store(spark, str(folder / "store")), Archive(str(folder / "archive")), []
+    """The store, the archive and the reports after three runs on a staging folder that grows."""
+    folder, reports = tmp_path_factory.mktemp("shop"), []
+    store, archive = Store(spark, str(folder / "store")), Archive(str(folder / "archive"))
     for batch_id in (1, 2, 3):
         delivery = [row for row in ORDERS if row["batch_id"] == batch_id]
         staging = stage(folder / "staging", str(batch_id), delivery)
@@ -163,7 +163,8 @@ def test_history_of_one_user_is_newest_first(shop, user_id, attribution, cities)
     history = records(history_of_user(Vault(shop[0].snapshot().read), user_id, attribution))
     assert [row["city"] for row in history] == cities
     assert [row["position"] for row in history] == list(range(1, len(cities) + 1))
-    assert list(dict.fromkeys(row["final_price"] for row in history)) == [70, 300, 100][: len(cities)]
+    prices = list(dict.fromkeys(row["final_price"] for row in history))
+    assert prices == ([70, 300, 100] if cities else [])
 
 
 def test_empty_staging_writes_nothing(spark, store, tmp_path):
@@ -212,9 +213,8 @@ def test_upkeep_is_applied_once_and_keeps_the_counter_true(spark, odd_data):
             changes = job(transaction)
         after = store.read(MART_ORDERS)
         if job is upkeep.repair:
-            deleted, inserted = (
-                changes.where(changes.action == action).drop("action") for action in ("delete", "insert")
-            )
+            deleted = changes.where("action = 'delete'").drop("action")
+            inserted = changes.where("action = 'insert'").drop("action")
             assert_same_rows(after, before.exceptAll(deleted).union(inserted))
         else:
             assert_same_rows(*(mart.drop("user_name", "user_city") for mart in (after, before)))

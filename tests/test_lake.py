@@ -60,7 +60,7 @@ def test_a_name_that_repeats_in_a_line_counts_once(spark):
     assert tuples(audit.field_profile(lines)) == [("a", "number", 1, 1), ("b", "object", 1, 1)]
 
 
-def test_compaction_keeps_equal_lines_sets_bad_ones_aside_and_leaves_the_files(spark, store, tmp_path):
+def test_compaction_keeps_copies_and_raw_files_and_sets_bad_lines_aside(spark, store, tmp_path):
     archive = archive_of(tmp_path / "archive" / "day", ZUG, "", ZUG, ZUG[:-1], f"{ZUG} x")
     archive_of(tmp_path / "archive" / "_unfinished", AVON)
     report = compact(store, read_lines(spark, str(tmp_path / "archive")))

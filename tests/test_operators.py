@@ -98,15 +98,13 @@ def test_timeline_steps_match_a_plain_loop(spark, seed):
 
 
 def test_as_of_join_takes_an_equal_version_but_no_later_one(spark):
-    left, right = events(3), events(3)[::4] + [row | {"number": -row["number"] - 1} for row in events(4)]
-    expected = {}
+    left, expected = events(3), {}
+    right = left[::4] + [row | {"number": -row["number"] - 1} for row in events(4)]
     for row in left:
-        earlier = [
-            version
-            for version in in_order(right)[row["key"]]
-            if (version["at"], version["number"]) <= (row["at"], row["number"])
-        ]
-        expected[row["number"]] = (earlier[-1]["number"], earlier[-1]["value"]) if earlier else (None,) * 2
+        expected[row["number"]] = (None, None)
+        for version in in_order(right)[row["key"]]:
+            if (version["at"], version["number"]) <= (row["at"], row["number"]):
+                expected[row["number"]] = (version["number"], version["value"])
     joined = as_of_join(
         frame(spark, EVENTS, left),
         frame(spark, EVENTS, right),
@@ -163,18 +161,18 @@ def test_a_hot_key_is_spread_in_a_lookup(one_hot_key):
 def test_a_hot_key_is_spread_in_a_timeline(one_hot_key):
     numbered = Timeline.of(one_hot_key, ["key"], ORDER).running_sum(position=F.lit(1)).rows
     assert largest_task_share(numbered.where(F.col("position") > 0)) < 0.15
-    positions = numbered.where(F.col("key") == 0).agg(F.count_distinct("position"), F.max("position"))
+    positions = numbered.where("key = 0").agg(F.count_distinct("position"), F.max("position"))
     assert tuple(positions.first()) == (40_001, 40_001)
 
 
 def test_a_hot_key_is_spread_in_a_fan_out(one_hot_key):
-    side = one_hot_key.where(F.col("number") < 900)
-    pairs = fan_out(side.select("key", "number"), side.select("key", F.col("number").alias("n")), "key")
+    side = one_hot_key.where(F.col("number") < 900).select("key", "number")
+    pairs = fan_out(side, side.withColumnRenamed("number", "other"), "key")
     assert largest_task_share(pairs) < 0.15
 
 
 def test_rows_are_repeated_across_chunks(spark):
-    counts = spark.range(5).select("id", F.get(F.lit([0, 1, 8, 9, 100]), F.col("id").cast("int")).alias("n"))
+    counts = spark.range(1).select(F.posexplode(F.lit([0, 1, 8, 9, 100]))).toDF("id", "n")
     assert Counter(tuples(repeat_rows(counts, "n"))) == {(1,): 1, (2,): 8, (3,): 9, (4,): 100}
 
 
@@ -190,15 +188,15 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     edges = [*zip(chain, chain[1:]), *((1_200, n) for n in range(1_000, 1_100)), (7_000, 7_000)]
     table = Table.of("edges", a=LONG, b=LONG)
     found = connected_components(frame(spark, table, [{"a": a, "b": b} for a, b in edges * 2]))
-    expected = [(n, -50) for n in range(-49, 250)] + [(n, 1_000) for n in [*range(1_001, 1_100), 1_200]]
-    assert tuples(found) == expected
+    star = [(n, 1_000) for n in [*range(1_001, 1_100), 1_200]]
+    assert tuples(found) == [(n, -50) for n in range(-49, 250)] + star
 
 
 def test_page_rank_is_the_same_in_memory_and_with_joins(spark):
     rng = random.Random(10)
     table = Table.of("edges", source=LONG, target=LONG, weight=LONG)
-    links = [(a, b) for a, b in permutations(range(12), 2) if a < 10]
-    edges = frame(spark, table, [{"source": a, "target": b, "weight": rng.randint(1, 5)} for a, b in links])
+    links = [{"source": a, "target": b} for a, b in permutations(range(12), 2) if a < 10]
+    edges = frame(spark, table, [link | {"weight": rng.randint(1, 5)} for link in links])
     nodes = spark.range(14).toDF("node")
     in_memory = dict(tuples(page_rank(nodes, edges)))
     with_joins = dict(tuples(page_rank(nodes, edges, tolerance=1e-5, small_graph=0)))

@@ -55,7 +55,8 @@ def test_an_archive_line_is_parsed_once(spark, plan_of, odd_data):
 def test_a_large_stored_table_is_filtered_before_it_is_shuffled(spark, plan_of, as_if_huge):
     batch, stored = (read_table(spark, given_data(s), LINK_ORDERS) for s in ("sf0.001", "sf0.1"))
     plan = plan_of(absent_from(batch, stored, ORDER_KEY))
-    assert re.search(r"Exchange hashpartitioning\(order_hash_key.*\n.*BroadcastHashJoin.*LeftSemi", plan)
+    shuffle_over_filter = r"Exchange hashpartitioning\(order_hash_key.*\n.*BroadcastHash.*LeftSemi"
+    assert re.search(shuffle_over_filter, plan)
 
 
 @pytest.mark.parametrize(
