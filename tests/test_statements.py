@@ -1,39 +1,58 @@
-"""Every query returns what its plain SQL states: on given, on odd and on empty tables."""
+"""Every query returns what its plain SQL states: on given, on odd and on empty tables.
+
+The odd tables are run as if they were huge, so that hot keys are split and nothing is broadcast.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from orderloom import catalog
-from tests.support import assert_same_rows, given_data, run_sql
+from tests.support import AS_IF_HUGE, assert_same_rows, given_data, run_sql
 
 QUERIES = catalog.queries()
 STATEMENTS = catalog.statements()
 WITHOUT_SQL = sorted(set(QUERIES) - set(STATEMENTS))
 
 
-def test_every_statement_has_its_query():
-    assert set(STATEMENTS) <= set(QUERIES)
+@pytest.fixture(scope="module")
+def folders(odd_data, empty_data) -> dict[str, str]:
+    return {"given": given_data("sf0.001"), "odd": odd_data, "empty": empty_data}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_given_tables(spark, name):
-    data = given_data("sf0.001")
-    assert_same_rows(QUERIES[name](spark, data), run_sql(data, STATEMENTS[name]))
+@pytest.fixture(scope="module")
+def results(spark, folders, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected queries, run several at a time, since each keeps just one core busy."""
+    as_if_huge = spark.newSession()
+    for key, value in AS_IF_HUGE.items():
+        as_if_huge.conf.set(key, value)
 
+    def run(name: str, tables: str):
+        return QUERIES[name](as_if_huge if tables == "odd" else spark, folders[tables]).toArrow()
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_tables_with_hot_keys_split(spark, as_if_huge, odd_data, name):
-    expected = run_sql(odd_data, STATEMENTS[name])
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, odd_data), expected)
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+def test_every_statement_has_its_query():
+    assert set(STATEMENTS) <= set(QUERIES)
 
 
+@pytest.mark.parametrize("tables", ["given", "odd", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, empty_data, name):
-    assert_same_rows(QUERIES[name](spark, empty_data), run_sql(empty_data, STATEMENTS[name]))
+def test_query_returns_what_its_sql_states(results, folders, name, tables):
+    expected = run_sql(folders[tables], STATEMENTS[name])
+    assert expected.num_rows > 0 or tables != "odd"
+    assert_same_rows(results[name, tables].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_other_queries_return_nothing_for_empty_tables(spark, empty_data, name):
-    assert QUERIES[name](spark, empty_data).collect() == []
+def test_other_queries_return_nothing_without_input(results, name, tables):
+    assert results[name, tables].result().num_rows == 0
