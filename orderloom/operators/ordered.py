@@ -169,7 +169,7 @@ def _slice_number(
     point = F.struct(fingerprint(keys).alias("_key"), *order)
     rate = min(1.0, SAMPLES_PER_PIECE / hot.piece_rows)
     stride = round(rate * hot.piece_rows)
-    sample = rows.where(is_hot).select(point.alias("point")).sample(rate, seed=0)
+    sample = rows.where(is_hot).select(point.alias("point")).sample(fraction=rate, seed=0)
     picked = sample.agg(
         F.filter(F.sort_array(F.collect_list("point")), lambda _, i: i % stride == 0).alias("cuts")
     )

@@ -56,7 +56,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     if reads_little(rows):
         return HotKeys()
     rate = min(1.0, SAMPLES_PER_PIECE / rows_per_task(rows.sparkSession))
-    sample = rows.select(fingerprint(keys).alias("key")).sample(rate, seed=0)
+    sample = rows.select(fingerprint(keys).alias("key")).sample(fraction=rate, seed=0)
     sizes = sample.groupBy("key").agg((F.count("*") / rate).alias("size"))
     return HotKeys.among(rows.sparkSession, {row.key: row.size for row in _largest(sizes)})
 

@@ -44,5 +44,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is a local one, whose tasks see this process's files and memory."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 
 from orderloom.schemas import LONG, Table
-from orderloom.session import runs_on_one_machine
+from orderloom.session import runs_in_one_process
 from orderloom.sources.files import unique_name
 from orderloom.sources.scratch import materialize, scratch_scope
 
@@ -43,14 +43,18 @@ class Database:
         """
         if url := spark.conf.get(JDBC_URL, None):
             return cls(spark, url)
-        if not runs_on_one_machine(spark):
+        if not runs_in_one_process(spark):
             raise RuntimeError(f"set {JDBC_URL} to a database that every executor can reach")
         system = getattr(spark._jvm, "java.lang.System")
         system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, f"jdbc:derby:memory:orderloom{unique_name()};create=true")
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, creating the table if it is missing."""
+        """Add rows, creating the table if it is missing.
+
+        Each task commits on its own. One that is lost just after its commit is run again, so a
+        table that must never hold a row twice needs a unique key.
+        """
         self._writer(table, rows).mode("append").save()
 
     def refill(self, table: Table, rows: DataFrame) -> int:

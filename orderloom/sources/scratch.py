@@ -11,7 +11,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from orderloom.operators.sizing import reads_little
-from orderloom.session import runs_on_one_machine
+from orderloom.session import runs_in_one_process
 from orderloom.sources.files import Location, Written, unique_name, write_new
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> Location:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        if not runs_on_one_machine(spark):
+        if not runs_in_one_process(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
         folder = f"file://{_local_folder().name}"
     return Location(spark, folder)

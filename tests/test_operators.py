@@ -158,6 +158,19 @@ def test_a_hot_key_is_spread_in_a_lookup(one_hot_key):
     assert largest_task_share(lookup(one_hot_key, dimension, ["key"])) < 0.15
 
 
+def test_a_retried_task_sends_every_row_to_the_same_place(one_hot_key):
+    dimension = one_hot_key.groupBy("key").count().withColumnRenamed("count", "rows")
+
+    def placement(attempt: int) -> DataFrame:
+        """A retry may meet its rows in another order, and with other last digits in its sums."""
+        facts = one_hot_key.sortWithinPartitions(F.rand(attempt))
+        facts = facts.withColumn("sum", F.lit(1.0 + attempt * 1e-15))
+        joined = lookup(facts, dimension, ["key"], skew_of=one_hot_key)
+        return joined.select("number", F.spark_partition_id().alias("task"))
+
+    assert_same_rows(placement(1), placement(2))
+
+
 def test_a_hot_key_is_spread_in_a_timeline(one_hot_key):
     numbered = Timeline.of(one_hot_key, ["key"], ORDER).running_sum(position=F.lit(1)).rows
     assert largest_task_share(numbered.where(F.col("position") > 0)) < 0.15

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from orderloom.schemas import LONG, TEXT, Table
 from orderloom.sources import store as store_module
 from orderloom.sources.files import Location
 from orderloom.sources.literals import literal_rows
-from orderloom.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope
+from orderloom.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
 from orderloom.sources.store import ConcurrentWrite, Store
 from tests.support import tuples
 
@@ -115,6 +116,14 @@ def test_a_store_can_be_moved(spark, store, tmp_path):
     assert tuples(Store(spark, str(tmp_path / "elsewhere")).read(NOTES)) == [(1, "a")]
 
 
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+        shared_folder(session)
+
+
 def test_intermediate_tables_go_to_the_shared_folder_and_only_a_scope_removes_them(spark):
     kept = materialize(spark.range(3))
     with scratch_scope():
