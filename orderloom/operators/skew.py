@@ -55,10 +55,12 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate the hottest keys from a thin sample of the key columns."""
     if reads_little(rows):
         return HotKeys()
-    rate = min(1.0, SAMPLES_PER_PIECE / rows_per_task(rows.sparkSession))
+    spark = rows.sparkSession
+    rate = min(1.0, SAMPLES_PER_PIECE / rows_per_task(spark))
     sample = rows.select(fingerprint(keys).alias("key")).sample(fraction=rate, seed=0)
     sizes = sample.groupBy("key").agg((F.count("*") / rate).alias("size"))
-    return HotKeys.among(rows.sparkSession, {row.key: row.size for row in _largest(sizes)})
+    largest = _largest(sizes, above=rows_per_task(spark))
+    return HotKeys.among(spark, {row.key: row.size for row in largest})
 
 
 def equi_join(
@@ -118,22 +120,19 @@ def fan_out(
     """
     spark = left.sparkSession
     counts = _side_counts(*(skew_of or (left, right)), key)
-    hot = HotKeys.among(spark, {row.key: row.size for row in counts})
-    if not hot:
+    # If the largest keys together fit in one task, every other key has next to no pairs.
+    if sum(row.size for row in counts) <= rows_per_task(spark):
         return left.join(right, key)
-    left_strips, right_strips = {}, {}
-    for row in counts:
-        if cells := hot.pieces.get(row.key):
-            square = math.ceil(math.sqrt(cells * row.left / row.right))
-            left_strips[row.key] = min(square, cells, row.left)
-            right_strips[row.key] = math.ceil(cells / left_strips[row.key])
-    down, across = _pieces([key], left_strips), _pieces([key], right_strips)
-    left = left.withColumn(_LEFT_PIECE, _one_piece(left, down))
-    left = left.withColumn(_RIGHT_PIECE, _every_piece(across))
-    right = right.withColumn(_RIGHT_PIECE, _one_piece(right, across))
-    right = right.withColumn(_LEFT_PIECE, _every_piece(down))
-    # A fixed partition count: the cells' inputs are small, and must not be merged for that.
-    cell, tasks = [key, _LEFT_PIECE, _RIGHT_PIECE], shuffle_partitions(spark)
+    cell = [key]
+    if hot := HotKeys.among(spark, {row.key: row.size for row in counts}):
+        down, across = _grid(key, counts, hot)
+        left = left.withColumn(_LEFT_PIECE, _one_piece(left, down))
+        left = left.withColumn(_RIGHT_PIECE, _every_piece(across))
+        right = right.withColumn(_RIGHT_PIECE, _one_piece(right, across))
+        right = right.withColumn(_LEFT_PIECE, _every_piece(down))
+        cell += [_LEFT_PIECE, _RIGHT_PIECE]
+    # A fixed partition count: the inputs are small for their output, and must not be merged.
+    tasks = shuffle_partitions(spark)
     joined = left.repartition(tasks, *cell).join(right.repartition(tasks, *cell), cell)
     return joined.drop(_LEFT_PIECE, _RIGHT_PIECE)
 
@@ -162,9 +161,19 @@ def _side_counts(left: DataFrame, right: DataFrame, key: str) -> list[Row]:
     return _largest(counts.withColumn("size", F.col("left").cast("double") * F.col("right")))
 
 
-def _largest(sizes: DataFrame) -> list[Row]:
-    too_large = sizes.where(F.col("size") > rows_per_task(sizes.sparkSession))
-    return too_large.orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect()
+def _largest(sizes: DataFrame, above: int = 0) -> list[Row]:
+    return sizes.where(F.col("size") > above).orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect()
+
+
+def _grid(key: str, counts: Sequence[Row], hot: HotKeys) -> tuple[Column, Column]:
+    """How many strips each side of a row's key has. Square cells copy the fewest rows."""
+    left_strips, right_strips = {}, {}
+    for row in counts:
+        if cells := hot.pieces.get(row.key):
+            square = math.ceil(math.sqrt(cells * row.left / row.right))
+            left_strips[row.key] = min(square, cells, row.left)
+            right_strips[row.key] = math.ceil(cells / left_strips[row.key])
+    return _pieces([key], left_strips), _pieces([key], right_strips)
 
 
 def _pieces(keys: Sequence[str], by_fingerprint: Mapping[int, int]) -> Column:

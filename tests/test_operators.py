@@ -184,6 +184,13 @@ def test_a_hot_key_is_spread_in_a_fan_out(one_hot_key):
     assert largest_task_share(pairs) < 0.15
 
 
+def test_many_middling_keys_are_spread_in_a_fan_out(spark):
+    side = spark.range(2_000, numPartitions=1).select((F.col("id") % 100).alias("key"), "id")
+    with settings(spark, {ROWS_PER_TASK: "500"}):
+        pairs = fan_out(side, side.withColumnRenamed("id", "other"), "key")
+        assert largest_task_share(pairs) < 0.3
+
+
 def test_rows_are_repeated_across_chunks(spark):
     counts = spark.range(1).select(F.posexplode(F.lit([0, 1, 8, 9, 100]))).toDF("id", "n")
     assert Counter(tuples(repeat_rows(counts, "n"))) == {(1,): 1, (2,): 8, (3,): 9, (4,): 100}
