@@ -1,6 +1,6 @@
 """A recovery drill: stop the ingestion in the middle of a delivery, and audit it after a restart.
 
-Run it against a new file system or cluster to see that commits there behave as the store assumes.
+Run it on a new cluster to see that checkpoints and commits there survive a failed job.
 """
 
 from __future__ import annotations
