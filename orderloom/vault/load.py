@@ -31,7 +31,10 @@ RECORD_SOURCE = "WEB"
 QUANTITY = 1
 
 CONSUMED = Table.of("consumed_staging", seq=LONG)
+
+# Store facts: the commit that last added rows, and a time that the newest order is not before.
 LAST_LOAD = "last_vault_load"
+ORDERS_UP_TO = "orders_up_to"
 
 _ORIGIN = ("load_date", "seq", "batch_id")
 _FLAGS = {
@@ -122,16 +125,20 @@ def load_vault(
         schemas.HUB_USERS: new_users,
         schemas.HUB_PRODUCTS: new_products,
     }
+    of_details = {"amount": revenue("final_price"), "newest": F.unix_micros(F.max("load_date"))}
 
     def load(table: Table) -> Written:
-        measures = {"amount": revenue("final_price")} if "final_price" in table.columns else {}
         new_rows = loaders[table](staged, transaction.read(table))
+        measures = of_details if table == schemas.SAT_ORDER_DETAILS else {}
         return transaction.append(table, new_rows, **measures)
 
     written = side_by_side(staged.sparkSession, *[partial(load, table) for table in loaders])
+    loaded = {table.name: rows for table, rows in zip(loaders, written)}
     if any(rows.count for rows in written):
         transaction.facts[LAST_LOAD] = transaction.version
-    return {table.name: rows for table, rows in zip(loaders, written)}
+    if (newest := loaded[schemas.SAT_ORDER_DETAILS.name].measures["newest"]) is not None:
+        transaction.facts[ORDERS_UP_TO] = max(newest, transaction.facts.get(ORDERS_UP_TO, newest))
+    return loaded
 
 
 def drain_staging(

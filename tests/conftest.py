@@ -15,7 +15,8 @@ from tests.support import AS_IF_HUGE, given_data, settings, write_data_folder
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "orderloom-tests",
-        "local[*]",
+        # Like a cluster, and unlike a plain local session, this one retries a failed task.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

@@ -17,11 +17,12 @@ import pytest
 from orderloom import schemas
 from orderloom.functions.clock import EPOCH
 from orderloom.lake.extracts import Archive
+from orderloom.lake.lines import read_lines
 from orderloom.mart import rows as mart_rows
 from orderloom.mart import upkeep
 from orderloom.mart.sync import SYNC_SUMMARIES, mart_state, stored_revenue, sync_mart
 from orderloom.plans.city_stats import refresh_city_stats
-from orderloom.plans.ingestion import run_ingestion
+from orderloom.plans.ingestion import ingest, run_ingestion
 from orderloom.schemas import CITY_STATS, MART_ORDERS, STAGING_ORDERS, VAULT_TABLES
 from orderloom.sources.store import Store, working_store
 from orderloom.sources.tables import read_table
@@ -184,6 +185,38 @@ def test_a_failure_in_one_table_commits_none_of_them(spark, store, monkeypatch):
     assert [store.read(table).count() for table in (*VAULT_TABLES, load.CONSUMED)] == [0] * 6
 
 
+def test_an_extract_that_a_failed_run_owes_is_written_by_the_next(spark, store, tmp_path):
+    class Unreachable(Archive):
+        def records(self, *_):
+            raise OSError("no route to the archive")
+
+    archive = Archive(str(tmp_path / "archive"))
+    with pytest.raises(OSError, match="no route"):
+        ingest(frame(spark, STAGING_ORDERS, ORDERS[:3]), store, Unreachable(archive.path))
+    next_day = ORDERS[5] | {"load_date": utc("2024-01-03")}
+    ingest(frame(spark, STAGING_ORDERS, [*ORDERS[:3], next_day]), store, archive)
+    assert read_lines(spark, archive.path).count() == 5 + 3
+
+
+def test_tasks_that_die_half_way_are_not_counted_twice(spark, odd_data, tmp_path):
+    def die_on_first_attempt(batches):
+        from pyspark import TaskContext
+
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    staged, runs = read_table(spark, odd_data, STAGING_ORDERS), []
+    dying = staged.mapInArrow(die_on_first_attempt, staged.schema)
+    for name, rows in (("calm", staged), ("dying", dying)):
+        store = working_store(spark)
+        runs.append((ingest(rows, store, Archive(str(tmp_path / name))), store))
+    (calm_report, calm), (report, store) = runs
+    assert_same_rows(report, calm_report)
+    for table in (*VAULT_TABLES, MART_ORDERS, SYNC_SUMMARIES):
+        assert_same_rows(store.read(table), calm.read(table))
+
+
 @pytest.mark.parametrize("versioning", list(load.Versioning))
 def test_the_vault_does_not_depend_on_cuts_or_repeats(spark, versioning):
     whole, in_pieces = working_store(spark), working_store(spark)
