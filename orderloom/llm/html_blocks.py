@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
 
+from orderloom.llm.page_parts import ARTICLE, suggested_part
+
 # In a labelled page, the nearest ancestor with this attribute says whether a block is main text.
 LABEL_ATTRIBUTE = "data-main-text"
 
@@ -32,6 +34,7 @@ _ENDS = {
     "option": ("option",),
 }
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_CUT_OFF_MARKUP = re.compile("<[a-zA-Z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -60,16 +63,22 @@ def leaf_blocks(html: str) -> list[Block]:
     """
     parser = _BlockParser()
     parser.feed(html)
-    parser.close()
+    if not _CUT_OFF_MARKUP.match(parser.rawdata):
+        parser.close()
     parser.end_block()
     return parser.blocks
 
 
 @lru_cache(maxsize=2**14)
 def _marks(inherited: frozenset[str], tag: str, names: str) -> frozenset[str]:
+    """Besides tags and name words, the kinds of parts around a block, and the nearest of them."""
     # What the outermost elements are called describes the whole page, not a part of it.
-    words = [] if tag in ("html", "body") else _NAME_WORD.findall(names)
-    return inherited.union([f"in:{tag}", *(f"name:{word.lower()}" for word in words)])
+    words = [] if tag in ("html", "body") else [word.lower() for word in _NAME_WORD.findall(names)]
+    own = [f"in:{tag}", *(f"name:{word}" for word in words)]
+    if part := suggested_part(tag, words):
+        inherited = frozenset(mark for mark in inherited if not mark.startswith("nearest:"))
+        own += [f"part:{part}", f"nearest:{part}", *(["nearest:furniture"] * (part != ARTICLE))]
+    return inherited.union(own)
 
 
 class _BlockParser(HTMLParser):

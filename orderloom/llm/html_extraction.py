@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +15,8 @@ from orderloom.llm.rows import boxed, unboxed, utf8
 from orderloom.llm.tasks import per_value
 
 # Elements that belong to the flow of a text, so that their blocks count for the element above.
-_FLOW = frozenset(
-    "blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre table tbody td th thead tr ul".split()
-)
-_LANDMARKS = ("in:article", "in:main")
+_FLOW = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+_LANDMARKS = ("in:article", "in:main", "part:article")
 _MAX_CLIMB = 6
 
 
@@ -35,7 +33,7 @@ def block_features(blocks: Sequence[Block]) -> Iterator[tuple[frozenset[str], li
     for i, (block, container) in enumerate(zip(blocks, containers)):
         text, element = block.text, block.element
         length, links = min(len(text).bit_length(), 10), 4 * block.link_chars // len(text)
-        near_title = "with" if container in titled else "below" if container.parent in titled else "no"
+        near_title = _steps_up(container, titled)
         features = [
             "bias",
             f"tag:{element.tag}",
@@ -43,7 +41,7 @@ def block_features(blocks: Sequence[Block]) -> Iterator[tuple[frozenset[str], li
             f"links:{links}",
             f"ending:{text[-1] in '.!?'}",
             f"container_share:{5 * plain[container] // total}",
-            f"richest:{container is richest}:{container.parent is richest}",
+            f"richest:{_steps_up(container, {richest})}",
             f"title:{near_title}:{bool(titles)}",
             f"after_title:{bool(titles)}:{bool(titles) and i >= titles[0]}",
             f"edge:{i == 0}:{i == len(blocks) - 1}",
@@ -69,10 +67,11 @@ def relaid_pages(pages: DataFrame, count: int = 1_500, html_column: str = "html"
     spark, html = pages.sparkSession, utf8(html_column)
     hashes = pages.select(F.xxhash64(html).alias("seed")).distinct().orderBy("seed").limit(count)
     seeds = [row.seed for row in hashes.collect()]
-    sample = pages.select(html.alias("html"), F.xxhash64(html).alias("seed"))
-    sample = sample.where(F.col("seed") <= seeds[-1]).dropDuplicates(["seed"]) if seeds else (
-        spark.range(1).select(F.lit(b"").alias("html"), F.col("id").alias("seed"))
-    )
+    if seeds:
+        seeded = pages.select(html.alias("html"), F.xxhash64(html).alias("seed"))
+        sample = seeded.where(F.col("seed") <= seeds[-1]).dropDuplicates(["seed"])
+    else:
+        sample = spark.range(1).select(F.lit(b"").alias("html"), F.col("id").alias("seed"))
     layouts = -(-count // max(len(seeds), 1))
 
     def relay(page: dict) -> list[str]:
@@ -130,3 +129,12 @@ def _container(element: Element) -> Element:
             break
         element = element.parent
     return element
+
+
+def _steps_up(element: Element | None, targets: Container[Element]) -> int | None:
+    """How far above an element the nearest of the targets is; None if none is close."""
+    for steps in range(_MAX_CLIMB):
+        if element is None or element in targets:
+            return steps if element else None
+        element = element.parent
+    return None

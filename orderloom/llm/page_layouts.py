@@ -12,23 +12,8 @@ import random
 from collections.abc import Sequence
 
 from orderloom.llm.html_blocks import LABEL_ATTRIBUTE
+from orderloom.llm.page_parts import ARTICLE, NAMES, TAGS
 
-# For each part of a page: the semantic tags that sites use for it, and common class names.
-_PARTS = {
-    "article": ("article main", "article content post entry story main text body entry-content "
-                "post-body article-body main-content"),
-    "menu": ("nav", "nav menu navbar navigation breadcrumb breadcrumbs topnav tabs pagination pager"),
-    "masthead": ("header", "header masthead top topbar site-header banner logo brand"),
-    "footer": ("footer", "footer foot bottom site-footer legal copyright colophon contentinfo"),
-    "sidebar": ("aside", "sidebar side aside widget related rail more popular recommended teaser "
-                "complementary"),
-    "notice": ("dialog aside", "cookie cookies consent notice gdpr alert popup modal overlay "
-               "disclaimer paywall cookie-banner"),
-    "advert": ("aside", "ad ads advert advertisement sponsor sponsored promo banner adslot ad-box"),
-    "form": ("form", "newsletter subscribe signup search login form"),
-    "share": ("nav aside footer", "share social sharing tags tools actions"),
-    "comments": ("", "comments comment replies reply discussion responses comment-list feedback"),
-}
 _NEUTRAL_NAMES = "wrap wrapper container page row col inner box block section layout grid".split()
 _FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor".split()
 
@@ -42,29 +27,37 @@ class _Layout:
     def __init__(self, words: Sequence[str], chance: random.Random):
         self.words, self.chance = words, chance
         self.style = chance.choice(["semantic", "semantic", "named", "named", "mixed", "bare"])
+        self.is_table = self.style in ("named", "bare") and chance.random() < 0.2
 
     def page(self) -> str:
         above = self.some(self.masthead, self.menu, self.notice, self.advert, self.menu, self.form)
         beside = self.some(self.sidebar, self.advert, self.menu, share=0.25)
         below = self.some(self.share, self.comments, self.sidebar, self.advert, self.form)
         middle = self.wrapped(beside + self.article() + below)
-        if self.style != "bare" and self.maybe(0.2):
+        if self.style != "bare" and self.maybe(0.25):
             middle = f"<main>{middle}</main>"
         ending = self.some(self.footer, share=0.9) + self.some(self.notice, share=0.2)
-        return f"<html><body>{self.wrapped(above + middle + ending)}</body></html>"
+        body = self.wrapped(above + middle + ending)
+        if self.is_table:
+            body = f"<table><tr>{above}</tr><tr>{middle}</tr><tr>{ending}</tr></table>"
+        elif self.maybe(0.06):
+            # Some sites put a whole page in a form, or name its frame after one of its parts.
+            frame = self.chance.choice(["form", 'div class="has-sidebar"', 'div id="top"'])
+            body = f"<{frame}>{body}</{frame.split()[0]}>"
+        return f"<html><body>{body}</body></html>"
 
     def article(self) -> str:
         title = f"<h1>{self.text(1, 14)}</h1>" if self.maybe(0.9) else ""
         if self.style != "bare" and self.maybe(0.15):
             title = f"<header>{title}</header>" if self.maybe(0.5) else self.wrapped(title)
-        count = self.chance.choice([0, 1, 1, 2, 3, 5, 8, 12, 20]) if title else 4
+        count = self.chance.choice([0, 1, 1, 2, 3, 3, 5, 8, 14]) if title else 4
         body = [self.passage() for _ in range(count)]
-        if self.style != "bare":
+        if self.style != "bare" and not self.is_table:
             for inset in (self.advert, self.share, self.form, self.sidebar, self.notice):
                 if self.maybe(0.15):
                     body.insert(self.chance.randint(0, len(body)), inset())
             body.append(self.some(self.footer, self.comments, share=0.15))
-        return self.part("article", title + self.wrapped("".join(body)), is_main=True)
+        return self.part(ARTICLE, title + self.wrapped("".join(body)), is_main=True)
 
     def passage(self) -> str:
         kind = self.chance.random()
@@ -92,16 +85,15 @@ class _Layout:
         tag = self.chance.choice(["div", "p", "h2", "h1" if self.style != "bare" else "div"])
         name = self.link(1, 3) if self.maybe(0.5) else self.text(1, 4)
         motto = f"<p>{self.text(3, 14)}</p>" if self.maybe(0.5) else ""
-        return self.part("masthead", f"<{tag}>{name}</{tag}>{motto}{self.some(self.menu)}")
+        return self.part("masthead", f"<{tag}>{name}</{tag}>{motto}{self.links(1, 2) * self.maybe(0.4)}")
 
     def footer(self) -> str:
         line = f"{self.chance.choice(['&copy; ', ''])}{self.text(2, 30)}"
         return self.part("footer", self.loose(line) + (self.links(1, 2) if self.maybe(0.4) else ""))
 
     def sidebar(self) -> str:
-        heading = f"<h3>{self.text(1, 3)}</h3>" if self.maybe(0.6) else ""
         teasers = self.repeated(lambda: f"<p>{self.text(6, 50)}.</p>", 0, 2)
-        return self.part("sidebar", heading + teasers + self.links(2, 9) * self.maybe(0.8))
+        return self.part("sidebar", self.heading() + teasers + self.links(2, 9) * self.maybe(0.8))
 
     def notice(self) -> str:
         button = f"<button>{self.text(1, 2)}</button>" if self.maybe(0.6) else ""
@@ -122,17 +114,21 @@ class _Layout:
     def comments(self) -> str:
         def comment() -> str:
             author = f"<div>{self.text(1, 3)}</div>" if self.maybe(0.6) else ""
-            tag = self.chance.choice(["div", "div", "li", "article" if self.style != "bare" else "div"])
+            tag = self.chance.choice(["div", "li", "div" if self.style == "bare" else "article"])
             return f"<{tag}>{author}{self.loose(f'{self.text(3, 70)}.')}</{tag}>"
 
-        heading = f"<h3>{self.text(1, 3)}</h3>" if self.maybe(0.6) else ""
-        return self.part("comments", heading + self.repeated(comment, 1, 5))
+        return self.part("comments", self.heading() + self.repeated(comment, 1, 5))
+
+    def heading(self) -> str:
+        tag = self.chance.choice(["h2", "h3", "h4"])
+        return f"<{tag}>{self.text(1, 3)}</{tag}>" if self.maybe(0.6) else ""
 
     def part(self, kind: str, inside: str, is_main: bool = False) -> str:
-        tags, names = (choices.split() for choices in _PARTS[kind])
+        tags, names = TAGS.get(kind, ["aside"] * (kind != "comments")), NAMES[kind]
         style = self.chance.choice(["semantic", "named"]) if self.style == "mixed" else self.style
         is_semantic = style == "semantic" and tags and self.maybe(0.3 if kind == "advert" else 0.95)
-        tag = self.chance.choice(tags if is_semantic else ["div", "div", "div", "section"])
+        plain_tags = ["td"] if self.is_table else ["div", "div", "div", "section"]
+        tag = self.chance.choice(tags if is_semantic else plain_tags)
         is_named = style != "bare" and (not is_semantic or self.maybe(0.3))
         name = self.chance.choice(names if is_named else [*_NEUTRAL_NAMES, "", "", "", ""])
         if is_named and self.maybe(0.2):
@@ -142,7 +138,8 @@ class _Layout:
 
     def wrapped(self, inside: str) -> str:
         name = self.chance.choice([*_NEUTRAL_NAMES, "content", "main", ""])
-        return f'<div class="{name}">{inside}</div>' if self.maybe(0.35) else inside
+        is_wrapped = not self.is_table and self.maybe(0.35)
+        return f'<div class="{name}">{inside}</div>' if is_wrapped else inside
 
     def loose(self, text: str) -> str:
         return f"<p>{text}</p>" if self.maybe(0.5) else text
