@@ -9,6 +9,7 @@ from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -82,6 +83,16 @@ def in_runs(items: Iterable[Item], size: Callable[[Item], int], limit: int) -> I
         yield run
 
 
+def rebatched(batches: Batches, text_column: str, limit: int) -> Batches:
+    """The same rows in batches with about ``limit`` bytes of text, or with one longer text."""
+    parts = (
+        batch[some]
+        for batch in batches
+        for some in slices_of(pc.binary_length(batch[text_column]).to_numpy(), limit // 4)
+    )
+    return map(pa.concat_batches, in_runs(parts, lambda part: part.nbytes, limit))
+
+
 def ragged_range(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For counts ``[2, 3]``: the owners ``[0, 0, 1, 1, 1]`` and steps ``[0, 1, 0, 1, 2]``."""
     owners = np.repeat(np.arange(len(counts)), counts)

@@ -5,22 +5,18 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
+from orderloom.llm.encoder import ID, Encoder
 from orderloom.llm.rows import column, utf8
-from orderloom.llm.tasks import Batches, in_runs, per_partition
+from orderloom.llm.tasks import Batches, per_partition, rebatched
+from orderloom.sources.files import unique_name
 
-_ID = np.dtype("<u4")
-_TEXT_BYTES_AT_ONCE = 2**18
-_REMEMBERED_WORDS = 600_000
-# A tokenizer that encodes this as the sum of its words doesn't look across white space.
-_SPACING_PROBE = " One two.\n\tthree  4 'll\r\né ! "
+_TEXT_BYTES_AT_ONCE = 8 * 2**20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,41 +27,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-class Encoder:
-    """A tokenizer's ids as little-endian 32-bit values.
-
-    If the tokenizer drops white space, a text's ids are those of its words, and the ids of recent
-    words are remembered. That is several times faster than encoding every occurrence.
-    """
-
-    def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        probe = _SPACING_PROBE.encode()
-        self._by_word = self._encode([probe]) == [b"".join(self._encode(probe.split()))]
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        if not self._by_word:
-            return self._encode(texts)
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = [text.split() for text in texts]
-        new = list(set(filterfalse(self._known.__contains__, chain.from_iterable(words))))
-        self._known.update(zip(new, self._encode(new)))
-        return [b"".join(map(self._known.__getitem__, each)) for each in words]
-
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        found = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, _ID).tobytes() for encoding in found]
-
-
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    """A worker's encoder, which keeps its words from one task to the next."""
+def _encoder(definition: str, job: str) -> Encoder:
+    """A worker's encoder, which keeps its words from one task of a job to the next."""
     return Encoder(definition)
 
 
@@ -85,21 +49,20 @@ def token_pieces(
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    end = np.array([end_id], _ID).tobytes()
+    end, job = np.array([end_id], ID).tobytes(), unique_name()
     names = ["id", "start", "length", "doc_tokens", "ids"]
 
     def cut(doc: int | None, ids: bytes) -> Iterator[tuple]:
-        total = len(ids) // _ID.itemsize
+        total = len(ids) // ID.itemsize
         for start in range(0, total, window):
-            piece = ids[start * _ID.itemsize : (start + window) * _ID.itemsize]
-            yield doc, start, len(piece) // _ID.itemsize, total, piece
+            piece = ids[start * ID.itemsize : (start + window) * ID.itemsize]
+            yield doc, start, len(piece) // ID.itemsize, total, piece
 
     def tokenize(batches: Batches) -> Batches:
-        encoder = _encoder(definition.value)
-        rows = ((d.as_py(), t.as_py()) for batch in batches for d, t in zip(batch[0], batch[1]))
-        for run in in_runs(rows, lambda row: len(row[1]) + 1, _TEXT_BYTES_AT_ONCE):
-            encoded = encoder.encode([text for _, text in run])
-            pieces = [p for (doc, _), ids in zip(run, encoded) for p in cut(doc, ids + end)]
+        encoder = _encoder(definition.value, job)
+        for batch in rebatched(batches, "text", _TEXT_BYTES_AT_ONCE):
+            encoded = zip(batch["id"].to_pylist(), encoder.encode(batch["text"]))
+            pieces = [piece for doc, ids in encoded for piece in cut(doc, ids.as_py() + end)]
             *numbers, ids = zip(*pieces)
             columns = [*(pa.array(n, pa.int64()) for n in numbers), pa.array(ids, pa.binary())]
             yield pa.record_batch(columns, names)
