@@ -12,12 +12,13 @@ on the spot. An anchor that is frequent in many *different* windows is dealt by
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +32,15 @@ from orderloom.sources.scratch import materialize
 
 # Only the plan depends on this bound: an anchor beyond it is dealt like any other.
 MAX_HOT_ANCHORS = 100_000
+# A batch is split at most this many ways at once, so that its parts stay large and compress well.
+MAX_FAN_OUT = 1_024
 
 _SAMPLED_PER_BUCKET = 2_000
 _EXCERPT_BYTES = 2**17
 _FRAGMENTS_PER_BATCH = 250_000
 _SUFFIXES_PER_SORT = 2**14
 _SPANS = "doc long, variant long, start long, end long"
-_SETTLED = -1
+_DEALT = "bucket int, source long, places binary, text binary"
 
 
 def with_repeated_spans(
@@ -65,12 +68,13 @@ def with_repeated_spans(
     texts = docs.select(doc.alias("doc"), variant.alias("variant"), text.alias("text"))
     texts = texts.where(F.length("text") >= min_length)
 
-    buckets = max(2 * shuffle_partitions(spark), math.ceil((total_bytes or 0) / bucket_suffixes))
+    tasks = shuffle_partitions(spark)
+    buckets = tasks * math.ceil(max(total_bytes or 0, 1) / bucket_suffixes / tasks)
     hot = _hot_anchors(texts, min_length, bucket_suffixes)
-    deal = partial(_deal, length=min_length, buckets=buckets, hot=hot)
-    dealt = per_partition(texts, "bucket long, places binary, text binary", deal)
+    dealt = _in_buckets(texts, min_length, buckets, hot)
     search = partial(_search_bucket, length=min_length, capacity=bucket_suffixes)
-    spans = per_group(dealt, ["bucket"], _SPANS, search)
+    # Buckets are few and large, so they are counted out to the tasks; a hash would be uneven.
+    spans = per_group(dealt.repartitionById(tasks, "bucket"), ["bucket"], _SPANS, search)
     with shuffles_released(spark):
         merged = materialize(_maximal_runs(spans)).rows
 
@@ -135,6 +139,24 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
     return spans.groupBy("doc", "variant").agg(ordered).select("doc", "variant", runs.alias("runs"))
 
 
+def _in_buckets(texts: DataFrame, length: int, buckets: int, hot: np.ndarray) -> DataFrame:
+    """The texts' fragments, dealt into at least that many buckets like the digits of a radix sort.
+
+    Each pass refines the buckets of the one before and merges the copies that have met so far.
+    What goes where depends only on the rows, so a task that is run again repeats its output.
+    """
+    passes = max(1, math.ceil(round(math.log(buckets, MAX_FAN_OUT), 9)))
+    fan_out = math.ceil(round(buckets ** (1 / passes), 9))
+    deal = partial(_deal_texts, length=length, buckets=fan_out, hot=hot)
+    dealt = per_partition(texts.sortWithinPartitions("doc", "variant"), _DEALT, deal)
+    for done in range(1, passes):
+        share = F.pmod(F.xxhash64("source"), F.lit(fan_out ** (passes - done)))
+        refine = partial(_deal_again, length=length, buckets=fan_out ** (done + 1), hot=hot)
+        shared_out = dealt.withColumn("source", F.xxhash64("bucket", share))
+        dealt = per_group(shared_out, ["source"], _DEALT, refine)
+    return dealt
+
+
 def _hot_anchors(texts: DataFrame, length: int, capacity: int) -> np.ndarray:
     """The anchors that would fill half a bucket on their own, judged by a thin sample."""
     rate = min(1.0, _SAMPLED_PER_BUCKET / capacity)
@@ -187,20 +209,58 @@ def _spans(
     return np.stack([docs[opens], variants[opens], starts[opens], ends[closes] + length - 1])
 
 
-def _deal(batches: Batches, length: int, buckets: int, hot: np.ndarray) -> Batches:
-    """One compressed row per batch and bucket. Settled spans ride along in rows without text."""
+def _deal_texts(batches: Batches, length: int, buckets: int, hot: np.ndarray) -> Batches:
+    first_source = TaskContext.get().partitionId() * 1_000_003
+    distinct = _distinct_fragments(batches, length)
+    for source, (fragments, settled) in enumerate(distinct, first_source):
+        yield from _deal(fragments, [settled], source, buckets, hot)
+
+
+def _deal_again(batches: Batches, length: int, buckets: int, hot: np.ndarray) -> Batches:
+    rows = pa.Table.from_batches(list(batches))
+    parts, settled = [], []
+    for part in _unpacked(rows.to_batches(), length):
+        (parts if isinstance(part, Fragments) else settled).append(part)
+    fragments = None
+    if parts:
+        fragments, copies = _without_copies(Fragments.together(parts))
+        settled.append(copies)
+    yield from _deal(fragments, settled, rows["source"][0].as_py(), buckets, hot)
+
+
+def _deal(
+    fragments: Fragments | None,
+    settled: list[np.ndarray],
+    source: int,
+    buckets: int,
+    hot: np.ndarray,
+) -> Batches:
+    """One compressed row for each bucket. Settled spans ride along in a row without text."""
+
+    def rows(targets: Iterable[int], packed: list[tuple[bytes, bytes | None]]) -> pa.RecordBatch:
+        places, texts = (pa.array(values, pa.binary()) for values in zip(*packed))
+        columns = [pa.array(targets, pa.int32()), np.full(len(packed), source), places, texts]
+        return pa.record_batch(columns, ["bucket", "source", "places", "text"])
+
     compressor = zstandard.ZstdCompressor(level=1)
-    turn = 0
-    for fragments, settled in _distinct_fragments(batches, length):
-        for routed, keys in _routes(fragments, hot):
-            targets = (keys % np.uint64(buckets)).view(np.int64)
-            order = np.argsort(targets, kind="stable")
-            starts = run_starts(targets[order])
-            packed = [routed[chosen].packed(compressor) for chosen in np.split(order, starts[1:])]
-            yield _dealt_rows(targets[order[starts]], *zip(*packed))
-        if settled.size:
-            turn += int(settled[DOC, 0]) % buckets
-            yield _dealt_rows([_SETTLED - turn % buckets], [settled.tobytes()], [None])
+    for routed, keys in _routes(fragments, hot) if fragments else ():
+        targets = (keys % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(targets, kind="stable")
+        starts = run_starts(targets[order])
+        packed = [routed[chosen].packed(compressor) for chosen in np.split(order, starts[1:])]
+        yield rows(targets[order[starts]], packed)
+    if (spans := np.concatenate(settled, axis=1)).size:
+        yield rows([source % buckets], [(spans.tobytes(), None)])
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[Fragments | np.ndarray]:
+    """The fragments or the settled spans of each dealt row."""
+    for batch in batches:
+        for places, text in zip(batch["places"], batch["text"]):
+            if text.is_valid:
+                yield Fragments.unpacked(places.as_py(), text.as_py(), length)
+            else:
+                yield np.frombuffer(places.as_py(), np.int64).reshape(4, -1)
 
 
 def _routes(fragments: Fragments, hot: np.ndarray) -> Iterator[tuple[Fragments, np.ndarray]]:
@@ -214,27 +274,21 @@ def _routes(fragments: Fragments, hot: np.ndarray) -> Iterator[tuple[Fragments,
         yield crowded[part].singles()
 
 
-def _dealt_rows(buckets: np.ndarray | list, places: tuple | list, texts: tuple | list):
-    columns = [pa.array(buckets, pa.int64()), *(pa.array(c, pa.binary()) for c in (places, texts))]
-    return pa.record_batch(columns, ["bucket", "places", "text"])
-
-
 def _search_bucket(batches: Batches, length: int, capacity: int) -> Batches:
     """The spans of a bucket's suffixes whose longest previous factor is a whole window."""
     parts, held, limit = [], 0, 2 * capacity
-    for batch in batches:
-        for places, text in zip(batch["places"], batch["text"]):
-            if not text.is_valid:
-                yield _span_rows(np.frombuffer(places.as_py(), np.int64).reshape(4, -1))
-                continue
-            parts.append(Fragments.unpacked(places.as_py(), text.as_py(), length))
-            held += parts[-1].places[COUNT].sum()
-            if held > limit:
-                # One copy of a very common passage comes from every batch; they needn't pile up.
-                distinct, settled = _without_copies(Fragments.together(parts))
-                yield _span_rows(settled)
-                parts, held = [distinct], distinct.places[COUNT].sum()
-                limit = max(limit, 2 * held)
+    for part in _unpacked(batches, length):
+        if not isinstance(part, Fragments):
+            yield _span_rows(part)
+            continue
+        parts.append(part)
+        held += part.places[COUNT].sum()
+        if held > limit:
+            # One copy of a very common passage comes from every source; they needn't pile up.
+            distinct, settled = _without_copies(Fragments.together(parts))
+            yield _span_rows(settled)
+            parts, held = [distinct], distinct.places[COUNT].sum()
+            limit = max(limit, 2 * held)
     if parts:
         fragments = Fragments.together(parts)
         parts.clear()

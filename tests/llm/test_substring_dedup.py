@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderloom.llm import queries
+from orderloom.llm import queries, substring_dedup
 from orderloom.llm.substring_dedup import remove_repeated_passages, with_repeated_spans
 from orderloom.llm.suffixes import longest_previous_factors
 from tests.llm.support import (
@@ -61,8 +61,14 @@ def test_factors_are_the_longest_matches_at_smaller_positions(suffixes):
     assert found.tolist() == expected
 
 
-@pytest.mark.parametrize(("length", "capacity"), [(50, 4_000_000), (50, 150), (16, 5_000), (33, 900)])
-def test_spans_equal_brute_force_however_suffixes_are_dealt(spark, length, capacity):
+@pytest.mark.parametrize(
+    ("length", "capacity", "fan_out"),
+    [(50, 4_000_000, 1_024), (50, 150, 1_024), (16, 5_000, 1_024), (33, 900, 8)],
+)
+def test_spans_equal_brute_force_however_suffixes_are_dealt(
+    spark, monkeypatch, length, capacity, fan_out
+):
+    monkeypatch.setattr(substring_dedup, "MAX_FAN_OUT", fan_out)
     long_text = prose(904, 45_000)
     across_excerpts = long_text.encode()[2**17 - 40 : 2**17 + 40].decode(errors="ignore")
     rows = [*spliced_documents(), *odd_documents(), (950, across_excerpts), (-9, across_excerpts)]
@@ -75,7 +81,8 @@ def test_spans_equal_brute_force_however_suffixes_are_dealt(spark, length, capac
 
 def test_the_first_copy_stays_and_a_split_character_goes_whole(spark):
     passage = "x" * 20 + "0123456789" * 4
-    rows = [(1, f"{passage}é"), (2, f"Start {passage}è end"), (3, f"{passage}é"), (4, None), (5, "")]
+    rows = [(1, f"{passage}é"), (2, f"Start {passage}è end"), (3, f"{passage}é")]
+    rows += [(4, None), (5, "")]
     docs = with_clashing_columns(documents(spark, [*rows, (6, passage[::-1] * 2)]))
     cut = remove_repeated_passages(docs)
     assert cut.columns == docs.columns
