@@ -49,7 +49,7 @@ class BoostedTrees:
 
 
 def fit_trees(rows: np.ndarray, labels: np.ndarray, how: Boosting = Boosting()) -> BoostedTrees:
-    """Minimize the logistic loss. Without rows every score is 0.5; with one class, near that class."""
+    """Minimize the logistic loss. Without rows every score is 0.5; with one class, close to it."""
     inner = 2**how.depth - 1
     base = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     features = np.zeros((how.trees, inner), np.int64)
@@ -81,7 +81,7 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
-    """Upper edges at quantiles, each moved to the middle of the gap above it; the last is infinite."""
+    """Upper edges at quantiles, each in the middle of a gap between values; then infinity."""
     distinct = np.unique(values)
     quantiles = np.quantile(values, np.arange(1, bins) / bins, method="lower")
     below = np.arange(len(distinct)) if len(distinct) < bins else distinct.searchsorted(quantiles)

@@ -27,7 +27,7 @@ def distance(cosines: np.ndarray | float) -> np.ndarray:
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
-    """Finite vectors that aren't zero, at length one. Scaling first keeps squares from overflowing."""
+    """Finite vectors that aren't zero, at length one. Scaling first keeps the squares finite."""
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
@@ -36,8 +36,8 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
 class CoverTree:
     """Points in depth-first order, so that every node is a range of them, led by its centre.
 
-    ``bounds[level]`` delimits the level's nodes, and ``radii[level]`` says how far each reaches from
-    its centre. The scale halves from level to level: a node's radius is within the scale, the
+    ``bounds[level]`` delimits the level's nodes, and ``radii[level]`` says how far each goes
+    from its centre. The scale halves from level to level: a node's radius is within the scale, the
     centres of siblings are farther apart, and a centre stays a centre on all lower levels. The
     last level has a node for each point.
     """
@@ -105,7 +105,8 @@ def linked_ranges(left: CoverTree, right: CoverTree, min_cosine: float) -> Itera
         still_open = np.zeros(len(ours), bool)
         for start in range(0, len(ours), _PAIRS_AT_ONCE):
             a, b = ours[start : start + _PAIRS_AT_ONCE], theirs[start : start + _PAIRS_AT_ONCE]
-            ranges = np.stack([our_bounds[a], our_bounds[a + 1], their_bounds[b], their_bounds[b + 1]])
+            sides = [our_bounds[a], our_bounds[a + 1], their_bounds[b], their_bounds[b + 1]]
+            ranges = np.stack(sides)
             cosines = np.einsum("ij,ij->i", left.points[ranges[0]], right.points[ranges[2]])
             apart, spread = distance(cosines), our_radii[a] + their_radii[b] + SLACK
             single = (ranges[1] - ranges[0] == 1) & (ranges[3] - ranges[2] == 1)
@@ -117,10 +118,16 @@ def linked_ranges(left: CoverTree, right: CoverTree, min_cosine: float) -> Itera
 
 
 def _children(
-    left: CoverTree, right: CoverTree, depth: int, ours: np.ndarray, theirs: np.ndarray, reach: float
+    left: CoverTree,
+    right: CoverTree,
+    depth: int,
+    ours: np.ndarray,
+    theirs: np.ndarray,
+    reach: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of children of open node pairs. Where they are many, one product prunes them."""
-    (our_bounds, our_radii), (their_bounds, their_radii) = left.level(depth + 1), right.level(depth + 1)
+    our_bounds, our_radii = left.level(depth + 1)
+    their_bounds, their_radii = right.level(depth + 1)
     our_firsts = our_bounds.searchsorted(left.level(depth)[0])
     their_firsts = their_bounds.searchsorted(right.level(depth)[0])
     our_counts, their_counts = np.diff(our_firsts), np.diff(their_firsts)
@@ -133,7 +140,7 @@ def _children(
     is_open = np.zeros((len(our_counts), len(their_counts)), bool)
     is_open[ours, theirs] = True
     our_parents, their_parents = ragged_range(our_counts)[0], ragged_range(their_counts)[0]
-    # With these extra coordinates, a dot product is at least 0 just if the distance is within x + y.
+    # With these extra coordinates, a product is at least 0 just if the distance is within x + y.
     x, y = our_radii + reach + SLACK, their_radii
     rows = np.column_stack([left.points[our_bounds[:-1]], x, x * x / 2 - 1, np.ones_like(x)])
     columns = np.column_stack([right.points[their_bounds[:-1]], y, np.ones_like(y), y * y / 2])

@@ -62,16 +62,16 @@ class Chains:
         self.chain_of = np.repeat(np.arange(len(lengths)), lengths)
 
     def loss(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        """The negative log likelihood by forward-backward. The last four parameters are transitions."""
+        """The negative log likelihood, by forward-backward. The transitions come last."""
         weights, transitions = parameters[:-4], parameters[-4:].reshape(2, 2)
         scores = np.zeros((len(self.labels), 2))
         scores[:, 1] = np.bincount(self.owners, weights[self.features], len(scores))
         forward, backward = scores.copy(), np.zeros_like(scores)
         for at in self.steps:
-            forward[at] += np.logaddexp(*(forward[at - 1, a, None] + transitions[a] for a in (0, 1)))
+            forward[at] += np.logaddexp.reduce(forward[at - 1, :, None] + transitions, axis=1)
         for at in reversed(self.steps):
             ahead = scores[at] + backward[at]
-            backward[at - 1] = np.logaddexp(*(ahead[:, b, None] + transitions[:, b] for b in (0, 1)))
+            backward[at - 1] = np.logaddexp.reduce(transitions + ahead[:, None, :], axis=2)
         normalizers = np.logaddexp(*forward[self.lasts].T)
         total, at = normalizers[self.chain_of], self.followers
 

@@ -30,7 +30,7 @@ from orderloom.llm.tasks import per_value, ragged_range
 _MATCHES = "array<struct<item_id: long, containment: double>>"
 _ASCII_MARKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # The punctuation and spaces of Latin-1, the General Punctuation block, and those of CJK.
-_OTHER_MARKS = re.compile("[ ¡«·»¿ -⁯　-〃]")
+_OTHER_MARKS = re.compile(r"[\u00a0¡«·»¿\u2000-\u206f\u3000-\u3003]")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -37,6 +37,7 @@ MAX_CELLS = 1_024
 SAMPLED_PER_CELL = 8
 
 _PAIRS_AT_ONCE = 2**18
+_PER_POINT = ("ids", "serials", "copies")
 _NODE = "struct<id: long, serial: long>"
 
 
@@ -159,14 +160,16 @@ def _traverse(
     meetings = (
         cell_pairs.withColumn("left", F.explode(F.expr("sequence(a, a + a_strips - 1)")))
         .withColumn("right", F.explode(F.expr("sequence(greatest(b, left), b + b_strips - 1)")))
-        .select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
+        .withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
+        .select("left", "right", "block")
     )
 
     def meet(batches: Batches) -> Batches:
         rows = pa.Table.from_batches(list(batches))
         both = [pickle.loads(tree.as_py()) for tree in rows["tree"]]
         if len(both) == 2 or rows["left"][0] == rows["right"][0]:
-            yield from report(both[0], both[-1], linked_ranges(both[0].tree, both[-1].tree, min_cosine))
+            left, right = both[0], both[-1]
+            yield from report(left, right, linked_ranges(left.tree, right.tree, min_cosine))
 
     paired = meetings.join(trees.hint("merge"), "block")
     dealt = paired.repartition(shuffle_partitions(spark), "left", "right")
@@ -211,7 +214,7 @@ def _summarize(left: _Block, right: _Block, linked: Iterator[np.ndarray]) -> Bat
     """For each linked point, how many rows it is linked to here, and its root in a forest."""
     sides = [left] if left is right else [left, right]
     ids, serials, copies = (
-        np.concatenate([getattr(side, name) for side in sides]) for name in ("ids", "serials", "copies")
+        np.concatenate([getattr(side, name) for side in sides]) for name in _PER_POINT
     )
     shift, before = len(ids) - len(right.ids), np.concatenate([[0], np.cumsum(copies)])
     link_steps, chain_steps = np.zeros((2, len(ids) + 1), np.int64)
@@ -223,7 +226,8 @@ def _summarize(left: _Block, right: _Block, linked: Iterator[np.ndarray]) -> Bat
             other = (ours[0] != theirs[0]) | (ours[1] - ours[0] > 1) | (theirs[1] - theirs[0] > 1)
             ours, theirs = ours[:, other], theirs[:, other]
             for own in ours[:, ours[0] == theirs[0]].T:
-                link_steps[own[0] : own[1] + 1] -= np.diff(copies[own[0] : own[1]], prepend=0, append=0)
+                own_copies = copies[own[0] : own[1]]
+                link_steps[own[0] : own[1] + 1] -= np.diff(own_copies, prepend=0, append=0)
         for (start, stop), (begin, end) in [(ours, theirs), (theirs, ours)][: len(sides)]:
             np.add.at(link_steps, start, before[end] - before[begin])
             np.subtract.at(link_steps, stop, before[end] - before[begin])
@@ -251,4 +255,5 @@ def _expand(left: _Block, right: _Block, linked: Iterator[np.ndarray]) -> Batche
             if left is right:
                 ours, theirs = ours[ours < theirs], theirs[ours < theirs]
             cosines = np.einsum("ij,ij->i", left.tree.points[ours], right.tree.points[theirs])
-            yield pa.record_batch([left.ids[ours], right.ids[theirs], cosines], ["a", "b", "cosine"])
+            columns = [left.ids[ours], right.ids[theirs], cosines]
+            yield pa.record_batch(columns, ["a", "b", "cosine"])

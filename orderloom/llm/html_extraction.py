@@ -1,4 +1,4 @@
-"""A page's main text: a conditional random field labels its leaf blocks, and Viterbi decodes them."""
+"""A page's main text: the leaf blocks that a conditional random field labels as the article."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ _MAX_CLIMB = 6
 
 
 def block_features(blocks: Sequence[Block]) -> Iterator[tuple[frozenset[str], list[str]]]:
-    """Each block's ancestor tags and names, and the features of its text and its place in the page."""
+    """Each block's ancestor tags and names, and the features of its text and of its place."""
     containers = [_container(block.element) for block in blocks]
     plain = Counter()
     for block, container in zip(blocks, containers):
@@ -54,7 +54,7 @@ def block_features(blocks: Sequence[Block]) -> Iterator[tuple[frozenset[str], li
 
 def main_text(html: str, model: ChainModel) -> str:
     blocks = leaf_blocks(html)
-    scores = [model.score(sorted(marks)) + model.score(own) for marks, own in block_features(blocks)]
+    scores = [model.score([*sorted(marks), *own]) for marks, own in block_features(blocks)]
     return " ".join(block.text for block, is_main in zip(blocks, model.decode(scores)) if is_main)
 
 
@@ -88,7 +88,7 @@ def train_extractor(
 ) -> ChainModel:
     """Fit the model to at most ``max_training_pages`` labelled pages, chosen by a hash.
 
-    In a labelled page, ``data-main-text="yes"`` marks the elements that hold main text, and ``"no"``
+    In a labelled page, ``data-main-text="yes"`` marks the elements with main text, and ``"no"``
     the exceptions inside them. The mark is never a feature. Executors parse the pages, and only
     the features of the sample are collected.
     """
@@ -96,7 +96,10 @@ def train_extractor(
     def describe(html: bytes) -> list[tuple[str, bool]]:
         blocks = leaf_blocks(html.decode(errors="replace"))
         described = zip(blocks, block_features(blocks))
-        return [(" ".join([*sorted(marks), *own]), b.element.label) for b, (marks, own) in described]
+        return [
+            (" ".join([*sorted(marks), *own]), block.element.label)
+            for block, (marks, own) in described
+        ]
 
     pages = labelled.select(utf8(html_column).alias("html"))
     sample = pages.orderBy(F.xxhash64("html")).limit(max_training_pages)

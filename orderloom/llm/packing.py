@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.numbering import numbered
 from orderloom.llm.packing_plan import Placement, plan_packing
-from orderloom.llm.rows import ROW, boxed, column, unboxed
+from orderloom.llm.rows import boxed, column, row_hash, unboxed
 from orderloom.sources.scratch import materialize
 
 
@@ -29,7 +29,7 @@ def pack_pieces(
     """
     spark = pieces.sparkSession
     length = column(length_column).cast("long")
-    keyed = boxed(pieces, length=length).withColumn("order", F.xxhash64(ROW))
+    keyed = boxed(pieces, length=length).withColumn("order", row_hash())
     stored = materialize(keyed, fitting=F.count_if(F.col("length").between(1, window)))
     if stored.measures["fitting"] != stored.count:
         raise ValueError(f"every {length_column} must be between 1 and {window}")

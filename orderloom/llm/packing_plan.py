@@ -16,7 +16,7 @@ _TOLERANCE = 1e-9
 
 
 class Placement(NamedTuple):
-    """The pieces of a length from ``first_rank`` on go to the sequences from ``first_sequence`` on."""
+    """Consecutive ranks among the pieces of one length, dealt to consecutive sequences."""
 
     length: int
     first_rank: int

@@ -85,7 +85,8 @@ class _Layout:
         tag = self.chance.choice(["div", "p", "h2", "h1" if self.style != "bare" else "div"])
         name = self.link(1, 3) if self.maybe(0.5) else self.text(1, 4)
         motto = f"<p>{self.text(3, 14)}</p>" if self.maybe(0.5) else ""
-        return self.part("masthead", f"<{tag}>{name}</{tag}>{motto}{self.links(1, 2) * self.maybe(0.4)}")
+        links = self.links(1, 2) * self.maybe(0.4)
+        return self.part("masthead", f"<{tag}>{name}</{tag}>{motto}{links}")
 
     def footer(self) -> str:
         line = f"{self.chance.choice(['&copy; ', ''])}{self.text(2, 30)}"
@@ -162,7 +163,8 @@ class _Layout:
 
     def text(self, least: int, most: int) -> str:
         start, count = self.chance.randrange(len(self.words)), self.chance.randint(least, most)
-        return html.escape(" ".join(self.words[(start + i) % len(self.words)] for i in range(count)))
+        words = (self.words[(start + i) % len(self.words)] for i in range(count))
+        return html.escape(" ".join(words))
 
     def repeated(self, make, least: int, most: int) -> str:
         return "".join(make() for _ in range(self.chance.randint(least, most)))

@@ -53,7 +53,7 @@ STATISTICS = (
 
 
 def statistics(text: bytes) -> list[float]:
-    """The ``STATISTICS`` of a text. They are finite for every text, and mostly 0 for an empty one."""
+    """The ``STATISTICS`` of a text. They are finite for every text, the empty one included."""
     size = max(len(text), 1)
     shares = np.bincount(np.frombuffer(text, np.uint8), minlength=256) / size
     seen = shares[shares > 0]
@@ -90,14 +90,15 @@ def train_quality_model(
     max_training_rows: int = 30_000,
     boosting: Boosting = Boosting(),
 ) -> BoostedTrees:
-    """Fit the trees to at most ``max_training_rows`` labelled documents, chosen by a hash of the id.
+    """Fit the trees to at most ``max_training_rows`` labelled documents, chosen by a hash.
 
     Only their statistics leave the executors. Labels other than 0 and 1 and null ids are ignored.
     An id with several labels takes the lower one, and a repeated document counts once.
     """
     doc, label = column(id_column).alias("id"), column(label_column).cast("int").alias("label")
     usable = labels.select(doc, label).where(F.col("label").isin(0, 1))
-    known = usable.join(docs.select(doc), "id", "semi").groupBy("id").agg(F.min("label").alias("label"))
+    present = usable.join(docs.select(doc), "id", "semi")
+    known = present.groupBy("id").agg(F.min("label").alias("label"))
     chosen = known.orderBy(F.xxhash64("id"), "id").limit(max_training_rows)
     texts = docs.select(doc, utf8(text_column).alias("text")).join(F.broadcast(chosen), "id")
     described = per_value(docs.sparkSession, F.col("text"), "array<double>", statistics)
@@ -107,7 +108,9 @@ def train_quality_model(
     return fit_trees(rows.reshape(-1, len(STATISTICS)), sample["label"].to_numpy(), boosting)
 
 
-def with_quality_score(docs: DataFrame, model: BoostedTrees, text_column: str = "text") -> DataFrame:
+def with_quality_score(
+    docs: DataFrame, model: BoostedTrees, text_column: str = "text"
+) -> DataFrame:
     """Add ``score``, from 0 to 1: how likely the text is good. Null is scored as the empty text."""
 
     def score(texts: pa.Array) -> pa.Array:

@@ -79,7 +79,8 @@ def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the benchmark items of whose 5-word shingles it holds 80% or more."""
     benchmark = read(spark, data_dir, "benchmark")
-    docs = with_benchmark_matches(_texts(spark, data_dir), benchmark, shingle_words=5, threshold=0.8)
+    texts = _texts(spark, data_dir)
+    docs = with_benchmark_matches(texts, benchmark, shingle_words=5, threshold=0.8)
     return docs.select(
         "doc_id",
         (F.size("matches") > 0).alias("contaminated"),
@@ -93,7 +94,8 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's article as plain text, by a model trained on re-laid pages of the same crawl."""
     pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
     extracted = with_main_text(pages, train_extractor(relaid_pages(pages)))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,11 @@ def boxed(rows: DataFrame, **working: Column) -> DataFrame:
     return rows.select(F.struct("*").alias(ROW), *[c.alias(name) for name, c in working.items()])
 
 
+def row_hash() -> Column:
+    """A hash of the boxed columns. It goes by their text, since Spark won't hash some types."""
+    return F.xxhash64(F.col(ROW).cast("string"))
+
+
 def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
     """The caller's columns again, followed by the results."""
     names = [name for name in rows.schema[ROW].dataType.names if name.lower() not in results]

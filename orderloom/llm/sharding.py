@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.numbering import numbered
-from orderloom.llm.rows import ROW, boxed, column, unboxed
+from orderloom.llm.rows import boxed, column, row_hash, unboxed
 from orderloom.llm.tasks import per_batch
 from orderloom.sources.scratch import materialize
 
@@ -52,13 +52,13 @@ def with_shards(rows: DataFrame, shards: int, key_column: str = "doc_id") -> Dat
     task sees a whole shard.
     """
     shard = shard_of(rows.sparkSession, column(key_column), shards)
-    stored = materialize(boxed(rows, shard=shard).withColumn("order", F.xxhash64(ROW)))
+    stored = materialize(boxed(rows, shard=shard).withColumn("order", row_hash()))
     slotted = numbered(stored.rows, "shard", "order", "slot", stored.count)
     return unboxed(slotted, shard=F.col("shard"), slot=F.col("slot"))
 
 
 def rows_to_move(rows: DataFrame, shards: int, grown: int, key_column: str = "doc_id") -> DataFrame:
-    """The rows that change place when ``shards`` become ``grown``, with ``shard`` and ``grown_shard``."""
+    """The rows that move when ``shards`` become ``grown``, with ``shard`` and ``grown_shard``."""
     spark, key = rows.sparkSession, column(key_column)
     both = boxed(rows, old=shard_of(spark, key, shards), new=shard_of(spark, key, grown))
     return unboxed(both.where("old != new"), shard=F.col("old"), grown_shard=F.col("new"))

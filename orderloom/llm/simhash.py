@@ -137,11 +137,12 @@ def _fingerprints(docs: DataFrame, words: int, id_column: str, text_column: str)
 def _classes(prints: DataFrame) -> DataFrame:
     """Each distinct fingerprint with its first document."""
     first = F.min(F.struct("id", "variant")).alias("first")
-    return materialize(prints.groupBy("fingerprint").agg(first).select("fingerprint", "first.*")).rows
+    classes = prints.groupBy("fingerprint").agg(first)
+    return materialize(classes.select("fingerprint", "first.*")).rows
 
 
 def _roots(classes: DataFrame, radius: int, tile_rows: int) -> DataFrame:
-    """Each ``node``, an id with its fingerprint, that is linked to a lesser one, and its ``root``."""
+    """Each ``node``, an id and fingerprint, that is linked to a lesser one, and its ``root``."""
     spark, count = classes.sparkSession, classes.count()
     masks = key_masks(count, radius, tile_rows)
     keys = [F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(m)) for i, m in enumerate(masks)]
@@ -171,12 +172,13 @@ def _tiled(filed: DataFrame) -> DataFrame:
 
 
 def _side(own: Column, other: Column) -> Column:
-    """0 where a strip meets itself; otherwise -1 for the tile's first strip and 1 for its second."""
+    """0 where a strip meets itself; else -1 for the tile's first strip and 1 for its second."""
     return F.signum(own - other).cast("byte")
 
 
 def _link_tiles(batches: Batches, radius: int) -> Batches:
-    rows = pa.Table.from_batches(list(batches)).sort_by([("tile", "ascending"), ("side", "ascending")])
+    rows = pa.Table.from_batches(list(batches))
+    rows = rows.sort_by([("tile", "ascending"), ("side", "ascending")])
     ids, prints, tiles, sides = (rows[n].to_numpy() for n in ("id", "fingerprint", "tile", "side"))
     starts = run_starts(tiles)
     sizes = np.diff(starts, append=len(tiles))

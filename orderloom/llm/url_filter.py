@@ -35,7 +35,8 @@ _MAX_LABELS = 127
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A few rules ``(verdict, host, path)`` as a table. Long lists are better read from files."""
-    return literal_rows(spark, StructType.fromDDL("verdict string, host string, path string"), rules)
+    schema = StructType.fromDDL("verdict string, host string, path string")
+    return literal_rows(spark, schema, list(rules))
 
 
 def host_of(url: Column) -> Column:
@@ -47,7 +48,9 @@ def path_of(url: Column) -> Column:
     return _part(url, 2)
 
 
-def declared_aliases(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
+def declared_aliases(
+    pages: DataFrame, url_column: str = "url", html_column: str = "html"
+) -> DataFrame:
     """The ``source`` and ``target`` of the pages' canonical links and meta refresh redirects.
 
     Relative targets are resolved. Tags inside comments and scripts don't count.
@@ -73,17 +76,17 @@ def judge_urls(
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_as`` to each page.
 
-    ``rules`` has ``verdict``, ``host`` and ``path``. A rule fits its host and all subdomains, if the
+    ``rules`` has ``verdict``, ``host`` and ``path``. A rule fits its host and subdomains, if the
     page's path starts with the rule's. The longest fitting rule decides, and of equally long ones
     an allow. A page without a rule is blocked if one of its aliases is and none is explicitly
     allowed; ``blocked_as`` then names that alias. All other pages are allowed.
 
-    ``aliases`` has the URLs ``source`` and ``target``, which need not be among the pages; cycles are
+    ``aliases`` has the URLs ``source`` and ``target``, which need not be pages' own; cycles are
     fine. Scheme and fragment don't tell addresses apart. A null URL, or one without ``://``, has an
     empty host and path, no rule and no alias. Rules without a host or a known verdict are ignored.
     """
     rules = _normalized(rules)
-    ends = aliases.select(_address(column("source")).alias("a"), _address(column("target")).alias("b"))
+    ends = aliases.select(_address(column("source")), _address(column("target"))).toDF("a", "b")
     roots = connected_components(ends.dropna())
     members = roots.union(roots.select("root", "root").distinct())
     members = materialize(_with_rule(members, F.concat(F.lit("://"), "node"), rules)).rows
@@ -161,7 +164,8 @@ def _with_rule(rows: DataFrame, url: Column, rules: DataFrame) -> DataFrame:
         depths, lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n)
     )
     hosts = parsed.select("host").distinct().withColumn("domain", F.explode(domains))
-    by_host = lookup(hosts, rules, ["domain"]).groupBy("host").agg(F.collect_list("rule").alias("rules"))
+    matched = lookup(hosts, rules, ["domain"])
+    by_host = matched.groupBy("host").agg(F.collect_list("rule").alias("rules"))
     fitting = F.filter("rules", lambda rule: F.col("path").startswith(rule["prefix"]))
     found = lookup(parsed, materialize(by_host).rows, ["host"], "left")
     return found.withColumn("best", F.array_max(fitting)).drop("rules")

@@ -52,7 +52,7 @@ def read_vocabulary(path: str) -> list[str]:
 
 
 class WordPieceAutomaton:
-    """A trie with two roots: one for the pieces that start a word, one for those that continue it."""
+    """A trie with two roots: for the pieces that start a word, and for those that continue it."""
 
     def __init__(self, vocabulary: Iterable[str]):
         self.edges: list[dict[str, int]] = [{}, {}]
@@ -71,7 +71,8 @@ class WordPieceAutomaton:
                 while fallback != _NOWHERE and character not in self.edges[fallback]:
                     fallback, popped = self.failure[fallback], popped + self.popped[fallback]
                 if fallback != _NOWHERE:
-                    self.failure[child], self.popped[child] = self.edges[fallback][character], popped
+                    self.failure[child] = self.edges[fallback][character]
+                    self.popped[child] = popped
 
     def _insert(self, piece: str) -> int:
         continues = piece.startswith(CONTINUATION) and piece != CONTINUATION
@@ -115,7 +116,8 @@ def with_token_counts(
         chunks = map(_chunk_counter(automaton.value), text.split())
         return tuple(map(sum, zip((0, 0, 0), *chunks)))
 
-    counted = boxed(docs, counts=per_value(docs.sparkSession, utf8(text_column), counts_type, count))
+    counts = per_value(docs.sparkSession, utf8(text_column), counts_type, count)
+    counted = boxed(docs, counts=counts)
     return unboxed(counted, **{n: F.col("counts")[n] for n in ("n_words", "n_tokens", "n_unknown")})
 
 

@@ -46,7 +46,8 @@ def test_matches_equal_brute_force_at_all_sizes(spark, block_bytes):
 
 def test_case_punctuation_and_spacing_hide_nothing(spark):
     item = "Which élan of the seven seas is the saltiest one?"
-    rows = [(1, "Quiz: “WHICH ÉLAN of the\nseven-seas  is the saltiest one”"), (2, item[:30]), (3, None)]
+    quiz = "Quiz: “WHICH ÉLAN of the\nseven-seas  is the saltiest one”"
+    rows = [(1, quiz), (2, item[:30]), (3, None)]
     docs = with_clashing_columns(documents(spark, rows))
     clean = drop_contaminated(docs, table(spark, BENCHMARK, [(None, item)]))
     assert clean.columns == docs.columns

@@ -44,7 +44,8 @@ def test_empty_tables_give_empty_results(spark, empty_corpus, query):
 def test_each_stage_catches_its_case_and_leaves_the_rest(spark, tmp_path):
     folder = given_data("sf0.01")
     good = {row["doc_id"] for row in table_rows(folder, "labels") if row["quality"] == 1}
-    words = [w for r in table_rows(folder, "documents") if r["doc_id"] in good for w in r["text"].split()]
+    clean = [row["text"] for row in table_rows(folder, "documents") if row["doc_id"] in good]
+    words = " ".join(clean).split()
     # Real words in a new order, so that no passage repeats unless it is planted.
     texts = [" ".join(words[start::211][:300]) + "." for start in range(6)]
     item = table_rows(folder, "benchmark")[0]["text"]
@@ -71,7 +72,9 @@ def test_each_stage_catches_its_case_and_leaves_the_rest(spark, tmp_path):
     }
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+@pytest.mark.parametrize(
+    ("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES)
+)
 def test_odd_rows_and_other_columns_pass_through(spark, name, stage):
     docs = with_clashing_columns(table(spark, FULL, odd_documents()))
     result = stage(spark, docs, given_data("sf0.001"))

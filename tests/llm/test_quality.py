@@ -61,7 +61,8 @@ def test_odd_rows_are_scored_and_odd_labels_ignored(spark):
     assert len(scores) == docs.count() and all(0 <= score <= 1 for score in scores)
     kept = drop_low_quality(docs, model)
     assert kept.columns == docs.columns
-    assert bag(kept.where("doc_id BETWEEN 0 AND 59"), "doc_id") == {(d,): 1 for d in range(1, 60, 2)}
+    labelled = kept.where("doc_id BETWEEN 0 AND 59")
+    assert bag(labelled, "doc_id") == {(doc,): 1 for doc in range(1, 60, 2)}
 
 
 @pytest.mark.parametrize(("labels", "kept"), [([], 2), ([(1, 1)], 2), ([(1, 0)], 0)])

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.llm.sharding import jump_hash, rows_to_move, with_shards, write_shards
 from tests.llm.support import bag, documents, odd_documents, with_clashing_columns
@@ -38,7 +39,8 @@ def test_slots_are_gapless_and_do_not_depend_on_the_plan(spark):
     docs = with_clashing_columns(documents(spark, rows))
     placed = bag(with_shards(docs, 5), "doc_id", "text", "shard", "slot", "order")
     with settings(spark, AS_IF_HUGE):
-        assert bag(with_shards(docs.coalesce(1), 5), "doc_id", "text", "shard", "slot", "order") == placed
+        again = with_shards(docs.coalesce(1), 5)
+        assert bag(again, "doc_id", "text", "shard", "slot", "order") == placed
     assert Counter(row[:2] for row in placed.elements()) == Counter(rows)
     assert len({(doc, shard) for doc, _, shard, _, _ in placed}) == len({doc for doc, _ in rows})
     for shard in range(5):
@@ -46,6 +48,13 @@ def test_slots_are_gapless_and_do_not_depend_on_the_plan(spark):
         assert slots == list(range(len(slots)))
 
 
+def test_other_columns_may_have_any_type(spark):
+    docs = documents(spark, [(1, "a"), (2, None)])
+    docs = docs.withColumn("meta", F.create_map("doc_id", "text"))
+    placed = with_shards(docs, 2).collect()
+    assert sorted((row.doc_id, row.meta) for row in placed) == [(1, {1: "a"}), (2, {2: None})]
+
+
 def test_written_shards_and_moves_agree(spark, tmp_path):
     docs = documents(spark, [(doc, f"text {doc}") for doc in range(200)])
     stored = {}
