@@ -18,7 +18,6 @@ from orderloom.sources.scratch import materialize
 HORIZON = timedelta(days=14)
 
 _FEATURES = ("last_week", "last_month", "all_time", "idle_days", "known_days")
-_MIN_EXAMPLES_PER_OUTCOME = 20
 
 
 def segments(mart: DataFrame, restless_share: float = 0.02) -> DataFrame:
@@ -58,7 +57,7 @@ def repeat_purchases(mart: DataFrame, horizon: timedelta = HORIZON) -> DataFrame
     cutoff = (newest(mart, "created_at") or EPOCH) - horizon
     orders = identified(mart).select("user_id", "created_at")
     past = orders.where(F.col("created_at") <= cutoff)
-    chance = _fit_return_chance(_behaviour(past, cutoff - horizon), horizon)
+    chance = _fit_return_chance(_behaviour(past, cutoff - horizon))
     return _behaviour(orders, cutoff).select("user_id", "bought_again", chance.alias("probability"))
 
 
@@ -84,13 +83,12 @@ def _behaviour(orders: DataFrame, cutoff: datetime) -> DataFrame:
     return customers.where(F.col("all_time") > 0)
 
 
-def _fit_return_chance(behaviour: DataFrame, horizon: timedelta) -> Column:
-    """The fitted chance as an expression. With too little to learn from, the last month's rate."""
+def _fit_return_chance(behaviour: DataFrame) -> Column:
+    """The fitted chance as an expression. If an outcome never occurs, the base rate."""
     examples = materialize(behaviour, returned=F.count_if("bought_again"))
     returned = examples.measures["returned"]
-    if min(returned, examples.count - returned) < _MIN_EXAMPLES_PER_OUTCOME:
-        expected_orders = (F.expm1("last_month") + 0.5) * (horizon / timedelta(days=28))
-        return 1 - F.exp(-expected_orders)
+    if returned in (0, examples.count):
+        return F.lit(returned / examples.count if examples.count else 0.5)
     vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(
         examples.rows.withColumn("label", F.col("bought_again").cast("double"))
     )

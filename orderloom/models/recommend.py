@@ -6,6 +6,7 @@ towards the other's overall share of buyers. A customer's score is the sum of th
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -16,39 +17,41 @@ from orderloom.operators.ordered import running_total
 from orderloom.operators.picks import top_per_key
 from orderloom.operators.skew import lookup
 from orderloom.reports.products import Purchases
+from orderloom.session import rows_per_task, shuffle_partitions
 from orderloom.sources.scratch import materialize, reusable
 
 HELD_OUT = timedelta(days=14)
 
-# The model keeps this many companions per product; all other votes are the smoothing term alone.
-COMPANIONS = 30
 SMOOTHING_BUYERS = 20.0
 
 
 def recommend(orders: DataFrame, k: int = 5) -> DataFrame:
     """Every customer's ``k`` best-scoring products among those they haven't bought.
 
-    Customers are never crossed with the catalogue. A product that is no companion of theirs scores
-    by popularity alone, so for a customer with n products only the n + k most popular can win.
+    Every vote counts, yet customers are never crossed with the catalogue. A product without a vote
+    scores by popularity alone, so of those only a customer's n + k most popular can win, where n is
+    the number of products that they have.
     """
     purchases = Purchases.of(orders)
     evidence = F.col("buyers") + SMOOTHING_BUYERS
-    companions = purchases.companions(COMPANIONS).select(
+    companions = lookup(purchases.shared_users(), purchases.buyers, ["product_id"]).select(
         "product_id",
         F.col("other_product_id").alias("candidate"),
         (F.col("shared_users") / evidence).alias("vote"),
     )
     # A product is its own companion with a null vote, which marks it as bought.
     itself = purchases.buyers.select("product_id", "product_id", F.lit(None))
-    votes = lookup(purchases.pairs, materialize(companions.union(itself)).rows, ["product_id"])
+    # Votes far outnumber purchases, and are mostly added up where a customer's purchases are.
+    by_user = purchases.pairs.repartition(shuffle_partitions(orders.sparkSession), "user_id")
+    ballots = materialize(companions.union(itself)).rows
+    votes = lookup(by_user, ballots, ["product_id"], skew_of=purchases.pairs)
 
     customers = materialize(
         lookup(purchases.pairs, purchases.buyers, ["product_id"])
         .groupBy("user_id")
         .agg(F.count("*").alias("bought"), F.sum(SMOOTHING_BUYERS / evidence).alias("openness"))
     )
-    ranked = running_total(purchases.buyers, "rank", F.lit(1), -F.col("buyers"), ["product_id"])
-    popularity = reusable(ranked.withColumnRenamed("product_id", "candidate"))
+    popularity = reusable(_by_popularity(purchases).withColumnRenamed("product_id", "candidate"))
     wanted = customers.rows.select(
         "user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("bought") + k)).alias("rank")
     )
@@ -77,3 +80,11 @@ def recommend_before_held_out(mart: DataFrame, held_out: timedelta = HELD_OUT) -
     """Recommend as of ``held_out`` before the mart's end, so that the rest can test the advice."""
     cutoff = (newest(mart, "created_at") or EPOCH) - held_out
     return recommend(mart.where(F.col("created_at") <= cutoff))
+
+
+def _by_popularity(purchases: Purchases) -> DataFrame:
+    """Each product's ``rank`` by buyers. Ties go by a hash, which cuts the long tail evenly."""
+    slices = math.ceil(purchases.product_count / rows_per_task(purchases.buyers.sparkSession))
+    lot = F.xxhash64("product_id")
+    band = F.struct(-F.col("buyers"), F.shiftright(F.shiftrightunsigned(lot, 33) * slices, 31))
+    return running_total(purchases.buyers, "rank", F.lit(1), band, [F.shiftrightunsigned(lot, 1)])

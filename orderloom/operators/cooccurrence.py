@@ -1,8 +1,8 @@
-"""How many owners every two items have in common, without a row for each owner's pairs.
+"""How many owners every two items have in common, without shuffling each owner's pairs.
 
-The counts are a matrix, which is cut into square tiles that fit in memory. Each task adds up one
-tile for one shard of the owners and emits only its totals. However many items an owner has, a task
-sees no more of them than fit on a tile's side.
+The counts are a matrix, which is cut into square tiles. A task gets some tiles for some shards of
+the owners, and its partial aggregation holds no more than those tiles' totals. However many items
+an owner has, one row stands for no more pairs than fit on a tile.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.session import rows_per_task
+from orderloom.session import rows_per_task, shuffle_partitions
 
-ITEMS_PER_TILE = 2_048
+ITEMS_PER_TILE = 256
 
 
 def shared_owners(
@@ -22,50 +22,23 @@ def shared_owners(
 ) -> DataFrame:
     """For distinct ``(owner, item)`` rows: ``(item, other, shared)`` wherever ``shared`` > 0.
 
-    Items are whole numbers. The two counts only size the tiles and shards.
+    The two counts only size the tiles and shards. There are never fewer shards than cores.
     """
+    spark = holdings.sparkSession
     tiles = max(1, math.ceil(item_count / items_per_tile))
-    shards = max(1, math.ceil(holding_count / (10 * rows_per_task(holdings.sparkSession))))
+    cores = spark.sparkContext.defaultParallelism
+    shards = max(cores, math.ceil(holding_count / tiles / rows_per_task(spark)))
     baskets = holdings.groupBy("owner", F.pmod(F.xxhash64("item"), F.lit(tiles)).alias("tile")).agg(
         F.collect_list("item").alias("items")
     )
-    facing = {"other_tile": F.col("tile"), "others": F.col("items")}
-    if tiles == 1:
-        blocks = baskets.withColumns(facing)
-    else:
-        blocks = baskets.join(baskets.withColumns(facing).drop("tile", "items"), "owner")
+    blocks = baskets.join(baskets.toDF("owner", "other_tile", "others"), "owner")
+    shard = F.pmod(F.xxhash64("owner"), F.lit(shards))
+    # A fixed partition count: the blocks are small for their pairs, and must not be merged.
+    dealt = blocks.repartition(max(cores, shuffle_partitions(spark)), "tile", "other_tile", shard)
     return (
-        blocks.withColumn("shard", F.pmod(F.xxhash64("owner"), F.lit(shards)))
-        .drop("owner")
-        .groupBy("tile", "other_tile", "shard")
-        .applyInArrow(_tile_counter(), "item long, other long, shared long")
+        dealt.select(F.explode("items").alias("item"), "others")
+        .select("item", F.explode("others").alias("other"))
         .where(F.col("item") != F.col("other"))
         .groupBy("item", "other")
-        .agg(F.sum("shared").alias("shared"))
+        .agg(F.count("*").alias("shared"))
     )
-
-
-def _tile_counter():
-    """The function is nested so that it is sent by value: executors need not have this package."""
-
-    def count_tile(block):
-        import numpy as np
-        import pyarrow as pa
-
-        items, others = block["items"].combine_chunks(), block["others"].combine_chunks()
-        item_ids, row = np.unique(items.flatten().to_numpy(), return_inverse=True)
-        other_ids, column = np.unique(others.flatten().to_numpy(), return_inverse=True)
-        lengths = others.value_lengths().to_numpy()
-        owner = items.value_parent_indices().to_numpy()
-        end = np.cumsum(lengths)[owner]
-        at = end - lengths[owner]
-        totals = np.zeros((len(item_ids), len(other_ids)), dtype=np.int64)
-        # Every item walks along its owner's other items, all of them one step at a time.
-        while len(at):
-            np.add.at(totals, (row, column[at]), 1)
-            going_on = at + 1 < end
-            row, at, end = row[going_on], at[going_on] + 1, end[going_on]
-        i, j = np.nonzero(totals)
-        return pa.table({"item": item_ids[i], "other": other_ids[j], "shared": totals[i, j]})
-
-    return count_tile

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_STEPS = 1_000
+
 Centres = list[tuple[float, ...]]
 
 
@@ -39,7 +41,7 @@ def k_means(
     than to their own. A centre without points stays where it is.
     """
     cluster, centres = F.lit(-1), list(start)
-    while True:
+    for _ in range(MAX_STEPS):
         reassigned = nearest(coordinates, centres)
         summaries = (
             points.groupBy(reassigned.alias("cluster"))
@@ -55,3 +57,4 @@ def k_means(
             return Clustering(cluster, centres)
         means = {summary.cluster: tuple(summary.mean) for summary in summaries}
         cluster, centres = reassigned, [means.get(i, centre) for i, centre in enumerate(centres)]
+    raise RuntimeError(f"the clusters did not settle in {MAX_STEPS} steps")

@@ -1,86 +1,79 @@
-"""PageRank on a weighted graph."""
+"""PageRank on a weighted graph, by joins. Only two sums per write reach the calling process."""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.skew import lookup
+from orderloom.session import rows_per_task
 from orderloom.sources.scratch import materialize
 
-# Up to this many nodes and edges together, 24 bytes each, the graph is solved in memory: a
-# hundred Spark jobs over so few rows would be all overhead.
-SMALL_GRAPH = 1_000_000
+STEPS_PER_WRITE = 8
+MAX_WRITES = 200
 
 
 def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    small_graph: int = SMALL_GRAPH,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
 ) -> DataFrame:
     """The ``score`` of every ``node``, given distinct edges ``(source, target, weight)``.
 
     A node without outgoing edges passes its score to all nodes alike. The scores sum to 1, and
-    their errors to at most ``tolerance``. Node ids are whole numbers.
+    their errors to about ``tolerance`` at most. The edges are partitioned once and kept; only the
+    scores move. Those are written every few steps, which bounds what a lost executor costs.
     """
-    # A node is listed as an edge of no weight to itself, so that one table holds the graph.
+    # A node is listed as an edge of no weight to itself, so that no step loses it.
     loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0))
     graph = materialize(
         edges.select("source", "target", F.col("weight").cast("double")).union(loops)
     )
-    if graph.count == 0:
-        return graph.rows.select(F.col("source").alias("node"), F.col("weight").alias("score"))
+    sends = F.col("outgoing") > 0
+    senders = materialize(
+        graph.rows.groupBy("source").agg(F.sum("weight").alias("outgoing")), n=F.count_if(sends)
+    )
+    if not (n := senders.count):
+        return senders.rows.toDF("node", "score")
+    share = F.when(sends, F.col("weight") / F.col("outgoing")).otherwise(0.0).alias("share")
+    shares = lookup(graph.rows, senders.rows, ["source"]).select("source", "target", share)
+    links = shares.repartition(math.ceil(graph.count / rows_per_task(nodes.sparkSession)), "source")
+
     # A step that moves the scores by no more than this leaves them within the tolerance.
     settled = tolerance * (1 - damping) / damping
-    solve = _solve_in_memory if graph.count <= small_graph else _solve_with_joins
-    return solve(graph.rows, damping, settled)
+    stored, sent = senders, senders.measures["n"] / n
+    scores = senders.rows.withColumn("score", F.lit(1 / n))
+    links.persist()
+    try:
+        for _ in range(MAX_WRITES):
+            # What every node gets from teleports and dead ends is brought up to date at each write.
+            base = (1 - damping * sent) / n
+            following = scores
+            for _ in range(STEPS_PER_WRITE):
+                following = _step(links, following, damping, base)
+            before = scores.withColumnRenamed("score", "before")
+            written = materialize(
+                following.join(before, "source"),
+                total=F.sum("score"),
+                sent=F.sum(F.when(sends, F.col("score")).otherwise(0.0)),
+                moved=F.sum(F.abs(F.col("score") - F.col("before"))),
+            )
+            if stored is not senders:
+                stored.discard()
+            stored, total = written, written.measures["total"]
+            scores = stored.rows.drop("before").withColumn("score", F.col("score") / total)
+            sent = stored.measures["sent"] / total
+            if stored.measures["moved"] <= settled:
+                return scores.select(F.col("source").alias("node"), "score")
+    finally:
+        links.unpersist()
+    raise RuntimeError(f"the scores did not settle in {MAX_WRITES * STEPS_PER_WRITE} steps")
 
 
-def _solve_in_memory(graph: DataFrame, damping: float, settled: float) -> DataFrame:
-    table = graph.toArrow()
-    nodes, source = np.unique(table["source"].to_numpy(), return_inverse=True)
-    target = np.searchsorted(nodes, table["target"].to_numpy())
-    weight = table["weight"].to_numpy()
-    outgoing = np.bincount(source, weight)[source]
-    share = np.divide(weight, outgoing, out=np.zeros_like(weight), where=outgoing > 0)
-    score, moved = np.full(len(nodes), 1 / len(nodes)), np.inf
-    while moved > settled:
-        passed = damping * np.bincount(target, score[source] * share, len(nodes))
-        following = passed + (1 - passed.sum()) / len(nodes)
-        score, moved = following, np.abs(following - score).sum()
-    return graph.sparkSession.createDataFrame(pa.table({"node": nodes, "score": score}))
-
-
-def _solve_with_joins(graph: DataFrame, damping: float, settled: float) -> DataFrame:
-    outgoing = graph.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    has_edges = F.col("outgoing") > 0
-    nodes = materialize(outgoing, senders=F.count_if(has_edges))
-    n = nodes.count
-    state = nodes.rows.select("source", "outgoing", F.lit(1 / n).alias("score"))
-    sent, moved, previous = nodes.measures["senders"] / n, np.inf, nodes
-    edges = graph.where(F.col("weight") > 0)
-    while moved > settled:
-        passed = (
-            lookup(edges, state, ["source"])
-            .groupBy(F.col("target").alias("source"))
-            .agg(F.sum(F.col("score") * F.col("weight") / F.col("outgoing")).alias("passed"))
-        )
-        following = damping * F.coalesce("passed", F.lit(0.0)) + (1 - damping * sent) / n
-        step = materialize(
-            state.join(passed, "source", "left").select(
-                "source",
-                "outgoing",
-                following.alias("score"),
-                F.abs(following - F.col("score")).alias("moved"),
-            ),
-            sent=F.sum(F.when(has_edges, F.col("score")).otherwise(0.0)),
-            moved=F.sum("moved"),
-        )
-        previous.discard()
-        state, previous = step.rows.drop("moved"), step
-        sent, moved = step.measures["sent"], step.measures["moved"]
-    return state.select(F.col("source").alias("node"), "score")
+def _step(links: DataFrame, scores: DataFrame, damping: float, base: float) -> DataFrame:
+    passed = F.sum(F.col("score") * F.col("share"))
+    return (
+        links.join(scores.select("source", "score").hint("shuffle_hash"), "source")
+        .groupBy(F.col("target").alias("source"))
+        .agg((base + damping * passed).alias("score"))
+    )

@@ -39,15 +39,17 @@ class Purchases:
     def user_count(self) -> int:
         return self.pairs.select("user_id").distinct().count()
 
+    def shared_users(self) -> DataFrame:
+        """For every two products with a common buyer, how many they have."""
+        holdings = self.pairs.toDF("owner", "item")
+        shared = shared_owners(holdings, self.pair_count, self.product_count)
+        return shared.toDF("product_id", "other_product_id", "shared_users")
+
     def companions(self, k: int) -> DataFrame:
         """Each product's ``k`` others with the most ``shared_users``, and both ones' buyers."""
-        holdings = self.pairs.toDF("owner", "item")
-        shared = shared_owners(holdings, self.pair_count, self.product_count).toDF(
-            "product_id", "other_product_id", "shared_users"
-        )
         order = [F.desc("shared_users"), F.asc("other_product_id")]
         others = self.buyers.toDF("other_product_id", "other_buyers")
-        closest = top_per_key(shared, ["product_id"], order, k)
+        closest = top_per_key(self.shared_users(), ["product_id"], order, k)
         return closest.join(self.buyers, "product_id").join(others, "other_product_id")
 
 

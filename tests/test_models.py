@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from orderloom.models import queries, recommend
+from orderloom.models import customers, queries, recommend
 from orderloom.schemas import MART_ORDERS
 from tests.support import (
     assert_same_rows,
@@ -20,6 +20,7 @@ from tests.support import (
     given_data,
     records,
     table_rows,
+    utc,
     write_data_folder,
 )
 
@@ -103,6 +104,18 @@ def test_return_chances_cover_every_known_customer(spark, any_data):
     assert all(0 <= row["probability"] <= 1 for row in rows)
 
 
+@pytest.mark.parametrize(("returning", "chances"), [(0, 1), (3, 2), (8, 1)])
+def test_a_few_customers_are_fitted_like_many(spark, returning, chances):
+    end = utc("2025-03-01")
+    days = {user: (40, 33, 20) if user < returning else (40,) for user in range(8)}
+    mart = [{"user_id": u, "created_at": end - timedelta(d)} for u in days for d in days[u]]
+    orders = frame(spark, MART_ORDERS, [*mart, {"created_at": end}])
+    rows = records(customers.repeat_purchases(orders))
+    found = {row["user_id"]: row["probability"] for row in rows}
+    assert len(set(found.values())) == chances
+    assert found[0] > found[7] if chances == 2 else found[0] == returning / 8
+
+
 def test_return_chances_rank_better_than_last_months_order_count(spark):
     data = given_data("sf0.1")
     past, _ = split_mart(data)
@@ -113,22 +126,16 @@ def test_return_chances_rank_better_than_last_months_order_count(spark):
     assert model >= area_under_roc([recent[row["user_id"]] for row in rows], outcomes)
 
 
-def test_recommendations_are_the_best_unbought_products(spark, as_if_huge, odd_data, monkeypatch):
-    monkeypatch.setattr(recommend, "COMPANIONS", 2)
+def test_recommendations_are_the_best_unbought_products(spark, as_if_huge, odd_data):
     mart = table_rows(odd_data, "mart_orders")
     bought = baskets(mart)
     buyers = Counter(product for basket in bought.values() for product in basket)
     shared = Counter((a, b) for basket in bought.values() for a in basket for b in basket if a != b)
-    kept = {
-        (a, b): shared[a, b]
-        for a in buyers
-        for b in sorted(buyers, key=lambda b: (-shared[a, b], b))[:2]
-    }
 
     def score(basket: set[int], product: int) -> float:
         smoothing = recommend.SMOOTHING_BUYERS
         prior = smoothing * buyers[product] / len(bought)
-        votes = [(kept.get((a, product), 0) + prior) / (buyers[a] + smoothing) for a in basket]
+        votes = [(shared[a, product] + prior) / (buyers[a] + smoothing) for a in basket]
         return sum(votes) / len(basket)
 
     advice = defaultdict(list)

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators import kmeans
 from orderloom.operators.components import connected_components
 from orderloom.operators.cooccurrence import shared_owners
 from orderloom.operators.keysets import bloom_filtered
@@ -212,16 +215,24 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert tuples(found) == [(n, -50) for n in range(-49, 250)] + star
 
 
-def test_page_rank_is_the_same_in_memory_and_with_joins(spark):
-    rng = random.Random(10)
+def test_page_rank_reaches_its_fixed_point_with_dead_ends_and_a_cycle(spark):
+    rng, weights = random.Random(10), np.zeros((16, 16))
+    for a, b in [*((a, b) for a, b in permutations(range(12), 2) if a < 10), (14, 15), (15, 14)]:
+        weights[a, b] = rng.randint(1, 5)
     table = Table.of("edges", source=LONG, target=LONG, weight=LONG)
-    links = [{"source": a, "target": b} for a, b in permutations(range(12), 2) if a < 10]
-    edges = frame(spark, table, [link | {"weight": rng.randint(1, 5)} for link in links])
-    nodes = spark.range(14).toDF("node")
-    in_memory = dict(tuples(page_rank(nodes, edges)))
-    with_joins = dict(tuples(page_rank(nodes, edges, tolerance=1e-5, small_graph=0)))
-    assert sum(in_memory.values()) == pytest.approx(1)
-    assert sum(abs(with_joins[node] - in_memory[node]) for node in range(14)) <= 1e-5
+    links = [dict(zip(table.columns, (a, b, int(weights[a, b])))) for a, b in np.argwhere(weights)]
+    ranks = page_rank(spark.range(16).toDF("node"), frame(spark, table, links), 0.5, 1e-7)
+    scores = dict(tuples(ranks))
+    weights[weights.sum(axis=1) == 0] = 1
+    steps = weights / weights.sum(axis=1, keepdims=True)
+    exact = np.linalg.solve(np.eye(16) - 0.5 * steps.T, np.full(16, 0.5 / 16))
+    assert sum(abs(scores[node] - exact[node]) for node in range(16)) <= 1e-7
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_STEPS", 2)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        kmeans.k_means(spark.range(100), [F.col("id").cast("double")], [(0.0,), (1.0,)])
 
 
 @pytest.mark.parametrize("items_per_tile", [4, 100])
@@ -234,3 +245,15 @@ def test_shared_owners_are_counted_exactly_across_tiles_and_shards(spark, items_
     expected = Counter(pair for items in baskets.values() for pair in permutations(items, 2))
     found = tuples(shared_owners(holdings, len(rows), 20, items_per_tile))
     assert found == sorted((*pair, count) for pair, count in expected.items())
+
+
+def test_pairs_are_counted_by_several_tasks_and_the_largest_owner_is_whole(spark):
+    rows = [{"owner": owner, "item": owner % 7 + i} for owner in range(1, 400) for i in (0, 1)]
+    rows += [{"owner": 0, "item": item} for item in range(300)]
+    holdings = frame(spark, Table.of("holdings", owner=LONG, item=LONG), rows)
+    counted = shared_owners(holdings, len(rows), 300)
+    assert counted.agg(F.count("*"), F.sum("shared")).first() == (300 * 299, 300 * 299 + 2 * 399)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Arrow" not in plan
+    tasks = re.search(r"hashpartitioning\(tile.*, (\d+)\), REPARTITION_BY_NUM", plan)[1]
+    assert int(tasks) >= spark.sparkContext.defaultParallelism
