@@ -6,14 +6,17 @@ line with trailing junk, split an array into rows and take a quoted number for a
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType, VariantType
 
 from orderloom.functions.json_text import json_integer, json_price, parse_sealed, whole_object
+from orderloom.lake.publishing import begun_extracts, finished_extracts
 from orderloom.schemas import ARCHIVE_LINES, LAKE_ORDERS, TEXT, Table
 from orderloom.session import set_if_unset
-from orderloom.sources.files import Location
+from orderloom.sources.files import Location, unglobbed
 from orderloom.sources.literals import literal_rows
 from orderloom.sources.scratch import new_folder
 
@@ -33,11 +36,20 @@ _FIELDS = Table.of(
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """The lines of all files under some folders or globs, which may be missing."""
-    found = [path for path in paths if Location(spark, path).exists()]
+    """The lines of all files under some folders or globs, which may be missing.
+
+    An extract counts only if it was published in full before its files were listed.
+    """
+    given = [Location(spark, path) for path in paths]
+    literal = [Location(spark, unglobbed(path.path)) if path.exists() else path for path in given]
+    found = [path for path in literal if path.matches()]
     if not found:
         return literal_rows(spark, ARCHIVE_LINES.schema)
-    return as_lines(spark.read.options(**TEXT_OPTIONS).text(found))
+    finished = finished_extracts(found)
+    lines = as_lines(spark.read.options(**TEXT_OPTIONS).text([path.path for path in found]))
+    for folder in begun_extracts(found) - finished:
+        lines = lines.where(~F.col("file_name").contains(quote(folder, safe="/:+=@,")))
+    return lines
 
 
 def as_lines(text: DataFrame) -> DataFrame:
@@ -67,7 +79,12 @@ def with_object(lines: DataFrame, fields: StructType | MapType) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``state`` (good, bad or blank) and, for a good line, its typed fields."""
+    """Add each line's ``state`` (good, bad or blank) and, for a good line, its typed fields.
+
+    A text field that holds another JSON value gives that value's normal spelling: no spaces, and
+    ``1.50`` as ``1.5``. A JSON number with more than 38 digits is read as the nearest double before
+    it is rounded to cents.
+    """
     record = F.col("object")
     state = (
         F.when(record.isNotNull(), GOOD)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
@@ -26,6 +27,14 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.path.rpartition("/")[0])
+
     @cached_property
     def _hadoop_path(self) -> Any:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -38,8 +47,12 @@ class Location:
         return self._fs.makeQualified(self._hadoop_path).toString()
 
     def exists(self) -> bool:
-        """Whether the path is there or, if it is a glob, whether it matches anything."""
-        return bool(self._fs.globStatus(self._hadoop_path))
+        return self._fs.exists(self._hadoop_path)
+
+    def matches(self) -> list[Location]:
+        """What the path matches if it is read as a glob."""
+        found = self._fs.globStatus(self._hadoop_path) or []
+        return [Location(self.spark, status.getPath().toString()) for status in found]
 
     def names(self) -> list[str]:
         """What is in the folder; nothing if it is missing."""
@@ -61,8 +74,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create a file that appears whole or not at all; fail if the name is taken."""
-        folder, _, name = self.path.rpartition("/")
-        draft = Location(self.spark, f"{folder}/_{name}.{unique_name()}")
+        draft = self.parent / f"_{self.name}.{unique_name()}"
         stream = self._fs.create(draft._hadoop_path, False)
         try:
             stream.write(bytearray(text.encode()))
@@ -106,9 +118,14 @@ def unique_name() -> str:
 def read_files(
     spark: SparkSession, paths: list[str], schema: StructType, format: str = "parquet"
 ) -> DataFrame:
+    """The files under exactly these paths. Spark would take some of their characters for a glob."""
     if not paths:
         return literal_rows(spark, schema)
-    return spark.read.schema(schema).format(format).load(paths)
+    return spark.read.schema(schema).format(format).load([unglobbed(path) for path in paths])
+
+
+def unglobbed(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def write_new(

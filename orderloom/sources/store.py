@@ -21,6 +21,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
 from typing import Any, TypedDict
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,14 @@ from pyspark.sql import functions as F
 from orderloom.operators.picks import last_per_key
 from orderloom.operators.sizing import TARGET_FILE_BYTES, file_count
 from orderloom.schemas import LONG, Table
-from orderloom.sources.files import Location, Written, read_files, unique_name, write_new
+from orderloom.sources.files import (
+    Location,
+    Written,
+    read_files,
+    unglobbed,
+    unique_name,
+    write_new,
+)
 from orderloom.sources.scratch import new_folder
 from orderloom.sources.tables import table_path
 
@@ -73,6 +81,15 @@ class Snapshot:
         rows = read_files(spark, folders, versioned, table.format).fillna({_VERSION: 0})
         return last_per_key(rows, table.key, [_VERSION]).select(*table.columns)
 
+    def read_with_files(self, table: Table) -> DataFrame:
+        """The rows of a table without a key, each with the ``file`` that holds it."""
+        file = F.col("_metadata.file_path") if self.folders(table) else F.lit("")
+        return self.read(table).withColumn("file", file)
+
+    def has_adopted(self, table: Table) -> bool:
+        """Whether some of the table's files were written by someone else."""
+        return any(part["bytes"] is None for part in self._tables.get(table.name, {}).values())
+
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never committed.
 
@@ -124,6 +141,30 @@ class Transaction(Snapshot):
             if name.startswith(f"{by}="):
                 self._list(table, name, written.location / name)
 
+    def append_partitions(self, table: Table, rows: DataFrame, by: str) -> None:
+        """Add a folder ``<by>=<value>`` for each value, so that each can be taken out alone."""
+        dealt = rows.hint("rebalance", by)
+        written = write_new(dealt, self.root / table.name, table.format, partition_by=by)
+        for name in written.location.names():
+            if name.startswith(f"{by}="):
+                self._list(table, unique_name(), written.location / name)
+
+    def take_out(self, table: Table, files: DataFrame) -> DataFrame:
+        """Drop the folders that hold any ``file`` of ``read_with_files``, and return their rows.
+
+        The caller appends those rows again as they should be. All other folders keep their files.
+        """
+        spark, parts = self.root.spark, self._tables.get(table.name, {})
+        parents = files.select(F.regexp_replace("file", "/[^/]*$", "")).distinct()
+        touched = {_without_scheme(unquote(parent)) for (parent,) in parents.collect()}
+        taken = []
+        for name, part in list(parts.items()):
+            folder = _without_scheme(Location(spark, self._path(part)).absolute())
+            is_file_inside = part["bytes"] is None and folder.rpartition("/")[0] in touched
+            if is_file_inside or any(f"{path}/".startswith(f"{folder}/") for path in touched):
+                taken.append(self._path(parts.pop(name)))
+        return read_files(spark, taken, table.schema, table.format)
+
     def adopt(self, table: Table, path: str) -> None:
         """Add existing files to a table without copying them. They are never changed."""
         absolute = Location(self.root.spark, path).absolute()
@@ -135,7 +176,8 @@ class Transaction(Snapshot):
         if len(names) < 2:
             return
         spark, parts = self.root.spark, [self._tables[table.name].pop(name) for name in names]
-        rows = spark.read.option("mergeSchema", "true").parquet(*map(self._path, parts))
+        folders = [unglobbed(self._path(part)) for part in parts]
+        rows = spark.read.option("mergeSchema", "true").parquet(*folders)
         rows = last_per_key(rows, table.key, [_VERSION]) if table.key else rows
         files = file_count(spark, sum(part["bytes"] for part in parts))
         merged = write_new(rows.coalesce(files), self.root / table.name)
@@ -215,5 +257,9 @@ def publish(store: Store, name: str, rows: DataFrame, format: str = "parquet") -
     return transaction.read(table)
 
 
+def _without_scheme(uri: str) -> str:
+    return uri.partition(":")[2].lstrip("/")
+
+
 def _manifest_file(root: Location, version: int) -> Location:
     return root / f"_commits/{version:012d}.json"

@@ -36,7 +36,9 @@ AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK: "8"}
 
 
 def given_data(scale: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(folder) / scale)
 
 
 def utc(text: str) -> datetime:

@@ -55,6 +55,18 @@ def test_prices_are_numbers_or_plain_decimals_that_fit(spark):
     assert {row["state"] for row in parsed} == {"good"}
 
 
+def test_other_values_get_their_normal_spelling_and_endless_numbers_pass_through_a_double(spark):
+    almost = "0.004" + "9" * 40
+    lines = {
+        '{"user_city": 1.50}': ("1.5", None),
+        '{"user_city": {"a": 1.50}}': ('{"a":1.5}', None),
+        f'{{"price": {almost}}}': (None, Decimal("0.01")),
+        f'{{"price": {almost[:38]}}}': (None, Decimal("0.00")),
+    }
+    parsed = records(parse_lines(as_table(spark, *lines)))
+    assert {row["line"]: (row["user_city"], row["price"]) for row in parsed} == lines
+
+
 def test_a_name_that_repeats_in_a_line_counts_once(spark):
     lines = as_table(spark, '{"a": 1, "a": 2, "b": {"c": 1, "c": 2}}')
     assert tuples(audit.field_profile(lines)) == [("a", "number", 1, 1), ("b", "object", 1, 1)]

@@ -110,6 +110,13 @@ def test_adopted_files_are_read_in_place_and_never_touched(spark, store, tmp_pat
     assert sorted(outside.iterdir()) == files
 
 
+def test_a_path_is_not_taken_for_a_glob(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "shop [1] {a,b}"))
+    for number in range(2):
+        append(store, NOTES, (number, "a"))
+    assert tuples(store.read(NOTES)) == [(0, "a"), (1, "a")]
+
+
 def test_a_store_can_be_moved(spark, store, tmp_path):
     append(store, NOTES, (1, "a"))
     store.root.move_to(Location(spark, str(tmp_path / "elsewhere")))
