@@ -13,7 +13,7 @@ from orderloom.functions.clock import newest, utc_date
 from orderloom.functions.keys import hash_key, order_ref
 from orderloom.functions.money import revenue
 from orderloom.mart.rows import from_vault
-from orderloom.mart.sync import replace_mart
+from orderloom.mart.sync import adjust_revenue, mart_state
 from orderloom.operators.skew import lookup, repeat_rows
 from orderloom.schemas import INSTANT, LONG, MART_ORDERS, ORDER_KEY, TEXT, USER_KEY, Table
 from orderloom.sources.scratch import reusable, scratch_scope
@@ -62,25 +62,53 @@ def reconcile(mart: DataFrame, vault: Vault) -> DataFrame:
 
 
 def repair(transaction: Transaction) -> DataFrame:
-    """Delete exact copies and insert skipped orders. Log and return each change's ``action``."""
+    """Delete exact copies and insert skipped orders. Log and return each change's ``action``.
+
+    Only the folders that hold a date with copies are rewritten, as one folder per date.
+    """
     mart, vault = transaction.read(MART_ORDERS), Vault(transaction.read)
+    is_insert = F.col("action") == "insert"
     with scratch_scope():
-        distinct = reusable(mart.groupBy(mart.columns).agg((F.count("*") - 1).alias("copies")))
+        distinct = reusable(_counted(mart).withColumn("copies", F.col("copies") - 1))
         skipped = _due_orders(mart, vault).join(distinct, _IDENTITY, "left_anti").drop(*_IDENTITY)
         deletes = repeat_rows(distinct, "copies").withColumn("action", F.lit("delete"))
         inserts = from_vault(vault, reusable(skipped)).withColumn("action", F.lit("insert"))
-        changes = transaction.append(REPAIRS, deletes.union(inserts))
+        gain = revenue(F.when(is_insert, F.col("price")).otherwise(-F.col("price")))
+        changes = transaction.append(REPAIRS, deletes.union(inserts), gain=gain)
         if changes.count:
-            inserted = changes.rows.where(F.col("action") == "insert").drop("action")
-            replace_mart(transaction, distinct.drop("copies").union(inserted))
+            adjust_revenue(transaction, mart_state(transaction), changes.measures["gain"])
+            with_copies = _take_out_dates(transaction, changes.rows.where(~is_insert))
+            inserted = changes.rows.where(is_insert).drop("action")
+            _put_back(transaction, with_copies.distinct().union(inserted))
     return changes.rows.select("action", *MART_ORDERS.columns)
 
 
 def restate(transaction: Transaction) -> DataFrame:
-    """Bring names and cities up to each user's latest version. Log and return the changed rows."""
-    mart = transaction.read(MART_ORDERS).withColumn(USER_KEY, hash_key("user_id"))
-    latest = latest_versions(Vault(transaction.read).sat_users)
-    profiles = latest.select(USER_KEY, F.struct("name", "city").alias("latest"))
+    """Bring names and cities up to each user's latest version. Log and return the changed rows.
+
+    Only the folders that hold a date with a change are rewritten, as one folder per date.
+    """
+    with scratch_scope():
+        latest = latest_versions(Vault(transaction.read).sat_users)
+        profiles = reusable(latest.select(USER_KEY, F.struct("name", "city").alias("latest")))
+        both = _old_and_new(transaction.read(MART_ORDERS), profiles)
+        changed = both.where("is_changed").select(*RESTATEMENTS.columns, "copies")
+        changes = transaction.append(RESTATEMENTS, repeat_rows(changed, "copies"))
+        if changes.count:
+            both = _old_and_new(_take_out_dates(transaction, changes.rows), profiles)
+            restated = both.withColumnsRenamed({"new_name": "user_name", "new_city": "user_city"})
+            counted = restated.select(*MART_ORDERS.columns, "copies")
+            _put_back(transaction, repeat_rows(counted, "copies"))
+    return changes.rows
+
+
+def _counted(mart: DataFrame) -> DataFrame:
+    return mart.groupBy(mart.columns).agg(F.count("*").alias("copies"))
+
+
+def _old_and_new(mart: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each distinct row with both its values. No salt tells copies apart, so they go as a count."""
+    distinct = _counted(mart).withColumn(USER_KEY, hash_key("user_id"))
     old = F.struct(F.col("user_name").alias("name"), F.col("user_city").alias("city"))
     new = F.coalesce("latest", old)
     values = {
@@ -90,15 +118,21 @@ def restate(transaction: Transaction) -> DataFrame:
         "new_city": new["city"],
         "is_changed": old != new,
     }
-    with scratch_scope():
-        matched = lookup(mart, profiles, [USER_KEY], "left").withColumns(values)
-        both = reusable(matched.drop(USER_KEY, "latest", "user_name", "user_city"))
-        changed = both.where("is_changed").select(RESTATEMENTS.columns)
-        changes = transaction.append(RESTATEMENTS, changed)
-        if changes.count:
-            restated = both.withColumnsRenamed({"new_name": "user_name", "new_city": "user_city"})
-            replace_mart(transaction, restated.select(MART_ORDERS.columns))
-    return changes.rows
+    keys = mart.select(hash_key("user_id").alias(USER_KEY))
+    matched = lookup(distinct, profiles, [USER_KEY], "left", skew_of=keys).withColumns(values)
+    return matched.drop(USER_KEY, "latest", "user_name", "user_city")
+
+
+def _take_out_dates(transaction: Transaction, changes: DataFrame) -> DataFrame:
+    """Take out the folders that have rows on the dates of some changes, and return their rows."""
+    day = utc_date("created_at").alias("day")
+    held = transaction.read_with_files(MART_ORDERS).select(day, "file").distinct()
+    return transaction.take_out(MART_ORDERS, held.join(changes.select(day).distinct(), "day"))
+
+
+def _put_back(transaction: Transaction, rows: DataFrame) -> None:
+    dated = rows.withColumn("order_date", utc_date("created_at"))
+    transaction.append_partitions(MART_ORDERS, dated, by="order_date")
 
 
 def _due_orders(mart: DataFrame, vault: Vault) -> DataFrame:

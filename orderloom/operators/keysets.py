@@ -2,30 +2,56 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.sizing import input_bytes, reads_little
+from orderloom.session import set_if_unset
 from orderloom.sources.scratch import reusable
 
 # The filter is at most this many 64-bit words, whatever the number of keys: 32 MB of payload.
 # It lets about one in a hundred other keys through at ten million keys, and degrades gently.
 FILTER_WORDS = 2**21
 _BITS_PER_KEY = 4
+# Rows of this size hold some thirty million keys, with which the filter would let most others pass.
+_SATURATING_BYTES = 2**30
+
+# Up to this many keys are put in the scan's own filter, where they skip row groups and pages.
+MAX_PUSHED_KEYS = 256
+_IN_FILTER_THRESHOLD = "spark.sql.parquet.pushdown.inFilterThreshold"
+_LOOKUP_SHARE = 1 / 100
 
 
 def narrow(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop most rows of ``table`` whose key is not in ``wanted``, and none whose key is.
 
-    It is a step before a join, skipped where the table is not the larger side.
+    It is a step before a join, and only ever changes the plan. A few keys are looked up, so that
+    most of a table that is sorted by them isn't even read. More go through a Bloom filter. Where
+    the table is not the larger side, or the filter would be too full, the join is left to itself.
     """
-    if reads_little(table) or input_bytes(wanted) > input_bytes(table):
+    size, wanted_size = input_bytes(table), input_bytes(wanted)
+    if reads_little(table) or wanted_size > min(size, _SATURATING_BYTES):
         return table
+    if wanted_size <= _LOOKUP_SHARE * size and (keys := few_keys(wanted, key)) is not None:
+        return with_keys(table, key, keys)
     return bloom_filtered(table, wanted, key)
 
 
+def few_keys(rows: DataFrame, key: str) -> list | None:
+    """The distinct keys, if they are no more than ``MAX_PUSHED_KEYS``."""
+    found = rows.select(key).distinct().limit(MAX_PUSHED_KEYS + 1).collect()
+    return [row[0] for row in found] if len(found) <= MAX_PUSHED_KEYS else None
+
+
+def with_keys(table: DataFrame, key: str, keys: Sequence) -> DataFrame:
+    """The rows with one of a few keys. Parquet checks each key against its pages' bounds."""
+    set_if_unset(table.sparkSession, _IN_FILTER_THRESHOLD, str(MAX_PUSHED_KEYS))
+    return table.where(F.col(key).isin(*keys) if keys else F.lit(False))
+
+
 def bloom_filtered(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Filter by a Bloom filter of the wanted keys, held as a broadcast table of bit words.
 

@@ -1,6 +1,7 @@
 """The streaming jobs, replayed over a data folder. Each gets a store and a checkpoint of its own.
 
-A job is stopped after every piece of its input and started again from its checkpoint.
+The ingestion cycle keeps running. The other jobs are stopped after every piece of their input and
+started again from their checkpoint.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.functions.clock import LOOKBACK, SYNC_INTERVAL
 from orderloom.lake.extracts import Archive
 from orderloom.lake.lines import as_file_text
 from orderloom.mart.sync import SYNC_SUMMARIES
@@ -30,16 +32,17 @@ from orderloom.streaming import drill, figures, orders
 from orderloom.streaming.batches import line_stream, table_stream
 from orderloom.streaming.ingestion import Ingestion
 from orderloom.streaming.replay import Replay
-from orderloom.vault.model import Attribution, Vault
+from orderloom.vault.model import Vault
 
 REHEARSAL_INTERVAL = timedelta(seconds=1)
+REHEARSAL_ARRIVALS = 8
 
 
 def stream_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the vault, mart and archive cycle on every delivery, and return the final mart."""
     ingestion = Ingestion(working_store(spark), Archive(new_folder(spark, "archive")))
     replay = Replay.by_delivery(_staged(spark, data_dir))
-    replay.run(partial(ingestion.start, _arriving(spark, replay)))
+    replay.run_without_stops(partial(ingestion.start, _arriving(spark, replay)))
     return ingestion.store.read(MART_ORDERS)
 
 
@@ -47,7 +50,7 @@ def stream_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivery, and return the success notices of those that added mart rows."""
     ingestion = Ingestion(working_store(spark))
     replay = Replay.by_delivery(_staged(spark, data_dir))
-    replay.run(partial(ingestion.start, _arriving(spark, replay)))
+    replay.run_without_stops(partial(ingestion.start, _arriving(spark, replay)))
     return ingestion.store.read(SYNC_SUMMARIES).drop("total_revenue")
 
 
@@ -68,12 +71,12 @@ def live_ingestion(
 ) -> DataFrame:
     """Rehearse the wall-clock ingestion on a faster clock, and return each tick's summary.
 
-    Deliveries keep arriving, one per ``interval``, whether or not the job has caught up. Weeks of
-    orders thus fall into one look-back, so each is archived with its own user version only.
+    The cycle is the real one, and the look-back shrinks with the clock. The staged rows arrive in
+    their order, a piece per ``interval``, whether or not the job has caught up.
     """
     store = working_store(spark, data_dir, *VAULT_TABLES, MART_ORDERS)
-    archive = Archive(new_folder(spark, "archive"), attribution=Attribution.AS_OF)
-    replay = Replay.by_delivery(_staged(spark, data_dir))
+    archive = Archive(new_folder(spark, "archive"), interval * (LOOKBACK / SYNC_INTERVAL))
+    replay = Replay.in_order_of(_staged(spark, data_dir), "seq", REHEARSAL_ARRIVALS)
     query = Ingestion(store, archive).start_live(
         _arriving(spark, replay), replay.schedule.checkpoint, interval
     )

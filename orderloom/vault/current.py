@@ -1,6 +1,7 @@
 """Current-state tables beside the insert-only vault, kept up to date by merging staged rows.
 
-A merge writes only the rows that change, so its cost follows the batch and not the table.
+A merge writes only the rows that change. It still reads the stored keys and their order, and a
+reader picks each key's newest row from the folders until they are compacted.
 """
 
 from __future__ import annotations

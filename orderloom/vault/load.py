@@ -44,6 +44,14 @@ _FLAGS = {
     schemas.SAT_ORDER_DETAILS.name: "new_details",
     schemas.SAT_USERS.name: "new_version",
 }
+# Files are sorted by the key that their rows are looked up by, so that a lookup skips most pages.
+_SORTED_BY = {
+    schemas.HUB_USERS.name: USER_KEY,
+    schemas.HUB_PRODUCTS.name: PRODUCT_KEY,
+    schemas.LINK_ORDERS.name: ORDER_KEY,
+    schemas.SAT_ORDER_DETAILS.name: ORDER_KEY,
+    schemas.SAT_USERS.name: USER_KEY,
+}
 
 
 class Versioning(StrEnum):
@@ -130,7 +138,8 @@ def load_vault(
     def load(table: Table) -> Written:
         new_rows = loaders[table](staged, transaction.read(table))
         measures = of_details if table == schemas.SAT_ORDER_DETAILS else {}
-        return transaction.append(table, new_rows, **measures)
+        in_key_order = new_rows.sortWithinPartitions(_SORTED_BY[table.name])
+        return transaction.append(table, in_key_order, **measures)
 
     written = side_by_side(staged.sparkSession, *[partial(load, table) for table in loaders])
     loaded = {table.name: rows for table, rows in zip(loaders, written)}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from enum import StrEnum
 from functools import cached_property, partial
@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import schemas
-from orderloom.operators.keysets import narrow
+from orderloom.operators.keysets import narrow, with_keys
 from orderloom.operators.ordered import as_of_join
 from orderloom.operators.picks import last_per_key
+from orderloom.operators.sizing import reads_little
 from orderloom.operators.skew import fan_out, lookup
 from orderloom.schemas import ORDER_KEY, PRODUCT_KEY, USER_KEY, VERSION_ORDER, Table
-from orderloom.sources.scratch import reusable
+from orderloom.sources.scratch import materialize, reusable
 from orderloom.sources.tables import read_table
 
 
@@ -63,9 +64,38 @@ class Vault:
         return with_details(self.link_orders, self.sat_order_details)
 
     def orders_after(self, time: datetime) -> DataFrame:
-        """The orders strictly after a time, found without shuffling the older ones."""
-        details = reusable(self.sat_order_details.where(F.col("load_date") > time))
-        return reusable(with_details(narrow(self.link_orders, details, ORDER_KEY), details))
+        """The orders strictly after a time, found without reading the older ones if possible.
+
+        A link is nearly always loaded with its details and has their time, so older files are
+        skipped. They are searched only for details that find no link among the newer ones.
+        """
+        is_recent = F.col("load_date") > time
+        details = self.sat_order_details.where(is_recent)
+        if reads_little(self.link_orders):
+            return reusable(with_details(self.link_orders, details))
+        is_unlinked = F.col(USER_KEY).isNull()
+        found = materialize(
+            with_details(self.link_orders.where(is_recent), details, "right"),
+            unlinked=F.count_if(is_unlinked),
+        )
+        if not found.measures["unlinked"]:
+            return found.rows
+        rest = materialize(found.rows.where(is_unlinked).drop(USER_KEY, PRODUCT_KEY)).rows
+        older = materialize(with_details(narrow(self.link_orders, rest, ORDER_KEY), rest))
+        return found.rows.where(~is_unlinked).unionByName(older.rows)
+
+    def since(self, time: datetime) -> Vault:
+        """As much of the vault as it takes to describe the orders after a time, picked out once."""
+        return _RecentVault(self, time)
+
+    def of_users(self, keys: Sequence[str]) -> Vault:
+        """The vault with only a few users' rows. Their keys go down into the scans."""
+
+        def read(table: Table) -> DataFrame:
+            rows = self._read(table)
+            return with_keys(rows, USER_KEY, keys) if USER_KEY in table.columns else rows
+
+        return Vault(read)
 
     def describe(self, orders: DataFrame, attribution: Attribution) -> DataFrame:
         """Add ``user_id``, ``product_id``, ``name`` and ``city`` to ``reusable`` orders.
@@ -86,9 +116,38 @@ class Vault:
         return fan_out(known, versions, USER_KEY, skew_of=(orders, versions))
 
 
-def with_details(links: DataFrame, details: DataFrame) -> DataFrame:
+class _RecentVault(Vault):
+    """Only ``orders_after`` and ``describe`` are meant for use, with times from ``start`` on."""
+
+    def __init__(self, whole: Vault, start: datetime):
+        super().__init__(whole._read)
+        self._whole, self._start = whole, start
+
+    @cached_property
+    def _orders(self) -> DataFrame:
+        return self._whole.orders_after(self._start)
+
+    @cached_property
+    def hub_users(self) -> DataFrame:
+        return self._of_recent_users(self._whole.hub_users.select(USER_KEY, "user_id"))
+
+    @cached_property
+    def sat_users(self) -> DataFrame:
+        return self._of_recent_users(self._whole.sat_users)
+
+    def orders_after(self, time: datetime) -> DataFrame:
+        if time < self._start:
+            raise ValueError(f"only the orders after {self._start} were picked out")
+        return self._orders.where(F.col("load_date") > time)
+
+    def _of_recent_users(self, table: DataFrame) -> DataFrame:
+        narrowed = narrow(table, self._orders, USER_KEY)
+        return table if narrowed is table else materialize(narrowed).rows
+
+
+def with_details(links: DataFrame, details: DataFrame, how: str = "inner") -> DataFrame:
     prices = details.select(ORDER_KEY, "final_price", *VERSION_ORDER)
-    return links.drop("load_date", "record_source").join(prices, ORDER_KEY)
+    return links.drop("load_date", "record_source").join(prices, ORDER_KEY, how)
 
 
 def latest_versions(versions: DataFrame, **aggregates: Column) -> DataFrame:

@@ -24,12 +24,23 @@ from orderloom.mart.sync import SYNC_SUMMARIES, mart_state, stored_revenue, sync
 from orderloom.plans.city_stats import refresh_city_stats
 from orderloom.plans.ingestion import ingest, run_ingestion
 from orderloom.schemas import CITY_STATS, MART_ORDERS, STAGING_ORDERS, VAULT_TABLES
+from orderloom.sources.files import Location
 from orderloom.sources.store import Store, working_store
 from orderloom.sources.tables import read_table
 from orderloom.vault import current, load
 from orderloom.vault.history import history_of_user
 from orderloom.vault.model import Attribution, Vault
-from tests.support import arrow_table, assert_same_rows, frame, records, tuples, utc
+from tests.support import (
+    AS_IF_HUGE,
+    arrow_table,
+    assert_same_rows,
+    frame,
+    md5,
+    records,
+    settings,
+    tuples,
+    utc,
+)
 
 FIELDS = "seq batch_id order_id user_id user_name user_city product_id price load_date".split()
 ORDERS = [
@@ -198,6 +209,40 @@ def test_an_extract_that_a_failed_run_owes_is_written_by_the_next(spark, store,
     assert read_lines(spark, archive.path).count() == 5 + 3
 
 
+def test_a_half_published_extract_is_hidden_and_then_finished(spark, shop, tmp_path, monkeypatch):
+    archive, vault = Archive(str(tmp_path / "archive")), Vault(shop[0].snapshot().read)
+    move, moved = Location.move_to, []
+
+    def move_only_one_part(self, target):
+        if self.name.startswith("part-"):
+            if moved:
+                raise OSError("connection reset")
+            moved.append(self.name)
+        move(self, target)
+
+    small_files = settings(spark, {"spark.sql.files.maxRecordsPerFile": "4"})
+    with monkeypatch.context() as patch, small_files:
+        patch.setattr(Location, "move_to", move_only_one_part)
+        with pytest.raises(OSError, match="connection reset"):
+            archive.write_extract(vault, run_id="nightly")
+    assert len(list(Path(archive.path).glob("20*/*/*.json"))) == 1
+    assert read_lines(spark, archive.path).count() == 0
+    for _ in range(2):
+        archive.write_extract(vault, run_id="nightly")
+        assert read_lines(spark, archive.path).count() == 13
+    assert len(list(Path(archive.path).glob("20*/*"))) == 1
+
+
+def test_a_cycle_on_a_large_vault_adds_what_one_on_a_small_vault_does(spark, odd_data, tmp_path):
+    reports = []
+    for name, values in (("small", {}), ("large", AS_IF_HUGE)):
+        store = working_store(spark, odd_data, *VAULT_TABLES, MART_ORDERS)
+        with settings(spark, values):
+            archive = Archive(str(tmp_path / name), lookback=timedelta(days=400))
+            reports.append(ingest(read_table(spark, odd_data, STAGING_ORDERS), store, archive))
+    assert_same_rows(*reports)
+
+
 def test_tasks_that_die_half_way_are_not_counted_twice(spark, odd_data, tmp_path):
     def die_on_first_attempt(batches):
         from pyspark import TaskContext
@@ -258,6 +303,36 @@ def test_upkeep_is_applied_once_and_keeps_the_counter_true(spark, odd_data):
         assert store.snapshot().version == version
 
 
+def test_upkeep_rewrites_only_the_dates_that_change(spark, store, as_if_huge):
+    def mart_row(day: int, user_id: int, city: str) -> dict:
+        at = utc(f"2024-01-0{day} 12:00")
+        return {"order_ref": f"{day}", "user_id": user_id, "user_city": city, "created_at": at}
+
+    def version(seq: int, user_id: int, city: str) -> dict:
+        return {"seq": seq, "user_hash_key": md5(user_id), "city": city, "load_date": EPOCH}
+
+    def upkept(job, table, rows) -> set[str]:
+        with store.transaction() as transaction:
+            transaction.append(table, frame(spark, table, rows))
+        before = set(store.read(MART_ORDERS).inputFiles())
+        with store.transaction() as transaction:
+            job(transaction)
+        written = set(store.read(MART_ORDERS).inputFiles()) - before
+        return {Path(file).parent.name.removeprefix("order_date=2024-01-0") for file in written}
+
+    with store.transaction() as transaction:
+        rows = [mart_row(1, 1, "Old"), mart_row(2, 2, "Old"), *[mart_row(3, 3, "Old")] * 40]
+        transaction.append(MART_ORDERS, frame(spark, MART_ORDERS, rows))
+    assert upkept(upkeep.restate, schemas.SAT_USERS, [version(1, 1, "New")]) == {"1", "2", "3"}
+    assert upkept(upkeep.restate, schemas.SAT_USERS, [version(2, 3, "New")]) == {"3"}
+    assert store.read(upkeep.RESTATEMENTS).count() == 41
+    # The forty copies were written by several tasks.
+    assert len(store.read(upkeep.RESTATEMENTS).inputFiles()) > 3
+    assert upkept(upkeep.repair, schemas.SAT_USERS, []) == {"3"}
+    cities = tuples(store.read(MART_ORDERS), "user_id", "user_city")
+    assert cities == [(1, "New"), (2, "Old"), (3, "New")]
+
+
 @pytest.mark.parametrize("merge", [current.merge_user_profiles, current.merge_order_states])
 def test_merging_the_same_rows_again_changes_nothing(spark, store, merge):
     for _ in range(2):
