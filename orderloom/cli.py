@@ -14,9 +14,11 @@ from orderloom import catalog
 from orderloom.functions.clock import LOOKBACK, SYNC_INTERVAL
 from orderloom.lake.extracts import Archive
 from orderloom.mart import upkeep
+from orderloom.mart.relational import RelationalMart
 from orderloom.mart.sync import stored_revenue
 from orderloom.plans.city_stats import publish_city_stats, refresh_city_stats
 from orderloom.plans.ingestion import run_ingestion
+from orderloom.plans.queue import StagingQueue
 from orderloom.schemas import LAKE_ORDERS, MART_ORDERS, STAGING_ORDERS, VAULT_TABLES
 from orderloom.session import build_session
 from orderloom.sources.database import Database
@@ -56,6 +58,18 @@ def ingest(spark: SparkSession, args: Args) -> None:
     run_ingestion(spark, args.staging, store, _archive(args), args.versioning).show()
 
 
+def drain(spark: SparkSession, args: Args) -> None:
+    """Run the cycle on a database's staging_orders, and clear the rows that it took."""
+    queue, store = StagingQueue(Database(spark, args.jdbc_url)), Store(spark, args.store)
+    queue.drain(store, _archive(args), args.run_id, args.versioning).show()
+
+
+def sync_database(spark: SparkSession, args: Args) -> None:
+    """Append the vault's new orders to a database's mart_orders."""
+    mart = RelationalMart(Database(spark, args.jdbc_url))
+    print(f"{mart.sync(Vault(Store(spark, args.store).snapshot().read))} orders added")
+
+
 def stream(spark: SparkSession, args: Args) -> None:
     """Run the cycle on each delivery that has arrived, or with --live every two minutes."""
     ingestion = Ingestion(Store(spark, args.store), _archive(args), args.versioning)
@@ -129,10 +143,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(adopt, "data_dir", "store")
     ingesting = command(ingest, "staging", "store", "archive")
+    draining = command(drain, "jdbc_url", "store", "archive", "run_id")
+    command(sync_database, "store", "jdbc_url")
     streaming = command(stream, "staging", "store", "archive", "checkpoint")
     streaming.add_argument("--live", action="store_true", help="stamp the rows and keep running")
     streaming.add_argument("--interval", type=_seconds, default=SYNC_INTERVAL, metavar="SECONDS")
-    for cycle in (ingesting, streaming):
+    for cycle in (ingesting, draining, streaming):
         cycle.add_argument("--lookback", type=_seconds, default=LOOKBACK, metavar="SECONDS")
         cycle.add_argument("--versioning", choices=list(Versioning), default=Versioning.ALL)
 
@@ -143,7 +159,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     looking_up = command(history, "store")
     looking_up.add_argument("user_id", type=int)
-    for paired in (ingesting, streaming, looking_up):
+    for paired in (ingesting, draining, streaming, looking_up):
         paired.add_argument("--attribution", choices=list(Attribution), default=Attribution.ALL)
 
     querying, queries = command(query), catalog.queries()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.mart import revenue, rows, sync, upkeep
+from orderloom.mart.relational import RelationalMart
 from orderloom.schemas import (
     MART_ORDERS,
     SAT_ORDER_DETAILS,
@@ -12,7 +13,10 @@ from orderloom.schemas import (
     STAGING_ORDERS,
     VAULT_TABLES,
 )
+from orderloom.sources.database import Database
+from orderloom.sources.files import unique_name
 from orderloom.sources.literals import literal_rows
+from orderloom.sources.scratch import materialize
 from orderloom.sources.store import publish, working_store
 from orderloom.sources.tables import read_table
 from orderloom.vault.model import Vault
@@ -27,6 +31,16 @@ def mart_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return added.rows.select(MART_ORDERS.columns)
 
 
+def database_mart_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the mart in the session's database, sync it there twice, and return the whole table."""
+    with Database.of_session(spark) as database:
+        mart = RelationalMart(database, MART_ORDERS.named(f"mart_{unique_name()}"))
+        database.append(mart.table, read_table(spark, data_dir, MART_ORDERS))
+        for _ in range(2):
+            mart.sync(Vault.in_folder(spark, data_dir))
+        return materialize(database.read(mart.table, split_by="created_at")).rows
+
+
 def order_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the whole mart from staging, with each user's latest name and city."""
     mart = rows.from_staging(read_table(spark, data_dir, STAGING_ORDERS))

@@ -7,19 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.lake.extracts import Archive
 from orderloom.lake.lines import restore_files
 from orderloom.plans.city_stats import refresh_city_stats
+from orderloom.plans.erasure import erase_users
 from orderloom.plans.ingestion import archive_last_load, run_ingestion
 from orderloom.schemas import (
     ARCHIVE_LINES,
     CITY_STATS,
     COUNTED_CITY_STATS,
+    HISTORY_REQUESTS,
+    HUB_USERS,
     MART_ORDERS,
+    SAT_USERS,
     STAGING_ORDERS,
     VAULT_TABLES,
 )
 from orderloom.sources.scratch import new_folder, scratch_scope
 from orderloom.sources.store import working_store
 from orderloom.sources.tables import read_table, table_path
-from orderloom.staging.deliveries import deliveries
+from orderloom.staging.deliveries import stored_deliveries
 from orderloom.vault.load import load_vault
 
 
@@ -41,9 +45,18 @@ def city_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_to_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry staging, delivery by delivery, through vault, archive and lake to the dashboard."""
     store, archive = working_store(spark), Archive(new_folder(spark, "archive"))
-    for _, delivery in deliveries(read_table(spark, data_dir, STAGING_ORDERS)):
+    for _, delivery in stored_deliveries(read_table(spark, data_dir, STAGING_ORDERS)):
         with scratch_scope(), store.transaction() as transaction:
             load_vault(transaction, delivery)
         archive_last_load(transaction, archive)
     refresh_city_stats(archive.path, lake=store, results=store)
     return store.read(COUNTED_CITY_STATS)
+
+
+def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the name and city of everyone who asked for their history, and give each a receipt."""
+    store = working_store(spark, data_dir, STAGING_ORDERS, HUB_USERS, SAT_USERS, MART_ORDERS)
+    users, lines = (read_table(spark, data_dir, t) for t in (HISTORY_REQUESTS, ARCHIVE_LINES))
+    erasure = erase_users(users, store, lines)
+    erasure.write_archive(new_folder(spark, "archive"))
+    return erasure.receipts

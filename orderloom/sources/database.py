@@ -1,22 +1,37 @@
-"""Tables in a relational database, through JDBC."""
+"""Tables in a relational database, through JDBC.
+
+Tasks never write to a real table. They fill a work table, and one database transaction then moves
+each of its rows once. So readers see all of a write or nothing, and a retried task doubles nothing.
+
+New tables hold an instant as microseconds since 1970. JDBC converts a SQL timestamp through the
+JVM's time zone, in which the hour that autumn repeats is ambiguous. An existing table's timestamp
+columns are used as they are; give those a time zone, or run the JVMs in UTC.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from datetime import datetime
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType
 
-from orderloom.schemas import LONG, Table
+from orderloom.functions.clock import newest
+from orderloom.schemas import INSTANT, LONG, Table
 from orderloom.session import runs_in_one_process
 from orderloom.sources.files import unique_name
+from orderloom.sources.literals import literal_rows
 from orderloom.sources.scratch import materialize, scratch_scope
 
 JDBC_URL = "spark.orderloom.jdbc.url"
 
 _BUCKETS_PER_PROBE = 256
+_ROW, _TAG = "work_row", "work_tag"
 
 
 class KeyRange(NamedTuple):
@@ -35,48 +50,153 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> Database:
-        """The database named by ``spark.orderloom.jdbc.url``.
+    @contextmanager
+    def of_session(cls, spark: SparkSession) -> Iterator[Database]:
+        """The database named by ``spark.orderloom.jdbc.url``, for the length of a block.
 
         A local session without that setting gets a new Derby database in its own memory, which
-        opens no port and which no other process can see.
+        opens no port, which no other process can see, and which is released when the block ends.
         """
         if url := spark.conf.get(JDBC_URL, None):
-            return cls(spark, url)
+            yield cls(spark, url)
+            return
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {JDBC_URL} to a database that every executor can reach")
         system = getattr(spark._jvm, "java.lang.System")
         system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(spark, f"jdbc:derby:memory:orderloom{unique_name()};create=true")
+        url = f"jdbc:derby:memory:orderloom{unique_name()}"
+        cls(spark, f"{url};create=true")._connect().close()
+        try:
+            yield cls(spark, url)
+        finally:
+            # Derby reports even a successful drop as an exception.
+            with suppress(Py4JJavaError):
+                cls(spark, f"{url};drop=true")._connect()
+
+    def create(self, table: Table) -> None:
+        """Create a table, unless there is one of that name."""
+        no_rows = literal_rows(self.spark, table.schema)
+        stored = [_as_stored(c.name, c.dataType, LONG) for c in table.schema]
+        self._save(no_rows.select(stored), table.name, "ignore")
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, creating the table if it is missing.
+        """Add rows, all or none and each once, creating the table if it is missing."""
+        self.append_together([(table, rows)])
 
-        Each task commits on its own. One that is lost just after its commit is run again, so a
-        table that must never hold a row twice needs a unique key.
-        """
-        self._writer(table, rows).mode("append").save()
+    def append_together(self, additions: Sequence[tuple[Table, DataFrame]]) -> None:
+        """``append`` to several tables in one transaction."""
+        with ExitStack() as stack:
+            works = [(t, stack.enter_context(self._work_table(t, rows))) for t, rows in additions]
+            with self._transaction() as execute:
+                for table, work in works:
+                    if work:
+                        execute(self._copy_statement(table, work))
 
     def refill(self, table: Table, rows: DataFrame) -> int:
-        """Empty and refill a table, keeping its definition and grants; return the row count.
+        """Empty and refill a table at once, keeping its definition and grants; return the count.
 
-        The rows are computed before the table is touched, and if there are none it is left alone.
+        If there are no rows, the table is left alone.
         """
-        with scratch_scope():
-            ready = materialize(rows)
-            if ready.count:
-                self._writer(table, ready.rows).option("truncate", "true").mode("overwrite").save()
-            return ready.count
+        with self._work_table(table, rows) as work, self._transaction() as execute:
+            if not work:
+                return 0
+            execute(f"DELETE FROM {table.name}")
+            return execute(self._copy_statement(table, work))
+
+    def delete(self, table: Table, keys: DataFrame) -> int:
+        """Delete exactly the rows that have a value of the one column of ``keys``; count them."""
+        (name,) = keys.columns
+        key, listed = self._quoted(name), Table(table.name, keys.schema)
+        with self._work_table(listed, keys) as work, self._transaction() as execute:
+            if not work:
+                return 0
+            execute(f"CREATE INDEX {work}_keys ON {work} ({key})")
+            return execute(f"DELETE FROM {table.name} WHERE {key} IN (SELECT {key} FROM {work})")
 
     def read(self, table: Table, split_by: str | None = None) -> DataFrame:
-        """Read a table, in parallel pieces of similar size if a whole-number column is named.
+        """Read a table, in parallel pieces of similar size if a column of numbers is named.
 
         Spark's own split is by equal strides, which leaves all rows in one piece as soon as the
-        column has an outlier. These pieces follow the database's own row counts.
+        column has an outlier. These pieces follow the database's own row counts. Instants that
+        are stored as microseconds count as numbers.
         """
         predicates = self._balanced_predicates(table, self._quoted(split_by)) if split_by else None
         rows = self._reader().jdbc(self.url, table.name, predicates=predicates)
-        return rows.select(*[F.col(column.name).cast(column.dataType) for column in table.schema])
+        stored = _types_by_name(rows)
+        return rows.select([_as_declared(c.name, c.dataType, stored) for c in table.schema])
+
+    def newest(self, table: Table, name: str) -> datetime | None:
+        """The greatest instant of a column. The database finds it, so only one row is sent."""
+        found = self._query(f"SELECT MAX({self._quoted(name)}) AS newest FROM {table.name}")
+        as_instant = _as_declared("newest", INSTANT, _types_by_name(found))
+        return newest(found.select(as_instant), "newest")
+
+    def total(self, table: Table, name: str) -> Any:
+        """The sum of a column, added up by the database; None if it has no values."""
+        found = self._query(f"SELECT SUM({self._quoted(name)}) AS total FROM {table.name}")
+        return found.first()[0]
+
+    @contextmanager
+    def _work_table(self, table: Table, rows: DataFrame) -> Iterator[str | None]:
+        """The name of a new table that holds each of the rows once; None if there are no rows."""
+        with scratch_scope():
+            numbered = rows.select(*table.columns, F.monotonically_increasing_id().alias(_ROW))
+            ready = materialize(numbered)
+            self.create(table)
+            if not ready.count:
+                yield None
+                return
+            stored = _types_by_name(self._reader().jdbc(self.url, table.name))
+            columns = [_as_stored(c.name, c.dataType, stored[c.name.lower()]) for c in table.schema]
+            # Unlike Spark's own random numbers, this tag is new in every attempt of a task.
+            tag = F.xxhash64(F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID"))).alias(_TAG)
+            tagged, work = ready.rows.select(*columns, _ROW, tag), f"work_{unique_name()}"
+            self._save(tagged.limit(0), work, "error")
+            try:
+                self._save(tagged, work, "append")
+                if self._query(f"SELECT COUNT(*) AS n FROM {work}").first()[0] != ready.count:
+                    self._drop_repeated_attempts(work)
+                yield work
+            finally:
+                with self._transaction() as execute:
+                    execute(f"DROP TABLE {work}")
+
+    def _drop_repeated_attempts(self, work: str) -> None:
+        row, tag = self._quoted(_ROW), self._quoted(_TAG)
+        with self._transaction() as execute:
+            execute(f"CREATE INDEX {work}_rows ON {work} ({row}, {tag})")
+            execute(
+                f"DELETE FROM {work} WHERE EXISTS (SELECT 1 FROM {work} other "
+                f"WHERE other.{row} = {work}.{row} AND other.{tag} < {work}.{tag})"
+            )
+
+    def _copy_statement(self, table: Table, work: str) -> str:
+        existing = self._reader().jdbc(self.url, table.name).columns
+        spelled = {name.lower(): name for name in existing}
+        into = ", ".join(self._quoted(spelled[name.lower()]) for name in table.columns)
+        values = ", ".join(map(self._quoted, table.columns))
+        return f"INSERT INTO {table.name} ({into}) SELECT {values} FROM {work}"
+
+    @contextmanager
+    def _transaction(self) -> Iterator[Callable[[str], int]]:
+        """A function that runs a statement and returns its row count. All commit together."""
+        connection = self._connect()
+        try:
+            connection.setAutoCommit(False)
+            yield connection.createStatement().executeUpdate
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
+    def _connect(self) -> Any:
+        jvm = self.spark._jvm
+        properties = getattr(jvm, "java.util.Properties")()
+        for key, value in self.options.items():
+            properties.setProperty(key, value)
+        return getattr(jvm, "java.sql.DriverManager").getConnection(self.url, properties)
 
     def _balanced_predicates(self, table: Table, key: str) -> list[str] | None:
         """Conditions that cover every row once, rows with a null or an unforeseen key included."""
@@ -106,11 +226,15 @@ class Database:
             yield from self._refine(table, key, part, most)
 
     def _ranges(self, keys: str, grouping: str) -> list[KeyRange]:
-        query = f"SELECT MIN(k) AS low, MAX(k) AS high, COUNT(k) AS n FROM ({keys}) t {grouping}"
-        found = self._reader().format("jdbc").options(url=self.url, query=query).load()
+        found = self._query(
+            f"SELECT MIN(k) AS low, MAX(k) AS high, COUNT(k) AS n FROM ({keys}) t {grouping}"
+        )
         whole_numbers = found.select(*[F.col(name).cast(LONG) for name in found.columns])
         return [KeyRange(*row) for row in whole_numbers.collect()]
 
+    def _query(self, query: str) -> DataFrame:
+        return self._reader().format("jdbc").options(url=self.url, query=query).load()
+
     def _quoted(self, column: str) -> str:
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
         return dialects.get(self.url).quoteIdentifier(column)
@@ -118,9 +242,24 @@ class Database:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.options(**{"fetchsize": "10000", **self.options})
 
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+    def _save(self, rows: DataFrame, name: str, mode: str) -> None:
         options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.options}
         # A new table's columns must allow null even if these particular rows cannot hold one.
-        nullable = [F.when(F.isnotnull(name), F.col(name)).alias(name) for name in table.columns]
-        writer = rows.select(nullable).write.format("jdbc")
-        return writer.options(url=self.url, dbtable=table.name, **options)
+        nullable = [F.when(F.isnotnull(c), F.col(c)).alias(c) for c in rows.columns]
+        writer = rows.select(nullable).write.format("jdbc").mode(mode)
+        writer.options(url=self.url, dbtable=name, **options).save()
+
+
+def _types_by_name(rows: DataFrame) -> dict[str, DataType]:
+    return {column.name.lower(): column.dataType for column in rows.schema}
+
+
+def _as_stored(name: str, declared: DataType, stored: DataType) -> Column:
+    as_number = declared == INSTANT and isinstance(stored, NumericType)
+    return (F.unix_micros(name) if as_number else F.col(name).cast(declared)).alias(name)
+
+
+def _as_declared(name: str, declared: DataType, stored: Mapping[str, DataType]) -> Column:
+    if declared == INSTANT and isinstance(stored[name.lower()], NumericType):
+        return F.timestamp_micros(F.col(name).cast(LONG)).alias(name)
+    return F.col(name).cast(declared).alias(name)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.schemas import STAGING_ORDERS
 from orderloom.sources.database import Database
 from orderloom.sources.files import unique_name
+from orderloom.sources.scratch import materialize
 from orderloom.sources.store import working_store
 from orderloom.sources.tables import read_checked, read_table, table_path
 from orderloom.staging import checks, entities, synthetic
@@ -59,10 +60,10 @@ def synthetic_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_staging_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the staged rows in a new table of the session's database, and read it back in pieces."""
-    database = Database.of_session(spark)
     table = STAGING_ORDERS.named(f"staging_{unique_name()}")
-    database.append(table, _staged(spark, data_dir))
-    return database.read(table, split_by="seq")
+    with Database.of_session(spark) as database:
+        database.append(table, _staged(spark, data_dir))
+        return materialize(database.read(table, split_by="seq")).rows
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:

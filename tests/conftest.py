@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from orderloom.session import build_session
+from orderloom.sources.database import Database
 from orderloom.sources.store import Store
 from tests.odd_shop import odd_tables
 from tests.support import AS_IF_HUGE, given_data, settings, write_data_folder
@@ -42,6 +43,12 @@ def store(spark: SparkSession, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def database(spark: SparkSession) -> Iterator[Database]:
+    with Database.of_session(spark) as in_memory:
+        yield in_memory
+
+
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("odd"), **odd_tables())

@@ -12,6 +12,7 @@ from orderloom.lake.lines import parse_distinct
 from orderloom.operators.keysets import absent_from
 from orderloom.schemas import ARCHIVE_LINES, LINK_ORDERS, ORDER_KEY
 from orderloom.sources.tables import read_table
+from orderloom.vault.history import history_of_user
 from orderloom.vault.model import Vault
 from tests.support import given_data, settings, utc
 
@@ -59,6 +60,23 @@ def test_a_large_stored_table_is_filtered_before_it_is_shuffled(spark, plan_of,
     assert re.search(shuffle_over_filter, plan)
 
 
+def test_one_users_keys_reach_the_scans_of_the_link_and_the_versions(spark, plan_of, odd_data):
+    plan = plan_of(history_of_user(Vault.in_folder(spark, odd_data), 1))
+    for table in ("link_orders", "sat_users"):
+        scans = [line for line in plan.splitlines() if f"{table}.parquet" in line]
+        assert scans
+        pushed = r"PushedFilters: .*(In|EqualTo)\(user_hash_key,"
+        assert all(re.search(pushed, scan) for scan in scans)
+
+
+def test_a_few_keys_are_looked_up_in_a_large_table(spark, plan_of, as_if_huge, tmp_path):
+    stored = read_table(spark, given_data("sf0.1"), LINK_ORDERS)
+    stored.select(ORDER_KEY).limit(20).write.parquet(str(tmp_path / "few"))
+    absent = absent_from(spark.read.parquet(str(tmp_path / "few")), stored, ORDER_KEY)
+    assert re.search(r"PushedFilters: \[In\(order_hash_key", plan_of(absent))
+    assert absent.isEmpty()
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -75,8 +93,29 @@ def test_a_large_stored_table_is_filtered_before_it_is_shuffled(spark, plan_of,
         "cohort_retention",
         "top_products_per_city",
         "product_recommendations",
+        "products_bought_together",
+        "ingestion_run",
+        "lake_compaction",
+        "mart_repair",
+        "mart_restatement",
+        "user_erasure",
     ],
 )
-def test_no_cross_join_single_task_or_python_row_loop(spark, plan_of, as_if_huge, odd_data, name):
-    plan = plan_of(QUERIES[name](spark, odd_data))
-    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plan)
+def test_no_cross_join_single_task_or_python(
+    spark, plan_of, as_if_huge, odd_data, monkeypatch, name
+):
+    """Every table that a query writes on its way is checked too, not only its result."""
+    frame_type, written = type(spark.range(0)), []
+    observe = frame_type.observe
+
+    def record(rows, *measures):
+        written.append(rows)
+        return observe(rows, *measures)
+
+    monkeypatch.setattr(frame_type, "observe", record)
+    result = QUERIES[name](spark, odd_data)
+    assert not re.search("SinglePartition", plan_of(result))
+    for plan in map(plan_of, [*written, result]):
+        # The offsets of a running total, one row per band, are all that may meet in one task.
+        plan = re.sub(r"Sort \[_band.*\n.*SinglePartition", "", plan)
+        assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|Python|InArrow", plan)

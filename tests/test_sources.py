@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from orderloom.plans.city_stats import publish_city_stats
 from orderloom.reports.cities import average_checks
-from orderloom.schemas import CITY_STATS, LONG, MART_ORDERS, STAGING_ORDERS, Table
+from orderloom.schemas import CITY_STATS, INSTANT, LONG, MART_ORDERS, STAGING_ORDERS, Table
 from orderloom.sources.database import Database
 from orderloom.sources.literals import literal_rows
 from orderloom.sources.tables import SchemaMismatch, read_checked, read_table
 from orderloom.staging import checks
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, tuples, utc
 
 NUMBERS = Table.of("numbers", n=LONG)
 
@@ -47,8 +47,8 @@ def test_accepted_and_rejected_rows_together_are_the_input(spark, odd_data, stor
         [2**power + offset for power in range(20, 60) for offset in range(20)],
     ],
 )
-def test_a_database_read_is_whole_and_balanced_however_the_keys_lie(spark, numbers):
-    database, rows = Database.of_session(spark), frame(spark, NUMBERS, [{"n": n} for n in numbers])
+def test_a_database_read_is_whole_and_balanced_however_the_keys_lie(spark, database, numbers):
+    rows = frame(spark, NUMBERS, [{"n": n} for n in numbers])
     database.append(NUMBERS, rows)
     read = database.read(NUMBERS, split_by="n")
     assert_same_rows(read, rows)
@@ -56,8 +56,8 @@ def test_a_database_read_is_whole_and_balanced_however_the_keys_lie(spark, numbe
     assert max(sizes) <= 1.5 * len(numbers) / database.connections
 
 
-def test_publishing_replaces_earlier_figures_unless_there_are_no_orders(spark, odd_data):
-    database, mart = Database.of_session(spark), read_table(spark, odd_data, MART_ORDERS)
+def test_publishing_replaces_earlier_figures_unless_there_are_no_orders(spark, database, odd_data):
+    mart = read_table(spark, odd_data, MART_ORDERS)
     with_owner = CITY_STATS.with_columns(owner=LONG)
     database.append(with_owner, literal_rows(spark, with_owner.schema, [("Gone", 1.0, 5)]))
     assert publish_city_stats(mart.limit(0), database).isEmpty()
@@ -67,6 +67,60 @@ def test_publishing_replaces_earlier_figures_unless_there_are_no_orders(spark, o
     assert tuples(database.read(with_owner).select("owner").distinct()) == [(None,)]
 
 
+def test_instants_survive_the_hours_that_summer_time_repeats_and_skips(spark, database):
+    times = Table.of("times", at=INSTANT)
+    moments = ["2025-11-02 05:30", "2025-11-02 06:30", "2025-03-09 02:30:00.000001", "1500-03-01"]
+    rows = frame(spark, times, [{"at": utc(moment)} for moment in moments] + [{}])
+    zones = getattr(spark._jvm, "java.util.TimeZone")
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        database.append(times, rows)
+        assert_same_rows(database.read(times, split_by="at"), rows)
+        assert database.newest(times, "at") == utc("2025-11-02 06:30")
+    finally:
+        zones.setDefault(usual)
+
+
+def test_an_existing_timestamp_column_is_used_as_it_is(spark, database):
+    times = Table.of("times", at=INSTANT)
+    rows = frame(spark, times, [{"at": utc("2025-01-02 03:04:05.000006")}])
+    rows.write.jdbc(database.url, times.name)
+    database.append(times, rows)
+    assert_same_rows(database.read(times), rows.union(rows))
+
+
+def test_tasks_that_run_again_after_their_commit_double_nothing(spark, database, monkeypatch):
+    save = Database._save
+
+    def save_twice(self, rows, name, mode):
+        for _ in range(2 if mode == "append" else 1):
+            save(self, rows, name, mode)
+
+    monkeypatch.setattr(Database, "_save", save_twice)
+    rows = frame(spark, NUMBERS, [{"n": n % 20} for n in range(100)]).repartition(3)
+    database.append(NUMBERS, rows)
+    assert_same_rows(database.read(NUMBERS), rows)
+
+
+def test_a_write_that_fails_in_one_table_changes_none(spark, database):
+    rows, other = frame(spark, NUMBERS, [{"n": 1}, {"n": 1}]), NUMBERS.named("distinct_numbers")
+    with database._transaction() as execute:
+        execute(f'CREATE TABLE {other.name} ("n" BIGINT PRIMARY KEY)')
+    with pytest.raises(Exception, match="duplicate key"):
+        database.append_together([(NUMBERS, rows), (other, rows)])
+    assert database.read(NUMBERS).isEmpty()
+    tables = database._query("SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'")
+    assert tuples(tables) == [("DISTINCT_NUMBERS",), ("NUMBERS",)]
+
+
+def test_a_database_in_memory_is_released(spark):
+    with Database.of_session(spark) as database:
+        database.create(NUMBERS)
+    with pytest.raises(Exception, match="not found"):
+        database._connect()
+
+
 def test_a_database_does_not_show_its_credentials(spark):
     # The address and the password are made up for the test.
     database = Database(spark, "jdbc:postgresql://db/shop?password=one", {"password": "two"})
