@@ -14,9 +14,11 @@ from tokenizers import Tokenizer
 ID = np.dtype("<u4")
 
 _ENCODED_AT_ONCE = 256
-_REMEMBERED_WORDS = 1_500_000
+_REMEMBERED_WORDS = 1_000_000
 _NOTHING = pa.scalar(b"", pa.large_binary())
-_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,;:!?#$%&*]*)$"
+_MARKS = ".,;:!?#$%&*"
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
+_PLAIN_STEM = f"^[{_LETTERS}]+$"
 _PROBE = " One two.\n\tTHREE,  4 it'll\r\nÉté!? (x). a;b ! Unheard-of### "
 
 Encode = Callable[[pa.Array], pa.Array]
@@ -26,9 +28,9 @@ class Encoder:
     """A tokenizer's ids as little-endian 32-bit values.
 
     For a tokenizer that drops white space, folds case and sets punctuation apart, a text's ids are
-    those of its words, and ``Word,`` is ``word`` and a comma. The ids of both are remembered, which
-    is several times faster. A probe text tells whether the tokenizer is of that kind; any other
-    gets whole texts.
+    those of its words, and ``Word,`` is ``word`` and a comma. The ids of such parts are remembered,
+    which is several times faster. A probe text tells whether the tokenizer is of that kind; any
+    other gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -36,37 +38,49 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._parts = _Memo(self._by_parts), _Memo(self._whole)
+        self._bare_model = Tokenizer(self._tokenizer.model)
+        self._parts = _Memo(self._new_parts)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([_PROBE, *added, *(f"{token.upper()}." for token in added)])
-        self.is_by_words = self._by_words(probe).equals(self._whole(probe))
+        self.is_by_words = self._by_words(probe).equals(_ids(self._tokenizer, probe))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each of some texts, which may be given as bytes."""
-        return self._by_words(texts) if self.is_by_words else self._whole(texts)
+        return self._by_words(texts) if self.is_by_words else _ids(self._tokenizer, texts)
 
     def _by_words(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts.cast(pa.large_binary()).view(pa.large_string()))
-        by_text = pa.LargeListArray.from_arrays(words.offsets, self._words(words.values))
-        return pc.binary_join(by_text, _NOTHING)
+        ends, numbered = words.offsets, pc.dictionary_encode(words.values)
+        del words
+        ids = self._by_parts(numbered.dictionary).take(numbered.indices)
+        return pc.binary_join(pa.LargeListArray.from_arrays(ends, ids), _NOTHING)
 
     def _by_parts(self, words: pa.Array) -> pa.Array:
-        letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
-        heads, tails = pc.coalesce(pc.ascii_lower(letters), words), marks.fill_null("")
+        stems = pc.ascii_rtrim(words, _MARKS)
+        is_plain = pc.match_substring_regex(stems, _PLAIN_STEM)
+        heads = pc.if_else(is_plain, pc.ascii_lower(stems), words)
+        tails = pc.if_else(is_plain, pc.utf8_ltrim(pc.if_else(is_plain, words, ""), _LETTERS), "")
         ids = self._parts(pa.concat_arrays([heads, tails]))
         return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], _NOTHING)
 
-    def _whole(self, texts: pa.Array) -> pa.Array:
-        ids, ends = array("I"), [0]
-        for start in range(0, len(texts), _ENCODED_AT_ONCE):
-            some = texts[start : start + _ENCODED_AT_ONCE].cast(pa.large_binary()).to_pylist()
-            decoded = [text.decode(errors="replace") for text in some]
-            for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
-                ids.extend(encoding.ids)
-                ends.append(len(ids))
-        offsets, values = np.array(ends, np.int64) * ID.itemsize, np.array(ids, ID)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-        return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)
+    def _new_parts(self, parts: pa.Array) -> pa.Array:
+        """A word of small ASCII letters needs no normalizing or splitting, only the model."""
+        is_ready = pc.match_substring_regex(parts, "^[a-z]+$").to_numpy(zero_copy_only=False)
+        ready, other = parts.filter(is_ready), parts.filter(~is_ready)
+        ids = pa.concat_arrays([_ids(self._bare_model, ready), _ids(self._tokenizer, other)])
+        return ids.take(np.argsort(np.argsort(~is_ready, kind="stable")))
+
+
+def _ids(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    ids, ends = array("I"), array("q", [0])
+    for start in range(0, len(texts), _ENCODED_AT_ONCE):
+        some = texts[start : start + _ENCODED_AT_ONCE].cast(pa.large_binary()).to_pylist()
+        decoded = [text.decode(errors="replace") for text in some]
+        for encoding in tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
+            ids.extend(encoding.ids)
+            ends.append(len(ids))
+    buffers = [None, pa.py_buffer(np.array(ends) * ID.itemsize), pa.py_buffer(np.array(ids, ID))]
+    return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)
 
 
 class _Memo:
@@ -82,6 +96,6 @@ class _Memo:
         numbered = pc.dictionary_encode(pa.concat_arrays([self._known, strings]))
         ids = pa.concat_arrays([self._ids, self._encode(numbered.dictionary[known:])])
         # Those that came first are mostly the frequent ones, so they are the ones to keep.
-        kept = len(ids) if len(ids) <= _REMEMBERED_WORDS else _REMEMBERED_WORDS // 2
+        kept = len(ids) if len(ids) <= _REMEMBERED_WORDS else _REMEMBERED_WORDS * 3 // 4
         self._known, self._ids = numbered.dictionary[:kept], ids[:kept]
         return ids.take(numbered.indices[known:])

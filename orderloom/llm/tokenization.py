@@ -16,7 +16,7 @@ from orderloom.llm.rows import column, utf8
 from orderloom.llm.tasks import Batches, per_partition, rebatched
 from orderloom.sources.files import unique_name
 
-_TEXT_BYTES_AT_ONCE = 8 * 2**20
+_TEXT_BYTES_AT_ONCE = 6 * 2**20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -66,6 +66,7 @@ def token_pieces(
             *numbers, ids = zip(*pieces)
             columns = [*(pa.array(n, pa.int64()) for n in numbers), pa.array(ids, pa.binary())]
             yield pa.record_batch(columns, names)
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(column(id_column).cast("long").alias("id"), utf8(text_column).alias("text"))
     schema = "id long, start long, length long, doc_tokens long, ids binary"
