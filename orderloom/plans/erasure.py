@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from orderloom.functions.json_text import ANY_FIELDS, LOSSLESS, json_integer
 from orderloom.functions.keys import hash_key
@@ -30,6 +31,7 @@ from orderloom.schemas import (
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Store, Transaction
 
+_OWNER = Table.of("line_owner", user_id=VariantType()).schema
 _PERSONAL = ("user_name", "user_city")
 _PERSONAL_IN_VAULT = ("name", "city")
 
@@ -100,23 +102,28 @@ def _erase(
 
 
 def _erased_lines(lines: DataFrame, listed: DataFrame) -> DataFrame:
+    """Every line is parsed for its id. Only those of listed users are then parsed in full."""
     record = F.col("object")
-
-    parsed = with_object(lines, ANY_FIELDS)
-    owned = parsed.withColumn("user_id", json_integer(F.try_element_at(record, F.lit("user_id"))))
+    owned = with_object(lines, _OWNER).select(
+        "file_name",
+        F.col("line").alias("text"),
+        json_integer(record["user_id"]).alias("user_id"),
+        (record.isNull() & F.col("line").rlike(r"[^ \t\r\n]")).alias("is_unreadable"),
+    )
     marked = lookup(owned, listed.withColumn("is_listed", F.lit(True)), ["user_id"], "left")
-    is_listed = F.col("is_listed").isNotNull()
+    of_listed = marked.withColumn("line", F.when(F.col("is_listed"), F.col("text")))
+    parsed = with_object(of_listed, ANY_FIELDS)
     # A name may be repeated in a line, and then every one of its values has to go.
     is_personal = F.exists(
         F.map_entries(record),
         lambda field: field["key"].isin(*_PERSONAL) & ~F.is_variant_null(field["value"]),
     )
-    is_changed = is_listed & F.coalesce(is_personal, F.lit(False))
+    is_changed = F.coalesce(is_personal, F.lit(False))
     erased = F.transform_values(record, lambda name, value: F.when(~name.isin(*_PERSONAL), value))
-    return marked.select(
+    return parsed.select(
         "file_name",
-        F.when(is_changed, F.to_json(erased, LOSSLESS)).otherwise(F.col("line")).alias("line"),
+        F.when(is_changed, F.to_json(erased, LOSSLESS)).otherwise(F.col("text")).alias("line"),
         "user_id",
         is_changed.alias("is_changed"),
-        (record.isNull() & F.col("line").rlike(r"[^ \t\r\n]")).alias("is_unreadable"),
+        "is_unreadable",
     )
