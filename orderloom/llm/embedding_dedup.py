@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom.llm.cover_tree import SLACK, CoverTree, distance, linked_ranges, unit_vectors
 from orderloom.llm.forest import Forest
@@ -30,6 +31,7 @@ from orderloom.llm.tasks import Batches, per_batch, per_group, ragged_range, sli
 from orderloom.operators.components import connected_components
 from orderloom.operators.skew import lookup
 from orderloom.session import shuffle_partitions
+from orderloom.sources.literals import literal_rows
 from orderloom.sources.scratch import materialize
 
 # Bounds on what is collected to lay out the top of the tree. They have no effect on the result.
@@ -51,6 +53,9 @@ class _Block:
     copies: np.ndarray
 
 
+_Report = Callable[[_Block, _Block, Iterator[np.ndarray]], Batches]
+
+
 def embedding_groups(
     vectors: DataFrame,
     min_cosine: float = 0.9,
@@ -63,8 +68,8 @@ def embedding_groups(
     Two rows are linked if their cosine, in double precision, is at least ``min_cosine``; a tie is a
     link. ``n_links`` counts the other rows linked directly, ``component_id`` is the least id that
     links lead to, and ``kept`` marks the rows with that id. A vector that is null, empty or zero,
-    has a null or non-finite component, or has another length than most, links with nothing.
-    Repeated rows are links of each other. ``block_rows`` sets a task's memory.
+    or has a null or non-finite component, links with nothing, and neither do two vectors of
+    different lengths. Repeated rows are links of each other. ``block_rows`` sets a task's memory.
     """
     rows, distinct = _distinct_vectors(vectors, id_column, vector_column)
     with shuffles_released(vectors.sparkSession):
@@ -116,31 +121,34 @@ def _distinct_vectors(
     rows = vectors.select(sortable_id(id_column).alias("id"), vector)
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = rows.where(finite & F.exists("vector", lambda x: x != 0))
-    commonest = usable.groupBy(F.size("vector").alias("size")).count()
-    length = commonest.orderBy(F.desc("count"), "size").first()
-    distinct = (
-        usable.where(F.size("vector") == (length.size if length else 0))
-        .groupBy("vector")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    )
+    distinct = usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     return rows, materialize(distinct.withColumn("serial", F.monotonically_increasing_id())).rows
 
 
 def _traverse(
+    distinct: DataFrame, min_cosine: float, block_rows: int, schema: str, report: _Report
+) -> DataFrame:
+    """What ``report`` makes of the linked ranges of each pair of blocks that can hold a link."""
+    if not -1 <= min_cosine <= 1:
+        raise ValueError("min_cosine must be between -1 and 1")
+    found = literal_rows(distinct.sparkSession, StructType.fromDDL(schema))
+    length = F.size("vector")
+    for size, count in distinct.groupBy(length).count().where("count > 1").collect():
+        space = distinct.where(length == size)
+        centres = _top_centres(space, min(MAX_CELLS, math.ceil(count / (2 * block_rows))))
+        found = found.union(_traverse_cells(space, centres, min_cosine, block_rows, schema, report))
+    return found
+
+
+def _traverse_cells(
     distinct: DataFrame,
+    centres: np.ndarray,
     min_cosine: float,
     block_rows: int,
     schema: str,
-    report: Callable[[_Block, _Block, Iterator[np.ndarray]], Batches],
+    report: _Report,
 ) -> DataFrame:
-    """What ``report`` makes of the linked ranges of each pair of blocks that can hold a link."""
-    if not -1 <= min_cosine <= 1:
-        raise ValueError("min_cosine must be between -1 and 1")
     spark, reach = distinct.sparkSession, float(distance(min_cosine))
-    cells = min(MAX_CELLS, math.ceil(distinct.count() / (2 * block_rows)))
-    if not cells:
-        return spark.createDataFrame([], schema)
-    centres = _top_centres(distinct, cells)
     placed = distinct.withColumn("place", _nearest_centre(distinct, centres)).select("*", "place.*")
     sizes = placed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect()
     strips, radii = np.zeros(len(centres), np.int64), np.zeros(len(centres))

@@ -56,7 +56,7 @@ def test_groups_equal_brute_force_however_vectors_are_blocked(spark, block_rows)
     good = list(enumerate(clustered(1, 300, 8).tolist()))
     good += [good[7], (7, good[8][1]), (None, good[9][1]), (400, [x * 1e300 for x in good[3][1]])]
     good += [(doc, good[20][1]) for doc in range(401, 420)]
-    unusable = [None, [], [0.0] * 8, [1.0, None] * 4, [math.nan] * 8, [math.inf] * 8, [1.0]] * 2
+    unusable = [None, [], [0.0] * 8, [1.0, None] * 4, [math.nan] * 8, [math.inf] * 8] * 2
     odd = list(enumerate(unusable, 500))
 
     points = unit_vectors(np.array([vector for _, vector in good]))
@@ -79,6 +79,12 @@ def test_pairs_are_exactly_those_at_the_threshold_or_above(spark):
     assert bag(pairs, "left_id", "right_id") == Counter(map(tuple, expected))
 
 
+def test_vectors_are_compared_with_those_of_their_own_length(spark):
+    rows = enumerate([[1.0], [2.0], [1.0, 0.0], [1.0, 0.1], [1.0, 0.1], [1.0, 0.0, 0.0]])
+    found = bag(embedding_groups(table(spark, VECTORS, rows)), "vec_id", "n_links", "component_id")
+    assert found == Counter([(0, 1, 0), (1, 1, 0), (2, 2, 2), (3, 2, 2), (4, 2, 2), (5, 0, 5)])
+
+
 def test_a_tie_is_a_link(spark):
     vectors = table(spark, VECTORS, [(1, [1.0, 0.0]), (2, [0.0, 3.0]), (3, [-1.0, -1e-3])])
     found = bag(embedding_groups(vectors, min_cosine=0.0), "vec_id", "component_id")
