@@ -33,12 +33,16 @@ AMOUNT = DecimalType(38, 2)
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and columns. In a table with a ``key``, a newer row replaces an older one."""
+    """A table's name and columns. In a table with a ``key``, a newer row replaces an older one.
+
+    Each file of a table with a ``lookup_key`` is sorted by it, so that a lookup skips most pages.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     format: str = "parquet"
+    lookup_key: str | None = None
 
     @classmethod
     def of(cls, name: str, /, **columns: DataType) -> Table:
@@ -51,6 +55,9 @@ class Table:
     def keyed_by(self, *key: str) -> Table:
         return replace(self, key=key)
 
+    def looked_up_by(self, column: str) -> Table:
+        return replace(self, lookup_key=column)
+
     def stored_as(self, format: str) -> Table:
         return replace(self, format=format)
 
@@ -87,7 +94,7 @@ STAGING_ORDERS = Table.of(
 
 HUB_USERS = Table.of(
     "hub_users", user_hash_key=TEXT, user_id=LONG, load_date=INSTANT, record_source=TEXT
-)
+).looked_up_by(USER_KEY)
 HUB_PRODUCTS = Table.of(
     "hub_products", product_hash_key=TEXT, product_id=LONG, load_date=INSTANT, record_source=TEXT
 )
@@ -98,10 +105,10 @@ LINK_ORDERS = Table.of(
     product_hash_key=TEXT,
     load_date=INSTANT,
     record_source=TEXT,
-)
+).looked_up_by(ORDER_KEY)
 SAT_USERS = Table.of(
     "sat_users", seq=LONG, user_hash_key=TEXT, name=TEXT, city=TEXT, load_date=INSTANT
-)
+).looked_up_by(USER_KEY)
 SAT_ORDER_DETAILS = Table.of(
     "sat_order_details",
     order_hash_key=TEXT,
@@ -110,7 +117,7 @@ SAT_ORDER_DETAILS = Table.of(
     status=TEXT,
     load_date=INSTANT,
     seq=LONG,
-)
+).looked_up_by(ORDER_KEY)
 VAULT_TABLES = (HUB_USERS, HUB_PRODUCTS, LINK_ORDERS, SAT_USERS, SAT_ORDER_DETAILS)
 
 MART_ORDERS = Table.of(

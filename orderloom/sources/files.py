@@ -16,6 +16,8 @@ from orderloom.functions.json_text import LOSSLESS
 from orderloom.session import set_if_unset
 from orderloom.sources.literals import literal_rows
 
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 
 class Location:
     """A path on the file system that its scheme names."""
@@ -133,19 +135,23 @@ def write_new(
     parent: Location,
     format: str = "parquet",
     partition_by: str | None = None,
+    sort_by: str | None = None,
     **measures: Column,
 ) -> Written:
     """Write rows to a fresh folder under ``parent``, so that nothing is ever overwritten.
 
-    The row count and the aggregates in ``measures`` are taken in the same pass.
+    The row count and the aggregates in ``measures`` are taken in the same pass. ``sort_by`` sorts
+    each file and gives it small pages, whose bounds then lead a lookup to a few of them.
     """
     # Spark's default timestamp encoding has no statistics, so time filters would skip nothing.
     set_if_unset(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     location = parent / unique_name()
     observation = Observation()
     aggregates = [column.alias(name) for name, column in measures.items()]
-    observed = rows.observe(observation, F.count("*").alias("_count"), *aggregates)
     options = LOSSLESS if format == "json" else {}
+    if sort_by:
+        rows, options = rows.sortWithinPartitions(sort_by), _SMALL_PAGES
+    observed = rows.observe(observation, F.count("*").alias("_count"), *aggregates)
     observed.write.save(location.path, format, partitionBy=partition_by, **options)
     measured = dict(observation.get)
     return Written(location, rows.schema, format, measured.pop("_count"), measured)

@@ -121,7 +121,8 @@ class Transaction(Snapshot):
             self.compact(table, TARGET_FILE_BYTES)
         if table.key:
             rows = rows.withColumn(_VERSION, F.lit(self.version).cast(LONG))
-        written = write_new(rows, self.root / table.name, table.format, **measures)
+        folder = self.root / table.name
+        written = write_new(rows, folder, table.format, sort_by=table.lookup_key, **measures)
         if written.count:
             self._list(table, unique_name(), written.location)
             log.info("wrote %d rows for %s", written.count, table.name)
@@ -180,7 +181,7 @@ class Transaction(Snapshot):
         rows = spark.read.option("mergeSchema", "true").parquet(*folders)
         rows = last_per_key(rows, table.key, [_VERSION]) if table.key else rows
         files = file_count(spark, sum(part["bytes"] for part in parts))
-        merged = write_new(rows.coalesce(files), self.root / table.name)
+        merged = write_new(rows.coalesce(files), self.root / table.name, sort_by=table.lookup_key)
         self._list(table, unique_name(), merged.location)
 
     def commit(self) -> None:

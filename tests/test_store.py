@@ -96,6 +96,15 @@ def test_small_folders_are_merged_as_they_pile_up(store, monkeypatch, table):
     assert tuples(store.read(table)) == sorted(rows[-2:] if table.key else rows)
 
 
+def test_files_stay_sorted_by_the_lookup_key_when_they_are_merged(store):
+    table = NOTES.looked_up_by("text")
+    append(store, table, (1, "d"), (2, "b"))
+    append(store, table, (3, "c"), (4, "a"))
+    with store.transaction() as transaction:
+        transaction.compact(table)
+    assert [row.text for row in store.read(table).collect()] == ["a", "b", "c", "d"]
+
+
 def test_adopted_files_are_read_in_place_and_never_touched(spark, store, tmp_path):
     outside = tmp_path / "outside"
     literal_rows(spark, NOTES.schema, [(1, "a")]).write.parquet(str(outside))
