@@ -84,6 +84,15 @@ def test_compaction_keeps_copies_and_raw_files_and_sets_bad_lines_aside(spark, s
     assert len(list(Path(archive).iterdir())) == 1
 
 
+@pytest.mark.parametrize("copies", [1, 5])
+def test_few_or_many_copies_are_compacted_alike(spark, store, as_if_huge, copies):
+    good = [f'{{"user_id": {n}}}' for n in range(20)] * copies
+    report = compact(store, as_table(spark, *good, "junk", "junk", ""))
+    assert report == CompactionReport(rows_written=20 * copies, bad_lines=2)
+    assert tuples(store.read(LAKE_ORDERS), "user_id") == sorted([(n,) for n in range(20)] * copies)
+    assert tuples(store.read(BAD_LINES)) == [("f", "junk")] * 2
+
+
 def test_a_refresh_replaces_both_tables_unless_the_archive_is_empty_or_missing(store, tmp_path):
     refresh_city_stats(archive_of(tmp_path / "old", ZUG, "junk"), store, store)
     refresh_city_stats(archive_of(tmp_path / "new", AVON) + "/*.json", store, store)
