@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from orderloom.cli import main
-from orderloom.schemas import CITY_STATS, MART_ORDERS
-from orderloom.sources.database import Database
+from orderloom.schemas import CITY_STATS, MART_ORDERS, STAGING_ORDERS
 from orderloom.sources.store import Store
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, frame, records
+from tests.test_ingestion import ORDERS
 
 
 @pytest.fixture
@@ -21,7 +21,7 @@ def run(spark, capsys):
 
 
 @pytest.mark.parametrize("command", ["ingest", "stream"])
-def test_from_invented_orders_to_city_stats(spark, run, tmp_path, command):
+def test_from_invented_orders_to_city_stats(spark, run, database, tmp_path, command):
     staging, store, archive, results = (tmp_path / name for name in ("in", "store", "raw", "out"))
     checkpoint = [tmp_path / "checkpoint"] if command == "stream" else []
     for batch_id in (1, 2):
@@ -31,7 +31,6 @@ def test_from_invented_orders_to_city_stats(spark, run, tmp_path, command):
     assert 395 <= len(mart) <= 400
     assert run("revenue", store) == f"${sum(row['price'] for row in mart):,.2f}\n"
 
-    database = Database.of_session(spark)
     report = run("city-stats", archive, results, results, "--database", database.url)
     assert "0 lines set aside" in report
     assert_same_rows(database.read(CITY_STATS), Store(spark, str(results)).read(CITY_STATS))
@@ -43,6 +42,13 @@ def test_from_invented_orders_to_city_stats(spark, run, tmp_path, command):
     assert history.count() == sum(row["user_id"] == 1 for row in mart)
 
 
+def test_from_a_database_queue_to_a_database_mart(spark, run, database, tmp_path):
+    database.append(STAGING_ORDERS, frame(spark, STAGING_ORDERS, ORDERS))
+    run("drain", database.url, tmp_path / "store", tmp_path / "raw", "first")
+    assert database.read(STAGING_ORDERS).isEmpty()
+    assert run("sync-database", tmp_path / "store", database.url) == "5 orders added\n"
+
+
 def test_upkeep_of_an_adopted_store(run, odd_data, tmp_path):
     run("adopt", odd_data, tmp_path)
     for command in ("repair", "restate"):
