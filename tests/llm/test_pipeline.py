@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from orderloom.llm import queries
-from tests.llm.support import odd_documents, table, with_clashing_columns
+from tests.llm.support import bag, odd_documents, table, with_clashing_columns
 from tests.support import given_data, table_rows
 
 FULL = "doc_id long, text string, lang string, source string, n_chars long"
@@ -86,6 +86,21 @@ def test_odd_rows_and_other_columns_pass_through(spark, name, stage):
         assert ids and ids <= Counter(doc for doc, _ in odd_documents())
 
 
+@pytest.mark.parametrize("name", ["near_duplicates", "repeated_passages", "packing"])
+def test_tasks_that_die_half_way_change_nothing(spark, name):
+    def die_on_first_attempt(batches):
+        from pyspark import TaskContext
+
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    folder, stage = given_data("sf0.001"), dict(corpus_pipeline.STAGES)[name]
+    docs = queries.read(spark, folder, "documents")
+    dying = docs.mapInArrow(die_on_first_attempt, docs.schema)
+    assert bag(stage(spark, dying, folder)) == bag(stage(spark, docs, folder))
+
+
 def test_the_whole_run_packs_most_documents(spark):
     packed = corpus_pipeline.run(spark, given_data("sf0.001")).collect()
     assert 120 < len({row.doc_id for row in packed}) < 180
