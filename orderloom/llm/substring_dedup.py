@@ -7,13 +7,17 @@ Matches are always established on the bytes themselves, so the result is exact.
 
 Skew: a passage that many documents share leaves each batch once, and its other copies are settled
 on the spot. An anchor that is frequent in many *different* windows is dealt by whole windows.
+
+Disk: a corpus with too many buckets to deal at once is dealt coarsely into the shared folder, and
+refined and searched in waves. Only one wave's shuffles exist at a time, and a lost executor costs
+no more than that wave.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +32,15 @@ from orderloom.llm.suffixes import longest_previous_factors
 from orderloom.llm.tasks import Batches, in_runs, per_group, per_partition, run_starts, slices_of
 from orderloom.operators.skew import lookup
 from orderloom.session import shuffle_partitions
-from orderloom.sources.scratch import materialize
+from orderloom.sources.files import write_new
+from orderloom.sources.scratch import materialize, shared_folder
 
 # Only the plan depends on this bound: an anchor beyond it is dealt like any other.
 MAX_HOT_ANCHORS = 100_000
 # A batch is split at most this many ways at once, so that its parts stay large and compress well.
 MAX_FAN_OUT = 1_024
+# Passes after the first hold about one part in this many of the fragments at a time.
+WAVES = 32
 
 _SAMPLED_PER_BUCKET = 2_000
 _EXCERPT_BYTES = 2**17
@@ -70,11 +77,7 @@ def with_repeated_spans(
 
     tasks = shuffle_partitions(spark)
     buckets = tasks * math.ceil(max(total_bytes or 0, 1) / bucket_suffixes / tasks)
-    hot = _hot_anchors(texts, min_length, bucket_suffixes)
-    dealt = _in_buckets(texts, min_length, buckets, hot)
-    search = partial(_search_bucket, length=min_length, capacity=bucket_suffixes)
-    # Buckets are few and large, so they are counted out to the tasks; a hash would be uneven.
-    spans = per_group(dealt.repartitionById(tasks, "bucket"), ["bucket"], _SPANS, search)
+    spans = _repeats(texts, min_length, buckets, bucket_suffixes)
     with shuffles_released(spark):
         merged = materialize(_maximal_runs(spans)).rows
 
@@ -139,22 +142,49 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
     return spans.groupBy("doc", "variant").agg(ordered).select("doc", "variant", runs.alias("runs"))
 
 
-def _in_buckets(texts: DataFrame, length: int, buckets: int, hot: np.ndarray) -> DataFrame:
-    """The texts' fragments, dealt into at least that many buckets like the digits of a radix sort.
+def _repeats(texts: DataFrame, length: int, buckets: int, capacity: int) -> DataFrame:
+    """The spans found in at least that many buckets, dealt like the digits of a radix sort.
 
     Each pass refines the buckets of the one before and merges the copies that have met so far.
     What goes where depends only on the rows, so a task that is run again repeats its output.
     """
+    spark, hot = texts.sparkSession, _hot_anchors(texts, length, capacity)
     passes = max(1, math.ceil(round(math.log(buckets, MAX_FAN_OUT), 9)))
     fan_out = math.ceil(round(buckets ** (1 / passes), 9))
+
+    def finish(dealt: DataFrame) -> DataFrame:
+        for done in range(1, passes):
+            share = F.pmod(F.xxhash64("source"), F.lit(fan_out ** (passes - done)))
+            refine = partial(_deal_again, length=length, buckets=fan_out ** (done + 1), hot=hot)
+            shared_out = dealt.withColumn("source", F.xxhash64("bucket", share))
+            dealt = per_group(shared_out, ["source"], _DEALT, refine)
+        # Buckets are few and large, so they are counted out to the tasks; a hash would be uneven.
+        # With the first digit leading, the buckets of a wave have consecutive numbers.
+        number = F.expr(f"bucket % {fan_out} * {fan_out ** (passes - 1)} + bucket div {fan_out}")
+        placed = dealt.withColumn("bucket", number.cast("int"))
+        placed = placed.repartitionById(shuffle_partitions(spark), "bucket")
+        search = partial(_search_bucket, length=length, capacity=capacity)
+        return per_group(placed, ["bucket"], _SPANS, search)
+
     deal = partial(_deal_texts, length=length, buckets=fan_out, hot=hot)
-    dealt = per_partition(texts.sortWithinPartitions("doc", "variant"), _DEALT, deal)
-    for done in range(1, passes):
-        share = F.pmod(F.xxhash64("source"), F.lit(fan_out ** (passes - done)))
-        refine = partial(_deal_again, length=length, buckets=fan_out ** (done + 1), hot=hot)
-        shared_out = dealt.withColumn("source", F.xxhash64("bucket", share))
-        dealt = per_group(shared_out, ["source"], _DEALT, refine)
-    return dealt
+    coarse = per_partition(texts.sortWithinPartitions("doc", "variant"), _DEALT, deal)
+    return finish(coarse) if passes == 1 else _in_waves(coarse, fan_out, finish)
+
+
+def _in_waves(
+    dealt: DataFrame, buckets: int, finish: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``finish`` makes of the buckets, given a few at a time. Each wave's result is stored."""
+    spark, waves = dealt.sparkSession, min(WAVES, buckets)
+    in_waves = dealt.withColumn("wave", F.expr(f"bucket * {waves} div {buckets}"))
+    stored = write_new(in_waves, shared_folder(spark) / "intermediate", partition_by="wave")
+    results = []
+    for wave in range(waves):
+        with shuffles_released(spark):
+            own = stored.rows.where(F.col("wave") == wave).drop("wave")
+            results.append(materialize(finish(own)).rows)
+    stored.discard()
+    return reduce(DataFrame.union, results)
 
 
 def _hot_anchors(texts: DataFrame, length: int, capacity: int) -> np.ndarray:
