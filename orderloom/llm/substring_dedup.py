@@ -100,9 +100,7 @@ def remove_repeated_passages(
     """
     narrow = boxed(docs, id=column(id_column), text=column(text_column))
     found = with_repeated_spans(narrow, min_length, "id", "text")
-    whole = F.transform(
-        _remaining_pieces("text"), lambda piece: F.btrim(F.make_valid_utf8(piece), F.lit("�"))
-    )
+    whole = _remaining_pieces("text", whole_characters=True)
     untouched = F.size("repeated_spans") == 0
     rest = F.when(untouched, F.col("text")).otherwise(F.nullif(F.concat_ws("", whole), F.lit("")))
     kept = found.withColumn("rest", rest).where(untouched | F.col("rest").isNotNull())
@@ -111,18 +109,28 @@ def remove_repeated_passages(
     )
 
 
-def _remaining_pieces(text_column: str) -> Column:
+def _remaining_pieces(text_column: str, whole_characters: bool = False) -> Column:
     spans = F.col("repeated_spans")
 
     def pieces(text: Column) -> Column:
         begins = F.concat(F.array(F.lit(0).cast("long")), spans["end"])
         ends = F.concat(spans["start"], F.array(F.length(text).cast("long")))
+        if whole_characters:
+            begins = F.transform(begins, lambda offset: _between_characters(text, offset, 1))
+            ends = F.transform(ends, lambda offset: _between_characters(text, offset, -1))
         return F.zip_with(begins, ends, lambda a, b: text.substr(a + 1, b - a).cast("string"))
 
     # As a lambda's argument the text is copied out of its row once, and not once for each piece.
     return F.transform(F.array(utf8(text_column)), pieces)[0]
 
 
+def _between_characters(text: Column, offset: Column, direction: int) -> Column:
+    """The nearest offset in that direction whose byte doesn't continue a UTF-8 character."""
+    nearby = [offset + direction * step for step in range(4)]
+    continues = [text.substr(at + 1, F.lit(1)).between(b"\x80", b"\xbf") for at in nearby]
+    return F.coalesce(*[F.when(~inside, at) for at, inside in zip(nearby, continues)], offset)
+
+
 def _maximal_runs(spans: DataFrame) -> DataFrame:
     """Merge each document's spans. No window is in two spans, so starts and ends rise together."""
     ordered = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")

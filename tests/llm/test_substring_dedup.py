@@ -99,3 +99,11 @@ def test_the_digests_of_given_documents(spark):
         digest = hashlib.sha256(kept).hexdigest()
         expected[doc, len(data), len(data) - len(kept), len(spans), digest] += 1
     assert bag(queries.repeated_passages(spark, given_data("sf0.001"))) == expected
+
+
+def test_a_cut_takes_split_characters_on_both_sides_and_no_others(spark):
+    passage = "0123456789" * 5
+    # Replacement characters are made up here, as in a text that was once decoded wrongly.
+    rows = [(1, f"😀{passage}😀"), (2, f"\ufffd a\ufffd𠘀{passage}😁\ufffdb \ufffd")]
+    cut = remove_repeated_passages(documents(spark, rows))
+    assert bag(cut) == Counter([rows[0], (2, "\ufffd a\ufffd\ufffdb \ufffd")])
