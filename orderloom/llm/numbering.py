@@ -7,26 +7,57 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.llm.rows import row_hash
 from orderloom.operators.skew import lookup
 from orderloom.session import rows_per_task, shuffle_partitions
+from orderloom.sources.files import Written
 from orderloom.sources.scratch import materialize
 
+# A band with more than this many tasks' worth of rows is cut again.
+_CROWDED = 2
 
-def numbered(rows: DataFrame, group: str, order: str, name: str, row_count: int) -> DataFrame:
-    """Number each group's rows from 0 by ``order``, a long that is evenly spread like a hash.
 
-    The range of ``order`` is cut into bands that fit a task. Rows are numbered within their band,
-    and a band starts where the counts of the group's earlier bands end. The numbers don't depend
-    on how many bands there are. The rows are read twice, so they should be stored.
+def in_hash_order(rows: DataFrame) -> DataFrame:
+    """Give boxed rows the ``order`` that ``numbered`` goes by, and a ``serial`` to tell copies."""
+    return rows.withColumns({"order": row_hash(), "serial": F.monotonically_increasing_id()})
+
+
+def numbered(stored: Written, group: str, name: str) -> DataFrame:
+    """Number each group's rows from 0. The rows were stored ``in_hash_order``.
+
+    The range of the hash is cut into bands that fit a task. Rows are numbered within their band,
+    and a band starts where the counts of the group's earlier bands end. Only copies of a row can
+    crowd a band; it is then cut again, by hash and among the copies. The numbers don't depend on
+    the cuts.
     """
-    spark = rows.sparkSession
-    bands = max(shuffle_partitions(spark), math.ceil(row_count / rows_per_task(spark)), 2)
-    banded = rows.withColumn("_band", F.shiftright(order, 32) * bands)
-    banded = banded.withColumn("_band", F.shiftright("_band", 32))
-    so_far = Window.partitionBy(group).orderBy("_band")
-    counts = banded.groupBy(group, "_band").agg(F.count("*").alias("_rows"))
-    first = (F.sum("_rows").over(so_far) - F.col("_rows")).alias("_first")
-    firsts = materialize(counts.select(group, "_band", first)).rows
-    within = F.row_number().over(Window.partitionBy(group, "_band").orderBy(order))
-    placed = lookup(banded, firsts, [group, "_band"])
-    return placed.withColumn(name, F.col("_first") + within - 1).drop("_band", "_first")
+    spark = stored.rows.sparkSession
+    limit = rows_per_task(spark)
+    bands = max(shuffle_partitions(spark), math.ceil(stored.count / limit), 2)
+    banded = stored.rows.withColumn("band", F.shiftright(F.shiftright("order", 32) * bands, 32))
+    cell, first = [group, "band"], F.col("first")
+    firsts = materialize(_starts(banded, [group], ["band"]), largest=F.max("size"))
+    placed = lookup(banded, firsts.rows, cell)
+
+    if (firsts.measures["largest"] or 0) > _CROWDED * limit:
+        is_crowded = F.col("size") > _CROWDED * limit
+        share = F.pmod(F.xxhash64("serial"), F.ceil(F.col("size") / limit))
+        cuts = {
+            "tie": F.when(is_crowded, F.col("order")).otherwise(0),
+            "share": F.when(is_crowded, share).otherwise(0),
+        }
+        placed = placed.withColumns(cuts)
+        inner = _starts(placed.where(is_crowded), cell, list(cuts))
+        cell = [*cell, *cuts]
+        inner = materialize(inner.select(*cell, first.alias("further"))).rows
+        placed = lookup(placed, inner, cell, "left")
+        first += F.coalesce("further", F.lit(0))
+
+    within = F.row_number().over(Window.partitionBy(*cell).orderBy("order"))
+    return placed.select(*stored.rows.columns, (first + within - 1).alias(name))
+
+
+def _starts(rows: DataFrame, whole: list[str], parts: list[str]) -> DataFrame:
+    """The ``size`` of each part, and the number of its ``first`` row within its whole."""
+    sizes = rows.groupBy(*whole, *parts).agg(F.count("*").alias("size"))
+    so_far = F.sum("size").over(Window.partitionBy(*whole).orderBy(*parts))
+    return sizes.withColumn("first", so_far - F.col("size"))

@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.numbering import numbered
+from orderloom.llm.numbering import in_hash_order, numbered
 from orderloom.llm.packing_plan import Placement, plan_packing
-from orderloom.llm.rows import boxed, column, row_hash, unboxed
+from orderloom.llm.rows import boxed, column, unboxed
 from orderloom.sources.scratch import materialize
 
 
@@ -29,7 +29,7 @@ def pack_pieces(
     """
     spark = pieces.sparkSession
     length = column(length_column).cast("long")
-    keyed = boxed(pieces, length=length).withColumn("order", row_hash())
+    keyed = in_hash_order(boxed(pieces, length=length))
     stored = materialize(keyed, fitting=F.count_if(F.col("length").between(1, window)))
     if stored.measures["fitting"] != stored.count:
         raise ValueError(f"every {length_column} must be between 1 and {window}")
@@ -39,7 +39,7 @@ def pack_pieces(
 
     placements = np.array(plan_packing(histogram, depth, classes), np.int64)
     plan = pa.table(list(placements.reshape(-1, len(Placement._fields)).T), Placement._fields)
-    ranked = numbered(stored.rows, "length", "order", "rank", stored.count)
+    ranked = numbered(stored, "length", "rank")
     past_first = F.col("rank") - F.col("first_rank")
     placed = (
         ranked.join(F.broadcast(spark.createDataFrame(plan)), "length")

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm.numbering import numbered
-from orderloom.llm.rows import boxed, column, row_hash, unboxed
+from orderloom.llm.numbering import in_hash_order, numbered
+from orderloom.llm.rows import boxed, column, unboxed
 from orderloom.llm.tasks import per_batch
 from orderloom.sources.scratch import materialize
 
@@ -49,11 +49,10 @@ def with_shards(rows: DataFrame, shards: int, key_column: str = "doc_id") -> Dat
 
     Slots number a shard's rows from 0 without gaps, in a shuffled order that depends on the rows
     and not on how they are partitioned. Rows with the same key share a shard but not a slot. No
-    task sees a whole shard.
+    task sees a whole shard, or all of a row's many copies.
     """
     shard = shard_of(rows.sparkSession, column(key_column), shards)
-    stored = materialize(boxed(rows, shard=shard).withColumn("order", row_hash()))
-    slotted = numbered(stored.rows, "shard", "order", "slot", stored.count)
+    slotted = numbered(materialize(in_hash_order(boxed(rows, shard=shard))), "shard", "slot")
     return unboxed(slotted, shard=F.col("shard"), slot=F.col("slot"))
 
 

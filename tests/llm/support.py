@@ -18,7 +18,7 @@ LAST = 2**63 - 1
 # The names of the operators' working columns, and one that needs quoting.
 CLASHING = (
     "row id doc variant order rank length shard sequence runs rest node best counts matches "
-    "_band _first a.b"
+    "_band _first band first size serial tie share further digest wave a.b"
 ).split()
 
 

@@ -48,6 +48,15 @@ def test_slots_are_gapless_and_do_not_depend_on_the_plan(spark):
         assert slots == list(range(len(slots)))
 
 
+def test_the_copies_of_one_row_get_their_slots_in_many_tasks(spark):
+    docs = documents(spark, [*[(doc, "other") for doc in range(400)], *[(7, "copy")] * 200])
+    with settings(spark, {**AS_IF_HUGE, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = with_shards(docs.coalesce(1), 1).withColumn("task", F.spark_partition_id())
+        found = placed.collect()
+    assert sorted(row.slot for row in found) == list(range(600))
+    assert max(Counter(row.task for row in found if row.text == "copy").values()) < 100
+
+
 def test_other_columns_may_have_any_type(spark):
     docs = documents(spark, [(1, "a"), (2, None)])
     docs = docs.withColumn("meta", F.create_map("doc_id", "text"))
