@@ -7,7 +7,8 @@ which that tuning can be made safe: if a document holds ``need`` of an item's sh
 of their hashes is among the ``size - need + 1`` least of either set. So no match is missed,
 however long the document. Every candidate is then verified on the shingles' own words.
 
-The documents are scanned and never shuffled. The benchmark is broadcast in blocks of bounded size.
+The benchmark is broadcast in blocks of bounded size, one at a time. Against a single block the
+documents are only scanned. With more, each block's hits are stored and joined back by the text.
 """
 
 from __future__ import annotations
@@ -18,14 +19,18 @@ import string
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.rows import ROW, boxed, column, unboxed, utf8
 from orderloom.llm.tasks import per_value, ragged_range
+from orderloom.operators.skew import lookup
+from orderloom.sources.scratch import materialize
 
 _MATCHES = "array<struct<item_id: long, containment: double>>"
 _ASCII_MARKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -134,22 +139,35 @@ def with_benchmark_matches(
     ``benchmark`` has the columns ``item_id`` and ``text``. Containment is the share of an item's
     distinct word shingles that occur in the document; it must reach ``threshold``. A null, empty or
     shorter text than one shingle, item or document, matches nothing. A repeated item is listed
-    once. ``block_bytes`` is about how much benchmark text goes into one broadcast index.
+    once. ``block_bytes`` is about how much benchmark text an executor has to hold.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold within (0, 1]")
-    spark = docs.sparkSession
+    spark, digest = docs.sparkSession, F.sha2(utf8(text_column), 256).alias("digest")
     items = benchmark.select(column("item_id").cast("long"), utf8("text").alias("text")).distinct()
     blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_bytes)
 
-    def matches_in(block: int) -> Column:
+    def index_of(block: int) -> Broadcast:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         texts = ((row.item_id, bytes(row.text)) for row in chosen.collect())
-        index = spark.sparkContext.broadcast(ContainmentIndex(texts, shingle_words, threshold))
+        return spark.sparkContext.broadcast(ContainmentIndex(texts, shingle_words, threshold))
+
+    def matches_in(index: Broadcast) -> Column:
         return per_value(spark, utf8(text_column), _MATCHES, lambda text: index.value.search(text))
 
-    found = boxed(docs, matches=F.concat(*[matches_in(block) for block in range(blocks)]))
-    return unboxed(found, matches=F.sort_array("matches"))
+    def stored_hits(block: int) -> DataFrame:
+        index = index_of(block)
+        hits = materialize(docs.select(digest, F.explode(matches_in(index)).alias("match")))
+        index.destroy()
+        return hits.rows
+
+    if blocks == 1:
+        found = boxed(docs, matches=matches_in(index_of(0)))
+    else:
+        hits = reduce(DataFrame.union, map(stored_hits, range(blocks)))
+        by_text = materialize(hits.groupBy("digest").agg(F.collect_set("match").alias("matches")))
+        found = lookup(boxed(docs, digest=digest), by_text.rows, ["digest"], "left")
+    return unboxed(found, matches=F.array_distinct(F.sort_array(F.coalesce("matches", F.array()))))
 
 
 def drop_contaminated(

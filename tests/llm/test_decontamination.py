@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark import Broadcast, SparkContext
 
 from orderloom.llm.decontamination import (
     drop_contaminated,
@@ -44,6 +45,18 @@ def test_matches_equal_brute_force_at_all_sizes(spark, block_bytes):
     assert 50 < sum(bool(matches) for _, matches in got) < 150
 
 
+def test_a_large_benchmark_is_broadcast_one_block_at_a_time(spark, monkeypatch):
+    events, broadcast, destroy = [], SparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *a: events.append("+") or broadcast(*a))
+    monkeypatch.setattr(Broadcast, "destroy", lambda *a: events.append("-") or destroy(*a))
+    items = [(i, prose(i, 30)) for i in range(9)]
+    third = sum(len(text.encode()) for _, text in items) // 3 + 1
+    docs = documents(spark, [*items, items[0], (9, None), (10, prose(10, 30))])
+    clean = drop_contaminated(docs, table(spark, BENCHMARK, items), block_bytes=third)
+    assert bag(clean, "doc_id") == Counter([(9,), (10,)])
+    assert "".join(events) == "+-" * 3
+
+
 def test_case_punctuation_and_spacing_hide_nothing(spark):
     item = "Which élan of the seven seas is the saltiest one?"
     quiz = "Quiz: “WHICH ÉLAN of the\nseven-seas  is the saltiest one”"
