@@ -28,7 +28,6 @@ _REFRESH = r"""(?i)<meta\s(?=[^<>]*\bhttp-equiv\s*=\s*["']?refresh\b)([^<>]*)>""
 _HREF = r"""(?i)(?:^|\s)href\s*=\s*["']?\s*([^"'\s]+)"""
 _REFRESH_URL = r"""(?i)[;,]\s*url\s*=\s*["']?\s*([^"'\s]+)"""
 _NOT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)"
-_MAX_PARENT_STEPS = 8
 # A domain name has at most this many labels, so no rule's host has more.
 _MAX_LABELS = 127
 
@@ -129,18 +128,30 @@ def _resolved(base: Column, target: Column) -> Column:
     origin = F.concat(F.lit("http://"), _part(base, 1))
     folder = F.concat(F.regexp_replace(path_of(base), r"/[^/]*\z", ""), F.lit("/"))
     local = F.when(target.startswith("/"), target).otherwise(F.concat(folder, target))
-    local = F.regexp_replace(local, r"/\.(?=/)", "")
-    for _ in range(_MAX_PARENT_STEPS):
-        local = F.regexp_replace(local, r"^([^?#]*?)(?:/[^/?#]+)?/\.\.(?=/)", "$1")
     return (
         F.when(target.rlike(r"^[A-Za-z][\w+.-]*:"), F.when(target.contains("://"), target))
         .when(target.startswith("//"), F.concat(F.lit("http:"), target))
         .when(target.startswith("#"), base)
         .when(target.startswith("?"), F.concat(origin, path_of(base), target))
-        .otherwise(F.concat(origin, local))
+        .otherwise(F.concat(origin, _without_dot_steps(local)))
     )
 
 
+def _without_dot_steps(local: Column) -> Column:
+    """A path with its ``.`` and ``..`` taken, never above the root. Its query stays as it is."""
+    path = F.regexp_replace(F.regexp_extract(local, r"^/([^?#]*)", 1), r"(^|/)\.\.?\z", "$0/")
+
+    def walk(walked: Column, step: Column) -> Column:
+        return (
+            F.when(step == ".", walked)
+            .when(step == "..", F.regexp_replace(walked, r"/[^/]*\z", ""))
+            .otherwise(F.concat(walked, F.lit("/"), step))
+        )
+
+    query = F.regexp_extract(local, r"[?#].*", 0)
+    return F.concat(F.aggregate(F.split(path, "/"), F.lit(""), walk), query)
+
+
 def _normalized(rules: DataFrame) -> DataFrame:
     host = F.translate(column("host"), _UPPER, _LOWER)
     path = F.coalesce(column("path"), F.lit(""))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from urllib.parse import urljoin
 
 import pytest
 
@@ -75,3 +76,12 @@ def test_aliases_are_read_from_the_markup(spark):
     rows = [("http://a.test/one/two/page", html) for html in [*targets, *without]]
     found = declared_aliases(table(spark, "url string, html string", rows))
     assert bag(found, "target") == Counter((target,) for target in targets.values())
+
+
+def test_relative_links_take_any_number_of_dot_steps(spark):
+    base = "http://a.test/" + "".join(f"{depth}/" for depth in range(20)) + "page?q=1"
+    links = [".", "..", "/", "/..", "x/.", "x/..?a=/./b/../c", "..x/y..", "./x#/../y", "?z"]
+    links += ["../" * steps + "x" for steps in (1, 9, 20, 50)]
+    rows = [(base, f'<link rel="canonical" href="{link}">') for link in links]
+    found = declared_aliases(table(spark, "url string, html string", rows))
+    assert bag(found, "target") == Counter((urljoin(base, link),) for link in links)
