@@ -1,4 +1,4 @@
-"""Preparing a training corpus: extraction, filtering, deduplication, sharding and packing.
+"""Preparing a training corpus: extraction, filtering, deduplication, mining, sharding, packing.
 
 Conventions of all operators here:
 

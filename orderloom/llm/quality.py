@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderloom.llm.boosting import BoostedTrees, Boosting, fit_trees
 from orderloom.llm.rows import ROW, boxed, column, unboxed, utf8
 from orderloom.llm.tasks import per_batch, per_value
+from orderloom.llm.training import labelled_texts
 
 # Kinds of bytes whose share of the text is a statistic.
 _BYTE_KINDS = {
@@ -95,12 +96,7 @@ def train_quality_model(
     Only their statistics leave the executors. Labels other than 0 and 1 and null ids are ignored.
     An id with several labels takes the lower one, and a repeated document counts once.
     """
-    doc, label = column(id_column).alias("id"), column(label_column).cast("int").alias("label")
-    usable = labels.select(doc, label).where(F.col("label").isin(0, 1))
-    present = usable.join(docs.select(doc), "id", "semi")
-    known = present.groupBy("id").agg(F.min("label").alias("label"))
-    chosen = known.orderBy(F.xxhash64("id"), "id").limit(max_training_rows)
-    texts = docs.select(doc, utf8(text_column).alias("text")).join(F.broadcast(chosen), "id")
+    texts = labelled_texts(docs, labels, id_column, text_column, label_column, max_training_rows)
     described = per_value(docs.sparkSession, F.col("text"), "array<double>", statistics)
     examples = texts.select("id", "label", described.alias("statistics")).distinct()
     sample = examples.orderBy(F.xxhash64("id"), "statistics").limit(max_training_rows).toArrow()

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.boosting import BoostedTrees
 from orderloom.llm.decontamination import with_benchmark_matches
 from orderloom.llm.embedding_dedup import embedding_groups
+from orderloom.llm.hard_negatives import mine_hard_negatives
 from orderloom.llm.html_extraction import relaid_pages, train_extractor, with_main_text
 from orderloom.llm.packing import pack_pieces
+from orderloom.llm.product_codes import train_codebooks, with_codes
 from orderloom.llm.quality import train_quality_model, with_quality_score
 from orderloom.llm.rows import utf8
 from orderloom.llm.sharding import shard_of, with_shards
 from orderloom.llm.simhash import simhash_groups
 from orderloom.llm.substring_dedup import remaining_bytes, with_repeated_spans
 from orderloom.llm.tokenization import token_pieces, tokenizer_file
+from orderloom.llm.toxicity import train_toxicity_model, with_toxicity_score
 from orderloom.llm.url_filter import ALLOW, BLOCK, declared_aliases, judge_urls, rule_table
 from orderloom.llm.wordpiece import read_vocabulary, with_token_counts
+from orderloom.operators.skew import lookup
+from orderloom.sources.scratch import materialize
 
 URL_RULES = (
     (BLOCK, "net", "/"),
@@ -31,6 +38,7 @@ WINDOW = 2_048
 END_OF_DOCUMENT = 1
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
+ANCHOR_EVERY = 50
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -129,18 +137,59 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score. A third of the ids is held out of training, for evaluation."""
     scored = with_quality_score(_texts(spark, data_dir), quality_model(spark, data_dir))
-    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+    return _predictions(scored, held_out=_is_in_fold(1, of=3))
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> BoostedTrees:
     """The classifier, trained on the folder's labelled documents that are not held out."""
-    labels = read(spark, data_dir, "labels").where(~_is_held_out())
+    labels = read(spark, data_dir, "labels").where(~_is_in_fold(1, of=3))
     return train_quality_model(_texts(spark, data_dir), labels)
 
 
-def _is_held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+def hard_negative_triplets(embeddings: DataFrame) -> DataFrame:
+    """For every fiftieth id and its five best positives, three negatives at 50-95% of the score."""
+    return mine_hard_negatives(
+        embeddings,
+        is_anchor=F.col("vec_id") % ANCHOR_EVERY == 0,
+        positives=5,
+        negatives=3,
+        min_share=0.5,
+        max_share=0.95,
+        scale=256,
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector as four bytes, with its error, its label's error and the codebooks' digest."""
+    vectors = read(spark, data_dir, "embeddings")
+    codebooks = train_codebooks(vectors, parts=4, entries=256, rounds=4, scale=1_024)
+    coded = with_codes(vectors, codebooks).select("vec_id", "label", "code", "error")
+    coded = materialize(coded.dropna(subset="code")).rows
+    totals = materialize(coded.groupBy("label").agg(F.sum("error").alias("label_error"))).rows
+    spelled = ",".join(map(str, codebooks.entries.ravel().tolist()))
+    return lookup(coded, totals, ["label"], nulls_match=True).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(spelled.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score. A fifth of the ids is held out of training, to evaluate."""
+    texts, held_out = _texts(spark, data_dir), _is_in_fold(0, of=5)
+    model = train_toxicity_model(texts, read(spark, data_dir, "labels").where(~held_out))
+    return _predictions(with_toxicity_score(texts, model), held_out)
+
+
+def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def _is_in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

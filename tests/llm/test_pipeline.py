@@ -23,6 +23,8 @@ QUERIES = [
     queries.document_shards,
     queries.packed_sequences,
     queries.quality_scores,
+    queries.vector_codes,
+    queries.toxicity_scores,
     corpus_pipeline.run,
 ]
 
