@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderloom.operators.sizing import reads_little
 from orderloom.session import rows_per_task, shuffle_partitions
@@ -186,12 +187,28 @@ def _pieces(keys: Sequence[str], by_fingerprint: Mapping[int, int]) -> Column:
 def _one_piece(rows: DataFrame, pieces: Column) -> Column:
     """A salt that a retried task repeats, or rows could be lost or doubled with an executor.
 
-    So it is not random, and it ignores floats, whose last digits depend on the order of a sum.
-    The partition id separates rows that are exact copies.
+    So it is not random, and it ignores floats, whose last digits depend on the order of a sum, as
+    well as maps and variants, which Spark won't hash. The partition id separates exact copies.
     """
-    stable = [name for name, kind in rows.dtypes if kind not in ("float", "double")]
+    columns = [(F.col("`" + f.name.replace("`", "``") + "`"), f.dataType) for f in rows.schema]
+    stable = [part for value, kind in columns for part in _stable_parts(value, kind)]
     return F.pmod(F.xxhash64(F.spark_partition_id(), *stable), pieces).cast("int")
 
 
+def _stable_parts(value: Column, kind: T.DataType) -> list[Column]:
+    if _is_stable(kind):
+        return [value]
+    fields = kind.fields if isinstance(kind, T.StructType) else []
+    return [part for f in fields for part in _stable_parts(value[f.name], f.dataType)]
+
+
+def _is_stable(kind: T.DataType) -> bool:
+    if isinstance(kind, T.StructType):
+        return all(_is_stable(f.dataType) for f in kind)
+    if isinstance(kind, T.ArrayType):
+        return _is_stable(kind.elementType)
+    return not isinstance(kind, (T.FloatType, T.DoubleType, T.MapType, T.VariantType))
+
+
 def _every_piece(pieces: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), pieces - 1))
