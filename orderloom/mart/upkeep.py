@@ -79,7 +79,7 @@ def repair(transaction: Transaction) -> DataFrame:
             adjust_revenue(transaction, mart_state(transaction), changes.measures["gain"])
             with_copies = _take_out_dates(transaction, changes.rows.where(~is_insert))
             inserted = changes.rows.where(is_insert).drop("action")
-            _put_back(transaction, with_copies.distinct().union(inserted))
+            transaction.append_clustered(MART_ORDERS, with_copies.distinct().union(inserted))
     return changes.rows.select("action", *MART_ORDERS.columns)
 
 
@@ -98,7 +98,7 @@ def restate(transaction: Transaction) -> DataFrame:
             both = _old_and_new(_take_out_dates(transaction, changes.rows), profiles)
             restated = both.withColumnsRenamed({"new_name": "user_name", "new_city": "user_city"})
             counted = restated.select(*MART_ORDERS.columns, "copies")
-            _put_back(transaction, repeat_rows(counted, "copies"))
+            transaction.append_clustered(MART_ORDERS, repeat_rows(counted, "copies"))
     return changes.rows
 
 
@@ -130,11 +130,6 @@ def _take_out_dates(transaction: Transaction, changes: DataFrame) -> DataFrame:
     return transaction.take_out(MART_ORDERS, held.join(changes.select(day).distinct(), "day"))
 
 
-def _put_back(transaction: Transaction, rows: DataFrame) -> None:
-    dated = rows.withColumn("order_date", utc_date("created_at"))
-    transaction.append_partitions(MART_ORDERS, dated, by="order_date")
-
-
 def _due_orders(mart: DataFrame, vault: Vault) -> DataFrame:
     """The vault's orders at or before the mart's mark; none if the mart is empty."""
     due = vault.orders().where(F.col("load_date") <= F.lit(newest(mart, "created_at")))

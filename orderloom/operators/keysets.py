@@ -1,7 +1,14 @@
-"""Matching a batch against a much larger stored table without shuffling that table."""
+"""Matching a batch against a much larger stored table without shuffling that table.
+
+A batch that is tiny beside the table is looked up: its keys go into the scan's own filter, where
+Spark skips buckets, and Parquet skips row groups by their Bloom filters and pages by their bounds.
+A larger batch is sent to the table's buckets. All of this only ever changes the plan.
+"""
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,62 +17,64 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.sizing import input_bytes, reads_little
 from orderloom.session import set_if_unset
-from orderloom.sources.scratch import reusable
-
-# The filter is at most this many 64-bit words, whatever the number of keys: 32 MB of payload.
-# It lets about one in a hundred other keys through at ten million keys, and degrades gently.
-FILTER_WORDS = 2**21
-_BITS_PER_KEY = 4
-# Rows of this size hold some thirty million keys, with which the filter would let most others pass.
-_SATURATING_BYTES = 2**30
+from orderloom.sources.clustering import StoredTable
+from orderloom.sources.scratch import materialize, reusable
 
-# Up to this many keys are put in the scan's own filter, where they skip row groups and pages.
+# Up to this many keys in one scan, Parquet checks each against the bounds of its pages.
 MAX_PUSHED_KEYS = 256
+# Up to this many are looked up in a clustered table, in several scans.
+MAX_LOOKUP_KEYS = 16_384
+
+# About what the lookup of one key reads. A table with less than that for each key is just scanned.
+_BYTES_PER_KEY = 8_192
 _IN_FILTER_THRESHOLD = "spark.sql.parquet.pushdown.inFilterThreshold"
 _LOOKUP_SHARE = 1 / 100
+_BROADCAST_SHARE = 1 / 10
+# A bucket's share of a batch is held in a hash table while the bucket's stored keys stream past.
+_MAX_BYTES_PER_BUCKET = 64 * 2**20
+
+Stored = DataFrame | StoredTable
 
 
-def narrow(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop most rows of ``table`` whose key is not in ``wanted``, and none whose key is.
+def narrow(stored: Stored, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop most stored rows whose key is not in ``wanted``, and none whose key is.
 
-    It is a step before a join, and only ever changes the plan. A few keys are looked up, so that
-    most of a table that is sorted by them isn't even read. More go through a Bloom filter. Where
-    the table is not the larger side, or the filter would be too full, the join is left to itself.
+    It is a step before a join. Where the table is not much the larger side, or the keys are too
+    many to broadcast, the join is left to itself.
     """
+    if _is_bucketed(stored, key) and (keys := _lookup_keys(stored, wanted)) is not None:
+        found = looked_up(stored, keys)
+        return found.union(with_keys(stored.loose, key, keys)) if stored.loose_folders else found
+    table = stored.rows if isinstance(stored, StoredTable) else stored
     size, wanted_size = input_bytes(table), input_bytes(wanted)
-    if reads_little(table) or wanted_size > min(size, _SATURATING_BYTES):
+    if reads_little(table) or wanted_size > size:
         return table
     if wanted_size <= _LOOKUP_SHARE * size and (keys := few_keys(wanted, key)) is not None:
         return with_keys(table, key, keys)
-    return bloom_filtered(table, wanted, key)
-
-
-def few_keys(rows: DataFrame, key: str) -> list | None:
-    """The distinct keys, if they are no more than ``MAX_PUSHED_KEYS``."""
-    found = rows.select(key).distinct().limit(MAX_PUSHED_KEYS + 1).collect()
-    return [row[0] for row in found] if len(found) <= MAX_PUSHED_KEYS else None
-
-
-def with_keys(table: DataFrame, key: str, keys: Sequence) -> DataFrame:
-    """The rows with one of a few keys. Parquet checks each key against its pages' bounds."""
-    set_if_unset(table.sparkSession, _IN_FILTER_THRESHOLD, str(MAX_PUSHED_KEYS))
-    return table.where(F.col(key).isin(*keys) if keys else F.lit(False))
-
-
-def bloom_filtered(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Filter by a Bloom filter of the wanted keys, held as a broadcast table of bit words.
-
-    Spark builds such filters itself only for inner and semi joins with a tiny side.
-    """
-    word, bits = _signature(F.col(key))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    maybe_wanted = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return table.join(F.broadcast(words), maybe_wanted, "left_semi")
+    wanted = wanted.select(key)
+    if wanted_size <= _BROADCAST_SHARE * size and not reads_little(wanted):
+        wanted = reusable(wanted.distinct())
+    return table.join(F.broadcast(wanted), key, "left_semi") if reads_little(wanted) else table
 
 
-def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def absent_from(rows: DataFrame, stored: Stored, key: str) -> DataFrame:
     """The rows whose key is not stored yet. Only the stored key column is read."""
-    return rows.join(narrow(stored.select(key), rows, key), key, "left_anti")
+    if not _is_bucketed(stored, key):
+        table = stored.rows if isinstance(stored, StoredTable) else stored
+        return rows.join(narrow(table.select(key), rows, key), key, "left_anti")
+    buckets = stored.layout.buckets
+    if input_bytes(rows) > buckets * _MAX_BYTES_PER_BUCKET:
+        return absent_from(rows, stored.rows, key)
+    fresh = absent_from(rows, stored.loose, key) if stored.loose_folders else rows
+    if (keys := _lookup_keys(stored, rows)) is not None:
+        # In the plan of a join, a long list of keys would be copied to every side.
+        return fresh.join(materialize(looked_up(stored, keys).select(key)).rows, key, "left_anti")
+    asked = rows.select(key).repartition(buckets, key).hint("shuffle_hash")
+    found = stored.clustered.join(asked, key, "left_semi")
+    found = found.select(key, F.lit(True).alias("_is_stored"))
+    # The optimizer would move an anti-join below the repartitioning, and shuffle the other side.
+    marked = fresh.repartition(buckets, key).join(found.hint("shuffle_hash"), key, "left")
+    return marked.where(F.col("_is_stored").isNull()).drop("_is_stored")
 
 
 def absent_from_sequence(rows: DataFrame, stored: DataFrame, number: str) -> DataFrame:
@@ -79,9 +88,44 @@ def absent_from_sequence(rows: DataFrame, stored: DataFrame, number: str) -> Dat
     return absent_from(rows, stored, number)
 
 
-def _signature(key: Column) -> tuple[Column, Column]:
-    hashed = F.xxhash64(key)
-    places = [F.shiftright(hashed, 32 + 6 * i).bitwiseAND(63) for i in range(_BITS_PER_KEY)]
-    one = F.lit(1).cast("long")
-    bits = [F.call_function("shiftleft", one, place.cast("int")) for place in places]
-    return hashed.bitwiseAND(FILTER_WORDS - 1), reduce(lambda a, b: a.bitwiseOR(b), bits)
+def looked_up(stored: StoredTable, keys: Sequence) -> DataFrame:
+    """The clustered rows with these keys. If they come by bucket, each scan opens few files.
+
+    A dated table has many files in a bucket, and few of them hold any of the keys. So it gets one
+    scan per bucket and relies on its Bloom filters. Other tables get lists short enough for pages.
+    """
+    per_bucket = math.ceil(len(keys) / stored.layout.buckets) if stored.table.dated_by else 0
+    step = max(per_bucket, MAX_PUSHED_KEYS)
+    lists = [keys[start : start + step] for start in range(0, len(keys), step)] or [[]]
+    scans = [with_keys(stored.clustered, stored.table.lookup_key, some) for some in lists]
+    return reduce(DataFrame.union, scans).select(stored.table.columns)
+
+
+def few_keys(
+    rows: DataFrame, key: str, limit: int = MAX_PUSHED_KEYS, group: Column | None = None
+) -> list | None:
+    """The distinct keys that aren't null, sorted by ``group`` and key; None if over the limit."""
+    groups = rows.select(key).dropna().distinct().select(F.lit(0) if group is None else group, key)
+    found = groups.limit(limit + 1).collect()
+    return [value for _, value in sorted(found)] if len(found) <= limit else None
+
+
+def with_keys(table: DataFrame, key: str, keys: Sequence) -> DataFrame:
+    """The rows with one of the listed keys, by a filter that reaches the files or the database."""
+    set_if_unset(table.sparkSession, _IN_FILTER_THRESHOLD, str(MAX_PUSHED_KEYS))
+    if keys and all(isinstance(value, str) and re.fullmatch(r"\w*", value) for value in keys):
+        # One text to parse, where isin would call the JVM once for every key.
+        return table.where(f"`{key}` IN ({', '.join(map(repr, keys))})")
+    return table.where(F.col(key).isin(*keys) if keys else F.lit(False))
+
+
+def _is_bucketed(stored: Stored, key: str) -> bool:
+    has_layout = isinstance(stored, StoredTable) and stored.layout is not None
+    return has_layout and stored.table.lookup_key == key
+
+
+def _lookup_keys(stored: StoredTable, wanted: DataFrame) -> list | None:
+    if input_bytes(wanted) > _LOOKUP_SHARE * stored.clustered_bytes:
+        return None
+    key, worthwhile = stored.table.lookup_key, stored.clustered_bytes // _BYTES_PER_KEY
+    return few_keys(wanted, key, min(worthwhile, MAX_LOOKUP_KEYS), stored.layout.bucket_of(key))

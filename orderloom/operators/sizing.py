@@ -25,7 +25,7 @@ def reads_little(rows: DataFrame) -> bool:
     return input_bytes(rows) <= limit
 
 
-def file_count(spark: SparkSession, size: int) -> int:
+def file_count(spark: SparkSession, size: int, file_bytes: int = TARGET_FILE_BYTES) -> int:
     """How many files to write: full ones, but smaller ones rather than leaving cores idle."""
     busy_cores = min(spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
-    return max(1, math.ceil(size / TARGET_FILE_BYTES), busy_cores)
+    return max(1, math.ceil(size / file_bytes), busy_cores)

@@ -33,9 +33,10 @@ AMOUNT = DecimalType(38, 2)
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and columns. In a table with a ``key``, a newer row replaces an older one.
+    """A table's name and columns.
 
-    Each file of a table with a ``lookup_key`` is sorted by it, so that a lookup skips most pages.
+    In a table with a ``key``, a newer row replaces an older one: by the ``newest_by`` columns, or
+    else by its commit. A store clusters a table by its ``lookup_key`` and its ``dated_by`` time.
     """
 
     name: str
@@ -43,6 +44,8 @@ class Table:
     key: tuple[str, ...] = ()
     format: str = "parquet"
     lookup_key: str | None = None
+    dated_by: str | None = None
+    newest_by: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, name: str, /, **columns: DataType) -> Table:
@@ -52,11 +55,15 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
-    def keyed_by(self, *key: str) -> Table:
-        return replace(self, key=key)
+    @property
+    def is_clustered(self) -> bool:
+        return bool(self.lookup_key or self.dated_by)
+
+    def keyed_by(self, *key: str, newest_by: tuple[str, ...] = ()) -> Table:
+        return replace(self, key=key, newest_by=newest_by)
 
-    def looked_up_by(self, column: str) -> Table:
-        return replace(self, lookup_key=column)
+    def clustered_by(self, key: str | None = None, time: str | None = None) -> Table:
+        return replace(self, lookup_key=key, dated_by=time)
 
     def stored_as(self, format: str) -> Table:
         return replace(self, format=format)
@@ -72,6 +79,7 @@ class Table:
 USER_KEY = "user_hash_key"
 PRODUCT_KEY = "product_hash_key"
 ORDER_KEY = "order_hash_key"
+HASH_KEYS = (USER_KEY, PRODUCT_KEY, ORDER_KEY)
 
 # The order of a user's versions. The arrival number `seq` settles ties on the clock.
 VERSION_ORDER = ("load_date", "seq")
@@ -91,10 +99,11 @@ STAGING_ORDERS = Table.of(
     load_date=INSTANT,
     batch_id=LONG,
 )
+WAITING_DELIVERIES = STAGING_ORDERS.named("waiting_deliveries")
 
 HUB_USERS = Table.of(
     "hub_users", user_hash_key=TEXT, user_id=LONG, load_date=INSTANT, record_source=TEXT
-).looked_up_by(USER_KEY)
+).clustered_by(USER_KEY)
 HUB_PRODUCTS = Table.of(
     "hub_products", product_hash_key=TEXT, product_id=LONG, load_date=INSTANT, record_source=TEXT
 )
@@ -105,10 +114,10 @@ LINK_ORDERS = Table.of(
     product_hash_key=TEXT,
     load_date=INSTANT,
     record_source=TEXT,
-).looked_up_by(ORDER_KEY)
+).clustered_by(ORDER_KEY, "load_date")
 SAT_USERS = Table.of(
     "sat_users", seq=LONG, user_hash_key=TEXT, name=TEXT, city=TEXT, load_date=INSTANT
-).looked_up_by(USER_KEY)
+).clustered_by(USER_KEY)
 SAT_ORDER_DETAILS = Table.of(
     "sat_order_details",
     order_hash_key=TEXT,
@@ -117,7 +126,7 @@ SAT_ORDER_DETAILS = Table.of(
     status=TEXT,
     load_date=INSTANT,
     seq=LONG,
-).looked_up_by(ORDER_KEY)
+).clustered_by(ORDER_KEY, "load_date")
 VAULT_TABLES = (HUB_USERS, HUB_PRODUCTS, LINK_ORDERS, SAT_USERS, SAT_ORDER_DETAILS)
 
 MART_ORDERS = Table.of(
@@ -130,7 +139,7 @@ MART_ORDERS = Table.of(
     product_name=TEXT,
     price=PRICE,
     created_at=INSTANT,
-)
+).clustered_by(time="created_at")
 
 # One line of an archive extract. The price is text, so that no JSON reader makes a float of it.
 ARCHIVE_RECORDS = Table.of(

@@ -31,6 +31,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with other SQL options, so that no other job is affected by them."""
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in conf.items():
+        own.conf.set(key, value)
+    return own
+
+
 def set_if_unset(spark: SparkSession, key: str, value: str) -> None:
     """Set a SQL option unless the session's owner has already chosen a value."""
     if spark.conf.get(key, None) is None:

@@ -16,8 +16,6 @@ from orderloom.functions.json_text import LOSSLESS
 from orderloom.session import set_if_unset
 from orderloom.sources.literals import literal_rows
 
-_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
-
 
 class Location:
     """A path on the file system that its scheme names."""
@@ -67,6 +65,9 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._hadoop_path)
 
+    def set_modified(self, epoch_millis: int) -> None:
+        self._fs.setTimes(self._hadoop_path, epoch_millis, -1)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._hadoop_path)
         try:
@@ -126,6 +127,18 @@ def read_files(
     return spark.read.schema(schema).format(format).load([unglobbed(path) for path in paths])
 
 
+def read_with_all_columns(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    """Parquet files with the declared columns, followed by any others that one of them has."""
+    found = spark.read.option("mergeSchema", "true").parquet(*map(unglobbed, paths)).schema
+    others = [field for field in found if field.name not in schema.names]
+    return read_files(spark, paths, StructType([*schema, *others]))
+
+
+def keep_time_statistics(spark: SparkSession) -> None:
+    """Spark's default timestamp encoding has no statistics, so time filters would skip nothing."""
+    set_if_unset(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
 def unglobbed(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
@@ -135,22 +148,17 @@ def write_new(
     parent: Location,
     format: str = "parquet",
     partition_by: str | None = None,
-    sort_by: str | None = None,
     **measures: Column,
 ) -> Written:
     """Write rows to a fresh folder under ``parent``, so that nothing is ever overwritten.
 
-    The row count and the aggregates in ``measures`` are taken in the same pass. ``sort_by`` sorts
-    each file and gives it small pages, whose bounds then lead a lookup to a few of them.
+    The row count and the aggregates in ``measures`` are taken in the same pass.
     """
-    # Spark's default timestamp encoding has no statistics, so time filters would skip nothing.
-    set_if_unset(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    keep_time_statistics(rows.sparkSession)
     location = parent / unique_name()
     observation = Observation()
     aggregates = [column.alias(name) for name, column in measures.items()]
     options = LOSSLESS if format == "json" else {}
-    if sort_by:
-        rows, options = rows.sortWithinPartitions(sort_by), _SMALL_PAGES
     observed = rows.observe(observation, F.count("*").alias("_count"), *aggregates)
     observed.write.save(location.path, format, partitionBy=partition_by, **options)
     measured = dict(observation.get)

@@ -20,20 +20,22 @@ from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
-from typing import Any, TypedDict
+from typing import Any, NotRequired, TypedDict
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.clock import utc_date
 from orderloom.operators.picks import last_per_key
 from orderloom.operators.sizing import TARGET_FILE_BYTES, file_count
 from orderloom.schemas import LONG, Table
+from orderloom.sources.clustering import Layout, StoredTable, write_clustered
 from orderloom.sources.files import (
     Location,
     Written,
     read_files,
-    unglobbed,
+    read_with_all_columns,
     unique_name,
     write_new,
 )
@@ -44,6 +46,7 @@ from orderloom.sources.tables import table_path
 MAX_SMALL_FOLDERS = 32
 
 _VERSION = "_store_version"
+_ADOPTED = "adopted"
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +60,7 @@ class Part(TypedDict):
 
     path: str
     bytes: int | None
+    layout: NotRequired[list]
 
 
 class Snapshot:
@@ -79,12 +83,25 @@ class Snapshot:
             return read_files(spark, folders, table.schema, table.format)
         versioned = table.with_columns(**{_VERSION: LONG}).schema
         rows = read_files(spark, folders, versioned, table.format).fillna({_VERSION: 0})
-        return last_per_key(rows, table.key, [_VERSION]).select(*table.columns)
+        return _newest_rows(rows, table).select(*table.columns)
+
+    def stored(self, table: Table) -> StoredTable:
+        """The table as it lies in its files, replaced rows included, for reads that skip most."""
+        parts = self._tables.get(table.name, {}).values()
+        clustered = [part for part in parts if "layout" in part]
+        return StoredTable(
+            table,
+            home=self.root / table.name,
+            loose_folders=[self._path(part) for part in parts if "layout" not in part],
+            clustered_folders=[self._path(part) for part in clustered],
+            clustered_bytes=sum(part["bytes"] for part in clustered),
+            layout=Layout(*clustered[0]["layout"]) if clustered else None,
+        )
 
     def read_with_files(self, table: Table) -> DataFrame:
-        """The rows of a table without a key, each with the ``file`` that holds it."""
+        """All stored rows, each with the ``file`` that holds it."""
         file = F.col("_metadata.file_path") if self.folders(table) else F.lit("")
-        return self.read(table).withColumn("file", file)
+        return self.stored(table).rows.withColumn("file", file)
 
     def has_adopted(self, table: Table) -> bool:
         """Whether some of the table's files were written by someone else."""
@@ -96,10 +113,24 @@ class Snapshot:
         The store doesn't delete them: only its owner knows when the last reader has finished, and
         that no transaction is under way.
         """
-        parts = [part for table in self._tables.values() for part in table.values()]
-        used = {"/".join(part["path"].split("/")[:2]) for part in parts}
-        folders = [f"{name}/{f}" for name in self._tables for f in (self.root / name).names()]
-        return [(self.root / folder).path for folder in sorted(set(folders) - used)]
+        used = self._used_paths()
+        partly_used = {path.rpartition("/")[0] for path in used}
+
+        def unused_in(parent: str) -> Iterator[str]:
+            for name in sorted((self.root / parent).names()):
+                if (folder := f"{parent}/{name}") in partly_used:
+                    yield from unused_in(folder)
+                elif folder not in used and not name.startswith(("_", ".")):
+                    yield (self.root / folder).path
+
+        return [folder for table in sorted(self._tables) for folder in unused_in(table)]
+
+    def unused_inputs(self) -> list[str]:
+        """Files that were adopted once, and whose rows have been rewritten or replaced since."""
+        return sorted(set(self.facts.get(_ADOPTED, [])) - self._used_paths())
+
+    def _used_paths(self) -> set[str]:
+        return {part["path"] for table in self._tables.values() for part in table.values()}
 
     def _path(self, part: Part) -> str:
         return part["path"] if part["bytes"] is None else (self.root / part["path"]).path
@@ -117,12 +148,13 @@ class Transaction(Snapshot):
 
         Columns beyond the declared ones are stored too, and are read by declaring them.
         """
-        if len(self._own_parts(table, TARGET_FILE_BYTES)) >= MAX_SMALL_FOLDERS:
+        sizes = [part["bytes"] for part in self._own_parts(table).values() if "layout" not in part]
+        is_worth_clustering = table.is_clustered and sum(sizes) >= TARGET_FILE_BYTES
+        if is_worth_clustering or sum(n < TARGET_FILE_BYTES for n in sizes) >= MAX_SMALL_FOLDERS:
             self.compact(table, TARGET_FILE_BYTES)
         if table.key:
             rows = rows.withColumn(_VERSION, F.lit(self.version).cast(LONG))
-        folder = self.root / table.name
-        written = write_new(rows, folder, table.format, sort_by=table.lookup_key, **measures)
+        written = write_new(rows, self.root / table.name, table.format, **measures)
         if written.count:
             self._list(table, unique_name(), written.location)
             log.info("wrote %d rows for %s", written.count, table.name)
@@ -132,9 +164,12 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame, **measures: Column) -> Written:
         """Make the rows the table's whole contents. They may be computed from the table itself."""
-        self._tables.get(table.name, {}).clear()
+        self.clear(table)
         return self.append(table, rows, **measures)
 
+    def clear(self, table: Table) -> None:
+        self._tables.get(table.name, {}).clear()
+
     def replace_partitions(self, table: Table, rows: DataFrame, by: str) -> None:
         """Write a folder ``<by>=<value>`` for each value, in place of that value's earlier one."""
         written = write_new(rows, self.root / table.name, table.format, partition_by=by)
@@ -142,13 +177,13 @@ class Transaction(Snapshot):
             if name.startswith(f"{by}="):
                 self._list(table, name, written.location / name)
 
-    def append_partitions(self, table: Table, rows: DataFrame, by: str) -> None:
-        """Add a folder ``<by>=<value>`` for each value, so that each can be taken out alone."""
-        dealt = rows.hint("rebalance", by)
-        written = write_new(dealt, self.root / table.name, table.format, partition_by=by)
-        for name in written.location.names():
-            if name.startswith(f"{by}="):
-                self._list(table, unique_name(), written.location / name)
+    def append_clustered(
+        self, table: Table, rows: DataFrame, layout: Layout = Layout(), tasks: int | None = None
+    ) -> None:
+        """Add rows in buckets and date folders. A table that has a layout already keeps it."""
+        layout = self.stored(table).layout or layout
+        for folder in write_clustered(rows, table, self.root / table.name, layout, tasks):
+            self._list(table, unique_name(), folder, layout=list(layout))
 
     def take_out(self, table: Table, files: DataFrame) -> DataFrame:
         """Drop the folders that hold any ``file`` of ``read_with_files``, and return their rows.
@@ -170,19 +205,34 @@ class Transaction(Snapshot):
         """Add existing files to a table without copying them. They are never changed."""
         absolute = Location(self.root.spark, path).absolute()
         self._tables.setdefault(table.name, {})[absolute] = Part(path=absolute, bytes=None)
+        self.facts[_ADOPTED] = sorted({*self.facts.get(_ADOPTED, []), absolute})
 
     def compact(self, table: Table, smaller_than: float = math.inf) -> None:
-        """Merge a Parquet table's own folders, dropping the rows that newer ones have replaced."""
-        names = self._own_parts(table, smaller_than)
-        if len(names) < 2:
+        """Merge a Parquet table's own folders, dropping the rows that newer ones have replaced.
+
+        A clustered table's loose folders are all clustered by this. Older dates keep their files.
+        """
+        spark, layout, own = self.root.spark, self.stored(table).layout, self._own_parts(table)
+        chosen = {name: part for name, part in own.items() if part["bytes"] < smaller_than}
+        loose = {name: part for name, part in own.items() if "layout" not in part}
+        if not (loose if table.is_clustered else len(chosen) > 1):
             return
-        spark, parts = self.root.spark, [self._tables[table.name].pop(name) for name in names]
-        folders = [unglobbed(self._path(part)) for part in parts]
-        rows = spark.read.option("mergeSchema", "true").parquet(*folders)
-        rows = last_per_key(rows, table.key, [_VERSION]) if table.key else rows
-        files = file_count(spark, sum(part["bytes"] for part in parts))
-        merged = write_new(rows.coalesce(files), self.root / table.name, sort_by=table.lookup_key)
-        self._list(table, unique_name(), merged.location)
+        days = 1
+        if table.dated_by:
+            rows = read_files(spark, list(map(self._path, loose.values())), table.schema)
+            dates = F.min((layout or Layout()).date_of(F.col(table.dated_by))).cast("string")
+            first, days = rows.agg(dates, F.count_distinct(utc_date(table.dated_by))).first()
+            chosen = {n: p for n, p in chosen.items() if p["path"].rpartition("=")[2] >= first}
+        chosen |= loose if table.is_clustered else {}
+        parts = [self._tables[table.name].pop(name) for name in chosen]
+        rows = read_with_all_columns(spark, list(map(self._path, parts)), table.schema)
+        rows, size = _newest_rows(rows, table), sum(part["bytes"] for part in parts)
+        if table.is_clustered:
+            layout = layout or Layout.fitting(spark, size, days)
+            self.append_clustered(table, rows, layout, file_count(spark, size))
+        else:
+            merged = write_new(rows.coalesce(file_count(spark, size)), self.root / table.name)
+            self._list(table, unique_name(), merged.location)
 
     def commit(self) -> None:
         manifest = {"tables": self._tables, "facts": self.facts}
@@ -194,13 +244,14 @@ class Transaction(Snapshot):
             raise ConcurrentWrite(f"{self.root.path} changed during the transaction") from taken
         log.info("committed version %d of %s", self.version, self.root.path)
 
-    def _list(self, table: Table, name: str, folder: Location) -> None:
+    def _list(self, table: Table, name: str, folder: Location, **more: list) -> None:
         relative = folder.path.removeprefix(f"{self.root.path}/")
-        self._tables.setdefault(table.name, {})[name] = Part(path=relative, bytes=folder.size())
+        part = Part(path=relative, bytes=folder.size(), **more)
+        self._tables.setdefault(table.name, {})[name] = part
 
-    def _own_parts(self, table: Table, smaller_than: float) -> list[str]:
+    def _own_parts(self, table: Table) -> dict[str, Part]:
         parts = self._tables.get(table.name, {}) if table.format == "parquet" else {}
-        return [name for name, part in parts.items() if (part["bytes"] or math.inf) < smaller_than]
+        return {name: part for name, part in parts.items() if part["bytes"] is not None}
 
 
 class Store:
@@ -212,8 +263,9 @@ class Store:
         self.spark = spark
         self.root = Location(spark, root)
 
-    def snapshot(self) -> Snapshot:
-        version = self._newest_version()
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The tables at a commit, by default the newest."""
+        version = self._newest_version() if version is None else version
         if version == 0:
             return Snapshot(self.root, 0, {"tables": {}, "facts": {}})
         manifest = json.loads(_manifest_file(self.root, version).read_text())
@@ -258,6 +310,10 @@ def publish(store: Store, name: str, rows: DataFrame, format: str = "parquet") -
     return transaction.read(table)
 
 
+def _newest_rows(rows: DataFrame, table: Table) -> DataFrame:
+    return last_per_key(rows, table.key, table.newest_by or [_VERSION]) if table.key else rows
+
+
 def _without_scheme(uri: str) -> str:
     return uri.partition(":")[2].lstrip("/")
 

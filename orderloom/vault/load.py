@@ -7,7 +7,7 @@ Each new row also keeps the ``seq`` and ``batch_id`` of the staged row that it c
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from enum import StrEnum
 from functools import partial, reduce
 
@@ -18,7 +18,7 @@ from orderloom import schemas
 from orderloom.concurrency import side_by_side
 from orderloom.functions.keys import hash_key
 from orderloom.functions.money import revenue
-from orderloom.operators.keysets import absent_from, absent_from_sequence, narrow
+from orderloom.operators.keysets import Stored, absent_from, absent_from_sequence, narrow
 from orderloom.operators.ordered import Timeline
 from orderloom.operators.picks import first_per_key
 from orderloom.schemas import LONG, ORDER_KEY, PRODUCT_KEY, USER_KEY, VERSION_ORDER, Table
@@ -54,21 +54,21 @@ class Versioning(StrEnum):
     FIRST = "first"
 
 
-def new_users(staged: DataFrame, hub: DataFrame) -> DataFrame:
+def new_users(staged: DataFrame, hub: Stored) -> DataFrame:
     return _new_hub_rows(staged, hub, "user_id", USER_KEY)
 
 
-def new_products(staged: DataFrame, hub: DataFrame) -> DataFrame:
+def new_products(staged: DataFrame, hub: Stored) -> DataFrame:
     return _new_hub_rows(staged, hub, "product_id", PRODUCT_KEY)
 
 
-def new_orders(staged: DataFrame, stored: DataFrame, *columns: str) -> DataFrame:
+def new_orders(staged: DataFrame, stored: Stored, *columns: str) -> DataFrame:
     """The given columns of the first message of every order that ``stored`` has no key for."""
     keyed = staged.select(hash_key("order_id").alias(ORDER_KEY), *columns)
     return absent_from(first_per_key(keyed, [ORDER_KEY], ["seq"]), stored, ORDER_KEY)
 
 
-def new_links(staged: DataFrame, link: DataFrame) -> DataFrame:
+def new_links(staged: DataFrame, link: Stored) -> DataFrame:
     return new_orders(staged, link, "user_id", "product_id", *_ORIGIN).select(
         ORDER_KEY,
         hash_key("user_id").alias(USER_KEY),
@@ -78,7 +78,7 @@ def new_links(staged: DataFrame, link: DataFrame) -> DataFrame:
     )
 
 
-def new_order_details(staged: DataFrame, satellite: DataFrame) -> DataFrame:
+def new_order_details(staged: DataFrame, satellite: Stored) -> DataFrame:
     return new_orders(staged, satellite, "price", "status", *_ORIGIN).select(
         ORDER_KEY,
         F.lit(QUANTITY).alias("quantity"),
@@ -112,32 +112,39 @@ def new_user_versions(
             return absent_from(first_per_key(versions, [USER_KEY], ["seq"]), known, USER_KEY)
 
 
-def load_vault(
-    transaction: Transaction, staged: DataFrame, versioning: Versioning = Versioning.ALL
-) -> dict[str, Written]:
-    """Write the new rows of all five tables; return them by table name. No rows: no writes."""
-    if staged.isEmpty():
-        return {}
-    loaders = {
+def loaders(versioning: Versioning = Versioning.ALL) -> dict[Table, Callable[..., DataFrame]]:
+    """For each table, the function from staged and stored rows to the rows that it lacks."""
+    return {
         schemas.LINK_ORDERS: new_links,
         schemas.SAT_ORDER_DETAILS: new_order_details,
         schemas.SAT_USERS: partial(new_user_versions, versioning=versioning),
         schemas.HUB_USERS: new_users,
         schemas.HUB_PRODUCTS: new_products,
     }
+
+
+def load_vault(
+    transaction: Transaction, staged: DataFrame, versioning: Versioning = Versioning.ALL
+) -> dict[str, Written]:
+    """Write the new rows of all five tables; return them by table name. No rows: no writes."""
+    if staged.isEmpty():
+        return {}
+    new_rows = loaders(versioning)
     of_details = {"amount": revenue("final_price"), "newest": F.unix_micros(F.max("load_date"))}
 
     def load(table: Table) -> Written:
-        new_rows = loaders[table](staged, transaction.read(table))
+        stored = transaction.stored(table)
+        rows = new_rows[table](staged, stored.rows if table == schemas.SAT_USERS else stored)
         measures = of_details if table == schemas.SAT_ORDER_DETAILS else {}
-        return transaction.append(table, new_rows, **measures)
+        return transaction.append(table, rows, **measures)
 
-    written = side_by_side(staged.sparkSession, *[partial(load, table) for table in loaders])
-    loaded = {table.name: rows for table, rows in zip(loaders, written)}
+    written = side_by_side(staged.sparkSession, *[partial(load, table) for table in new_rows])
+    loaded = {table.name: rows for table, rows in zip(new_rows, written)}
     if any(rows.count for rows in written):
         transaction.facts[LAST_LOAD] = transaction.version
     if (newest := loaded[schemas.SAT_ORDER_DETAILS.name].measures["newest"]) is not None:
-        transaction.facts[ORDERS_UP_TO] = max(newest, transaction.facts.get(ORDERS_UP_TO, newest))
+        earlier = transaction.facts.get(ORDERS_UP_TO)
+        transaction.facts[ORDERS_UP_TO] = newest if earlier is None else max(newest, earlier)
     return loaded
 
 
@@ -168,7 +175,7 @@ def load_receipt(staged: DataFrame, loaded: Mapping[str, Written]) -> DataFrame:
     )
 
 
-def _new_hub_rows(staged: DataFrame, hub: DataFrame, business_key: str, key: str) -> DataFrame:
+def _new_hub_rows(staged: DataFrame, hub: Stored, business_key: str, key: str) -> DataFrame:
     """Ids repeat a lot, so they are reduced first and hashed afterwards."""
     first = first_per_key(staged.select(business_key, *_ORIGIN), [business_key], ["seq"])
     rows = first.withColumns({key: hash_key(business_key), "record_source": F.lit(RECORD_SOURCE)})

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextvars import copy_context
 from datetime import datetime
 from enum import StrEnum
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import schemas
+from orderloom.functions.clock import newest
 from orderloom.operators.keysets import narrow, with_keys
 from orderloom.operators.ordered import as_of_join
 from orderloom.operators.picks import last_per_key
@@ -30,34 +32,56 @@ class Attribution(StrEnum):
 
 
 class Vault:
-    """The five tables, from one consistent source such as ``Vault(store.snapshot().read)``."""
+    """The five tables, from one consistent source.
+
+    The jobs ask a vault for some users' or some period's rows. ``StoredVault`` and
+    ``RelationalVault`` answer that without reading the rest.
+    """
 
     def __init__(self, read: Callable[[Table], DataFrame]):
-        self._read = read
+        self.table = cache(read)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> Vault:
         return cls(partial(read_table, spark, data_dir))
 
-    @cached_property
+    @property
     def hub_users(self) -> DataFrame:
-        return self._read(schemas.HUB_USERS)
+        return self.table(schemas.HUB_USERS)
 
-    @cached_property
+    @property
     def hub_products(self) -> DataFrame:
-        return self._read(schemas.HUB_PRODUCTS)
+        return self.table(schemas.HUB_PRODUCTS)
 
-    @cached_property
+    @property
     def link_orders(self) -> DataFrame:
-        return self._read(schemas.LINK_ORDERS)
+        return self.table(schemas.LINK_ORDERS)
 
-    @cached_property
+    @property
     def sat_users(self) -> DataFrame:
-        return self._read(schemas.SAT_USERS)
+        return self.table(schemas.SAT_USERS)
 
-    @cached_property
+    @property
     def sat_order_details(self) -> DataFrame:
-        return self._read(schemas.SAT_ORDER_DETAILS)
+        return self.table(schemas.SAT_ORDER_DETAILS)
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.hub_products.sparkSession
+
+    def matching(self, table: Table, wanted: DataFrame, key: str) -> DataFrame:
+        """A table's rows that share the key with a wanted row, and perhaps others."""
+        return narrow(self.table(table), wanted, key)
+
+    def loaded_after(self, table: Table, time: datetime) -> DataFrame:
+        return self.table(table).where(F.col("load_date") > time)
+
+    def latest_of(self, users: DataFrame) -> DataFrame:
+        """The ``latest_versions`` of the users with these keys, and perhaps of others."""
+        return latest_versions(self.matching(schemas.SAT_USERS, users, USER_KEY))
+
+    def newest_order(self) -> datetime | None:
+        return newest(self.sat_order_details, "load_date")
 
     def orders(self) -> DataFrame:
         """Every link with its details. An order's time is the ``load_date`` of its details."""
@@ -69,21 +93,24 @@ class Vault:
         A link is nearly always loaded with its details and has their time, so older files are
         skipped. They are searched only for details that find no link among the newer ones.
         """
-        is_recent = F.col("load_date") > time
-        details = self.sat_order_details.where(is_recent)
-        if reads_little(self.link_orders):
+        details = self.loaded_after(schemas.SAT_ORDER_DETAILS, time)
+        links = self.loaded_after(schemas.LINK_ORDERS, time)
+        if reads_little(links):
             return reusable(with_details(self.link_orders, details))
         is_unlinked = F.col(USER_KEY).isNull()
-        found = materialize(
-            with_details(self.link_orders.where(is_recent), details, "right"),
-            unlinked=F.count_if(is_unlinked),
-        )
+        found = materialize(with_details(links, details, "right"), unlinked=F.count_if(is_unlinked))
         if not found.measures["unlinked"]:
             return found.rows
         rest = materialize(found.rows.where(is_unlinked).drop(USER_KEY, PRODUCT_KEY)).rows
-        older = materialize(with_details(narrow(self.link_orders, rest, ORDER_KEY), rest))
+        older = materialize(with_details(self.matching(schemas.LINK_ORDERS, rest, ORDER_KEY), rest))
         return found.rows.where(~is_unlinked).unionByName(older.rows)
 
+    def orders_of(self, users: DataFrame) -> DataFrame:
+        """The orders of some ``reusable`` users, given by their distinct keys."""
+        links = self.matching(schemas.LINK_ORDERS, users, USER_KEY).select(ORDER_KEY, USER_KEY)
+        links = reusable(lookup(links, users.select(USER_KEY), [USER_KEY], "left_semi"))
+        return with_details(links, self.matching(schemas.SAT_ORDER_DETAILS, links, ORDER_KEY))
+
     def since(self, time: datetime) -> Vault:
         """As much of the vault as it takes to describe the orders after a time, picked out once."""
         return _RecentVault(self, time)
@@ -92,7 +119,7 @@ class Vault:
         """The vault with only a few users' rows. Their keys go down into the scans."""
 
         def read(table: Table) -> DataFrame:
-            rows = self._read(table)
+            rows = self.table(table)
             return with_keys(rows, USER_KEY, keys) if USER_KEY in table.columns else rows
 
         return Vault(read)
@@ -102,13 +129,13 @@ class Vault:
 
         An order that lacks a hub or a user version is left out.
         """
-        users = narrow(self.hub_users.select(USER_KEY, "user_id"), orders, USER_KEY)
-        versions = narrow(self.sat_users, orders, USER_KEY)
-        products = self.hub_products.select(PRODUCT_KEY, "product_id")
-        labelled = lookup(orders, products, [PRODUCT_KEY])
+        users = self.matching(schemas.HUB_USERS, orders, USER_KEY).select(USER_KEY, "user_id")
+        products = self.matching(schemas.HUB_PRODUCTS, orders, PRODUCT_KEY)
+        labelled = lookup(orders, products.select(PRODUCT_KEY, "product_id"), [PRODUCT_KEY])
         if attribution == Attribution.LATEST:
-            profiles = latest_versions(versions).select(USER_KEY, "name", "city")
+            profiles = self.latest_of(orders).select(USER_KEY, "name", "city")
             return lookup(labelled, profiles.join(users, USER_KEY), [USER_KEY], skew_of=orders)
+        versions = self.matching(schemas.SAT_USERS, orders, USER_KEY)
         known = lookup(labelled, users, [USER_KEY], skew_of=orders)
         if attribution == Attribution.AS_OF:
             return with_profile(reusable(known), reusable(versions), attribution)
@@ -120,29 +147,35 @@ class _RecentVault(Vault):
     """Only ``orders_after`` and ``describe`` are meant for use, with times from ``start`` on."""
 
     def __init__(self, whole: Vault, start: datetime):
-        super().__init__(whole._read)
+        super().__init__(whole.table)
         self._whole, self._start = whole, start
+        self._hubs: dict[Table, DataFrame] = {}
+        # What is picked out belongs to this scratch scope, not to that of its first reader.
+        self._context = copy_context()
 
-    @cached_property
-    def _orders(self) -> DataFrame:
-        return self._whole.orders_after(self._start)
-
-    @cached_property
-    def hub_users(self) -> DataFrame:
-        return self._of_recent_users(self._whole.hub_users.select(USER_KEY, "user_id"))
+    @property
+    def spark(self) -> SparkSession:
+        return self._whole.spark
 
     @cached_property
-    def sat_users(self) -> DataFrame:
-        return self._of_recent_users(self._whole.sat_users)
+    def _orders(self) -> DataFrame:
+        return self._context.run(self._whole.orders_after, self._start)
 
     def orders_after(self, time: datetime) -> DataFrame:
         if time < self._start:
             raise ValueError(f"only the orders after {self._start} were picked out")
         return self._orders.where(F.col("load_date") > time)
 
-    def _of_recent_users(self, table: DataFrame) -> DataFrame:
-        narrowed = narrow(table, self._orders, USER_KEY)
-        return table if narrowed is table else materialize(narrowed).rows
+    def matching(self, table: Table, wanted: DataFrame, key: str) -> DataFrame:
+        if table not in (schemas.HUB_USERS, schemas.HUB_PRODUCTS):
+            return self._whole.matching(table, wanted, key)
+        if table not in self._hubs:
+            rows = self._context.run(self._whole.matching, table, self._orders, key)
+            self._hubs[table] = self._context.run(reusable, rows.drop("load_date", "record_source"))
+        return self._hubs[table]
+
+    def latest_of(self, users: DataFrame) -> DataFrame:
+        return self._whole.latest_of(users)
 
 
 def with_details(links: DataFrame, details: DataFrame, how: str = "inner") -> DataFrame:

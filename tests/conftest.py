@@ -21,7 +21,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # The tables are tiny, so the optimizing compiler would cost more than it saves.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+            ),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.maxMetadataStringLength": "10000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC, and not by whole hours, so that any reliance on the zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

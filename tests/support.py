@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
-from typing import Any
+from typing import Any, NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -115,6 +115,33 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_same_value, got_row, wanted_row)), f"{got_row} is not {wanted_row}"
 
 
+class Scan(NamedTuple):
+    text: str
+    rows: int
+    files: int | None
+    is_exchanged_before_a_join: bool
+
+
+def scans_of(collected: DataFrame, table: Table) -> list[Scan]:
+    """How the plan of a DataFrame that was just collected read a table, by Spark's own metrics."""
+
+    def walk(node: Any, is_exchanged: bool) -> Iterator[Scan]:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            yield from walk(node.executedPlan(), is_exchanged)
+        elif name.endswith("QueryStage"):
+            yield from walk(node.plan(), is_exchanged)
+        elif name.startswith("Scan") and table.name in (text := node.simpleString(100)):
+            metrics = node.metrics()
+            files = metrics.apply("numFiles").value() if metrics.contains("numFiles") else None
+            yield Scan(text, metrics.apply("numOutputRows").value(), files, is_exchanged)
+        is_exchanged = "Exchange" in name or (is_exchanged and "Join" not in name)
+        for number in range(children.size()):
+            yield from walk(children.apply(number), is_exchanged)
+
+    return list(walk(collected._jdf.queryExecution().executedPlan(), False))
+
+
 def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
     return rows if isinstance(rows, pa.Table) else rows.toArrow()
 

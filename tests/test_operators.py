@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from orderloom.operators import kmeans
 from orderloom.operators.components import connected_components
 from orderloom.operators.cooccurrence import shared_owners
-from orderloom.operators.keysets import bloom_filtered
 from orderloom.operators.ordered import Timeline, as_of_join, running_total
 from orderloom.operators.pagerank import page_rank
 from orderloom.operators.picks import first_per_key, last_per_key
@@ -199,11 +198,16 @@ def test_rows_are_repeated_across_chunks(spark):
     assert Counter(tuples(repeat_rows(counts, "n"))) == {(1,): 1, (2,): 8, (3,): 9, (4,): 100}
 
 
-def test_bloom_filter_keeps_every_wanted_key_and_few_others(spark):
-    table = spark.range(100_000).select("id", F.md5(F.col("id").cast("string")).alias("key"))
-    kept = bloom_filtered(table, table.where(F.col("id") < 5_000), "key")
-    assert kept.where(F.col("id") < 5_000).count() == 5_000
-    assert kept.count() < 5_050
+def test_hot_keys_are_salted_whatever_types_the_rows_hold(spark):
+    odd = [F.create_map("id", "id").alias("map"), F.parse_json(F.lit("[1]")).alias("variant")]
+    facts = spark.range(200).select(
+        (F.col("id") % 2).alias("key"), F.struct("id", *odd).alias("a.b"), F.array(odd[0])
+    )
+    dimension = spark.range(2).toDF("key").withColumn("found", F.lit(True))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = lookup(facts.coalesce(1), dimension, ["key"]).select("*", F.spark_partition_id())
+        tasks = Counter(row[-1] for row in found.collect())
+    assert tasks.total() == 200 and max(tasks.values()) < 100
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):

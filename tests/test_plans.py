@@ -22,8 +22,7 @@ QUERIES = catalog.queries()
 @pytest.fixture
 def plan_of(spark, capsys):
     def explained(rows: DataFrame) -> str:
-        with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
-            rows.explain()
+        rows.explain()
         return capsys.readouterr().out
 
     return explained
@@ -53,9 +52,10 @@ def test_an_archive_line_is_parsed_once(spark, plan_of, odd_data):
     assert plan_of(parsed.where("state = 'good' AND price > 0")).count("from_json(") == 1
 
 
-def test_a_large_stored_table_is_filtered_before_it_is_shuffled(spark, plan_of, as_if_huge):
+def test_a_large_stored_table_is_filtered_before_it_is_shuffled(spark, plan_of):
     batch, stored = (read_table(spark, given_data(s), LINK_ORDERS) for s in ("sf0.001", "sf0.1"))
-    plan = plan_of(absent_from(batch, stored, ORDER_KEY))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100KB"}):
+        plan = plan_of(absent_from(batch, stored, ORDER_KEY))
     shuffle_over_filter = r"Exchange hashpartitioning\(order_hash_key.*\n.*BroadcastHash.*LeftSemi"
     assert re.search(shuffle_over_filter, plan)
 

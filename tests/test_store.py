@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,12 +98,15 @@ def test_small_folders_are_merged_as_they_pile_up(store, monkeypatch, table):
 
 
 def test_files_stay_sorted_by_the_lookup_key_when_they_are_merged(store):
-    table = NOTES.looked_up_by("text")
+    table = NOTES.clustered_by("text")
     append(store, table, (1, "d"), (2, "b"))
     append(store, table, (3, "c"), (4, "a"))
     with store.transaction() as transaction:
         transaction.compact(table)
-    assert [row.text for row in store.read(table).collect()] == ["a", "b", "c", "d"]
+    (folder,) = store.snapshot().folders(table)
+    files = [pq.read_table(file)["text"].to_pylist() for file in Path(folder).glob("*.parquet")]
+    assert all(texts == sorted(texts) for texts in files)
+    assert sorted(sum(files, [])) == ["a", "b", "c", "d"]
 
 
 def test_adopted_files_are_read_in_place_and_never_touched(spark, store, tmp_path):
