@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
 
-from orderloom.schemas import LONG, PRICE, TEXT
+from orderloom.schemas import DOUBLE, LONG, PRICE, TEXT
 
 # Writer options that keep null fields and microseconds, which Spark drops by default.
 LOSSLESS = {
@@ -16,9 +18,11 @@ LOSSLESS = {
 }
 
 ANY_FIELDS = MapType(TEXT, VariantType())
+JSON_NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end_of_line"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER_OR_PLAIN_DECIMAL = r'^(-?[0-9]|"-?[0-9]+(\.[0-9]+)?"\z)'
 _KINDS = {
     "STRING": "string",
@@ -29,7 +33,7 @@ _KINDS = {
 }
 
 
-def parse_sealed(line: Column, fields: StructType | MapType) -> Column:
+def parse_sealed(line: Column, fields: StructType | MapType | VariantType) -> Column:
     """Parse a line so that ``whole_object`` can tell whether it was one object and no more.
 
     ``from_json`` stops after the first value and ignores whatever follows. So the line is put in
@@ -48,14 +52,62 @@ def whole_object(line: Column, sealed: Column) -> Column:
     return F.when(intact, F.get(sealed, 0))
 
 
+def whole_variant(line: Column, sealed: Column) -> Column:
+    """``whole_object`` for a line that was parsed as one variant."""
+    seal = F.try_variant_get(F.get(sealed, 1), f"$.{_END}", "long")
+    intact = (F.size(sealed) == 2) & (seal == F.xxhash64(line)) & line.rlike(r"^[ \t\r\n]*\{")
+    return F.when(intact, F.get(sealed, 0))
+
+
+def numbers_quoted(line: Column) -> Column:
+    """Valid JSON with each number made a string, so that a parser keeps all of its digits."""
+    return F.regexp_replace(line, rf'\G((?:[^"\d-]++|{_STRING})*+)(-?\d[\d.eE+-]*+)', '$1"$2"')
+
+
+def with_nulls(line: Column, names: Sequence[str]) -> Column:
+    """A valid JSON object with these top-level fields set to null, and all else spelled as it was.
+
+    It walks over the line's strings and marks. Parsing and printing would change long numbers.
+    """
+
+    def state(text: Column, depth: Column, is_named: Column, in_value: Column) -> Column:
+        values = {"text": text, "depth": depth, "is_named": is_named, "in_value": in_value}
+        return F.struct(*[value.alias(name) for name, value in values.items()])
+
+    def step(at: Column, token: Column) -> Column:
+        ends_field = (at["depth"] == 1) & token.isin(",", "}")
+        is_name = ~at["in_value"] & token.startswith('"')
+        begins_value = ~at["in_value"] & (token == ":")
+        kept = (
+            F.when(at["is_named"] & begins_value, ": null")
+            .when(at["is_named"] & at["in_value"] & ~ends_field, "")
+            .otherwise(token)
+        )
+        return state(
+            F.concat(at["text"], kept),
+            at["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int"),
+            F.when(is_name, F.get_json_object(token, "$").isin(*names)).otherwise(at["is_named"]),
+            begins_value | (at["in_value"] & ~ends_field),
+        )
+
+    tokens = F.regexp_extract_all(line, F.lit(rf'{_STRING}|[{{}}\[\],:]|[^"{{}}\[\],:]++'), 0)
+    return F.aggregate(tokens, state(F.lit(""), F.lit(0), F.lit(False), F.lit(False)), step)["text"]
+
+
 def json_integer(value: Column) -> Column:
     """A variant's whole number; null for anything else, quoted digits included."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(LONG))
 
 
-def json_price(value: Column) -> Column:
-    """A variant's number or quoted plain decimal, half up to cents; null for anything else."""
-    text = F.to_json(value)
+def json_price(value: Column, own_text: Column) -> Column:
+    """A variant's number or quoted plain decimal, half up to cents; null for anything else.
+
+    A variant holds a number with an exponent or over 38 digits as a double. Where that could give
+    another cent, the number's ``own_text`` is rounded instead.
+    """
+    is_double = F.schema_of_variant(value) == "DOUBLE"
+    may_differ = is_double & F.abs(value.try_cast(DOUBLE)).between(1e-3, 1e11)
+    text = F.when(may_differ, own_text).otherwise(F.to_json(value))
     return F.when(text.rlike(_NUMBER_OR_PLAIN_DECIMAL), F.btrim(text, F.lit('"')).try_cast(PRICE))
 
 

@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType, VariantType
 
-from orderloom.functions.json_text import json_integer, json_price, parse_sealed, whole_object
+from orderloom.functions.json_text import (
+    json_integer,
+    json_price,
+    numbers_quoted,
+    parse_sealed,
+    whole_object,
+    whole_variant,
+)
 from orderloom.lake.publishing import begun_extracts, finished_extracts
 from orderloom.schemas import ARCHIVE_LINES, LAKE_ORDERS, TEXT, Table
 from orderloom.session import set_if_unset
@@ -69,30 +76,31 @@ def restore_files(lines: DataFrame) -> str:
     return folder
 
 
-def with_object(lines: DataFrame, fields: StructType | MapType) -> DataFrame:
+def is_blank() -> Column:
+    return F.col("line").rlike(r"^[ \t\r\n]*\z")
+
+
+def with_object(lines: DataFrame, fields: StructType | MapType | VariantType) -> DataFrame:
     """Add each line's JSON ``object``, which is null unless the line is one object and no more."""
     set_if_unset(lines.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
     line = F.col("line")
     # A generator stops the optimizer from copying the parse into every filter on its result.
     parsed = lines.withColumn("object", F.explode(F.array(parse_sealed(line, fields))))
-    return parsed.withColumn("object", whole_object(line, F.col("object")))
+    whole = whole_variant if isinstance(fields, VariantType) else whole_object
+    return parsed.withColumn("object", whole(line, F.col("object")))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``state`` (good, bad or blank) and, for a good line, its typed fields.
 
     A text field that holds another JSON value gives that value's normal spelling: no spaces, and
-    ``1.50`` as ``1.5``. A JSON number with more than 38 digits is read as the nearest double before
-    it is rounded to cents.
+    ``1.50`` as ``1.5``. A price is rounded from all of its digits.
     """
     record = F.col("object")
-    state = (
-        F.when(record.isNotNull(), GOOD)
-        .when(F.col("line").rlike(r"^[ \t\r\n]*\z"), BLANK)
-        .otherwise(BAD)
-    )
+    state = F.when(record.isNotNull(), GOOD).when(is_blank(), BLANK).otherwise(BAD)
+    price = json_price(record["price"], F.get_json_object(numbers_quoted(F.col("line")), "$.price"))
     fields = {name: record[name] for name in LAKE_ORDERS.columns}
-    fields |= {"user_id": json_integer(record["user_id"]), "price": json_price(record["price"])}
+    fields |= {"user_id": json_integer(record["user_id"]), "price": price}
     return with_object(lines, _FIELDS).withColumns({"state": state, **fields}).drop("object")
 
 

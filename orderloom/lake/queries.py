@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.clock import LOOKBACK
-from orderloom.lake import audit, compaction, extracts
+from orderloom.lake import audit, compaction, extracts, inference
 from orderloom.lake.lines import read_lines, restore_files
 from orderloom.schemas import (
     ARCHIVE_LINES,
@@ -54,6 +54,13 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(LAKE_ORDERS)
 
 
+def lake_inferred_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the archive with whatever fields it has, and describe the table's columns."""
+    archive = restore_files(read_table(spark, data_dir, ARCHIVE_LINES))
+    inference.compact_inferred(spark, archive, lake := new_folder(spark, "lake"))
+    return inference.profile_columns(spark, lake)
+
+
 def archive_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archive file's usable and broken lines. The broken ones are quarantined."""
     return audit.audit_files(working_store(spark), read_table(spark, data_dir, ARCHIVE_LINES))

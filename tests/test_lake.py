@@ -55,12 +55,15 @@ def test_prices_are_numbers_or_plain_decimals_that_fit(spark):
     assert {row["state"] for row in parsed} == {"good"}
 
 
-def test_other_values_get_their_normal_spelling_and_endless_numbers_pass_through_a_double(spark):
+def test_other_values_get_their_normal_spelling_and_a_price_is_rounded_from_all_digits(spark):
     almost = "0.004" + "9" * 40
     lines = {
         '{"user_city": 1.50}': ("1.5", None),
         '{"user_city": {"a": 1.50}}': ('{"a":1.5}', None),
-        f'{{"price": {almost}}}': (None, Decimal("0.01")),
+        f'{{"price": {almost}}}': (None, Decimal("0.00")),
+        f'{{"user_city": "\\"1", "a": {{"price": 9}}, "price": 1{almost}}}': ('"1', Decimal(10)),
+        '{"price": 4999999999999999999999e-24}': (None, Decimal("0.00")),
+        '{"price": 1e-999999999}': (None, Decimal("0.00")),
         f'{{"price": {almost[:38]}}}': (None, Decimal("0.00")),
     }
     parsed = records(parse_lines(as_table(spark, *lines)))
