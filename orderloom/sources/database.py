@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -21,8 +22,10 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
+from orderloom.concurrency import side_by_side
 from orderloom.functions.clock import newest
-from orderloom.schemas import INSTANT, LONG, Table
+from orderloom.operators.keysets import few_keys, with_keys
+from orderloom.schemas import HASH_KEYS, INSTANT, LONG, TEXT, Table
 from orderloom.session import runs_in_one_process
 from orderloom.sources.files import unique_name
 from orderloom.sources.literals import literal_rows
@@ -32,6 +35,8 @@ JDBC_URL = "spark.orderloom.jdbc.url"
 
 _BUCKETS_PER_PROBE = 256
 _ROW, _TAG = "work_row", "work_tag"
+# Some databases store Spark's strings as large objects, which they can neither compare nor index.
+_KEY_TYPE = "VARCHAR(255)"
 
 
 class KeyRange(NamedTuple):
@@ -73,11 +78,34 @@ class Database:
             with suppress(Py4JJavaError):
                 cls(spark, f"{url};drop=true")._connect()
 
+    def has(self, table: Table) -> bool:
+        connection = self._connect()
+        try:
+            connection.createStatement().executeQuery(f"SELECT 1 FROM {table.name} t WHERE 1 = 0")
+        except Py4JJavaError:
+            return False
+        finally:
+            connection.close()
+        return True
+
     def create(self, table: Table) -> None:
         """Create a table, unless there is one of that name."""
-        no_rows = literal_rows(self.spark, table.schema)
-        stored = [_as_stored(c.name, c.dataType, LONG) for c in table.schema]
-        self._save(no_rows.select(stored), table.name, "ignore")
+        if not self.has(table):
+            no_rows = literal_rows(self.spark, table.schema)
+            stored = {c.name: _as_stored(F.col(c.name), c.dataType, LONG) for c in table.schema}
+            self._save(no_rows.withColumns(stored), table.name, "ignore")
+
+    def index(self, table: Table, *columns: str) -> None:
+        """Give each of the columns an index."""
+        names = self.column_names(table)
+        with self._transaction() as execute:
+            for column in columns:
+                execute(f"CREATE INDEX index_{unique_name()} ON {table.name} ({names[column]})")
+
+    def column_names(self, table: Table) -> dict[str, str]:
+        """How a statement has to write each declared column, whatever case the table has it in."""
+        spelled = {name.lower(): name for name in self._raw(table).columns}
+        return {name: self._quoted(spelled[name.lower()]) for name in table.columns}
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, all or none and each once, creating the table if it is missing."""
@@ -85,12 +113,32 @@ class Database:
 
     def append_together(self, additions: Sequence[tuple[Table, DataFrame]]) -> None:
         """``append`` to several tables in one transaction."""
-        with ExitStack() as stack:
-            works = [(t, stack.enter_context(self._work_table(t, rows))) for t, rows in additions]
+        with self._work_tables(additions) as works, self._transaction() as execute:
+            for (table, _), work in zip(additions, works):
+                if work:
+                    execute(self._copy_statement(table, work))
+
+    def insert_if_absent(
+        self,
+        inserts: Sequence[tuple[Table, DataFrame, str]],
+        deletions: Sequence[tuple[Table, DataFrame]] = (),
+    ) -> dict[str, int]:
+        """Add to each table the rows whose key it lacks, and ``delete``, in one transaction.
+
+        An insert names its key, which must not repeat among its rows. The database compares the
+        keys itself, with one ``MERGE`` for each table. The result counts each table's changed rows.
+        """
+        listed = [(Table(table.name, keys.schema), keys) for table, keys in deletions]
+        changes = [*(insert[:2] for insert in inserts), *listed]
+        builders = [partial(self._merge_statement, key=key) for _, _, key in inserts]
+        builders += [self._delete_statement] * len(listed)
+        with self._work_tables(changes) as works:
+            statements = {
+                table.name: work and build(table, work)
+                for (table, _), build, work in zip(changes, builders, works)
+            }
             with self._transaction() as execute:
-                for table, work in works:
-                    if work:
-                        execute(self._copy_statement(table, work))
+                return {name: execute(sql) if sql else 0 for name, sql in statements.items()}
 
     def refill(self, table: Table, rows: DataFrame) -> int:
         """Empty and refill a table at once, keeping its definition and grants; return the count.
@@ -105,13 +153,7 @@ class Database:
 
     def delete(self, table: Table, keys: DataFrame) -> int:
         """Delete exactly the rows that have a value of the one column of ``keys``; count them."""
-        (name,) = keys.columns
-        key, listed = self._quoted(name), Table(table.name, keys.schema)
-        with self._work_table(listed, keys) as work, self._transaction() as execute:
-            if not work:
-                return 0
-            execute(f"CREATE INDEX {work}_keys ON {work} ({key})")
-            return execute(f"DELETE FROM {table.name} WHERE {key} IN (SELECT {key} FROM {work})")
+        return self.insert_if_absent([], [(table, keys)])[table.name]
 
     def read(self, table: Table, split_by: str | None = None) -> DataFrame:
         """Read a table, in parallel pieces of similar size if a column of numbers is named.
@@ -120,46 +162,93 @@ class Database:
         column has an outlier. These pieces follow the database's own row counts. Instants that
         are stored as microseconds count as numbers.
         """
-        predicates = self._balanced_predicates(table, self._quoted(split_by)) if split_by else None
-        rows = self._reader().jdbc(self.url, table.name, predicates=predicates)
-        stored = _types_by_name(rows)
-        return rows.select([_as_declared(c.name, c.dataType, stored) for c in table.schema])
+        key = split_by and self.column_names(table)[split_by]
+        return _declared(self._raw(table, key and self._balanced_predicates(table, key)), table)
+
+    def read_dealt(
+        self, table: Table, number: str, period: tuple[str, datetime, datetime] | None = None
+    ) -> DataFrame:
+        """Read in parallel pieces by the remainders of a serial number, which takes no probing.
+
+        Here and in ``read_matching``, the table's name may be a query in parentheses. With a
+        ``period`` of a column, a start and an end, the database sends only the rows in
+        ``start < column <= end``.
+        """
+        remainder = f"ABS(MOD({self.column_names(table)[number]}, {self.connections}))"
+        rows = self._raw(table, [f"{remainder} = {piece}" for piece in range(self.connections)])
+        if period:
+            name, stored = period[0], _types_by_name(rows)[period[0].lower()]
+            start, end = (_as_stored(F.lit(time), INSTANT, stored) for time in period[1:])
+            rows = rows.where((F.col(name) > start) & (F.col(name) <= end))
+        return _declared(rows, table)
+
+    def read_matching(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows that have a value of the one column of ``keys``; no other leaves the database.
+
+        A few keys are written into the query, so a reading account is enough. More are sent to a
+        work table, and joined there.
+        """
+        (name,) = keys.columns
+        if (few := few_keys(keys, name)) is not None:
+            return with_keys(self.read(table), name, few)
+        with self._work_table(Table(table.name, keys.schema), keys.dropna().distinct()) as work:
+            self.index(Table(work, keys.schema), name)
+            joined = table.with_columns(**{_ROW: LONG}).named(
+                f"(SELECT r.*, w.{self._quoted(_ROW)} FROM {work} w JOIN {table.name} r "
+                f"ON r.{self.column_names(table)[name]} = w.{self._quoted(name)})"
+            )
+            return materialize(self.read_dealt(joined, _ROW).drop(_ROW)).rows
 
     def newest(self, table: Table, name: str) -> datetime | None:
         """The greatest instant of a column. The database finds it, so only one row is sent."""
-        found = self._query(f"SELECT MAX({self._quoted(name)}) AS newest FROM {table.name}")
+        column = self.column_names(table)[name]
+        found = self._query(f"SELECT MAX({column}) AS newest FROM {table.name}")
         as_instant = _as_declared("newest", INSTANT, _types_by_name(found))
         return newest(found.select(as_instant), "newest")
 
     def total(self, table: Table, name: str) -> Any:
         """The sum of a column, added up by the database; None if it has no values."""
-        found = self._query(f"SELECT SUM({self._quoted(name)}) AS total FROM {table.name}")
-        return found.first()[0]
+        column = self.column_names(table)[name]
+        return self._query(f"SELECT SUM({column}) AS total FROM {table.name}").first()[0]
+
+    @contextmanager
+    def _work_tables(self, changes: Sequence[tuple[Table, DataFrame]]) -> Iterator[list]:
+        """A ``_work_table`` for each table and its rows, filled side by side."""
+        with ExitStack() as stack:
+            fills = [partial(stack.enter_context, self._work_table(*change)) for change in changes]
+            yield side_by_side(self.spark, *fills)
 
     @contextmanager
     def _work_table(self, table: Table, rows: DataFrame) -> Iterator[str | None]:
         """The name of a new table that holds each of the rows once; None if there are no rows."""
+        work = Table.of(f"work_{unique_name()}")
+        try:
+            yield work.name if self._fill(work.name, table, rows) else None
+        finally:
+            if self.has(work):
+                with self._transaction() as execute:
+                    execute(f"DROP TABLE {work.name}")
+
+    def _fill(self, work: str, table: Table, rows: DataFrame) -> int:
         with scratch_scope():
             numbered = rows.select(*table.columns, F.monotonically_increasing_id().alias(_ROW))
             ready = materialize(numbered)
             self.create(table)
             if not ready.count:
-                yield None
-                return
-            stored = _types_by_name(self._reader().jdbc(self.url, table.name))
-            columns = [_as_stored(c.name, c.dataType, stored[c.name.lower()]) for c in table.schema]
+                return 0
+            stored = _types_by_name(self._raw(table))
+            columns = {
+                c.name: _as_stored(F.col(c.name), c.dataType, stored[c.name.lower()])
+                for c in table.schema
+            }
             # Unlike Spark's own random numbers, this tag is new in every attempt of a task.
-            tag = F.xxhash64(F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID"))).alias(_TAG)
-            tagged, work = ready.rows.select(*columns, _ROW, tag), f"work_{unique_name()}"
+            tag = F.xxhash64(F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
+            tagged = ready.rows.withColumns({**columns, _TAG: tag})
             self._save(tagged.limit(0), work, "error")
-            try:
-                self._save(tagged, work, "append")
-                if self._query(f"SELECT COUNT(*) AS n FROM {work}").first()[0] != ready.count:
-                    self._drop_repeated_attempts(work)
-                yield work
-            finally:
-                with self._transaction() as execute:
-                    execute(f"DROP TABLE {work}")
+            self._save(tagged, work, "append")
+        if self._query(f"SELECT COUNT(*) AS n FROM {work}").first()[0] != ready.count:
+            self._drop_repeated_attempts(work)
+        return ready.count
 
     def _drop_repeated_attempts(self, work: str) -> None:
         row, tag = self._quoted(_ROW), self._quoted(_TAG)
@@ -171,12 +260,31 @@ class Database:
             )
 
     def _copy_statement(self, table: Table, work: str) -> str:
-        existing = self._reader().jdbc(self.url, table.name).columns
-        spelled = {name.lower(): name for name in existing}
-        into = ", ".join(self._quoted(spelled[name.lower()]) for name in table.columns)
+        into = ", ".join(self.column_names(table).values())
         values = ", ".join(map(self._quoted, table.columns))
         return f"INSERT INTO {table.name} ({into}) SELECT {values} FROM {work}"
 
+    def _merge_statement(self, table: Table, work: str, key: str) -> str:
+        names = self.column_names(table)
+        stored, new = f"t.{names[key]}", f"w.{self._quoted(key)}"
+        same = f"{stored} = {new}"
+        if key in HASH_KEYS:
+            # Standard SQL compares text as if it had no trailing spaces.
+            same += f" AND LENGTH({stored}) = LENGTH({new})"
+        values = ", ".join(f"w.{self._quoted(name)}" for name in names)
+        return (
+            f"MERGE INTO {table.name} t USING {work} w ON ({same}) "
+            f"WHEN NOT MATCHED THEN INSERT ({', '.join(names.values())}) VALUES ({values})"
+        )
+
+    def _delete_statement(self, listed: Table, work: str) -> str:
+        (key,) = listed.columns
+        self.index(listed.named(work), key)
+        return (
+            f"DELETE FROM {listed.name} WHERE {self.column_names(listed)[key]} "
+            f"IN (SELECT {self._quoted(key)} FROM {work})"
+        )
+
     @contextmanager
     def _transaction(self) -> Iterator[Callable[[str], int]]:
         """A function that runs a statement and returns its row count. All commit together."""
@@ -232,6 +340,13 @@ class Database:
         whole_numbers = found.select(*[F.col(name).cast(LONG) for name in found.columns])
         return [KeyRange(*row) for row in whole_numbers.collect()]
 
+    def _raw(self, table: Table, predicates: list[str] | None = None) -> DataFrame:
+        """A table with the database's own names and types, in one piece for each predicate."""
+        # Text comes as plain strings, since a filter on a cast VARCHAR would not be pushed down.
+        texts = ", ".join(f"{c.name} STRING" for c in table.schema if c.dataType == TEXT)
+        reader = self._reader().option("customSchema", texts)
+        return reader.jdbc(self.url, f"{table.name} t", predicates=predicates)
+
     def _query(self, query: str) -> DataFrame:
         return self._reader().format("jdbc").options(url=self.url, query=query).load()
 
@@ -244,6 +359,8 @@ class Database:
 
     def _save(self, rows: DataFrame, name: str, mode: str) -> None:
         options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.options}
+        if keys := [f"{name} {_KEY_TYPE}" for name in rows.columns if name in HASH_KEYS]:
+            options["createTableColumnTypes"] = ", ".join(keys)
         # A new table's columns must allow null even if these particular rows cannot hold one.
         nullable = [F.when(F.isnotnull(c), F.col(c)).alias(c) for c in rows.columns]
         writer = rows.select(nullable).write.format("jdbc").mode(mode)
@@ -254,9 +371,14 @@ def _types_by_name(rows: DataFrame) -> dict[str, DataType]:
     return {column.name.lower(): column.dataType for column in rows.schema}
 
 
-def _as_stored(name: str, declared: DataType, stored: DataType) -> Column:
+def _declared(raw: DataFrame, table: Table) -> DataFrame:
+    stored = _types_by_name(raw)
+    return raw.select([_as_declared(c.name, c.dataType, stored) for c in table.schema])
+
+
+def _as_stored(value: Column, declared: DataType, stored: DataType) -> Column:
     as_number = declared == INSTANT and isinstance(stored, NumericType)
-    return (F.unix_micros(name) if as_number else F.col(name).cast(declared)).alias(name)
+    return F.unix_micros(value) if as_number else value.cast(declared)
 
 
 def _as_declared(name: str, declared: DataType, stored: Mapping[str, DataType]) -> Column:

@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import schemas
 from orderloom.schemas import HISTORY_REQUESTS, ORDER_KEY, STAGING_ORDERS, USER_KEY, Table
-from orderloom.sources.scratch import reusable
+from orderloom.sources.files import unique_name
+from orderloom.sources.scratch import materialize, reusable
 from orderloom.sources.store import publish, working_store
 from orderloom.sources.tables import read_table
 from orderloom.vault import audit, current, history, load, profiles
 from orderloom.vault.load import Versioning
 from orderloom.vault.model import Attribution, Vault, latest_versions, with_version_at_order
+from orderloom.vault.relational import working_vault
 
 HISTORY_PAGE_SIZE = 100
+HISTORY_PART_SIZE = 1_000
 
 
 def vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +31,15 @@ def vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_receipt(staged, loaded)
 
 
+def database_vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain a staging table into a vault in the same database, and return all of that vault."""
+    staging = STAGING_ORDERS.named(f"queue_{unique_name()}")
+    with working_vault(spark, data_dir) as vault:
+        vault.database.append(staging, read_table(spark, data_dir, STAGING_ORDERS))
+        vault.drain(staging)
+        return materialize(vault.contents()).rows
+
+
 def hub_users_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the staged users that the hub lacks, and return them."""
     return _load_one(spark, data_dir, schemas.HUB_USERS, load.new_users)
@@ -74,6 +86,18 @@ def user_history(spark: SparkSession, data_dir: str, user_id: int | None = None)
     return history.purchase_history(vault, read_table(spark, data_dir, HISTORY_REQUESTS))
 
 
+def database_user_history(
+    spark: SparkSession, data_dir: str, user_id: int | None = None
+) -> DataFrame:
+    """The requested users' histories, or one's, from a database that sends only their rows."""
+    tables = [table for table in schemas.VAULT_TABLES if table != schemas.HUB_PRODUCTS]
+    with working_vault(spark, data_dir, tables) as vault:
+        if user_id is not None:
+            return materialize(history.history_of_user(vault, user_id)).rows.orderBy("position")
+        requests = read_table(spark, data_dir, HISTORY_REQUESTS)
+        return materialize(history.purchase_history(vault, requests)).rows
+
+
 def user_history_as_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's history with each order once, under the name and city it was placed with."""
     vault = Vault.in_folder(spark, data_dir)
@@ -87,6 +111,13 @@ def user_history_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(working_store(spark), "history_documents", documents, format="json")
 
 
+def user_history_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each request's JSON document in ordered parts of bounded size, and read them back."""
+    requests = read_table(spark, data_dir, HISTORY_REQUESTS)
+    parts = history.history_parts(Vault.in_folder(spark, data_dir), requests, HISTORY_PART_SIZE)
+    return publish(working_store(spark), "history_parts", parts, format="json")
+
+
 def user_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested users' histories in pages of bounded size, for a portal that scrolls."""
     return history.history_pages(user_history(spark, data_dir), HISTORY_PAGE_SIZE)
