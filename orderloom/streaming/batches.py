@@ -39,9 +39,10 @@ class Schedule:
         return writer.trigger(processingTime=f"{milliseconds} milliseconds").start()
 
 
-def table_stream(spark: SparkSession, landing: str, table: Table) -> DataFrame:
+def table_stream(spark: SparkSession, landing: str, table: Table, **options: int) -> DataFrame:
     """The Parquet files that appear under a folder. Producers move them in when complete."""
-    return spark.readStream.schema(table.schema).options(**_LANDING_OPTIONS).parquet(landing)
+    reader = spark.readStream.schema(table.schema)
+    return reader.options(**_LANDING_OPTIONS, **options).parquet(landing)
 
 
 def line_stream(spark: SparkSession, archive_path: str) -> DataFrame:

@@ -6,13 +6,15 @@ started again from their checkpoint.
 
 from __future__ import annotations
 
+import math
 import time
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.functions.clock import LOOKBACK, SYNC_INTERVAL
+from orderloom.functions.clock import LOOKBACK, SYNC_INTERVAL, instant, newest, next_tick
 from orderloom.lake.extracts import Archive
 from orderloom.lake.lines import as_file_text
 from orderloom.mart.sync import SYNC_SUMMARIES
@@ -28,15 +30,22 @@ from orderloom.sources.files import read_files
 from orderloom.sources.scratch import new_folder
 from orderloom.sources.store import working_store
 from orderloom.sources.tables import read_table
-from orderloom.streaming import drill, figures, orders
+from orderloom.streaming import backlog, drill, figures, orders
 from orderloom.streaming.batches import line_stream, table_stream
+from orderloom.streaming.clocks import ManualClock
+from orderloom.streaming.closed_runs import ClosingArchive
 from orderloom.streaming.ingestion import Ingestion
-from orderloom.streaming.replay import Replay
+from orderloom.streaming.replay import Replay, waiting_files
+from orderloom.streaming.ticks import TickedIngestion
 from orderloom.vault.model import Vault
 
 REHEARSAL_INTERVAL = timedelta(seconds=1)
 REHEARSAL_ARRIVALS = 8
 
+# A backlog's batch may hold a fifth of it. Four of 22 files stay below that, uneven as they are.
+BACKLOG_BATCHES = 5
+BACKLOG_FILES, FILES_PER_BATCH = 22, 4
+
 
 def stream_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the vault, mart and archive cycle on every delivery, and return the final mart."""
@@ -89,6 +98,48 @@ def live_ingestion(
     return store.read(SYNC_SUMMARIES)
 
 
+def stream_idle_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the cycle on every tick of a replayed clock, and measure the extract of each.
+
+    The job is stopped at each delivery's tick, so the idle ticks that follow run after a restart.
+    """
+    staged, clock = _staged(spark, data_dir), ManualClock(spark, new_folder(spark, "clock"))
+    job = TickedIngestion(working_store(spark), Archive(new_folder(spark, "archive")))
+    replay, due = Replay.by_delivery(staged), _first_ticks(staged)
+    start = partial(job.start, _arriving(spark, replay), clock.readings(), replay.schedule)
+    for batch_id in replay.arrivals():
+        clock.advance(due[batch_id])
+        start().awaitTermination()
+    if due:
+        # Each delivery may have had to wait for a tick of its own.
+        clock.advance(max(due.values()) + len(due) * job.interval + job.archive.lookback)
+        start().awaitTermination()
+    return job.report()
+
+
+def stream_closed_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the staged stream run by run as the runs close; return all lines, late ones too."""
+    staged, clock = _staged(spark, data_dir), ManualClock(spark, new_folder(spark, "clock"))
+    replay, archive = Replay.by_delivery(staged), ClosingArchive(working_store(spark))
+    start = partial(archive.start, _arriving(spark, replay), clock.readings(), replay.schedule)
+    for batch_id in replay.arrivals():
+        if batch_id == replay.pieces[-1]:
+            clock.advance(archive.closing_time(newest(staged, "load_date")))
+        start().awaitTermination()
+    return archive.lines()
+
+
+def stream_backlog_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain staging into the vault, a fifth at most at a time, and tell what each row inserted."""
+    staged, store = _staged(spark, data_dir), working_store(spark, data_dir, *VAULT_TABLES)
+    landing = waiting_files(staged, "seq", BACKLOG_FILES)
+    max_rows = max(math.ceil(staged.count() / BACKLOG_BATCHES), 1)
+    job = backlog.Backlog(landing, store, new_folder(spark, "progress"), max_rows, FILES_PER_BATCH)
+    job.drain(max_batches=2)
+    job.drain()
+    return store.read(backlog.RECEIPTS)
+
+
 def stream_consume_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the staging queue into a table, and return that table."""
     replay, output = Replay.in_any_order(_staged(spark, data_dir)), new_folder(spark, "drained")
@@ -157,5 +208,11 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STAGING_ORDERS)
 
 
+def _first_ticks(staged: DataFrame) -> dict[int, datetime]:
+    """For each delivery, the first tick that none of its rows is after."""
+    ticks = staged.groupBy("batch_id").agg(F.unix_micros(next_tick(F.max("load_date"))))
+    return {batch_id: instant(tick) for batch_id, tick in ticks.collect()}
+
+
 def _arriving(spark: SparkSession, replay: Replay) -> DataFrame:
     return table_stream(spark, replay.landing, STAGING_ORDERS)
