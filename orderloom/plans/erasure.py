@@ -1,22 +1,26 @@
 """Erasing customers' names and cities from every store, while all orders and revenue stay.
 
-Nothing is changed in place. Tables get new versions and the archive a new copy, so a failed run
-leaves everything readable. The earlier files were written by other runs, and deleting those is left
-to their owner: ``Erasure.superseded`` lists them, and the erasure is complete once they are gone.
+Nothing is changed in place. Tables get new versions and the affected archive files new copies, so a
+failed run leaves everything readable. The earlier files were written by other runs, and deleting
+those is left to their owner: ``Erasure.superseded`` lists them, and the erasure is complete once
+they are gone and the lake has been compacted again.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from orderloom.functions.json_text import ANY_FIELDS, LOSSLESS, json_integer
+from orderloom.functions.json_text import ANY_FIELDS, json_integer, with_nulls
 from orderloom.functions.keys import hash_key
-from orderloom.lake.lines import as_file_text, with_object
+from orderloom.lake.lines import as_file_text, is_blank, read_lines, with_object
+from orderloom.mart.upkeep import REPAIRS, RESTATEMENTS
+from orderloom.operators.keysets import with_keys
 from orderloom.operators.skew import lookup
 from orderloom.schemas import (
     ARCHIVE_LINES,
@@ -26,37 +30,75 @@ from orderloom.schemas import (
     SAT_USERS,
     STAGING_ORDERS,
     USER_KEY,
+    WAITING_DELIVERIES,
     Table,
 )
+from orderloom.sources.files import Location, write_new
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Store, Transaction
+from orderloom.vault.stored import CURRENT_PROFILES, declare_profiles_current, has_current_profiles
 
 _OWNER = Table.of("line_owner", user_id=VariantType()).schema
 _PERSONAL = ("user_name", "user_city")
 _PERSONAL_IN_VAULT = ("name", "city")
+# The tables in which the jobs keep further copies of a user's name and city.
+_COPIES = {
+    WAITING_DELIVERIES: _PERSONAL,
+    REPAIRS: _PERSONAL,
+    RESTATEMENTS: ("old_name", "old_city", "new_name", "new_city"),
+}
 
 
 @dataclass(frozen=True)
 class Erasure:
-    """The ``receipts`` count each listed user's changed records, store by store."""
+    """The ``receipts`` count each listed user's changed records, store by store.
+
+    ``archive_lines`` are all lines of the ``affected_files``, as they are after the erasure.
+    """
 
     receipts: DataFrame
+    affected_files: list[str]
     archive_lines: DataFrame
     unreadable_lines: int
     superseded: list[str]
 
-    def write_archive(self, path: str) -> None:
-        """Write the erased archive to a new folder, in which each extract has a folder."""
-        lines = self.archive_lines.select("file_name", as_file_text())
-        lines.hint("rebalance", "file_name").write.partitionBy("file_name").text(path)
+    def write_archive(self, path: str) -> Location:
+        """Write the affected files to a new folder under ``path``, with one folder for each."""
+        lines = self.archive_lines.select("file_name", as_file_text()).hint("rebalance", "file_name")
+        parent = Location(lines.sparkSession, path)
+        return write_new(lines, parent, "text", partition_by="file_name").location
+
+
+def erase_from_locations(
+    users: DataFrame, store_path: str, archive_path: str, output_path: str
+) -> Erasure:
+    """``erase_users`` on a store and an archive folder.
+
+    The affected files are written under ``output_path``, each in the folder of its own extract.
+    That tree is to be laid over the archive, once the superseded files are gone from it.
+    """
+    spark, output = users.sparkSession, Location(users.sparkSession, output_path)
+    erasure = erase_users(users, Store(spark, store_path), read_lines(spark, archive_path))
+    archive = Location(spark, archive_path).absolute()
+    drafts = erasure.write_archive((output / "_unfinished").path)
+    for folder in (drafts / name for name in drafts.names() if name.startswith("file_name=")):
+        # A file's name is a URI, which is escaped once more as the name of its folder.
+        original = unquote(unquote(folder.name.removeprefix("file_name=")))
+        target = output / original.removeprefix(f"{archive}/")
+        parts = sorted(name for name in folder.names() if name.startswith("part-"))
+        for number, part in enumerate(parts):
+            name = f"{target.name.removesuffix('.json')}-erased{number}.json"
+            (folder / part).move_to(target.parent / name)
+    return erasure
 
 
 def erase_users(users: DataFrame, store: Store, archive_lines: DataFrame) -> Erasure:
     """Set the name and city of each ``user_id`` in ``users`` to null.
 
-    That is done in the store's staging, user satellite and mart, in one commit, and in the archive
-    lines that are one JSON object with that id. Other lines keep their text; those that aren't
-    readable can't be attributed, and are counted. A second run changes nothing.
+    That is done in the store's staging, user satellite and mart, and in the profiles and logs
+    beside them, in one commit. It is also done in the archive lines that are one JSON object with
+    that id, which keep the rest of their text. Lines that aren't readable can't be attributed, and
+    are counted. A second run on the result changes nothing.
     """
     listed = materialize(users.select("user_id").dropna().distinct()).rows
     with store.transaction() as transaction:
@@ -64,28 +106,41 @@ def erase_users(users: DataFrame, store: Store, archive_lines: DataFrame) -> Era
         own_keys = listed.select("user_id", hash_key("user_id").alias(USER_KEY))
         keys = materialize(own_keys.union(hub.select("user_id", USER_KEY)).distinct()).rows
         accounts = keys.select(USER_KEY).distinct()
+        had_profiles = has_current_profiles(transaction)
         versions = _erase(transaction, SAT_USERS, accounts, _PERSONAL_IN_VAULT)
         changes = {
             "staged_rows": _erase(transaction, STAGING_ORDERS, listed, _PERSONAL),
             "version_rows": versions.join(keys, USER_KEY),
             "mart_rows": _erase(transaction, MART_ORDERS, listed, _PERSONAL),
         }
-    is_unreadable = F.col("is_unreadable")
-    lines = materialize(_erased_lines(archive_lines, listed), unreadable=F.count_if(is_unreadable))
-    changes["archive_rows"] = lines.rows.where("is_changed").groupBy("user_id").count()
+        copies = [(table, listed, personal) for table, personal in _COPIES.items()]
+        for table, owners, personal in [*copies, (CURRENT_PROFILES, accounts, _PERSONAL_IN_VAULT)]:
+            if transaction.folders(table):
+                _erase(transaction, table, owners, personal)
+        if had_profiles:
+            declare_profiles_current(transaction)
+
+    notable = _erased_lines(archive_lines, listed).where("is_changed OR is_unreadable")
+    unreadable = F.sum(F.when(F.col("is_unreadable"), F.col("count")))
+    found = notable.groupBy("file_name", "user_id", "is_unreadable").count()
+    found = materialize(found, unreadable=unreadable)
+    changes["archive_rows"] = found.rows.where(~F.col("is_unreadable"))
+    # Spark lists an archive's files in this process anyway, so their names fit.
+    files = sorted(f for (f,) in changes["archive_rows"].select("file_name").distinct().collect())
+    lines = _erased_lines(with_keys(archive_lines, "file_name", files), listed)
 
     tagged = [c.select("user_id", F.lit(name).alias("of"), "count") for name, c in changes.items()]
     counts = reduce(DataFrame.union, [*tagged, listed.select("user_id", F.lit(None), F.lit(0))])
     receipts = counts.groupBy("user_id").agg(
         *[F.sum(F.when(F.col("of") == n, F.col("count")).otherwise(0)).alias(n) for n in changes]
     )
-    erased_lines = lines.rows.select(ARCHIVE_LINES.columns)
-    unreadable = lines.measures["unreadable"]
-    return Erasure(receipts, erased_lines, unreadable, transaction.unused_folders())
+    superseded = [*transaction.unused_folders(), *transaction.unused_inputs(), *files]
+    unreadable_lines = found.measures["unreadable"] or 0
+    return Erasure(receipts, files, lines[ARCHIVE_LINES.columns], unreadable_lines, superseded)
 
 
 def _erase(
-    transaction: Transaction, table: Table, listed: DataFrame, personal: tuple[str, str]
+    transaction: Transaction, table: Table, listed: DataFrame, personal: tuple[str, ...]
 ) -> DataFrame:
     """Rewrite the folders that hold a record to change, and count those records by their key."""
     (key,) = listed.columns
@@ -108,7 +163,7 @@ def _erased_lines(lines: DataFrame, listed: DataFrame) -> DataFrame:
         "file_name",
         F.col("line").alias("text"),
         json_integer(record["user_id"]).alias("user_id"),
-        (record.isNull() & F.col("line").rlike(r"[^ \t\r\n]")).alias("is_unreadable"),
+        (record.isNull() & ~is_blank()).alias("is_unreadable"),
     )
     marked = lookup(owned, listed.withColumn("is_listed", F.lit(True)), ["user_id"], "left")
     of_listed = marked.withColumn("line", F.when(F.col("is_listed"), F.col("text")))
@@ -119,10 +174,10 @@ def _erased_lines(lines: DataFrame, listed: DataFrame) -> DataFrame:
         lambda field: field["key"].isin(*_PERSONAL) & ~F.is_variant_null(field["value"]),
     )
     is_changed = F.coalesce(is_personal, F.lit(False))
-    erased = F.transform_values(record, lambda name, value: F.when(~name.isin(*_PERSONAL), value))
+    erased = F.when(is_changed, with_nulls(F.col("text"), _PERSONAL)).otherwise(F.col("text"))
     return parsed.select(
         "file_name",
-        F.when(is_changed, F.to_json(erased, LOSSLESS)).otherwise(F.col("text")).alias("line"),
+        erased.alias("line"),
         "user_id",
         is_changed.alias("is_changed"),
         "is_unreadable",
