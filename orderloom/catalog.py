@@ -19,6 +19,9 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 PACKAGES = ("staging", "vault", "mart", "lake", "plans", "streaming", "reports", "models")
 
+# Queries that reach another's result in another way.
+_SAME_RESULT = {"clustered_ingestion_run": "ingestion_run"}
+
 
 def queries() -> dict[str, Query]:
     """Every query by its name, package by package."""
@@ -36,4 +39,5 @@ def queries() -> dict[str, Query]:
 def statements() -> dict[str, str]:
     """The SQL of every query that has some, by the query's name."""
     files = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
-    return {file.stem: file.read_text(encoding="utf-8") for file in files}
+    found = {file.stem: file.read_text(encoding="utf-8") for file in files}
+    return found | {name: found[same] for name, same in _SAME_RESULT.items()}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import math
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 
@@ -13,12 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom import catalog
 from orderloom.functions.clock import LOOKBACK, SYNC_INTERVAL
 from orderloom.lake.extracts import Archive
+from orderloom.lake.inference import compact_inferred, profile_columns
 from orderloom.mart import upkeep
 from orderloom.mart.relational import RelationalMart
 from orderloom.mart.sync import stored_revenue
+from orderloom.operators.sizing import TARGET_FILE_BYTES
 from orderloom.plans.city_stats import publish_city_stats, refresh_city_stats
+from orderloom.plans.erasure import erase_from_locations
+from orderloom.plans.export import export_vault
 from orderloom.plans.ingestion import run_ingestion
 from orderloom.plans.queue import StagingQueue
+from orderloom.plans.store_compaction import compact_store
 from orderloom.schemas import LAKE_ORDERS, MART_ORDERS, STAGING_ORDERS, VAULT_TABLES
 from orderloom.session import build_session
 from orderloom.sources.database import Database
@@ -26,11 +32,17 @@ from orderloom.sources.files import Location, write_new
 from orderloom.sources.store import Store
 from orderloom.sources.tables import table_path
 from orderloom.staging.synthetic import DEFAULT_SEED, invent_delivery
+from orderloom.streaming.backlog import MAX_BYTES, Backlog
 from orderloom.streaming.batches import Schedule, table_stream
+from orderloom.streaming.clocks import ManualClock, wall_clock
+from orderloom.streaming.closed_runs import ALLOWED_LATENESS, ClosingArchive
 from orderloom.streaming.ingestion import Ingestion
+from orderloom.streaming.ticks import TickedIngestion
 from orderloom.vault.history import history_of_user
 from orderloom.vault.load import Versioning
-from orderloom.vault.model import Attribution, Vault
+from orderloom.vault.model import Attribution
+from orderloom.vault.relational import RelationalVault
+from orderloom.vault.stored import StoredVault
 
 Args = argparse.Namespace
 
@@ -67,7 +79,42 @@ def drain(spark: SparkSession, args: Args) -> None:
 def sync_database(spark: SparkSession, args: Args) -> None:
     """Append the vault's new orders to a database's mart_orders."""
     mart = RelationalMart(Database(spark, args.jdbc_url))
-    print(f"{mart.sync(Vault(Store(spark, args.store).snapshot().read))} orders added")
+    print(f"{mart.sync(StoredVault(Store(spark, args.store).snapshot()))} orders added")
+
+
+def load_database(spark: SparkSession, args: Args) -> None:
+    """Load a database's staging_orders into the vault in that database, in one transaction."""
+    vault = RelationalVault(Database(spark, args.jdbc_url))
+    vault.create()
+    for table, rows in vault.drain().items():
+        print(f"{table}: {rows} rows")
+
+
+def export_database(spark: SparkSession, args: Args) -> None:
+    """Extend a store's mart and write an extract from the vault in a database."""
+    vault = RelationalVault(Database(spark, args.jdbc_url))
+    written = export_vault(vault, Store(spark, args.store), _archive(args), args.run_at)
+    for table, rows in written.items():
+        print(f"{table}: {rows.count if rows else 0} rows")
+
+
+def catch_up(spark: SparkSession, args: Args) -> None:
+    """Load a backlog of staged files into the vault, in batches of bounded size."""
+    limits = args.max_rows, args.max_files, args.max_bytes
+    job = Backlog(args.staging, Store(spark, args.store), args.checkpoint, *limits, args.versioning)
+    print("caught up" if job.drain(args.max_batches) else "files are still waiting")
+
+
+def tick(spark: SparkSession, args: Args) -> None:
+    """Run the cycle on every tick, so that one without orders writes its extract too."""
+    job = TickedIngestion(Store(spark, args.store), _archive(args), args.interval, args.versioning)
+    _run_on_clock(spark, job, args)
+
+
+def close_runs(spark: SparkSession, args: Args) -> None:
+    """Archive staged orders by their own times, each run as it closes, and report late ones."""
+    job = ClosingArchive(Store(spark, args.store), args.interval, args.lookback, args.lateness)
+    _run_on_clock(spark, job, args)
 
 
 def stream(spark: SparkSession, args: Args) -> None:
@@ -90,14 +137,38 @@ def city_stats(spark: SparkSession, args: Args) -> None:
     print(f"{report.rows_written} rows compacted, {report.bad_lines} lines set aside")
 
 
+def infer_lake(spark: SparkSession, args: Args) -> None:
+    """Compact the archive with whatever fields it has, and show the table's columns."""
+    report = compact_inferred(spark, args.archive, args.lake)
+    print(f"{report.rows_written} rows compacted, {report.bad_lines} lines set aside")
+    profile_columns(spark, args.lake).show(100)
+
+
+def compact(spark: SparkSession, args: Args) -> None:
+    """Rewrite the vault and the mart of a store or a data folder in few, clustered files."""
+    for table, files in compact_store(spark, args.source, args.target, args.file_bytes).items():
+        print(f"{table}: {files.before} files before, {files.after} after")
+
+
+def erase(spark: SparkSession, args: Args) -> None:
+    """Erase the users in a Parquet list of user_id, and list the files that must now be deleted."""
+    users = spark.read.parquet(args.users)
+    erasure = erase_from_locations(users, args.store, args.archive, args.rewritten_archive)
+    _deliver(erasure.receipts, args)
+    print(f"{erasure.unreadable_lines} unreadable lines", *erasure.superseded, sep="\n")
+
+
 def revenue(spark: SparkSession, args: Args) -> None:
     """Print the all-time revenue."""
     print(f"${stored_revenue(Store(spark, args.store).snapshot()):,.2f}")
 
 
 def history(spark: SparkSession, args: Args) -> None:
-    """Show or save one user's purchase history."""
-    vault = Vault(Store(spark, args.store).snapshot().read)
+    """Show or save one user's purchase history, from a store or from a JDBC URL."""
+    if args.store.startswith("jdbc:"):
+        vault = RelationalVault(Database(spark, args.store))
+    else:
+        vault = StoredVault(Store(spark, args.store).snapshot())
     _deliver(history_of_user(vault, args.user_id, args.attribution), args)
 
 
@@ -147,10 +218,36 @@ def build_parser() -> argparse.ArgumentParser:
     command(sync_database, "store", "jdbc_url")
     streaming = command(stream, "staging", "store", "archive", "checkpoint")
     streaming.add_argument("--live", action="store_true", help="stamp the rows and keep running")
-    streaming.add_argument("--interval", type=_seconds, default=SYNC_INTERVAL, metavar="SECONDS")
-    for cycle in (ingesting, draining, streaming):
-        cycle.add_argument("--lookback", type=_seconds, default=LOOKBACK, metavar="SECONDS")
-        cycle.add_argument("--versioning", choices=list(Versioning), default=Versioning.ALL)
+    command(load_database, "jdbc_url")
+    exporting = command(export_database, "jdbc_url", "store", "archive")
+    exporting.add_argument("--run-at", type=_time, help="by default the newest order's time")
+
+    catching_up = command(catch_up, "staging", "store", "checkpoint")
+    catching_up.add_argument("--max-rows", type=int, default=10_000_000, help="of one batch")
+    catching_up.add_argument("--max-batches", type=int, default=math.inf, help="then stop")
+    admitted = catching_up.add_mutually_exclusive_group()
+    admitted.add_argument("--max-files", type=int, help="to read at a time")
+    admitted.add_argument("--max-bytes", type=int, default=MAX_BYTES, help="to read at a time")
+
+    ticking = command(tick, "staging", "store", "archive", "checkpoint")
+    closing = command(close_runs, "staging", "store", "checkpoint")
+    closing.add_argument("--lateness", type=_seconds, default=ALLOWED_LATENESS, metavar="SECONDS")
+    for clocked in (ticking, closing):
+        clocked.add_argument(
+            "--until", type=_time, help="run up to this time and stop; needs its own checkpoint"
+        )
+    for timed in (streaming, ticking, closing):
+        timed.add_argument("--interval", type=_seconds, default=SYNC_INTERVAL, metavar="SECONDS")
+    cycles = ingesting, draining, streaming, ticking
+    for archiving in (*cycles, exporting, closing):
+        archiving.add_argument("--lookback", type=_seconds, default=LOOKBACK, metavar="SECONDS")
+    for loading in (*cycles, catching_up):
+        loading.add_argument("--versioning", choices=list(Versioning), default=Versioning.ALL)
+
+    command(infer_lake, "archive", "lake")
+    compacting = command(compact, "source", "target")
+    compacting.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
+    erasing = command(erase, "users", "store", "archive", "rewritten_archive")
 
     refreshing = command(city_stats, "archive", "lake", "results")
     refreshing.add_argument("--database", metavar="JDBC_URL", help="also refill city_stats there")
@@ -159,7 +256,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     looking_up = command(history, "store")
     looking_up.add_argument("user_id", type=int)
-    for paired in (ingesting, draining, streaming, looking_up):
+    for paired in (*cycles, exporting, looking_up):
         paired.add_argument("--attribution", choices=list(Attribution), default=Attribution.ALL)
 
     querying, queries = command(query), catalog.queries()
@@ -169,7 +266,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     querying.add_argument("name", choices=list(queries), metavar="name")
     querying.add_argument("data_dir")
-    for reading in (looking_up, querying):
+    for reading in (looking_up, erasing, querying):
         reading.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser
 
@@ -185,6 +282,23 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
+def _run_on_clock(spark: SparkSession, job: TickedIngestion | ClosingArchive, args: Args) -> None:
+    staged = table_stream(spark, args.staging, STAGING_ORDERS)
+    if args.until:
+        clock = ManualClock(spark, f"{args.checkpoint}/clock")
+        clock.advance(args.until)
+        query = job.start(staged, clock.readings(), Schedule(args.checkpoint))
+    else:
+        # The clock is read several times an interval, so that a tick is noticed soon.
+        query = job.start(staged, wall_clock(spark), Schedule(args.checkpoint, args.interval / 8))
+    query.awaitTermination()
+
+
 def _archive(args: Args) -> Archive:
     return Archive(args.archive, args.lookback, args.attribution)
 

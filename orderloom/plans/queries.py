@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.concurrency import side_by_side
 from orderloom.lake.extracts import Archive
 from orderloom.lake.lines import restore_files
+from orderloom.operators.sizing import MIN_FILE_BYTES, file_count, input_bytes
 from orderloom.plans.city_stats import refresh_city_stats
 from orderloom.plans.erasure import erase_users
+from orderloom.plans.export import export_vault, exported_rows
 from orderloom.plans.ingestion import archive_last_load, run_ingestion
+from orderloom.plans.store_compaction import TABLES, compact_store, inventory
 from orderloom.schemas import (
     ARCHIVE_LINES,
     CITY_STATS,
@@ -19,12 +25,16 @@ from orderloom.schemas import (
     SAT_USERS,
     STAGING_ORDERS,
     VAULT_TABLES,
+    Table,
 )
 from orderloom.sources.scratch import new_folder, scratch_scope
-from orderloom.sources.store import working_store
+from orderloom.sources.store import Store, working_store
 from orderloom.sources.tables import read_table, table_path
 from orderloom.staging.deliveries import stored_deliveries
 from orderloom.vault.load import load_vault
+from orderloom.vault.relational import working_vault
+
+SMALL_FILES = 64
 
 
 def ingestion_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +44,35 @@ def ingestion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_ingestion(spark, table_path(data_dir, STAGING_ORDERS), store, archive)
 
 
+def clustered_ingestion_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same cycle on a vault and mart that were first put in buckets and date partitions."""
+    store, archive = working_store(spark), Archive(new_folder(spark, "archive"))
+    compact_store(spark, data_dir, store.root.path)
+    return run_ingestion(spark, table_path(data_dir, STAGING_ORDERS), store, archive)
+
+
+def database_vault_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extend the mart and write an extract from a vault in a database; return the new rows."""
+    store = working_store(spark, data_dir, MART_ORDERS)
+    with working_vault(spark, data_dir) as vault:
+        written = export_vault(vault, store, Archive(new_folder(spark, "archive")))
+    return exported_rows(spark, written)
+
+
+def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the vault and the mart from many small files, and list what each day then holds."""
+    source, target = new_folder(spark, "small-files"), new_folder(spark, "store")
+
+    def scatter(table: Table) -> None:
+        rows = read_table(spark, data_dir, table)
+        files = max(file_count(spark, input_bytes(rows), MIN_FILE_BYTES), SMALL_FILES)
+        rows.repartition(files).write.parquet(table_path(source, table))
+
+    side_by_side(spark, *[partial(scatter, table) for table in TABLES])
+    compact_store(spark, source, target)
+    return inventory(Store(spark, target).snapshot())
+
+
 def city_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the average check per city from the archive, and return the published table."""
     archive = restore_files(read_table(spark, data_dir, ARCHIVE_LINES))

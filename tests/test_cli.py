@@ -7,8 +7,9 @@ import pytest
 from orderloom.cli import main
 from orderloom.schemas import CITY_STATS, MART_ORDERS, STAGING_ORDERS
 from orderloom.sources.store import Store
+from orderloom.streaming.closed_runs import ClosingArchive
 from tests.support import assert_same_rows, frame, records
-from tests.test_ingestion import ORDERS
+from tests.test_ingestion import ORDERS, stage
 
 
 @pytest.fixture
@@ -59,3 +60,30 @@ def test_upkeep_of_an_adopted_store(run, odd_data, tmp_path):
 
 def test_a_ready_made_query(run, odd_data):
     assert "revenue_text" in run("query", "total_revenue", odd_data)
+
+
+def test_from_a_database_queue_through_a_database_vault(spark, run, database, tmp_path):
+    database.append(STAGING_ORDERS, frame(spark, STAGING_ORDERS, ORDERS))
+    assert "link_orders: 5 rows" in run("load-database", database.url)
+    exported = run("export-database", database.url, tmp_path / "store", tmp_path / "raw")
+    assert exported == "mart_orders: 5 rows\narchive: 13 rows\n"
+    assert run("history", database.url, 2).count("Zurich") == 4
+    assert "13 rows compacted" in run("infer-lake", tmp_path / "raw", tmp_path / "lake")
+
+
+def test_from_a_backlog_to_a_compacted_store_and_an_erasure(spark, run, tmp_path):
+    staging, store = stage(tmp_path / "in", "all", ORDERS), tmp_path / "store"
+    catch_up = "catch-up", staging, store, tmp_path / "saved", "--max-rows", 4
+    assert run(*catch_up, "--max-batches", 1) == "files are still waiting\n"
+    assert run(*catch_up) == "caught up\n"
+    assert "sat_users: 2 files before" in run("compact", store, store)
+    listed = stage(tmp_path / "listed", "first", ORDERS[:1])
+    assert f"{store}/sat_users/" in run("erase", listed, store, tmp_path / "raw", tmp_path / "new")
+
+
+def test_the_clocked_streams_run_up_to_a_given_time(spark, run, tmp_path):
+    staging, store = stage(tmp_path / "in", "all", ORDERS[:3]), tmp_path / "store"
+    run("tick", staging, store, tmp_path / "raw", tmp_path / "ticks", "--until", "2024-01-02")
+    assert len(list(tmp_path.glob("raw/20*/backup_*"))) == 2
+    run("close-runs", staging, store, tmp_path / "runs", "--until", "2024-01-02 00:10")
+    assert ClosingArchive(Store(spark, str(store))).lines().count() == 6
