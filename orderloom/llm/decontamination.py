@@ -14,8 +14,6 @@ documents are only scanned. With more, each block's hits are stored and joined b
 from __future__ import annotations
 
 import math
-import re
-import string
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -29,31 +27,21 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.rows import ROW, boxed, column, unboxed, utf8
 from orderloom.llm.tasks import per_value, ragged_range
+from orderloom.llm.words import shingles_of, words_of
 from orderloom.operators.skew import lookup
 from orderloom.sources.scratch import materialize
 
 _MATCHES = "array<struct<item_id: long, containment: double>>"
-_ASCII_MARKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-# The punctuation and spaces of Latin-1, the General Punctuation block, and those of CJK.
-_OTHER_MARKS = re.compile(r"[\u00a0¡«·»¿\u2000-\u206f\u3000-\u3003]")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def words_of(text: bytes) -> list[bytes]:
-    """A text's words, without regard to case, punctuation or spacing."""
-    if not text.isascii():
-        text = _OTHER_MARKS.sub(" ", text.decode(errors="replace").lower()).encode()
-    return text.lower().translate(_ASCII_MARKS).split()
+def _word_hashes(words: Sequence[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def shingles_of(words: Sequence[bytes], width: int) -> Iterable[tuple[bytes, ...]]:
-    return zip(*(words[i:] for i in range(width)))
-
-
-def _shingle_hashes(words: Sequence[bytes], width: int) -> np.ndarray:
+def _shingle_hashes(each: np.ndarray, width: int) -> np.ndarray:
     """The hash of the shingle at each position: the permutation that MinHash orders them by."""
-    each = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    count = max(len(words) - width + 1, 0)
+    count = max(len(each) - width + 1, 0)
     hashes = each[:count]
     for i in range(1, width):
         hashes = hashes * _MULTIPLIER + each[i : i + count]
@@ -92,15 +80,15 @@ class ContainmentIndex:
     """One block of benchmark items, searchable by the text of a document."""
 
     def __init__(self, items: Iterable[tuple[int, bytes]], width: int, threshold: float):
-        self.width, self.threshold = width, threshold
+        self.threshold = threshold
         self.items: list[tuple[int, bytes]] = []
-        by_size = defaultdict(list)
+        by_size = defaultdict(lambda: defaultdict(list))
         for item_id, text in items:
-            hashes = np.unique(_shingle_hashes(words_of(text), width))
-            if len(hashes):
-                by_size[len(hashes).bit_length()].append((len(self.items), hashes))
+            if own_width := min(width, len(words := words_of(text))):
+                hashes = np.unique(_shingle_hashes(_word_hashes(words), own_width))
+                by_size[own_width][len(hashes).bit_length()].append((len(self.items), hashes))
                 self.items.append((item_id, text))
-        self.partitions = [self._partition(members) for members in by_size.values()]
+        self.partitions = {w: list(map(self._partition, s.values())) for w, s in by_size.items()}
 
     def _partition(self, members: list[tuple[int, np.ndarray]]) -> _Partition:
         sizes = [len(hashes) for _, hashes in members]
@@ -113,12 +101,16 @@ class ContainmentIndex:
     def search(self, text: bytes) -> list[tuple[int, float]]:
         """The items that the text contains, each with the exact share of its shingles."""
         words = words_of(text)
-        ascending = np.sort(_shingle_hashes(words, self.width))
-        candidates = {i for part in self.partitions for i in part.candidates(ascending).tolist()}
+        each = _word_hashes(words)
+        return [match for width in self.partitions for match in self._search_at(width, words, each)]
+
+    def _search_at(self, width: int, words: list[bytes], each: np.ndarray) -> list[tuple]:
+        ascending, partitions = np.sort(_shingle_hashes(each, width)), self.partitions[width]
+        candidates = {i for part in partitions for i in part.candidates(ascending).tolist()}
         if not candidates:
             return []
-        wanted = {i: set(shingles_of(words_of(self.items[i][1]), self.width)) for i in candidates}
-        present = set().union(*wanted.values()).intersection(shingles_of(words, self.width))
+        wanted = {i: set(shingles_of(words_of(self.items[i][1]), width)) for i in candidates}
+        present = set().union(*wanted.values()).intersection(shingles_of(words, width))
         return [
             (self.items[i][0], shared / len(shingles))
             for i, shingles in wanted.items()
@@ -137,8 +129,9 @@ def with_benchmark_matches(
     """Add ``matches``: the ``(item_id, containment)`` of each item that a document contains.
 
     ``benchmark`` has the columns ``item_id`` and ``text``. Containment is the share of an item's
-    distinct word shingles that occur in the document; it must reach ``threshold``. A null, empty or
-    shorter text than one shingle, item or document, matches nothing. A repeated item is listed
+    distinct word shingles that occur in the document; it must reach ``threshold``. An item with
+    fewer words than a shingle is one shingle, and must occur whole. In scripts without spaces each
+    character is a word. A null or empty item or document matches nothing. A repeated item is listed
     once. ``block_bytes`` is about how much benchmark text an executor has to hold.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:

@@ -2,27 +2,32 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from functools import cache
 
 import pytest
+import regex
 from pyspark import Broadcast, SparkContext
 
-from orderloom.llm.decontamination import (
-    drop_contaminated,
-    shingles_of,
-    with_benchmark_matches,
-    words_of,
-)
+from orderloom.llm import queries
+from orderloom.llm.decontamination import drop_contaminated, with_benchmark_matches
 from tests.llm.support import bag, documents, odd_documents, prose, table, with_clashing_columns
+from tests.support import given_data, table_rows
 
 BENCHMARK = "item_id long, text string"
 
 
-def matches_by_brute_force(text, items):
-    def shingles(text):
-        return set(shingles_of(words_of((text or "").encode()), 5))
+@cache
+def plain_shingles(text, width):
+    words = regex.findall(r"\p{Han}|[^\p{Han}\s[:punct:]$+<=>^`|~]+", (text or "").lower())
+    return len(words), {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
+
 
-    held = shingles(text)
-    shares = {i: len(own & held) / len(own) for i, item in items if (own := shingles(item))}
+def matches_by_brute_force(text, items):
+    shares = {}
+    for item_id, item in items:
+        if width := min(plain_shingles(item, 1)[0], 5):
+            (_, own), (_, held) = plain_shingles(item, width), plain_shingles(text, width)
+            shares[item_id] = len(own & held) / len(own)
     return tuple(sorted((i, share) for i, share in shares.items() if share >= 0.8))
 
 
@@ -37,11 +42,16 @@ def test_matches_equal_brute_force_at_all_sizes(spark, block_bytes):
         around = prose(doc, chance.choice([0, 10, 500, 5_000]))
         rows.append((doc, f"{around} {passage} {around[:90]}"))
     items += [items[3], (50, items[3][1]), (51, None), (52, ""), (53, "one")]
+    unspaced = "".join(chr(0x4E00 + 37 * i) for i in range(30))
+    items += [(54, "Name the saltiest sea"), (55, unspaced), (56, unspaced[-3:])]
+    rows += [(200, "So name the saltiest sea."), (201, "name the saltiest lake, sea")]
+    rows += [(202, f"文本{unspaced}。文本"), (203, unspaced[:27]), (204, unspaced[15:])]
 
     docs = with_clashing_columns(documents(spark, rows))
     found = with_benchmark_matches(docs, table(spark, BENCHMARK, items), block_bytes=block_bytes)
     got = Counter((r.doc_id, tuple(map(tuple, r.matches))) for r in found.collect())
     assert got == Counter((doc, matches_by_brute_force(text, items)) for doc, text in rows)
+    assert {(200, ((54, 1.0),)), (201, ()), (202, ((55, 1.0), (56, 1.0)))} <= got.keys()
     assert 50 < sum(bool(matches) for _, matches in got) < 150
 
 
@@ -66,3 +76,14 @@ def test_case_punctuation_and_spacing_hide_nothing(spark):
     assert clean.columns == docs.columns
     assert bag(clean, "doc_id", "matches") == Counter([(2, "mine"), (3, "mine")])
     assert drop_contaminated(docs, table(spark, BENCHMARK, [])).count() == 3
+
+
+def test_the_leaks_of_given_documents(spark):
+    folder, expected = given_data("sf0.01"), Counter()
+    items = [(row["item_id"], row["text"]) for row in table_rows(folder, "benchmark")]
+    for row in table_rows(folder, "documents"):
+        found = dict(matches_by_brute_force(row["text"], items))
+        most, ids = max(found.values(), default=None), ",".join(map(str, found))
+        expected[row["doc_id"], bool(found), len(found), most, ids] += 1
+    assert bag(queries.benchmark_contamination(spark, folder)) == expected
+    assert any(row[1] for row in expected)
