@@ -2,7 +2,8 @@
 
 Addresses that redirect to each other, or name each other as canonical, are aliases of one page.
 They form connected components, and a block on any member reaches the members that no rule speaks
-for. An explicit allow takes precedence over such an inherited block.
+for. An explicit allow takes precedence over such an inherited block, but only for its own address:
+any page can name an allowed one as canonical, and must not free itself or others by that.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from orderloom.llm.rows import boxed, column, unboxed
 from orderloom.operators.components import connected_components
 from orderloom.operators.skew import lookup
+from orderloom.sources.files import Written
 from orderloom.sources.literals import literal_rows
 from orderloom.sources.scratch import materialize
 
@@ -28,8 +30,6 @@ _REFRESH = r"""(?i)<meta\s(?=[^<>]*\bhttp-equiv\s*=\s*["']?refresh\b)([^<>]*)>""
 _HREF = r"""(?i)(?:^|\s)href\s*=\s*["']?\s*([^"'\s]+)"""
 _REFRESH_URL = r"""(?i)[;,]\s*url\s*=\s*["']?\s*([^"'\s]+)"""
 _NOT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)"
-# A domain name has at most this many labels, so no rule's host has more.
-_MAX_LABELS = 127
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -77,8 +77,8 @@ def judge_urls(
 
     ``rules`` has ``verdict``, ``host`` and ``path``. A rule fits its host and subdomains, if the
     page's path starts with the rule's. The longest fitting rule decides, and of equally long ones
-    an allow. A page without a rule is blocked if one of its aliases is and none is explicitly
-    allowed; ``blocked_as`` then names that alias. All other pages are allowed.
+    an allow. A page without a rule is blocked if one of its aliases is; ``blocked_as`` then names
+    the least such alias. All other pages are allowed.
 
     ``aliases`` has the URLs ``source`` and ``target``, which need not be pages' own; cycles are
     fine. Scheme and fragment don't tell addresses apart. A null URL, or one without ``://``, has an
@@ -90,14 +90,8 @@ def judge_urls(
     members = roots.union(roots.select("root", "root").distinct())
     members = materialize(_with_rule(members, F.concat(F.lit("://"), "node"), rules)).rows
     verdict = F.col("best.verdict")
-    blockers = (
-        members.groupBy("root")
-        .agg(
-            F.min(F.when(verdict == BLOCK, F.col("node"))).alias("blocked_as"),
-            F.count_if(verdict == ALLOW).alias("allowed"),
-        )
-        .where("blocked_as IS NOT NULL AND allowed = 0")
-    )
+    blocked = members.where(verdict == BLOCK)
+    blockers = blocked.groupBy("root").agg(F.min("node").alias("blocked_as"))
     inheriting = lookup(members.where(verdict.isNull()), materialize(blockers).rows, ["root"])
     inherited = materialize(inheriting.select("node", "blocked_as")).rows
 
@@ -152,7 +146,8 @@ def _without_dot_steps(local: Column) -> Column:
     return F.concat(F.aggregate(F.split(path, "/"), F.lit(""), walk), query)
 
 
-def _normalized(rules: DataFrame) -> DataFrame:
+def _normalized(rules: DataFrame) -> Written:
+    """Each ``domain`` and ``prefix`` with its rule, and the most labels and characters of any."""
     host = F.translate(column("host"), _UPPER, _LOWER)
     path = F.coalesce(column("path"), F.lit(""))
     known = rules.where((host != "") & column("verdict").isin(ALLOW, BLOCK))
@@ -161,22 +156,35 @@ def _normalized(rules: DataFrame) -> DataFrame:
         F.length(F.concat(host, path)).alias("length"),
         (column("verdict") == ALLOW).alias("allows"),
         F.concat(host, path).alias("rule"),
-        path.alias("prefix"),
         column("verdict").alias("verdict"),
     )
-    return materialize(known.select(host.alias("domain"), rule.alias("rule")).distinct()).rows
+    best = known.groupBy(host.alias("domain"), path.alias("prefix")).agg(F.max(rule).alias("rule"))
+    return materialize(best, labels=F.max(_labels("domain")), longest=F.max(F.length("prefix")))
 
 
-def _with_rule(rows: DataFrame, url: Column, rules: DataFrame) -> DataFrame:
-    """Add ``host``, ``path`` and the ``best`` rule. Rules are looked up once per distinct host."""
-    parsed = rows.withColumns({"host": host_of(url), "path": path_of(url)})
-    depths = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(_MAX_LABELS)))
+def _with_rule(rows: DataFrame, url: Column, rules: Written) -> DataFrame:
+    """Add ``host``, ``path`` and the ``best`` rule.
+
+    Rules are looked up once for each distinct host and start of a path, by equality with each of
+    the host's domains and with the path cut to each length that the domain's rules have.
+    """
+    most_labels, longest = (rules.measures[name] or 1 for name in ("labels", "longest"))
+    parts = {"host": host_of(url), "path": path_of(url), "stem": path_of(url).substr(1, longest)}
+    parsed, place = rows.withColumns(parts), ["host", "stem"]
+    depths = F.sequence(F.lit(1), F.least(_labels("host"), F.lit(most_labels)))
     domains = F.transform(
         depths, lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n)
     )
-    hosts = parsed.select("host").distinct().withColumn("domain", F.explode(domains))
-    matched = lookup(hosts, rules, ["domain"])
-    by_host = matched.groupBy("host").agg(F.collect_list("rule").alias("rules"))
-    fitting = F.filter("rules", lambda rule: F.col("path").startswith(rule["prefix"]))
-    found = lookup(parsed, materialize(by_host).rows, ["host"], "left")
-    return found.withColumn("best", F.array_max(fitting)).drop("rules")
+    places = parsed.select(place).distinct().withColumn("domain", F.explode(domains))
+    lengths = rules.rows.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    prefixes = F.transform("lengths", lambda length: F.col("stem").substr(F.lit(1), length))
+    tried = lookup(places, lengths, ["domain"]).select(
+        *place, "domain", F.explode(F.array_distinct(prefixes)).alias("prefix")
+    )
+    fitting = lookup(tried, rules.rows, ["domain", "prefix"])
+    best = materialize(fitting.groupBy(place).agg(F.max("rule").alias("best")))
+    return lookup(parsed, best.rows, place, "left").drop("stem")
+
+
+def _labels(host: str) -> Column:
+    return F.size(F.split(host, r"\."))

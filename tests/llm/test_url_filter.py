@@ -1,17 +1,64 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
-from urllib.parse import urljoin
+from urllib.parse import urljoin, urlsplit
 
 import pytest
 
-from orderloom.llm.queries import URL_RULES
+from orderloom.llm.queries import URL_RULES, url_verdicts
 from orderloom.llm.url_filter import declared_aliases, judge_urls, rule_table
-from tests.llm.support import bag, table, with_clashing_columns
+from tests.llm.support import bag, least_reachable, table, with_clashing_columns
+from tests.support import given_data, table_rows
 
 ALIASES = "source string, target string"
 
 
+def verdicts_by_brute_force(urls, rules, links):
+    """For each URL its host, path, rule, verdict and blocking alias. Links join row numbers."""
+    places, own = [(part.netloc.lower(), part.path) for part in map(urlsplit, urls)], []
+    for host, path in places:
+        fitting = [
+            (len(domain + prefix), verdict == "allow", domain + prefix, verdict)
+            for verdict, domain, prefix in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        own.append(max(fitting, default=(0, 0, None, None))[2:])
+    groups, results = least_reachable(range(len(urls)), links), []
+    blocked = [(g, "".join(p)) for g, p, (_, verdict) in zip(groups, places, own) if verdict == "block"]
+    for group, place, (rule, verdict) in zip(groups, places, own):
+        alias = None if rule else min((name for g, name in blocked if g == group), default=None)
+        results.append((*place, rule, verdict or ("block" if alias else "allow"), alias))
+    return results
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_random_rules_and_graphs_equal_brute_force(spark, seed):
+    chance = random.Random(seed)
+
+    def place(least: int) -> tuple[str, str]:
+        host = ".".join(chance.choices(["a", "b", "ab"], k=chance.randint(least, 3)))
+        return host, "/" + "".join(chance.choices("xy/", k=chance.randint(0, 3)))
+
+    deep = "a." * 200 + "b"
+    rules = [(chance.choice(["allow", "block"]), *place(1)) for _ in range(14)]
+    rules.append(("block", deep, ""))
+    urls = sorted({"http://" + "".join(place(2)) for _ in range(300)} | {f"http://x.{deep}/"})
+    links = [chance.sample(range(len(urls)), 2) for _ in range(90)]
+    aliases = table(spark, ALIASES, [(urls[a], urls[b]) for a, b in links])
+    judged = judge_urls(table(spark, "url string", zip(urls)), rule_table(spark, rules), aliases)
+    expected = verdicts_by_brute_force(urls, rules, links)
+    assert bag(judged.drop("url")) == Counter(expected)
+    assert any(row[-1] for row in expected)
+
+
+def test_the_verdicts_on_given_pages(spark):
+    pages = table_rows(given_data("sf0.01"), "pages")
+    verdicts = verdicts_by_brute_force([page["url"] for page in pages], URL_RULES, [])
+    expected = [(page["page_id"], *verdict) for page, verdict in zip(pages, verdicts)]
+    assert bag(url_verdicts(spark, given_data("sf0.01"))) == Counter(expected)
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_the_longest_fitting_rule_decides(spark):
     expected = [
@@ -37,7 +84,7 @@ def test_the_longest_fitting_rule_decides(spark):
     assert bag(judged, "node", "best") == {("mine", "mine"): len(expected)}
 
 
-def test_blocks_reach_aliases_unless_one_is_explicitly_allowed(spark):
+def test_blocks_reach_aliases_but_for_those_explicitly_allowed(spark):
     chain = [f"http://hop.test/{i}" for i in range(12)]
     aliases = [
         *zip(chain, [*chain[1:], "https://bad.net/x"]),
@@ -52,7 +99,8 @@ def test_blocks_reach_aliases_unless_one_is_explicitly_allowed(spark):
         *[(url, "block", "bad.net/x") for url in (*chain, "https://HOP.test/3#top")],
         ("http://bad.net/y", "block", None),
         ("http://example.net/en/y", "allow", None),
-        *[(f"http://{name}.test/", "allow", None) for name in ("mirror", "a", "alone")],
+        *[(f"http://{name}.test/", "allow", None) for name in ("a", "alone")],
+        ("http://mirror.test/", "block", "bad.net/y"),
         (None, "allow", None),
     ]
     pages = table(spark, "url string", [row[:1] for row in expected])
