@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 ID = np.dtype("<u4")
 
 _ENCODED_AT_ONCE = 256
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_BYTES = 40 * 2**20
 _NOTHING = pa.scalar(b"", pa.large_binary())
 _MARKS = ".,;:!?#$%&*"
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
@@ -96,6 +96,8 @@ class _Memo:
         numbered = pc.dictionary_encode(pa.concat_arrays([self._known, strings]))
         ids = pa.concat_arrays([self._ids, self._encode(numbered.dictionary[known:])])
         # Those that came first are mostly the frequent ones, so they are the ones to keep.
-        kept = len(ids) if len(ids) <= _REMEMBERED_WORDS else _REMEMBERED_WORDS * 3 // 4
-        self._known, self._ids = numbered.dictionary[:kept], ids[:kept]
+        self._known, self._ids = numbered.dictionary, ids
+        while self._known.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            kept = len(self._ids) * 3 // 4
+            self._known, self._ids = self._known[:kept], self._ids[:kept]
         return ids.take(numbered.indices[known:])

@@ -26,6 +26,7 @@ _WORD_START, _INSIDE_WORD, _NOWHERE = 0, 1, -1
 _SENTENCEPIECE_SPACE = "▁"
 _WORD = re.compile(r"\w+|[^\w\s]")
 _REMEMBERED_WORDS = 2**18
+_REMEMBERED_BYTES_EACH = 64
 
 
 def read_vocabulary(path: str) -> list[str]:
@@ -113,7 +114,7 @@ def with_token_counts(
     counts_type = "struct<n_words: long, n_tokens: long, n_unknown: long>"
 
     def count(text: bytes) -> tuple[int, int, int]:
-        chunks = map(_chunk_counter(automaton.value), text.split())
+        chunks = map(_chunk_counts(automaton.value).__getitem__, text.split())
         return tuple(map(sum, zip((0, 0, 0), *chunks)))
 
     counts = per_value(docs.sparkSession, utf8(text_column), counts_type, count)
@@ -121,14 +122,24 @@ def with_token_counts(
     return unboxed(counted, **{n: F.col("counts")[n] for n in ("n_words", "n_tokens", "n_unknown")})
 
 
-@lru_cache(maxsize=1)
-def _chunk_counter(automaton: WordPieceAutomaton):
-    """Counts for the text between two spaces. A worker remembers those of recent chunks."""
+class _ChunkCounts(dict):
+    """Counts for the text between two spaces. Those of a bounded number of short ones are kept."""
+
+    def __init__(self, automaton: WordPieceAutomaton):
+        self._count = automaton.count
 
-    @lru_cache(maxsize=_REMEMBERED_WORDS)
-    def count(chunk: bytes) -> tuple[int, int, int]:
-        pieces = [automaton.count(word) for word in _WORD.findall(chunk.decode(errors="replace"))]
+    def __missing__(self, chunk: bytes) -> tuple[int, int, int]:
+        pieces = [self._count(word) for word in _WORD.findall(chunk.decode(errors="replace"))]
         unknown = pieces.count(None)
-        return len(pieces), sum(filter(None, pieces)) + unknown, unknown
+        counts = len(pieces), sum(filter(None, pieces)) + unknown, unknown
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        if len(chunk) <= _REMEMBERED_BYTES_EACH:
+            self[chunk] = counts
+        return counts
 
-    return count
+
+@lru_cache(maxsize=1)
+def _chunk_counts(automaton: WordPieceAutomaton) -> _ChunkCounts:
+    """A worker keeps its counts from task to task."""
+    return _ChunkCounts(automaton)

@@ -1,16 +1,19 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers.models import WordPiece
 
-from orderloom.llm.queries import COUNTING_VOCABULARY
+from orderloom.llm import wordpiece
+from orderloom.llm.queries import COUNTING_VOCABULARY, word_piece_counts
 from orderloom.llm.tokenization import tokenizer_file
 from orderloom.llm.wordpiece import WordPieceAutomaton, read_vocabulary, with_token_counts
 from tests.llm.support import bag, documents, odd_documents, with_clashing_columns
+from tests.support import given_data, table_rows
 
 PIECES = st.builds(str.__add__, st.sampled_from(["", "##"]), st.text("abc", min_size=1, max_size=4))
 
@@ -47,6 +50,25 @@ def test_counts_equal_those_of_a_word_piece_tokenizer(spark):
     assert bag(counted, "doc_id", "n_words", "n_tokens", "n_unknown", "counts") == expected
 
 
+def test_the_counts_of_given_documents(spark):
+    folder, expected = given_data("sf0.001"), Counter()
+    vocabulary = set(read_vocabulary(tokenizer_file(COUNTING_VOCABULARY)))
+    for row in table_rows(folder, "documents"):
+        words = re.findall(r"\w+|[^\w\s]", row["text"])
+        counts = [longest_match_count(word, vocabulary) for word in words]
+        expected[row["doc_id"], len(words), sum(n or 1 for n in counts), counts.count(None)] += 1
+    assert bag(word_piece_counts(spark, folder)) == expected
+
+
+def test_texts_without_spaces_are_not_remembered():
+    counts = wordpiece._ChunkCounts(WordPieceAutomaton(["a"]))
+    tracemalloc.start()
+    assert {counts[b"%d" % number + b"x" * 100_000] for number in range(100)} == {(1, 1, 1)}
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 100_000
+
+
 def test_a_vocabulary_file_has_one_piece_on_each_line(tmp_path):
     (tmp_path / "vocab.txt").write_text("un\n##do\n")
     assert WordPieceAutomaton(read_vocabulary(str(tmp_path / "vocab.txt"))).count("undodo") == 3
