@@ -5,9 +5,10 @@ See Lafferty et al., "Conditional Random Fields" (2001).
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 
@@ -22,6 +23,14 @@ class ChainModel:
     weights: dict[str, float]
     transitions: list[list[float]]
 
+    def to_json(self) -> str:
+        """The model as text, to train once and extract many times."""
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> ChainModel:
+        return cls(**json.loads(text))
+
     def score(self, features: Iterable[str]) -> float:
         return sum(filter(None, map(self.weights.get, features)))
 

@@ -1,23 +1,32 @@
-"""A page as a sequence of leaf blocks: the runs of text between block-level tags."""
+"""A page as a sequence of leaf blocks: the runs of text between block-level tags.
+
+An inline element is part of its run, unless it is named like furniture. Then it becomes a block of
+its own, so that the model can drop it, and remembers how it was joined to its neighbours.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
 
-from orderloom.llm.page_parts import ARTICLE, suggested_part
+from orderloom.llm.page_parts import ARTICLE, Hints, hints_of
 
 # In a labelled page, the nearest ancestor with this attribute says whether a block is main text.
 LABEL_ATTRIBUTE = "data-main-text"
 
 # Kinds of elements, by the HTML standard.
-_INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp "
-    "small span strike strong sub sup time tt u var".split()
+_BLOCK_LEVEL = frozenset(
+    "address article aside blockquote body button caption center dd details dialog dir div dl dt "
+    "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup html label legend "
+    "li main menu nav ol option p pre search section summary table tbody td tfoot th thead tr "
+    "ul".split()
 )
+# A misplaced end tag of one of these closes no block-level element.
+_FORMATTING = frozenset("a b big code em font i nobr s small span strike strong tt u".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NOT_SHOWN = frozenset(
     "audio canvas datalist iframe noscript object script select style svg template textarea title "
@@ -33,27 +42,38 @@ _ENDS = {
     "tr": ("td", "th", "tr"),
     "option": ("option",),
 }
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_CACHED_NAME_CHARS = 256
 _CUT_OFF_MARKUP = re.compile("<[a-zA-Z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An open block-level element. ``marks`` are its own and its ancestors' tags and name words."""
+    """An element that holds blocks.
+
+    ``marks`` are the tags and kinds of parts of it and its ancestors, of which only a few dozen
+    exist. ``names`` are its own. ``furniture`` is the nearest element that seems to be no article.
+    """
 
     tag: str
-    parent: Element | None
-    marks: frozenset[str]
-    is_shown: bool
-    label: bool
+    parent: Element | None = None
+    marks: frozenset[str] = frozenset()
+    names: frozenset[str] = frozenset()
+    furniture: Element | None = None
+    is_inline: bool = False
+    is_shown: bool = True
+    label: bool = False
 
 
 @dataclass(frozen=True, slots=True)
 class Block:
+    """A block that ``continues`` the run of the one before may also be ``glued`` to its text."""
+
     text: str
     link_chars: int
     element: Element
+    continues: bool
+    is_glued: bool
 
 
 def leaf_blocks(html: str) -> list[Block]:
@@ -69,13 +89,29 @@ def leaf_blocks(html: str) -> list[Block]:
     return parser.blocks
 
 
+def joined(blocks: Iterable[Block], chosen: Iterable[bool]) -> str:
+    """The chosen blocks' text, with one space wherever the page has a space or a break."""
+    pieces, is_glued = [], False
+    for block, is_chosen in zip(blocks, chosen):
+        is_glued &= block.is_glued
+        if is_chosen:
+            pieces += [block.text] if is_glued or not pieces else [" ", block.text]
+            is_glued = True
+    return "".join(pieces)
+
+
+def _hints_and_names(tag: str, names: str) -> tuple[Hints, frozenset[str]]:
+    hints = hints_of(tag, f"{tag} {names}" if "-" in tag else names)
+    return hints, frozenset(f"name:{word}" for word in hints.words)
+
+
+_cached_hints_and_names = lru_cache(maxsize=2**14)(_hints_and_names)
+
+
 @lru_cache(maxsize=2**14)
-def _marks(inherited: frozenset[str], tag: str, names: str) -> frozenset[str]:
-    """Besides tags and name words, the kinds of parts around a block, and the nearest of them."""
-    # What the outermost elements are called describes the whole page, not a part of it.
-    words = [] if tag in ("html", "body") else [word.lower() for word in _NAME_WORD.findall(names)]
-    own = [f"in:{tag}", *(f"name:{word}" for word in words)]
-    if part := suggested_part(tag, words):
+def _marks(inherited: frozenset[str], tag: str, part: str | None, doubt: bool) -> frozenset[str]:
+    own = [f"in:{tag}", *(["may_be:furniture"] * doubt)]
+    if part:
         inherited = frozenset(mark for mark in inherited if not mark.startswith("nearest:"))
         own += [f"part:{part}", f"nearest:{part}", *(["nearest:furniture"] * (part != ARTICLE))]
     return inherited.union(own)
@@ -85,16 +121,17 @@ class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._element = Element("", None, frozenset(), True, False)
+        self._element = Element("")
+        # Every open tag with the element outside it. A plain inline tag opens no element.
+        self._stack: list[tuple[str, Element]] = []
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
-        self._in_link = False
+        self._in_link = self._continues = self._is_glued = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _INLINE:
-            self._in_link |= tag == "a"
-        elif tag == "br":
+        self._in_link |= tag == "a"
+        if tag == "br":
             self.handle_data(" ")
         elif tag == "hr":
             self.end_block()
@@ -102,15 +139,14 @@ class _BlockParser(HTMLParser):
             self._enter(tag, dict(attrs))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == "a":
-            self._in_link = False
-        elif self._open[tag]:
-            if self._element.is_shown:
+        self._in_link &= tag != "a"
+        if not self._open[tag]:
+            if tag == "p":
                 self.end_block()
-            while self._leave() != tag:
-                pass
-        elif tag == "p":
-            self.end_block()
+            return
+        while tag not in _FORMATTING or self._stack[-1][0] not in _BLOCK_LEVEL:
+            if self._leave() == tag:
+                return
 
     def handle_data(self, data: str) -> None:
         if self._element.is_shown:
@@ -121,39 +157,54 @@ class _BlockParser(HTMLParser):
         """Like a browser, take ``<![...>`` for a comment; the inherited method may raise."""
         return self.parse_bogus_comment(i, report)
 
-    def end_block(self) -> None:
-        if self._parts:
-            if text := " ".join("".join(self._parts).split()):
-                self.blocks.append(Block(text, min(self._link_chars, len(text)), self._element))
-            self._parts, self._link_chars = [], 0
+    def end_block(self, is_inline: bool = False) -> None:
+        if raw := "".join(self._parts):
+            if text := " ".join(raw.split()):
+                joint = self._continues, self._is_glued and not raw[0].isspace()
+                links = min(self._link_chars, len(text))
+                self.blocks.append(Block(text, links, self._element, *joint))
+                self._continues = True
+            self._parts, self._link_chars, self._is_glued = [], 0, not raw[-1].isspace()
+        if not is_inline:
+            self._continues = self._is_glued = False
 
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
+        is_inline, label = tag not in _BLOCK_LEVEL, attributes.get(LABEL_ATTRIBUTE)
         is_shown = not (
             tag in _NOT_SHOWN
             or "hidden" in attributes
             or _HIDING_STYLE.search(attributes.get("style") or "")
         )
-        if is_shown and self._element.is_shown:
-            self.end_block()
-            while self._element.tag == "p" or self._element.tag in _ENDS.get(tag, ()):
+        # What the outermost elements are called describes the whole page, not a part of it.
+        naming = () if tag in ("html", "body") else ("class", "id", "role", "itemprop")
+        given = " ".join(filter(None, map(attributes.get, naming)))
+        is_short = len(tag) + len(given) <= _CACHED_NAME_CHARS
+        hints, names = (_cached_hints_and_names if is_short else _hints_and_names)(tag, given)
+        is_furniture = hints.part not in (None, ARTICLE)
+        is_plain = is_inline and is_shown and not is_furniture
+        if is_shown and self._element.is_shown and not is_plain:
+            self.end_block(is_inline)
+            while not is_inline and self._element.tag in ("p", *_ENDS.get(tag, ())):
                 self._leave()
         if tag == "body" and self._open["head"]:
             self.handle_endtag("head")
         parent = self._element
-        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
-        label = attributes.get(LABEL_ATTRIBUTE)
-        self._element = Element(
-            tag,
-            parent,
-            _marks(parent.marks, tag, names),
-            is_shown and parent.is_shown,
-            parent.label if label is None else label == "yes",
-        )
+        self._stack.append((tag, parent))
         self._open[tag] += 1
+        if not is_plain:
+            kind = "inline" if is_inline else tag
+            marks = _marks(parent.marks, kind, hints.part, hints.may_be_furniture)
+            own = Element(tag, parent, marks, names, None, is_inline, is_shown and parent.is_shown)
+            own.furniture = own if is_furniture else parent.furniture
+            own.label = parent.label if label is None else label == "yes"
+            self._element = own
 
     def _leave(self) -> str:
-        left, self._element = self._element, self._element.parent
-        self._open[left.tag] -= 1
-        if left.tag in ("li", "p", "td"):
+        tag, outside = self._stack.pop()
+        if outside is not self._element and self._element.is_shown:
+            self.end_block(self._element.is_inline)
+        self._element = outside
+        self._open[tag] -= 1
+        if tag in ("li", "p", "td"):
             self._in_link = False
-        return left.tag
+        return tag

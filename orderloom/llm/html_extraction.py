@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Container, Iterator, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.crf import ChainModel, fit_chain_model
-from orderloom.llm.html_blocks import Block, Element, leaf_blocks
+from orderloom.llm.html_blocks import Block, Element, joined, leaf_blocks
 from orderloom.llm.page_layouts import labelled_page
 from orderloom.llm.rows import boxed, unboxed, utf8
 from orderloom.llm.tasks import per_value
@@ -20,23 +21,27 @@ _LANDMARKS = ("in:article", "in:main", "part:article")
 _MAX_CLIMB = 6
 
 
-def block_features(blocks: Sequence[Block]) -> Iterator[tuple[frozenset[str], list[str]]]:
-    """Each block's ancestor tags and names, and the features of its text and of its place."""
+def block_features(blocks: Sequence[Block]) -> Iterator[tuple[list[frozenset[str]], list[str]]]:
+    """Each block's sets of ancestor tags and names, and the features of its text and its place."""
     containers = [_container(block.element) for block in blocks]
-    plain = Counter()
+    plain, furnished = Counter(), Counter()
     for block, container in zip(blocks, containers):
         plain[container] += len(block.text) - block.link_chars
+        furnished[block.element.furniture] += len(block.text) - block.link_chars
     total, richest = max(plain.total(), 1), max(plain, key=plain.get, default=None)
     titles = [i for i, block in enumerate(blocks) if "in:h1" in block.element.marks]
     titled = {containers[i] for i in titles}
+    framing = {blocks[i].element.furniture for i in titles}
     landmarks = [mark for mark in _LANDMARKS if any(mark in b.element.marks for b in blocks)]
+    around_title = [m for m in landmarks if any(m in blocks[i].element.marks for i in titles)]
     for i, (block, container) in enumerate(zip(blocks, containers)):
         text, element = block.text, block.element
+        is_amid_text = block.continues and i + 1 < len(blocks) and blocks[i + 1].continues
         length, links = min(len(text).bit_length(), 10), 4 * block.link_chars // len(text)
         near_title = _steps_up(container, titled)
         features = [
             "bias",
-            f"tag:{element.tag}",
+            f"inline:{is_amid_text}" if element.is_inline else f"tag:{element.tag}",
             f"length:{length}",
             f"links:{links}",
             f"ending:{text[-1] in '.!?'}",
@@ -46,16 +51,27 @@ def block_features(blocks: Sequence[Block]) -> Iterator[tuple[frozenset[str], li
             f"after_title:{bool(titles)}:{bool(titles) and i >= titles[0]}",
             f"edge:{i == 0}:{i == len(blocks) - 1}",
             *(f"outside:{mark}" for mark in landmarks if mark not in element.marks),
+            *(f"outside_titled:{mark}" for mark in around_title if mark not in element.marks),
         ]
         if "©" in text:
             features.append("copyright")
-        yield element.marks, features
+        if furniture := element.furniture:
+            kind = "inline" if furniture.is_inline else furniture.tag
+            share = 4 * furnished[furniture] // total
+            features += [f"furniture:{furniture in framing}:{trait}" for trait in (kind, share)]
+        if "may_be:furniture" in element.marks:
+            features.append(f"doubt:{container.tag}:{links > 0}:{near_title}")
+        if element.is_inline and is_amid_text and "nearest:advert" not in element.marks:
+            # Within a sentence or a line of code, such a name is mostly there for its colour.
+            element = _container(element, inline_only=True)
+        yield [element.marks, *_nearest_names(element)], features
 
 
 def main_text(html: str, model: ChainModel) -> str:
     blocks = leaf_blocks(html)
-    scores = [model.score([*sorted(marks), *own]) for marks, own in block_features(blocks)]
-    return " ".join(block.text for block, is_main in zip(blocks, model.decode(scores)) if is_main)
+    score_of = cache(lambda shared: model.score(sorted(shared)))
+    scores = [sum(map(score_of, sets)) + model.score(own) for sets, own in block_features(blocks)]
+    return joined(blocks, model.decode(scores))
 
 
 def relaid_pages(pages: DataFrame, count: int = 1_500, html_column: str = "html") -> DataFrame:
@@ -97,8 +113,8 @@ def train_extractor(
         blocks = leaf_blocks(html.decode(errors="replace"))
         described = zip(blocks, block_features(blocks))
         return [
-            (" ".join([*sorted(marks), *own]), block.element.label)
-            for block, (marks, own) in described
+            (" ".join([*sorted(name for each in sets for name in each), *own]), block.element.label)
+            for block, (sets, own) in described
         ]
 
     pages = labelled.select(utf8(html_column).alias("html"))
@@ -126,14 +142,23 @@ def with_main_text(pages: DataFrame, model: ChainModel, html_column: str = "html
     return unboxed(found, text=F.col("text"))
 
 
-def _container(element: Element) -> Element:
+def _container(element: Element, inline_only: bool = False) -> Element:
     for _ in range(_MAX_CLIMB):
-        if element.tag not in _FLOW:
+        if not element.is_inline and (inline_only or element.tag not in _FLOW):
             break
         element = element.parent
     return element
 
 
+def _nearest_names(element: Element | None) -> Iterator[frozenset[str]]:
+    for _ in range(_MAX_CLIMB):
+        if element is None:
+            break
+        if element.names:
+            yield element.names
+        element = element.parent
+
+
 def _steps_up(element: Element | None, targets: Container[Element]) -> int | None:
     """How far above an element the nearest of the targets is; None if none is close."""
     for steps in range(_MAX_CLIMB):

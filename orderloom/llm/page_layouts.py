@@ -2,19 +2,20 @@
 
 The same text fills the article and the furniture around it, so a model trained on these pages
 can't rely on any language's words. It has to learn from structure, names and the shape of the
-text. Some layouts use semantic tags, some only class names, and some neither.
+text. Some layouts use semantic tags, some only class names, and some neither. Some names say
+nothing, some mislead, and some pages have no furniture at all.
 """
 
 from __future__ import annotations
 
 import html
 import random
+import string
 from collections.abc import Sequence
 
 from orderloom.llm.html_blocks import LABEL_ATTRIBUTE
-from orderloom.llm.page_parts import ARTICLE, NAMES, TAGS
+from orderloom.llm.page_parts import ARTICLE, EVERYDAY_NAMES, NAMES, NEUTRAL_NAMES, QUALIFIERS, TAGS
 
-_NEUTRAL_NAMES = "wrap wrapper container page row col inner box block section layout grid".split()
 _FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor".split()
 
 
@@ -28,11 +29,17 @@ class _Layout:
         self.words, self.chance = words, chance
         self.style = chance.choice(["semantic", "semantic", "named", "named", "mixed", "bare"])
         self.is_table = self.style in ("named", "bare") and chance.random() < 0.2
+        self.is_beside_article = False
 
     def page(self) -> str:
+        if self.maybe(0.08):
+            self.is_table = False
+            return f'<html><body {LABEL_ATTRIBUTE}="yes">{self.story(0.4)}</body></html>'
+        self.is_beside_article = True
         above = self.some(self.masthead, self.menu, self.notice, self.advert, self.menu, self.form)
         beside = self.some(self.sidebar, self.advert, self.menu, share=0.25)
         below = self.some(self.share, self.comments, self.sidebar, self.advert, self.form)
+        self.is_beside_article = False
         middle = self.wrapped(beside + self.article() + below)
         if self.style != "bare" and self.maybe(0.25):
             middle = f"<main>{middle}</main>"
@@ -47,17 +54,23 @@ class _Layout:
         return f"<html><body>{body}</body></html>"
 
     def article(self) -> str:
-        title = f"<h1>{self.text(1, 14)}</h1>" if self.maybe(0.9) else ""
+        return self.part(ARTICLE, self.story(0.85), is_main=True)
+
+    def story(self, titled_share: float) -> str:
+        title = f"<h1>{self.text(1, 14)}</h1>" if self.maybe(titled_share) else ""
         if self.style != "bare" and self.maybe(0.15):
             title = f"<header>{title}</header>" if self.maybe(0.5) else self.wrapped(title)
-        count = self.chance.choice([0, 1, 1, 2, 3, 3, 5, 8, 14]) if title else 4
+        count = self.chance.choice([0, 1, 1, 2, 3, 3, 5, 8, 14] if title else [1, 2, 2, 3, 4, 6])
         body = [self.passage() for _ in range(count)]
         if self.style != "bare" and not self.is_table:
             for inset in (self.advert, self.share, self.form, self.sidebar, self.notice):
                 if self.maybe(0.15):
                     body.insert(self.chance.randint(0, len(body)), inset())
             body.append(self.some(self.footer, self.comments, share=0.15))
-        return self.part(ARTICLE, title + self.wrapped("".join(body)), is_main=True)
+        for inset in (self.inline_advert, self.bare_form):
+            if self.maybe(0.15):
+                body.insert(self.chance.randint(0, len(body)), inset())
+        return title + self.wrapped("".join(body))
 
     def passage(self) -> str:
         kind = self.chance.random()
@@ -73,8 +86,10 @@ class _Layout:
         if kind < 0.88:
             cells = self.repeated(lambda: f"<td>{self.text(1, 5)}</td>", 2, 4)
             return f"<table>{f'<tr>{cells}</tr>' * 2}</table>"
-        if kind < 0.92:
-            return f"<section><h2>{self.text(1, 8)}</h2><p>{self.prose()}</p></section>"
+        if kind < 0.95:
+            topic = self.unknown_name(self.chance.choice(EVERYDAY_NAMES)) * self.maybe(0.6)
+            inside = self.heading() + self.repeated(lambda: f"<p>{self.prose()}</p>", 1, 2)
+            return f'<section id="{topic}">{inside}</section>'
         tag = self.chance.choice(["blockquote", "pre", "div", "div"])
         return f"<{tag}>{self.prose()}</{tag}>"
 
@@ -104,10 +119,20 @@ class _Layout:
         offer = self.link(2, 12) if self.maybe(0.3) else f"{self.text(1, 35)}."
         return self.part("advert", self.loose(offer))
 
+    def inline_advert(self) -> str:
+        tag, name = self.chance.choice(["span", "ins", "a"]), self.chance.choice(NAMES["advert"])
+        offer = self.text(1, 35) + "." * self.maybe(0.5)
+        advert = f'<{tag} class="{name}" {LABEL_ATTRIBUTE}="no">{offer}</{tag}>'
+        return f"<p>{self.prose()} {advert} {self.prose()}</p>" if self.maybe(0.3) else advert
+
     def form(self) -> str:
-        fields = f"<label>{self.text(1, 4)}</label><input><button>{self.text(1, 2)}</button>"
-        inside = self.loose(f"{self.text(3, 25)}.") * self.maybe(0.6) + fields
-        return self.part("form", f"<form>{inside}</form>")
+        return self.part("form", self.bare_form())
+
+    def bare_form(self) -> str:
+        label, button = f"<label>{self.text(1, 4)}</label>", f"<button>{self.text(1, 2)}</button>"
+        fields = label * self.maybe(0.5) + "<input>" + button * self.maybe(0.5)
+        inside = self.loose(f"{self.text(3, 45)}.") * self.maybe(0.7) + fields
+        return f'<form {LABEL_ATTRIBUTE}="no">{inside}</form>'
 
     def share(self) -> str:
         return self.part("share", self.links(1, 1))
@@ -131,14 +156,25 @@ class _Layout:
         plain_tags = ["td"] if self.is_table else ["div", "div", "div", "section"]
         tag = self.chance.choice(tags if is_semantic else plain_tags)
         is_named = style != "bare" and (not is_semantic or self.maybe(0.3))
-        name = self.chance.choice(names if is_named else [*_NEUTRAL_NAMES, "", "", "", ""])
+        name = self.chance.choice(names if is_named else [*NEUTRAL_NAMES, "", "", "", ""])
         if is_named and self.maybe(0.2):
-            name += "-" + self.chance.choice([*_NEUTRAL_NAMES, "content", "text", "body", "post"])
+            name += "-" + self.chance.choice([*NEUTRAL_NAMES, "content", "text", "body", "post"])
+        elif is_named and self.maybe(0.15):
+            name = self.unknown_name(name)
+        if is_main and self.maybe(0.2):
+            topic = self.chance.choice(self.chance.choice(list(NAMES.values())))
+            name += f" {self.chance.choice(QUALIFIERS)}-{topic}"
+        elif not is_main and self.is_beside_article and self.maybe(0.2):
+            name = self.unknown_name()
         label = "yes" if is_main else "no"
         return f'<{tag} class="{name}" {LABEL_ATTRIBUTE}="{label}">{inside}</{tag}>'
 
+    def unknown_name(self, *known: str) -> str:
+        words = [*known, "".join(self.chance.choices(string.ascii_lowercase, k=7))]
+        return "-".join(self.chance.sample(words, len(words)))
+
     def wrapped(self, inside: str) -> str:
-        name = self.chance.choice([*_NEUTRAL_NAMES, "content", "main", ""])
+        name = self.chance.choice([*NEUTRAL_NAMES, "content", "main", ""])
         is_wrapped = not self.is_table and self.maybe(0.35)
         return f'<div class="{name}">{inside}</div>' if is_wrapped else inside
 
@@ -147,6 +183,9 @@ class _Layout:
 
     def prose(self) -> str:
         link = f" {self.link(1, 4)} {self.text(1, 20)}" if self.maybe(0.2) else ""
+        if self.maybe(0.04):
+            name = self.chance.choice(["comment", *EVERYDAY_NAMES])
+            link += f' <span class="{name}">{self.text(1, 6)}</span> {self.text(1, 20)}'
         return self.text(4, self.chance.choice([30, 80, 300])) + link + "." * self.maybe(0.85)
 
     def links(self, least: int, most: int) -> str:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from typing import NamedTuple
 
 ARTICLE = "article"
 
@@ -31,11 +32,43 @@ NAMES = {
     "comments": "comments comment replies reply discussion responses feedback".split(),
 }
 
+# Words that only describe a layout.
+NEUTRAL_NAMES = "wrap wrapper container page row col inner box block section layout grid".split()
+
+# Those of the names that may as well be an article's topic, as in ``legal-history``.
+EVERYDAY_NAMES = (
+    "menu top brand foot bottom legal copyright side related rail popular recommended consent "
+    "notice alert search form share sharing social tools actions discussion responses feedback"
+).split()
+
+# A class that begins with one of these files or describes its element, as in ``tag-cookies``.
+QUALIFIERS = "tag category topic has with no".split()
+
 _BY_TAG = {tag: part for part, tags in TAGS.items() for tag in tags}
 _BY_NAME = {name: part for part, names in NAMES.items() for name in names}
+_KNOWN = frozenset([*_BY_NAME, *NEUTRAL_NAMES])
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+
+
+class Hints(NamedTuple):
+    """The ``part`` that an element seems to be, and whether a name only ``may_be_furniture``."""
+
+    words: tuple[str, ...]
+    part: str | None
+    may_be_furniture: bool
 
 
-def suggested_part(tag: str, words: Iterable[str]) -> str | None:
-    """The part that an element's tag or names point to. ``post-comments`` is no article."""
-    parts = [part for part in (_BY_TAG.get(tag), *map(_BY_NAME.get, words)) if part]
-    return min(parts, key=lambda part: part == ARTICLE, default=None)
+def hints_of(tag: str, names: str) -> Hints:
+    """What an element's tag and names point to. ``post-comments`` is no article."""
+    all_words, parts, may_be_furniture = [], [_BY_TAG.get(tag)], False
+    for name in names.split():
+        words = [word.lower() for word in _NAME_WORD.findall(name)]
+        all_words += words
+        is_plain = _KNOWN.issuperset(words)
+        for word in filter(_BY_NAME.get, words):
+            if words[0] in QUALIFIERS or (word in EVERYDAY_NAMES and not is_plain):
+                may_be_furniture |= _BY_NAME[word] != ARTICLE
+            else:
+                parts.append(_BY_NAME[word])
+    part = min(filter(None, parts), key=lambda part: part == ARTICLE, default=None)
+    return Hints(tuple(dict.fromkeys(all_words)), part, may_be_furniture)
