@@ -104,8 +104,9 @@ def remove_repeated_passages(
     untouched = F.size("repeated_spans") == 0
     rest = F.when(untouched, F.col("text")).otherwise(F.nullif(F.concat_ws("", whole), F.lit("")))
     kept = found.withColumn("rest", rest).where(untouched | F.col("rest").isNotNull())
+    others = docs.drop(text_column).columns
     return kept.select(
-        *[(F.col("rest") if n == text_column else F.col(ROW)[n]).alias(n) for n in docs.columns]
+        *[(F.col(ROW)[n] if n in others else F.col("rest")).alias(n) for n in docs.columns]
     )
 
 

@@ -37,6 +37,11 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("mine") for name in CLASHING if name not in rows.columns})
 
 
+def with_unhashable_columns(rows: DataFrame) -> DataFrame:
+    headers = F.create_map(F.lit("server"), F.lit("none"))
+    return rows.withColumns({"headers": headers, "extra": F.parse_json(F.lit('{"a": [1]}'))})
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
     found = rows.select(*columns) if columns else rows
     return Counter(tuple(row) for row in found.collect())
@@ -79,8 +84,8 @@ def least_reachable(ids: Sequence[int], links: Iterable[tuple[int, int]]) -> lis
 
 
 def last_if_null(doc_id: int | None) -> int:
-    return LAST if doc_id is None else doc_id
+    return LAST + 1 if doc_id is None else doc_id
 
 
 def null_if_last(doc_id: int) -> int | None:
-    return None if doc_id == LAST else doc_id
+    return None if doc_id > LAST else doc_id

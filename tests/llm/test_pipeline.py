@@ -5,10 +5,22 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderloom.llm import queries
-from tests.llm.support import bag, odd_documents, table, with_clashing_columns
+from orderloom.llm.packing import pack_pieces
+from orderloom.llm.sharding import with_shards
+from orderloom.llm.url_filter import judge_urls, rule_table
+from tests.llm.support import (
+    bag,
+    documents,
+    odd_documents,
+    prose,
+    table,
+    with_clashing_columns,
+    with_unhashable_columns,
+)
 from tests.support import given_data, table_rows
 
 FULL = "doc_id long, text string, lang string, source string, n_chars long"
@@ -103,6 +115,22 @@ def test_tasks_that_die_half_way_change_nothing(spark, name):
     assert bag(stage(spark, dying, folder)) == bag(stage(spark, docs, folder))
 
 
+@pytest.mark.parametrize("name", [*dict(corpus_pipeline.STAGES), "shards", "urls"])
+def test_map_and_variant_columns_pass_through_when_hot_keys_are_split(spark, as_if_huge, name):
+    docs = documents(spark, [(1, prose(1, 60)), *[(2, f"{prose(1, 60)} {prose(2, 60)}")] * 60])
+    docs = docs.withColumns({"url": F.lit("http://a.net/"), "length": F.lit(100).cast("long")})
+    aliases = table(spark, "source string, target string", [])
+    others = {
+        "shards": lambda _, rows, __: with_shards(rows, 2),
+        "packing": lambda _, rows, __: pack_pieces(rows),
+        "urls": lambda _, rows, __: judge_urls(rows, rule_table(spark, queries.URL_RULES), aliases),
+    }
+    operator = {**dict(corpus_pipeline.STAGES), **others}[name]
+    rows = operator(spark, with_unhashable_columns(docs), given_data("sf0.001")).collect()
+    assert len(rows) == (2 if name == "near_duplicates" else 61) or name == "quality"
+    assert all(row.headers == {"server": "none"} and str(row.extra) == '{"a":[1]}' for row in rows)
+
+
 def test_the_whole_run_packs_most_documents(spark):
     packed = corpus_pipeline.run(spark, given_data("sf0.001")).collect()
     assert 120 < len({row.doc_id for row in packed}) < 180

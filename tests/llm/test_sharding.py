@@ -1,14 +1,16 @@
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.llm.queries import document_shards
 from orderloom.llm.sharding import jump_hash, rows_to_move, with_shards, write_shards
 from tests.llm.support import bag, documents, odd_documents, with_clashing_columns
-from tests.support import AS_IF_HUGE, settings
+from tests.support import AS_IF_HUGE, given_data, settings, table_rows
 
 KEYS = np.random.default_rng(0).integers(2**64, size=50_000, dtype=np.uint64)
 
@@ -74,3 +76,16 @@ def test_written_shards_and_moves_agree(spark, tmp_path):
     moves = [(doc, old, 3) for doc, old in stored[3].items() if stored[4][doc] != old]
     assert bag(rows_to_move(docs, 3, 4), "doc_id", "shard", "grown_shard") == Counter(moves)
     assert len(stored[3]) == 200
+
+
+def test_the_shards_of_given_documents(spark):
+    folder = given_data("sf0.01")
+    texts = {row["doc_id"]: row["text"].encode() for row in table_rows(folder, "documents")}
+    placed = document_shards(spark, folder).collect()
+    assert sorted(row[:4] for row in placed) == sorted(
+        (doc, len(text) + 8, zlib.crc32(text), "key") for doc, text in texts.items()
+    )
+    assert {row.grown_shard for row in placed if row.grown_shard != row.shard} == {24}
+    for shard in range(24):
+        slots = sorted(row.slot for row in placed if row.shard == shard)
+        assert slots == list(range(len(slots))) != []

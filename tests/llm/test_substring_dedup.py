@@ -107,3 +107,8 @@ def test_a_cut_takes_split_characters_on_both_sides_and_no_others(spark):
     rows = [(1, f"😀{passage}😀"), (2, f"\ufffd a\ufffd𠘀{passage}😁\ufffdb \ufffd")]
     cut = remove_repeated_passages(documents(spark, rows))
     assert bag(cut) == Counter([rows[0], (2, "\ufffd a\ufffd\ufffdb \ufffd")])
+
+
+def test_the_text_column_is_cut_whatever_its_case(spark):
+    docs = documents(spark, [(1, prose(1, 40)), (2, f"{prose(1, 40)}!")]).toDF("Doc_Id", "Text")
+    assert bag(remove_repeated_passages(docs), "Text") == {(prose(1, 40),): 1, ("!",): 1}
