@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.llm.cover_tree import SLACK, CoverTree, distance, linked_ranges, unit_vectors
 from orderloom.llm.forest import Forest
-from orderloom.llm.rows import column, original_id, shuffles_released, sortable_id
+from orderloom.llm.rows import LAST_ID, column, shuffles_released
 from orderloom.llm.tasks import Batches, per_batch, per_group, ragged_range, slices_of
 from orderloom.operators.components import connected_components
 from orderloom.operators.skew import lookup
@@ -38,6 +38,8 @@ from orderloom.sources.scratch import materialize
 MAX_CELLS = 1_024
 SAMPLED_PER_CELL = 8
 
+# The serial numbers of vectors without any id start here, which puts them after the greatest id.
+_WITHOUT_ID = 2**62
 _PAIRS_AT_ONCE = 2**18
 _PER_POINT = ("ids", "serials", "copies")
 _NODE = "struct<id: long, serial: long>"
@@ -81,14 +83,14 @@ def embedding_groups(
     verdicts = judged.select(
         "vector",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("root.id", "id").alias("least"),
+        _id_of(F.coalesce("root", F.struct("id", "serial"))).alias("least"),
     )
     least = F.coalesce("least", "id")
     return lookup(rows, materialize(verdicts).rows, ["vector"], "left").select(
-        original_id(F.col("id")).alias(id_column),
+        F.col("id").alias(id_column),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        original_id(least).alias("component_id"),
-        (least == F.col("id")).alias("kept"),
+        least.alias("component_id"),
+        least.eqNullSafe(F.col("id")).alias("kept"),
     )
 
 
@@ -105,24 +107,30 @@ def embedding_pairs(
     quadratically many pairs, which ``embedding_groups`` only counts.
     """
     _, distinct = _distinct_vectors(vectors, id_column, vector_column)
-    pairs = _traverse(distinct, min_cosine, block_rows, "a long, b long, cosine double", _expand)
-    return pairs.select(
-        original_id(F.least("a", "b")).alias("left_id"),
-        original_id(F.greatest("a", "b")).alias("right_id"),
+    schema = f"a {_NODE}, b {_NODE}, cosine double"
+    return _traverse(distinct, min_cosine, block_rows, schema, _expand).select(
+        _id_of(F.least("a", "b")).alias("left_id"),
+        _id_of(F.greatest("a", "b")).alias("right_id"),
         "cosine",
     )
 
 
+def _id_of(node: Column) -> Column:
+    return F.when(node["serial"] < _WITHOUT_ID, node["id"])
+
+
 def _distinct_vectors(
     vectors: DataFrame, id_column: str, vector_column: str
 ) -> tuple[DataFrame, DataFrame]:
     """All rows, and the stored usable vectors: each once, with a serial number of its own."""
     vector = column(vector_column).cast("array<double>").alias("vector")
-    rows = vectors.select(sortable_id(id_column).alias("id"), vector)
+    rows = vectors.select(column(id_column).cast("long").alias("id"), vector)
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = rows.where(finite & F.exists("vector", lambda x: x != 0))
     distinct = usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    return rows, materialize(distinct.withColumn("serial", F.monotonically_increasing_id())).rows
+    serial = F.monotonically_increasing_id() + F.col("id").isNull().cast("long") * _WITHOUT_ID
+    nodes = {"serial": serial, "id": F.coalesce("id", F.lit(LAST_ID))}
+    return rows, materialize(distinct.withColumns(nodes)).rows
 
 
 def _traverse(
@@ -218,6 +226,10 @@ def _build(batches: Batches, reach: float) -> Batches:
     yield pa.record_batch([[rows["block"][0].as_py()], [pickle.dumps(block)]], ["block", "tree"])
 
 
+def _nodes(ids: np.ndarray, serials: np.ndarray, points: np.ndarray) -> pa.Array:
+    return pa.StructArray.from_arrays([ids[points], serials[points]], ["id", "serial"])
+
+
 def _summarize(left: _Block, right: _Block, linked: Iterator[np.ndarray]) -> Batches:
     """For each linked point, how many rows it is linked to here, and its root in a forest."""
     sides = [left] if left is right else [left, right]
@@ -246,10 +258,7 @@ def _summarize(left: _Block, right: _Block, linked: Iterator[np.ndarray]) -> Bat
     forest.join(chained, chained + 1)
     links = np.cumsum(link_steps)[:-1]
     points = np.flatnonzero(links)
-    nodes = [
-        pa.StructArray.from_arrays([ids[at], serials[at]], ["id", "serial"])
-        for at in (points, forest.roots[points])
-    ]
+    nodes = [_nodes(ids, serials, at) for at in (points, forest.roots[points])]
     yield pa.record_batch([*nodes, links[points]], ["a", "b", "links"])
 
 
@@ -263,5 +272,5 @@ def _expand(left: _Block, right: _Block, linked: Iterator[np.ndarray]) -> Batche
             if left is right:
                 ours, theirs = ours[ours < theirs], theirs[ours < theirs]
             cosines = np.einsum("ij,ij->i", left.tree.points[ours], right.tree.points[theirs])
-            columns = [left.ids[ours], right.ids[theirs], cosines]
-            yield pa.record_batch(columns, ["a", "b", "cosine"])
+            nodes = _nodes(left.ids, left.serials, ours), _nodes(right.ids, right.serials, theirs)
+            yield pa.record_batch([*nodes, cosines], ["a", "b", "cosine"])

@@ -25,14 +25,10 @@ def utf8(name: str) -> Column:
 
 
 def sortable_id(name: str) -> Column:
-    """An integer id with null as the greatest value."""
+    """An integer id with null as the greatest value. That value is an id of its own too."""
     return F.coalesce(column(name).cast("long"), F.lit(LAST_ID))
 
 
-def original_id(sortable: Column) -> Column:
-    return F.nullif(sortable, F.lit(LAST_ID))
-
-
 def boxed(rows: DataFrame, **working: Column) -> DataFrame:
     """The working columns, with all of the caller's columns out of their way in one struct."""
     return rows.select(F.struct("*").alias(ROW), *[c.alias(name) for name, c in working.items()])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.bit_slices import bits_of, close_pairs
 from orderloom.llm.forest import Forest
-from orderloom.llm.rows import ROW, boxed, original_id, sortable_id, utf8
+from orderloom.llm.rows import ROW, boxed, column, sortable_id, utf8
 from orderloom.llm.tasks import Batches, per_group, per_value, run_starts
 from orderloom.operators.components import connected_components
 from orderloom.operators.skew import lookup
@@ -31,7 +31,9 @@ SEED = 42
 
 _SHINGLES_AT_ONCE = 2**15
 _MAX_KEYS = 100
-_NODE = "struct<id: long, fingerprint: long>"
+_IDENTITY = ("id", "is_null", "variant")
+_NODE_FIELDS = ["id", "is_null", "fingerprint"]
+_NODE = "struct<id: long, is_null: boolean, fingerprint: long>"
 
 
 def fingerprint(text: bytes, shingle_words: int = 4) -> int:
@@ -71,16 +73,11 @@ def simhash_groups(
     prints = _fingerprints(docs, shingle_words, id_column, text_column)
     classes = _classes(prints)
     roots = _roots(classes, radius, tile_rows).select("node.fingerprint", "root")
-    labels = materialize(
-        classes.join(roots, "fingerprint", "left").select(
-            "fingerprint", F.coalesce("root.id", "id").alias("least")
-        )
-    )
-    return lookup(prints, labels.rows, ["fingerprint"]).select(
-        original_id(F.col("id")).alias(id_column),
-        "fingerprint",
-        original_id(F.col("least")).alias("component_id"),
-    )
+    least = F.coalesce("root", F.struct(*_NODE_FIELDS))
+    component = F.when(~least["is_null"], least["id"]).alias("component_id")
+    labels = materialize(classes.join(roots, "fingerprint", "left").select("fingerprint", component))
+    own = F.when(~F.col("is_null"), F.col("id")).alias(id_column)
+    return lookup(prints, labels.rows, ["fingerprint"]).select(own, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -92,11 +89,12 @@ def drop_near_duplicates(
     tile_rows: int = 4_096,
 ) -> DataFrame:
     """Exactly one row of each of the ``simhash_groups``, the one with the least id."""
-    classes = _classes(_fingerprints(docs, shingle_words, id_column, text_column))
+    prints, row = _fingerprints(docs, shingle_words, id_column, text_column), list(_IDENTITY)
+    classes = _classes(prints)
     linked = _roots(classes, radius, tile_rows).select("node.fingerprint")
-    keepers = materialize(classes.join(linked, "fingerprint", "anti").select("id", "variant")).rows
-    keyed = boxed(docs, id=sortable_id(id_column), variant=F.xxhash64(utf8(text_column)))
-    kept = lookup(keyed, keepers, ["id", "variant"], "semi").dropDuplicates(["id", "variant"])
+    keepers = materialize(classes.join(linked, "fingerprint", "anti").select(row)).rows
+    keyed = boxed(docs, **_identity(id_column, text_column))
+    kept = lookup(keyed, keepers, row, "semi").dropDuplicates(row)
     return kept.select(f"{ROW}.*")
 
 
@@ -125,18 +123,19 @@ def _fingerprints(docs: DataFrame, words: int, id_column: str, text_column: str)
         raise ValueError("shingle_words must be positive")
     text = utf8(text_column)
     hashed = per_value(docs.sparkSession, text, "long", partial(fingerprint, shingle_words=words))
-    return materialize(
-        docs.select(
-            sortable_id(id_column).alias("id"),
-            F.xxhash64(text).alias("variant"),
-            hashed.alias("fingerprint"),
-        )
-    ).rows
+    identity = [value.alias(name) for name, value in _identity(id_column, text_column).items()]
+    return materialize(docs.select(*identity, hashed.alias("fingerprint"))).rows
+
+
+def _identity(id_column: str, text_column: str) -> dict[str, Column]:
+    """What tells rows apart and orders them: the id, with null last, and a hash of the text."""
+    values = sortable_id(id_column), column(id_column).isNull(), F.xxhash64(utf8(text_column))
+    return dict(zip(_IDENTITY, values))
 
 
 def _classes(prints: DataFrame) -> DataFrame:
     """Each distinct fingerprint with its first document."""
-    first = F.min(F.struct("id", "variant")).alias("first")
+    first = F.min(F.struct(*_IDENTITY)).alias("first")
     classes = prints.groupBy("fingerprint").agg(first)
     return materialize(classes.select("fingerprint", "first.*")).rows
 
@@ -146,7 +145,7 @@ def _roots(classes: DataFrame, radius: int, tile_rows: int) -> DataFrame:
     spark, count = classes.sparkSession, classes.count()
     masks = key_masks(count, radius, tile_rows)
     keys = [F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(m)) for i, m in enumerate(masks)]
-    filed = classes.select("id", "fingerprint", F.explode(F.array(*keys)).alias("key"))
+    filed = classes.select(*_NODE_FIELDS, F.explode(F.array(*keys)).alias("key"))
     strips = F.ceil(F.count("*") / tile_rows).alias("strips")
     crowded = materialize(filed.groupBy("key").agg(strips).where("strips > 1"))
     tiled = _tiled(lookup(filed, crowded.rows, ["key"], "left"))
@@ -168,7 +167,7 @@ def _tiled(filed: DataFrame) -> DataFrame:
     own, other = F.pmod(F.xxhash64("fingerprint"), strips), F.col("other")
     spread = filed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), strips - 1)))
     tile = F.xxhash64("key", F.least(own, other), F.greatest(own, other))
-    return spread.select("id", "fingerprint", tile.alias("tile"), _side(own, other).alias("side"))
+    return spread.select(*_NODE_FIELDS, tile.alias("tile"), _side(own, other).alias("side"))
 
 
 def _side(own: Column, other: Column) -> Column:
@@ -179,19 +178,16 @@ def _side(own: Column, other: Column) -> Column:
 def _link_tiles(batches: Batches, radius: int) -> Batches:
     rows = pa.Table.from_batches(list(batches))
     rows = rows.sort_by([("tile", "ascending"), ("side", "ascending")])
-    ids, prints, tiles, sides = (rows[n].to_numpy() for n in ("id", "fingerprint", "tile", "side"))
+    prints, tiles, sides = (rows[name].to_numpy() for name in ("fingerprint", "tile", "side"))
     starts = run_starts(tiles)
     sizes = np.diff(starts, append=len(tiles))
     ends = np.repeat(starts + sizes, sizes)
     second_strip = np.repeat(starts + np.add.reduceat(sides < 0, starts, dtype=np.int64), sizes)
-    begins = np.select([sides == 0, sides < 0], [np.arange(len(ids)) + 1, second_strip], ends)
+    begins = np.select([sides == 0, sides < 0], [np.arange(len(tiles)) + 1, second_strip], ends)
 
     _, example, nodes = np.unique(prints, return_index=True, return_inverse=True)
     forest = Forest(len(example))
     for left, right in close_pairs(prints.view(np.uint64), begins, ends, radius):
         forest.join(nodes[left], nodes[right])
-    ends_of_edges = [
-        pa.StructArray.from_arrays([ids[example[end]], prints[example[end]]], ["id", "fingerprint"])
-        for end in forest.edges()
-    ]
-    yield pa.record_batch(ends_of_edges, ["a", "b"])
+    distinct = rows.select(_NODE_FIELDS).take(example).to_struct_array().combine_chunks()
+    yield pa.record_batch([distinct.take(end) for end in forest.edges()], ["a", "b"])

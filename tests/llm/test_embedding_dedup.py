@@ -6,9 +6,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from orderloom.llm import queries
 from orderloom.llm.cover_tree import CoverTree, distance, linked_ranges, unit_vectors
 from orderloom.llm.embedding_dedup import embedding_groups, embedding_pairs
 from tests.llm.support import (
+    LAST,
     bag,
     last_if_null,
     least_reachable,
@@ -16,6 +18,7 @@ from tests.llm.support import (
     table,
     with_clashing_columns,
 )
+from tests.support import given_data, table_rows
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -89,3 +92,20 @@ def test_a_tie_is_a_link(spark):
     vectors = table(spark, VECTORS, [(1, [1.0, 0.0]), (2, [0.0, 3.0]), (3, [-1.0, -1e-3])])
     found = bag(embedding_groups(vectors, min_cosine=0.0), "vec_id", "component_id")
     assert found == Counter([(1, 1), (2, 1), (3, 3)])
+
+
+def test_the_greatest_id_is_an_id_and_comes_before_null(spark):
+    rows = [(LAST, [1.0, 0.0]), (None, [1.0, 0.1]), (None, [0.0, 1.0]), (LAST, None)]
+    assert bag(embedding_groups(table(spark, VECTORS, rows))) == Counter(
+        [(LAST, 1, LAST, True), (None, 1, LAST, False), (None, 0, None, True), (LAST, 0, LAST, True)]
+    )
+
+
+def test_the_groups_of_given_embeddings(spark):
+    rows = table_rows(given_data("sf0.1"), "embeddings")
+    ids, points = [r["vec_id"] for r in rows], np.array([r["embedding"] for r in rows])
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    linked = (points @ points.T >= 0.9) & ~np.eye(len(rows), dtype=bool)
+    least = least_reachable(ids, np.argwhere(linked).tolist())
+    expected = [(i, n, group, i == group) for i, n, group in zip(ids, linked.sum(axis=1), least)]
+    assert bag(queries.embedding_near_duplicates(spark, given_data("sf0.1"))) == Counter(expected)

@@ -13,6 +13,7 @@ from orderloom.llm import queries
 from orderloom.llm.bit_slices import close_pairs
 from orderloom.llm.simhash import drop_near_duplicates, key_masks, simhash_groups
 from tests.llm.support import (
+    LAST,
     bag,
     documents,
     last_if_null,
@@ -78,7 +79,7 @@ def test_some_key_survives_any_four_differences(count):
 
 @pytest.mark.parametrize("tile_rows", [4_096, 6])
 def test_groups_equal_brute_force_however_buckets_are_tiled(spark, tile_rows):
-    rows = [*drifting_copies(), *odd_documents()]
+    rows = [*drifting_copies(), *odd_documents(), (LAST, "last"), (None, "last"), (None, "none")]
     found = simhash_groups(with_clashing_columns(documents(spark, rows)), tile_rows=tile_rows)
     got = Counter((doc, bits % 2**64, group) for doc, bits, group in found.collect())
     assert got == Counter(groups_by_brute_force(rows))
