@@ -3,7 +3,9 @@
 Equal vectors are merged first. The top of the tree is shared: its centres are picked farthest
 first from a sample, and every vector joins the cell of its nearest centre. Cells are cut into
 blocks that fit a task, and each block builds its own subtree once. Pairs of cells are pruned by
-their covering radii, and each remaining pair of blocks is one dual traversal.
+their covering radii, and each remaining pair of blocks is one dual traversal. A task holds two
+large groups of subtrees and runs all traversals between them, so a subtree travels once for each
+group and not once for each partner.
 
 The bounds prune as far as the data has structure. Among vectors that are evenly spread over many
 dimensions few pairs can be ruled out, and an exact search then takes quadratic time.
@@ -16,6 +18,7 @@ import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +33,6 @@ from orderloom.llm.rows import LAST_ID, column, shuffles_released
 from orderloom.llm.tasks import Batches, per_batch, per_group, ragged_range, slices_of
 from orderloom.operators.components import connected_components
 from orderloom.operators.skew import lookup
-from orderloom.session import shuffle_partitions
 from orderloom.sources.literals import literal_rows
 from orderloom.sources.scratch import materialize
 
@@ -38,6 +40,8 @@ from orderloom.sources.scratch import materialize
 MAX_CELLS = 1_024
 SAMPLED_PER_CELL = 8
 
+_GROUP_BYTES = 128 * 2**20
+_MAX_TASKS = 2**14
 # The serial numbers of vectors without any id start here, which puts them after the greatest id.
 _WITHOUT_ID = 2**62
 _PAIRS_AT_ONCE = 2**18
@@ -49,12 +53,27 @@ _NODE = "struct<id: long, serial: long>"
 class _Block:
     """A subtree, with the node and the number of copies of each of its points."""
 
+    cell: int
     tree: CoverTree
     ids: np.ndarray
     serials: np.ndarray
     copies: np.ndarray
 
 
+@dataclass(frozen=True)
+class _Space:
+    """The centres for the vectors of one length, and the numbers of their cells."""
+
+    centres: np.ndarray
+    cells: slice
+
+    def cells_within(self, reach: float, radii: np.ndarray) -> np.ndarray:
+        """The pairs of cells, the lesser first, whose covering radii leave room for a link."""
+        apart, radii = distance(self.centres @ self.centres.T), radii[self.cells]
+        is_near = np.triu(apart <= reach + SLACK + radii[:, None] + radii)
+        return self.cells.start + np.array(np.nonzero(is_near))
+
+
 _Report = Callable[[_Block, _Block, Iterator[np.ndarray]], Batches]
 
 
@@ -139,79 +158,101 @@ def _traverse(
     """What ``report`` makes of the linked ranges of each pair of blocks that can hold a link."""
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must be between -1 and 1")
-    found = literal_rows(distinct.sparkSession, StructType.fromDDL(schema))
-    length = F.size("vector")
-    for size, count in distinct.groupBy(length).count().where("count > 1").collect():
-        space = distinct.where(length == size)
-        centres = _top_centres(space, min(MAX_CELLS, math.ceil(count / (2 * block_rows))))
-        found = found.union(_traverse_cells(space, centres, min_cosine, block_rows, schema, report))
-    return found
-
-
-def _traverse_cells(
-    distinct: DataFrame,
-    centres: np.ndarray,
-    min_cosine: float,
-    block_rows: int,
-    schema: str,
-    report: _Report,
-) -> DataFrame:
-    spark, reach = distinct.sparkSession, float(distance(min_cosine))
-    placed = distinct.withColumn("place", _nearest_centre(distinct, centres)).select("*", "place.*")
-    sizes = placed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect()
-    strips, radii = np.zeros(len(centres), np.int64), np.zeros(len(centres))
-    for cell, count, radius in sizes:
+    spark, reach, length = distinct.sparkSession, float(distance(min_cosine)), F.size("vector")
+    counts = dict(distinct.groupBy(length).count().where("count > 1").collect())
+    if not counts:
+        return literal_rows(spark, StructType.fromDDL(schema))
+    distinct = distinct.where(length.isin(list(counts)))
+    spaces = _top_centres(distinct, counts, block_rows)
+    placed = distinct.withColumn("place", _nearest_centre(distinct, spaces)).select("*", "place.*")
+    cells = spaces[-1].cells.stop
+    strips, radii = np.zeros(cells, np.int64), np.zeros(cells)
+    sizes = placed.groupBy("cell").agg(F.count("*"), F.max("distance"))
+    for cell, count, radius in sizes.collect():
         strips[cell], radii[cell] = math.ceil(count / block_rows), radius
     firsts = np.cumsum(strips) - strips
 
     strip = F.pmod(F.xxhash64("vector"), F.lit(strips.tolist())[F.col("cell")])
     blocks = placed.withColumn("block", F.lit(firsts.tolist())[F.col("cell")] + strip)
-    members = blocks.select(F.col("block").cast("long"), "id", "serial", "copies", "vector")
+    members = blocks.select(F.col("block").cast("long"), "cell", "id", "serial", "copies", "vector")
     trees = per_group(members, ["block"], "block long, tree binary", partial(_build, reach=reach))
 
-    within = distance(centres @ centres.T) <= reach + SLACK + radii[:, None] + radii
-    ours, theirs = np.nonzero(np.triu(within & (np.outer(strips, strips) > 0)))
-    spans = [firsts[ours], strips[ours], firsts[theirs], strips[theirs]]
-    cell_pairs = spark.createDataFrame(pa.table(spans, ["a", "a_strips", "b", "b_strips"]))
-    meetings = (
-        cell_pairs.withColumn("left", F.explode(F.expr("sequence(a, a + a_strips - 1)")))
-        .withColumn("right", F.explode(F.expr("sequence(greatest(b, left), b + b_strips - 1)")))
-        .withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-        .select("left", "right", "block")
-    )
+    within = np.hstack([space.cells_within(reach, radii) for space in spaces])
+    ours, theirs = within[:, strips[within].all(axis=0)]
+    is_within = set(zip(ours.tolist(), theirs.tolist()))
 
     def meet(batches: Batches) -> Batches:
-        rows = pa.Table.from_batches(list(batches))
-        both = [pickle.loads(tree.as_py()) for tree in rows["tree"]]
-        if len(both) == 2 or rows["left"][0] == rows["right"][0]:
-            left, right = both[0], both[-1]
-            yield from report(left, right, linked_ranges(left.tree, right.tree, min_cosine))
-
-    paired = meetings.join(trees.hint("merge"), "block")
-    dealt = paired.repartition(shuffle_partitions(spark), "left", "right")
-    return per_group(dealt, ["left", "right"], schema, meet)
+        held = ([], [])
+        for batch in batches:
+            is_one_group = batch["left"][0] == batch["right"][0]
+            for side, tree in zip(batch["is_right"].to_pylist(), batch["tree"]):
+                held[side].append(pickle.loads(tree.as_py()))
+        pairs = combinations_with_replacement(held[1], 2) if is_one_group else product(*held)
+        for left, right in pairs:
+            if (min(left.cell, right.cell), max(left.cell, right.cell)) in is_within:
+                yield from report(left, right, linked_ranges(left.tree, right.tree, min_cosine))
+
+    # Groups are as large as a task can hold, unless their pairs would then leave cores idle.
+    fewest_groups = math.ceil(math.sqrt(2 * spark.sparkContext.defaultParallelism))
+    fitting = max(_GROUP_BYTES // (8 * block_rows * max(counts)), 1)
+    group_size = min(math.ceil(strips.sum() / fewest_groups), fitting)
+    spans = [edge[side] for side in (ours, theirs) for edge in (firsts, firsts + strips)]
+    cell_pairs = spark.createDataFrame(pa.table(spans, ["a", "a_end", "b", "b_end"]))
+    sent = _meetings(cell_pairs, group_size).join(trees.hint("merge"), "block")
+    tasks = min(math.comb(math.ceil(strips.sum() / group_size) + 1, 2), _MAX_TASKS)
+    number = F.expr("`right` * (`right` + 1) div 2 + `left`")
+    sent = sent.withColumn("task", (number % tasks).cast("int"))
+    return per_group(sent.repartitionById(tasks, "task"), ["task", "left", "right"], schema, meet)
+
+
+def _meetings(cell_pairs: DataFrame, group_size: int) -> DataFrame:
+    """Each ``block`` with the pairs of groups, ``left`` and ``right``, where it has a partner."""
+    both_ways = cell_pairs.union(cell_pairs.select("b", "b_end", "a", "a_end"))
+    others = F.explode(F.expr(f"sequence(b div {group_size}, (b_end - 1) div {group_size})"))
+    visits = both_ways.select("a", "a_end", others.alias("other")).distinct()
+    own, other = F.expr(f"block div {group_size}"), F.col("other")
+    return visits.withColumn("block", F.explode(F.expr("sequence(a, a_end - 1)"))).select(
+        "block",
+        F.least(own, other).alias("left"),
+        F.greatest(own, other).alias("right"),
+        (own >= other).alias("is_right"),
+    )
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unit_vectors(pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1))
 
 
-def _top_centres(distinct: DataFrame, cells: int) -> np.ndarray:
+def _top_centres(distinct: DataFrame, counts: dict[int, int], block_rows: int) -> list[_Space]:
     """Centres in farthest-first order, in which every prefix covers the sample and is separated."""
-    sample = distinct.orderBy(F.xxhash64("vector")).limit(SAMPLED_PER_CELL * cells)
-    points = _matrix(sample.select("vector").toArrow()["vector"])
-    chosen, nearest = [0], points @ points[0]
-    while len(chosen) < cells:
-        chosen.append(nearest.argmin())
-        nearest = np.maximum(nearest, points @ points[chosen[-1]])
-    return points[chosen]
-
+    cell_rows = max(2 * block_rows, sum(counts.values()) / MAX_CELLS)
+    wanted = {length: math.ceil(count / cell_rows) for length, count in counts.items()}
+    sample = distinct.orderBy(F.xxhash64("vector")).limit(SAMPLED_PER_CELL * sum(wanted.values()))
+    sample, spaces = sample.select("vector").toArrow()["vector"], []
+    for length, cells in sorted(wanted.items()):
+        own = sample.filter(pc.equal(pc.list_value_length(sample), length))
+        points = _matrix(own) if len(own) else np.eye(1, length)
+        chosen, nearest = [0], points @ points[0]
+        while len(chosen) < cells:
+            chosen.append(nearest.argmin())
+            nearest = np.maximum(nearest, points @ points[chosen[-1]])
+        first = spaces[-1].cells.stop if spaces else 0
+        spaces.append(_Space(points[chosen], slice(first, first + cells)))
+    return spaces
+
+
+def _nearest_centre(distinct: DataFrame, spaces: list[_Space]) -> Column:
+    by_length = {space.centres.shape[1]: space for space in spaces}
 
-def _nearest_centre(distinct: DataFrame, centres: np.ndarray) -> Column:
     def place(vectors: pa.Array) -> pa.Array:
-        cosines = _matrix(vectors) @ centres.T
-        found = [cosines.argmax(axis=1).astype(np.int32), distance(cosines.max(axis=1))]
-        return pa.StructArray.from_arrays(found, ["cell", "distance"])
+        lengths = vectors.value_lengths().to_numpy()
+        cells, distances = np.zeros(len(vectors), np.int32), np.zeros(len(vectors))
+        for length in np.unique(lengths):
+            space, own = by_length[length], lengths == length
+            cosines = _matrix(vectors.filter(own)) @ space.centres.T
+            cells[own] = space.cells.start + cosines.argmax(axis=1)
+            distances[own] = distance(cosines.max(axis=1))
+        return pa.StructArray.from_arrays([cells, distances], ["cell", "distance"])
 
     result_type = "struct<cell: int, distance: double>"
     return per_batch(distinct.sparkSession, F.col("vector"), result_type, place)
@@ -222,7 +263,8 @@ def _build(batches: Batches, reach: float) -> Batches:
     rows = pa.Table.from_batches(list(batches)).sort_by("serial")
     scale = reach * 2 ** math.floor(-math.log2(reach)) if reach else 1.0
     tree, order = CoverTree.build(_matrix(rows["vector"]), scale)
-    block = _Block(tree, *(rows[name].to_numpy()[order] for name in ("id", "serial", "copies")))
+    per_point = (rows[name].to_numpy()[order] for name in ("id", "serial", "copies"))
+    block = _Block(rows["cell"][0].as_py(), tree, *per_point)
     yield pa.record_batch([[rows["block"][0].as_py()], [pickle.dumps(block)]], ["block", "tree"])
 
 

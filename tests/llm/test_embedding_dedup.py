@@ -96,9 +96,9 @@ def test_a_tie_is_a_link(spark):
 
 def test_the_greatest_id_is_an_id_and_comes_before_null(spark):
     rows = [(LAST, [1.0, 0.0]), (None, [1.0, 0.1]), (None, [0.0, 1.0]), (LAST, None)]
-    assert bag(embedding_groups(table(spark, VECTORS, rows))) == Counter(
-        [(LAST, 1, LAST, True), (None, 1, LAST, False), (None, 0, None, True), (LAST, 0, LAST, True)]
-    )
+    linked = [(LAST, 1, LAST, True), (None, 1, LAST, False)]
+    alone = [(None, 0, None, True), (LAST, 0, LAST, True)]
+    assert bag(embedding_groups(table(spark, VECTORS, rows))) == Counter(linked + alone)
 
 
 def test_the_groups_of_given_embeddings(spark):
