@@ -1,79 +1,116 @@
-"""Item-to-item recommendations, backed off to popularity.
+"""Recommendations from implicit feedback (Hu et al., 2008), by MLlib's alternating least squares.
 
-A bought product votes for another with the share of its buyers who also bought that one, smoothed
-towards the other's overall share of buyers. A customer's score is the sum of their products' votes.
+Customers and products become short vectors, and a score is their product. The products' vectors
+are broadcast a block at a time, and a task passes on only each customer's best few of the block.
+So what is shuffled grows with the purchases and the advice, and never with the scored pairs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.concurrency import side_by_side
 from orderloom.functions.clock import EPOCH, newest
 from orderloom.operators.ordered import running_total
 from orderloom.operators.picks import top_per_key
 from orderloom.operators.skew import lookup
-from orderloom.reports.products import Purchases
+from orderloom.schemas import DOUBLE, INT, LONG, Table
 from orderloom.session import rows_per_task, shuffle_partitions
-from orderloom.sources.scratch import materialize, reusable
+from orderloom.sources.files import Written, read_files
+from orderloom.sources.literals import literal_rows
+from orderloom.sources.scratch import materialize
 
 HELD_OUT = timedelta(days=14)
 
-SMOOTHING_BUYERS = 20.0
+ADVICE = Table.of("advice", user_id=LONG, position=INT, product_id=LONG, score=DOUBLE)
+
+_MODEL = {"rank": 16, "alpha": 5.0, "regParam": 0.5, "maxIter": 6, "seed": 0}
+_SCORED = Table.of("scored", user_id=LONG, product_id=LONG, score=DOUBLE).schema
+_SCORES_AT_ONCE = 2**22
+
+
+@dataclass(frozen=True)
+class Tastes:
+    """The distinct ``purchases``, and the learned ``features`` of each user and each product."""
+
+    purchases: DataFrame
+    users: Written
+    products: Written
+
+    @classmethod
+    def learn(cls, purchases: Written) -> Tastes:
+        rows, spark = purchases.rows, purchases.rows.sparkSession
+        sides = {"user_id": "user", "product_id": "item"}
+        numbered = side_by_side(spark, *[partial(_numbered, purchases, *s) for s in sides.items()])
+        ratings = rows.withColumn("rating", F.lit(1.0))
+        for key, numbers in zip(sides, numbered):
+            ratings = lookup(ratings, numbers, [key], skew_of=rows)
+        blocks = min(math.ceil(purchases.count / rows_per_task(spark)), shuffle_partitions(spark))
+        model = ALS(implicitPrefs=True, **_MODEL).setNumBlocks(blocks).fit(ratings)
+
+        def stored(numbers: DataFrame, factors: DataFrame) -> Written:
+            key, number = numbers.columns
+            named = numbers.join(factors.toDF(number, "features"), number)
+            return materialize(named.select(key, "features"))
+
+        factors = zip(numbered, (model.userFactors, model.itemFactors))
+        return cls(rows, *side_by_side(spark, *[partial(stored, *side) for side in factors]))
+
+    def best_unbought(self, k: int, products_per_block: int = 2**18) -> DataFrame:
+        """Each user's ``k`` best products that they haven't bought; ties go to the lesser id."""
+        blocks = math.ceil(self.products.count / products_per_block)
+        found = [self._best_of_block(block, blocks, k).location.path for block in range(blocks)]
+        scored = read_files(self.purchases.sparkSession, found, _SCORED)
+        best = top_per_key(scored, ["user_id"], [F.desc("score"), F.asc("product_id")], k)
+        return best.select(ADVICE.columns)
+
+    def _best_of_block(self, block: int, blocks: int, k: int) -> Written:
+        in_block = F.pmod(F.xxhash64("product_id"), F.lit(blocks)) == block
+        products = self.products.rows.where(in_block).toArrow().sort_by("product_id")
+        held = self.purchases.sparkSession.sparkContext.broadcast(products)
+        step, rank = max(_SCORES_AT_ONCE // max(products.num_rows, 1), 1), _MODEL["rank"]
+
+        def vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+            return pc.list_flatten(rows["features"]).to_numpy().reshape(-1, rank)
+
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ids, catalogue = held.value["product_id"].to_numpy(), vectors(held.value).astype(float)
+            for users in (b[i : i + step] for b in batches for i in range(0, b.num_rows, step)):
+                scores, rows = vectors(users) @ catalogue.T, np.arange(users.num_rows)
+                buyers = np.repeat(rows, users["bought"].value_lengths().fill_null(0))
+                scores[buyers, ids.searchsorted(users["bought"].flatten())] = -np.inf
+                for _ in range(min(k, len(ids))):
+                    best = rows, scores.argmax(axis=1)
+                    advice = {"user_id": users["user_id"], "product_id": ids[best[1]]}
+                    is_unbought = scores[best] > -np.inf
+                    yield pa.record_batch({**advice, "score": scores[best]}).filter(is_unbought)
+                    scores[best] = -np.inf
+
+        bought = self.purchases.where(in_block).groupBy("user_id")
+        bought = bought.agg(F.collect_list("product_id").alias("bought"))
+        users = self.users.rows.join(bought, "user_id", "left")
+        written = materialize(users.mapInArrow(choose, _SCORED))
+        held.destroy()
+        return written
 
 
 def recommend(orders: DataFrame, k: int = 5) -> DataFrame:
-    """Every customer's ``k`` best-scoring products among those they haven't bought.
-
-    Every vote counts, yet customers are never crossed with the catalogue. A product without a vote
-    scores by popularity alone, so of those only a customer's n + k most popular can win, where n is
-    the number of products that they have.
-    """
-    purchases = Purchases.of(orders)
-    evidence = F.col("buyers") + SMOOTHING_BUYERS
-    companions = lookup(purchases.shared_users(), purchases.buyers, ["product_id"]).select(
-        "product_id",
-        F.col("other_product_id").alias("candidate"),
-        (F.col("shared_users") / evidence).alias("vote"),
-    )
-    # A product is its own companion with a null vote, which marks it as bought.
-    itself = purchases.buyers.select("product_id", "product_id", F.lit(None))
-    # Votes far outnumber purchases, and are mostly added up where a customer's purchases are.
-    by_user = purchases.pairs.repartition(shuffle_partitions(orders.sparkSession), "user_id")
-    ballots = materialize(companions.union(itself)).rows
-    votes = lookup(by_user, ballots, ["product_id"], skew_of=purchases.pairs)
-
-    customers = materialize(
-        lookup(purchases.pairs, purchases.buyers, ["product_id"])
-        .groupBy("user_id")
-        .agg(F.count("*").alias("bought"), F.sum(SMOOTHING_BUYERS / evidence).alias("openness"))
-    )
-    popularity = reusable(_by_popularity(purchases).withColumnRenamed("product_id", "candidate"))
-    wanted = customers.rows.select(
-        "user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("bought") + k)).alias("rank")
-    )
-    popular = lookup(wanted, popularity, ["rank"]).select("user_id", "candidate", F.lit(0.0))
-
-    candidates = (
-        votes.select("user_id", "candidate", "vote")
-        .union(popular)
-        .groupBy("user_id", "candidate")
-        .agg(F.sum("vote").alias("votes"), F.bool_or(F.col("vote").isNull()).alias("is_bought"))
-        .where(~F.col("is_bought"))
-    )
-    share = F.col("buyers") / max(customers.count, 1)
-    # Rounded, so that the order in which votes were added up doesn't decide a tie.
-    score = F.round((F.col("votes") + F.col("openness") * share) / F.col("bought"), 12)
-    scored = (
-        lookup(candidates, popularity, ["candidate"], skew_of=popular)
-        .join(customers.rows, "user_id")
-        .select("user_id", F.col("candidate").alias("product_id"), score.alias("score"))
-    )
-    best = top_per_key(scored, ["user_id"], [F.desc("score"), F.asc("product_id")], k)
-    return best.select("user_id", "position", "product_id", "score")
+    """Every customer's ``k`` best-scoring products among all those that they haven't bought."""
+    purchases = materialize(orders.select("user_id", "product_id").dropna().distinct())
+    if not purchases.count:
+        return literal_rows(orders.sparkSession, ADVICE.schema)
+    return Tastes.learn(purchases).best_unbought(k)
 
 
 def recommend_before_held_out(mart: DataFrame, held_out: timedelta = HELD_OUT) -> DataFrame:
@@ -82,9 +119,9 @@ def recommend_before_held_out(mart: DataFrame, held_out: timedelta = HELD_OUT) -
     return recommend(mart.where(F.col("created_at") <= cutoff))
 
 
-def _by_popularity(purchases: Purchases) -> DataFrame:
-    """Each product's ``rank`` by buyers. Ties go by a hash, which cuts the long tail evenly."""
-    slices = math.ceil(purchases.product_count / rows_per_task(purchases.buyers.sparkSession))
-    lot = F.xxhash64("product_id")
-    band = F.struct(-F.col("buyers"), F.shiftright(F.shiftrightunsigned(lot, 33) * slices, 31))
-    return running_total(purchases.buyers, "rank", F.lit(1), band, [F.shiftrightunsigned(lot, 1)])
+def _numbered(purchases: Written, key: str, number: str) -> DataFrame:
+    """Each id with a serial number, since MLlib takes only 32-bit ids."""
+    bands = math.ceil(purchases.count / rows_per_task(purchases.rows.sparkSession))
+    ids, band = purchases.rows.select(key).distinct(), F.pmod(F.xxhash64(key), F.lit(bands))
+    counted = running_total(ids, number, F.lit(1), band, [key])
+    return materialize(counted.select(key, F.col(number).cast(INT))).rows

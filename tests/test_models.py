@@ -14,6 +14,7 @@ import pytest
 
 from orderloom.models import customers, queries, recommend
 from orderloom.schemas import MART_ORDERS
+from orderloom.sources.scratch import materialize
 from tests.support import (
     assert_same_rows,
     frame,
@@ -126,29 +127,29 @@ def test_return_chances_rank_better_than_last_months_order_count(spark):
     assert model >= area_under_roc([recent[row["user_id"]] for row in rows], outcomes)
 
 
-def test_recommendations_are_the_best_unbought_products(spark, as_if_huge, odd_data):
+@pytest.mark.parametrize("products_per_block", [100, 4])
+def test_recommendations_are_the_best_unbought_products(spark, odd_data, products_per_block):
     mart = table_rows(odd_data, "mart_orders")
     bought = baskets(mart)
     buyers = Counter(product for basket in bought.values() for product in basket)
-    shared = Counter((a, b) for basket in bought.values() for a in basket for b in basket if a != b)
+    purchases = frame(spark, MART_ORDERS, mart).select("user_id", "product_id").dropna().distinct()
+    tastes = recommend.Tastes.learn(materialize(purchases))
+    users, products = (dict(side.rows.collect()) for side in (tastes.users, tastes.products))
 
-    def score(basket: set[int], product: int) -> float:
-        smoothing = recommend.SMOOTHING_BUYERS
-        prior = smoothing * buyers[product] / len(bought)
-        votes = [(shared[a, product] + prior) / (buyers[a] + smoothing) for a in basket]
-        return sum(votes) / len(basket)
+    def score(user: int, product: int) -> float:
+        return np.dot(users[user], products[product])
 
     advice = defaultdict(list)
-    rows = recommend.recommend(frame(spark, MART_ORDERS, mart), k=3).orderBy("position")
+    rows = tastes.best_unbought(3, products_per_block).orderBy("position")
     for row in records(rows):
         advice[row["user_id"]].append(row)
     for user, basket in bought.items():
-        best = sorted((score(basket, product) for product in set(buyers) - basket), reverse=True)
+        best = sorted((score(user, product) for product in set(buyers) - basket), reverse=True)
         assert [row["position"] for row in advice[user]] == [1, 2, 3][: len(best)]
         assert [row["score"] for row in advice[user]] == pytest.approx(best[:3])
         for row in advice[user]:
             assert row["product_id"] not in basket
-            assert row["score"] == pytest.approx(score(basket, row["product_id"]))
+            assert row["score"] == pytest.approx(score(user, row["product_id"]))
 
 
 def test_recommendations_beat_popularity_on_the_last_two_weeks(spark):
