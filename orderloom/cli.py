@@ -113,8 +113,8 @@ def tick(spark: SparkSession, args: Args) -> None:
 
 def close_runs(spark: SparkSession, args: Args) -> None:
     """Archive staged orders by their own times, each run as it closes, and report late ones."""
-    job = ClosingArchive(Store(spark, args.store), args.interval, args.lookback, args.lateness)
-    _run_on_clock(spark, job, args)
+    spans = args.interval, args.lookback, args.lateness
+    _run_on_clock(spark, ClosingArchive(Store(spark, args.store), args.archive, *spans), args)
 
 
 def stream(spark: SparkSession, args: Args) -> None:
@@ -230,7 +230,7 @@ def build_parser() -> argparse.ArgumentParser:
     admitted.add_argument("--max-bytes", type=int, default=MAX_BYTES, help="to read at a time")
 
     ticking = command(tick, "staging", "store", "archive", "checkpoint")
-    closing = command(close_runs, "staging", "store", "checkpoint")
+    closing = command(close_runs, "staging", "store", "archive", "checkpoint")
     closing.add_argument("--lateness", type=_seconds, default=ALLOWED_LATENESS, metavar="SECONDS")
     for clocked in (ticking, closing):
         clocked.add_argument(

@@ -92,7 +92,9 @@ class Backlog:
         """Load what a micro-batch has beyond the saved progress; tell whether that was all."""
         key = progress_key(admitted)
         done_number, done_seq = self.store.snapshot().facts.get(key, (-1, None))
-        rest = _measured(admitted.where(F.col("seq") > done_seq) if done_number == number else admitted)
+        if done_number == number:
+            admitted = admitted.where(F.col("seq") > done_seq)
+        rest = _measured(admitted)
         while rest.count:
             with scratch_scope(), self.store.transaction() as transaction:
                 batch_no = transaction.facts.get(_BATCHES_LOADED, 0) + 1

@@ -9,23 +9,24 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.functions.clock import LOOKBACK, SYNC_INTERVAL, micros, runs_looking_back_at
-from orderloom.lake.extracts import record_fields
+from orderloom.functions.clock import LOOKBACK, SYNC_INTERVAL, instant, micros, runs_looking_back_at
+from orderloom.lake.extracts import RUN_LINES, Archive, add_extract, record_fields
 from orderloom.operators.skew import lookup, repeat_rows
 from orderloom.schemas import ARCHIVE_RECORDS, INSTANT, LONG, Table
+from orderloom.sources.files import Location
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Store, Transaction
 from orderloom.streaming.batches import Schedule, progress_key, write_once
 
 ALLOWED_LATENESS = timedelta(minutes=10)
 
-RUN_LINES = ARCHIVE_RECORDS.named("closed_extracts").with_columns(run_at=INSTANT)
-LATE_LINES = RUN_LINES.named("late_lines")
+LATE_LINES = RUN_LINES.named("late_lines").stored_as("parquet")
 
 # For each delivery of the last micro-batch: up to when, in microseconds, runs had closed before it.
 _CLOSED_BEFORE = Table.of("closed_before", arrived_at=INSTANT, batch_id=LONG, closed_to=LONG)
@@ -39,9 +40,13 @@ class ClosingArchive:
 
     After each delivery, the runs close that lie ``lateness`` or more before the greatest time so
     far. Runs before 1970 are closed from the start. All three spans are whole milliseconds.
+
+    The runs that close together share an extract in the archive at ``path``, and each line names
+    its ``run_at``. The ``store`` keeps the progress and the report of ``LATE_LINES``.
     """
 
     store: Store
+    path: str
     interval: timedelta = SYNC_INTERVAL
     lookback: timedelta = LOOKBACK
     lateness: timedelta = ALLOWED_LATENESS
@@ -71,9 +76,8 @@ class ClosingArchive:
 
     def lines(self) -> DataFrame:
         """All written lines with their ``run_at``, and whether they came too ``late`` for it."""
-        snapshot = self.store.snapshot()
-        on_time = snapshot.read(RUN_LINES).withColumn("late", F.lit(False))
-        both = on_time.union(snapshot.read(LATE_LINES).withColumn("late", F.lit(True)))
+        on_time = Archive(self.path).read(self.store.spark).withColumn("late", F.lit(False))
+        both = on_time.unionByName(self.store.read(LATE_LINES).withColumn("late", F.lit(True)))
         return both.select("run_at", "late", *ARCHIVE_RECORDS.columns)
 
     def _closed_lines(self, events: DataFrame) -> DataFrame:
@@ -91,11 +95,14 @@ class ClosingArchive:
         return counted.withColumn("run_at", run_at).drop("window")
 
     def _write(self, transaction: Transaction, batch: DataFrame) -> None:
-        """Lateness goes by delivery. Spark's watermark moves only between micro-batches, so its
-        state may hold late lines too, until the next one; those are left out of the extracts."""
+        """Report the late ones among the arriving lines, and archive those of the closed runs.
+
+        Lateness goes by delivery. Spark's watermark moves only between micro-batches, so its state
+        may hold late lines too, until the next one; those are left out of the extracts.
+        """
         fact, run_at = f"{progress_key(batch)}/closed_to", F.col("run_at")
         closes = F.unix_micros(F.max("load_date")) - micros(self.lateness)
-        events = materialize(batch, closes=closes, closed=F.count(run_at))
+        events = materialize(batch, closes=closes, last_run=F.unix_micros(F.max(run_at)))
         closed_to, marks = transaction.facts.get(fact, -1), transaction.read(_CLOSED_BEFORE)
         is_late = (F.unix_micros(run_at) <= F.col("closed_to")).eqNullSafe(True)
         transaction.clear(_CLOSED_BEFORE)
@@ -112,7 +119,8 @@ class ClosingArchive:
             lines = lookup(arrived, marks, _ARRIVAL).withColumn("run_at", F.explode(runs))
             transaction.append(LATE_LINES, lines.where(is_late).select(LATE_LINES.columns))
 
-        if events.measures["closed"]:
+        if (last_run := events.measures["last_run"]) is not None:
             closed = lookup(events.rows.where(run_at.isNotNull()), marks, _ARRIVAL, "left")
             counted = closed.where(~is_late).select(*RUN_LINES.columns, "count")
-            transaction.append(RUN_LINES, repeat_rows(counted, "count"))
+            root, run_id = Location(self.store.spark, self.path), f"closed{last_run}"
+            add_extract(root, instant(last_run), run_id, partial(repeat_rows, counted, "count"))

@@ -120,7 +120,8 @@ def stream_idle_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the staged stream run by run as the runs close; return all lines, late ones too."""
     staged, clock = _staged(spark, data_dir), ManualClock(spark, new_folder(spark, "clock"))
-    replay, archive = Replay.by_delivery(staged), ClosingArchive(working_store(spark))
+    archive = ClosingArchive(working_store(spark), new_folder(spark, "archive"))
+    replay = Replay.by_delivery(staged)
     start = partial(archive.start, _arriving(spark, replay), clock.readings(), replay.schedule)
     for batch_id in replay.arrivals():
         if batch_id == replay.pieces[-1]:

@@ -90,6 +90,8 @@ class TickedIngestion:
                 first = now - now % step if last_tick is None else last_tick
                 last_tick = max(now - now % step, first)
                 self._archive_ticks(first, last_tick)
+            if not deliveries and last_tick == snapshot.facts.get(_LAST_TICK):
+                return
             with self.store.transaction() as transaction:
                 transaction.facts |= {key: [number + 1], _LAST_TICK: last_tick}
                 if len(pending) < len(deliveries):

@@ -7,7 +7,6 @@ import pytest
 from orderloom.cli import main
 from orderloom.schemas import CITY_STATS, MART_ORDERS, STAGING_ORDERS
 from orderloom.sources.store import Store
-from orderloom.streaming.closed_runs import ClosingArchive
 from tests.support import assert_same_rows, frame, records
 from tests.test_ingestion import ORDERS, stage
 
@@ -85,5 +84,6 @@ def test_the_clocked_streams_run_up_to_a_given_time(spark, run, tmp_path):
     staging, store = stage(tmp_path / "in", "all", ORDERS[:3]), tmp_path / "store"
     run("tick", staging, store, tmp_path / "raw", tmp_path / "ticks", "--until", "2024-01-02")
     assert len(list(tmp_path.glob("raw/20*/backup_*"))) == 2
-    run("close-runs", staging, store, tmp_path / "runs", "--until", "2024-01-02 00:10")
-    assert ClosingArchive(Store(spark, str(store))).lines().count() == 6
+    closed, until = tmp_path / "closed", "2024-01-02 00:10"
+    run("close-runs", staging, store, closed, tmp_path / "runs", "--until", until)
+    assert "6 rows compacted" in run("city-stats", closed, store, store)

@@ -31,13 +31,13 @@ from tests.test_streams import deliveries_of, failing_store
 
 
 class Rig:
-    """A landing folder, a clock that the test moves, and a checkpoint."""
+    """A landing folder, a clock that the test moves, a checkpoint and an archive folder."""
 
     def __init__(self, spark, folder: Path):
         self.landing, self.clock = folder / "landing", ManualClock(spark, str(folder / "clock"))
         self.landing.mkdir()
         self.staged = table_stream(spark, str(self.landing), STAGING_ORDERS)
-        self.schedule = Schedule(str(folder / "checkpoint"))
+        self.schedule, self.archive = Schedule(str(folder / "checkpoint")), str(folder / "archive")
 
     def run(self, job, rows: list[dict] = (), until: str | None = None):
         if rows:
@@ -108,8 +108,8 @@ def test_ticks_of_the_wall_clock_come_without_any_arrival(spark, rig, store, tmp
 
 
 def order(seq: int, batch_id: int, at: str) -> dict:
-    time = utc(f"2024-01-01 {at}")
-    return {"seq": seq, "batch_id": batch_id, "user_id": seq, "price": Decimal(1), "load_date": time}
+    ids = {"seq": seq, "batch_id": batch_id, "user_id": seq}
+    return {**ids, "price": Decimal(1), "load_date": utc(f"2024-01-01 {at}")}
 
 
 def lines_of(job: ClosingArchive) -> list[tuple]:
@@ -121,7 +121,7 @@ def test_a_run_closes_exactly_at_its_lateness_and_its_state_goes(rig, store):
     def lines_in_state(query) -> int:
         return query.lastProgress["stateOperators"][0]["numRowsTotal"]
 
-    job = ClosingArchive(store)
+    job = ClosingArchive(store, rig.archive)
     query = rig.run(job, [order(1, 1, "12:00"), order(2, 1, "12:09:59.999999")])
     assert lines_of(job) == [] and lines_in_state(query) == 6
     query = rig.run(job, [order(3, 2, "12:10")])
@@ -137,7 +137,7 @@ def test_a_run_closes_exactly_at_its_lateness_and_its_state_goes(rig, store):
 def test_closed_lines_do_not_depend_on_micro_batches_or_failures(
     spark, odd_data, rig, store, after_commit
 ):
-    job, (replay, rig.staged) = ClosingArchive(store), deliveries_of(spark, odd_data)
+    job, (replay, rig.staged) = ClosingArchive(store, rig.archive), deliveries_of(spark, odd_data)
     arrivals = replay.arrivals()
     next(arrivals)
     # Without these batches, Spark's watermark lags a whole micro-batch behind the deliveries.
@@ -145,7 +145,7 @@ def test_closed_lines_do_not_depend_on_micro_batches_or_failures(
         rig.run(job)
         assert len(list(arrivals)) == 2
         with pytest.raises(StreamingQueryException, match="power cut"):
-            rig.run(ClosingArchive(failing_store(store, 2, after_commit)))
+            rig.run(replace(job, store=failing_store(store, 2, after_commit)))
         for _ in range(2):
             rig.run(job, until="2026-01-01")
     assert_same_rows(job.lines(), run_sql(odd_data, catalog.statements()["stream_closed_extracts"]))
@@ -154,8 +154,8 @@ def test_closed_lines_do_not_depend_on_micro_batches_or_failures(
 
 def test_a_backlog_goes_in_by_fifths_and_inserts_what_one_load_would(spark, odd_data):
     flags = "new_user new_product new_link new_details new_version".split()
-    inserted = " + ".join(f"{flag}::INT" for flag in flags)
-    statement = f"SELECT seq, {inserted} AS rows_inserted FROM ({catalog.statements()['vault_load']})"
+    inserted, at_once = "::INT + ".join([*flags, "0"]), catalog.statements()["vault_load"]
+    statement = f"SELECT seq, {inserted} AS rows_inserted FROM ({at_once})"
     receipts = stream_backlog_load(spark, odd_data)
     assert_same_rows(receipts.drop("batch_no"), run_sql(odd_data, statement))
     numbers = [number for _, number in tuples(receipts, "seq", "batch_no")]
