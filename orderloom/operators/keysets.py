@@ -43,8 +43,8 @@ def narrow(stored: Stored, wanted: DataFrame, key: str) -> DataFrame:
     many to broadcast, the join is left to itself.
     """
     if _is_bucketed(stored, key) and (keys := _lookup_keys(stored, wanted)) is not None:
-        found = looked_up(stored, keys)
-        return found.union(with_keys(stored.loose, key, keys)) if stored.loose_folders else found
+        # In the plan of a join, a long list of keys would be copied to every side.
+        return materialize(looked_up(stored, keys).union(with_keys(stored.loose, key, keys))).rows
     table = stored.rows if isinstance(stored, StoredTable) else stored
     size, wanted_size = input_bytes(table), input_bytes(wanted)
     if reads_little(table) or wanted_size > size:
@@ -67,7 +67,6 @@ def absent_from(rows: DataFrame, stored: Stored, key: str) -> DataFrame:
         return absent_from(rows, stored.rows, key)
     fresh = absent_from(rows, stored.loose, key) if stored.loose_folders else rows
     if (keys := _lookup_keys(stored, rows)) is not None:
-        # In the plan of a join, a long list of keys would be copied to every side.
         return fresh.join(materialize(looked_up(stored, keys).select(key)).rows, key, "left_anti")
     asked = rows.select(key).repartition(buckets, key).hint("shuffle_hash")
     found = stored.clustered.join(asked, key, "left_semi")
@@ -113,7 +112,7 @@ def few_keys(
 def with_keys(table: DataFrame, key: str, keys: Sequence) -> DataFrame:
     """The rows with one of the listed keys, by a filter that reaches the files or the database."""
     set_if_unset(table.sparkSession, _IN_FILTER_THRESHOLD, str(MAX_PUSHED_KEYS))
-    if keys and all(isinstance(value, str) and re.fullmatch(r"\w*", value) for value in keys):
+    if keys and all(isinstance(value, str) and re.fullmatch(r"(?a)\w*", value) for value in keys):
         # One text to parse, where isin would call the JVM once for every key.
         return table.where(f"`{key}` IN ({', '.join(map(repr, keys))})")
     return table.where(F.col(key).isin(*keys) if keys else F.lit(False))

@@ -64,8 +64,8 @@ class Erasure:
 
     def write_archive(self, path: str) -> Location:
         """Write the affected files to a new folder under ``path``, with one folder for each."""
-        lines = self.archive_lines.select("file_name", as_file_text()).hint("rebalance", "file_name")
-        parent = Location(lines.sparkSession, path)
+        lines = self.archive_lines.select("file_name", as_file_text())
+        lines, parent = lines.hint("rebalance", "file_name"), Location(lines.sparkSession, path)
         return write_new(lines, parent, "text", partition_by="file_name").location
 
 

@@ -130,7 +130,8 @@ class StoredTable:
 
     def _partition_clause(self, folder: str, home: str) -> str:
         values = ", ".join(f"{name} = {_quoted(v)}" for name, v in self._partition(folder).items())
-        return f"PARTITION ({values}) LOCATION {_quoted(home + folder.removeprefix(self.home.path))}"
+        location = home + folder.removeprefix(self.home.path)
+        return f"PARTITION ({values}) LOCATION {_quoted(location)}"
 
 
 def write_clustered(

@@ -10,6 +10,7 @@ columns are used as they are; give those a time zone, or run the JVMs in UTC.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import dataclass, field
@@ -25,7 +26,7 @@ from pyspark.sql.types import DataType, NumericType
 from orderloom.concurrency import side_by_side
 from orderloom.functions.clock import newest
 from orderloom.operators.keysets import few_keys, with_keys
-from orderloom.schemas import HASH_KEYS, INSTANT, LONG, TEXT, Table
+from orderloom.schemas import HASH_KEYS, INSTANT, LONG, Table
 from orderloom.session import runs_in_one_process
 from orderloom.sources.files import unique_name
 from orderloom.sources.literals import literal_rows
@@ -133,12 +134,15 @@ class Database:
         builders = [partial(self._merge_statement, key=key) for _, _, key in inserts]
         builders += [self._delete_statement] * len(listed)
         with self._work_tables(changes) as works:
-            statements = {
-                table.name: work and build(table, work)
+            statements = [
+                (table.name, work and build(table, work))
                 for (table, _), build, work in zip(changes, builders, works)
-            }
+            ]
+            counts = Counter()
             with self._transaction() as execute:
-                return {name: execute(sql) if sql else 0 for name, sql in statements.items()}
+                for name, statement in statements:
+                    counts[name] += execute(statement) if statement else 0
+        return dict(counts)
 
     def refill(self, table: Table, rows: DataFrame) -> int:
         """Empty and refill a table at once, keeping its definition and grants; return the count.
@@ -174,7 +178,7 @@ class Database:
         ``period`` of a column, a start and an end, the database sends only the rows in
         ``start < column <= end``.
         """
-        remainder = f"ABS(MOD({self.column_names(table)[number]}, {self.connections}))"
+        remainder = f"ABS(MOD(COALESCE({self.column_names(table)[number]}, 0), {self.connections}))"
         rows = self._raw(table, [f"{remainder} = {piece}" for piece in range(self.connections)])
         if period:
             name, stored = period[0], _types_by_name(rows)[period[0].lower()]
@@ -342,10 +346,7 @@ class Database:
 
     def _raw(self, table: Table, predicates: list[str] | None = None) -> DataFrame:
         """A table with the database's own names and types, in one piece for each predicate."""
-        # Text comes as plain strings, since a filter on a cast VARCHAR would not be pushed down.
-        texts = ", ".join(f"{c.name} STRING" for c in table.schema if c.dataType == TEXT)
-        reader = self._reader().option("customSchema", texts)
-        return reader.jdbc(self.url, f"{table.name} t", predicates=predicates)
+        return self._reader().jdbc(self.url, f"{table.name} t", predicates=predicates)
 
     def _query(self, query: str) -> DataFrame:
         return self._reader().format("jdbc").options(url=self.url, query=query).load()
@@ -382,6 +383,9 @@ def _as_stored(value: Column, declared: DataType, stored: DataType) -> Column:
 
 
 def _as_declared(name: str, declared: DataType, stored: Mapping[str, DataType]) -> Column:
+    if declared == stored[name.lower()]:
+        # Even a cast that changes nothing would keep a filter on a VARCHAR out of the database.
+        return F.col(name).alias(name)
     if declared == INSTANT and isinstance(stored[name.lower()], NumericType):
         return F.timestamp_micros(F.col(name).cast(LONG)).alias(name)
     return F.col(name).cast(declared).alias(name)

@@ -26,7 +26,6 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.clock import utc_date
 from orderloom.operators.picks import last_per_key
 from orderloom.operators.sizing import TARGET_FILE_BYTES, file_count
 from orderloom.schemas import LONG, Table
@@ -210,7 +209,7 @@ class Transaction(Snapshot):
     def compact(self, table: Table, smaller_than: float = math.inf) -> None:
         """Merge a Parquet table's own folders, dropping the rows that newer ones have replaced.
 
-        A clustered table's loose folders are all clustered by this. Older dates keep their files.
+        A clustered table's loose folders are all clustered by this. Other dates keep their files.
         """
         spark, layout, own = self.root.spark, self.stored(table).layout, self._own_parts(table)
         chosen = {name: part for name, part in own.items() if part["bytes"] < smaller_than}
@@ -220,9 +219,9 @@ class Transaction(Snapshot):
         days = 1
         if table.dated_by:
             rows = read_files(spark, list(map(self._path, loose.values())), table.schema)
-            dates = F.min((layout or Layout()).date_of(F.col(table.dated_by))).cast("string")
-            first, days = rows.agg(dates, F.count_distinct(utc_date(table.dated_by))).first()
-            chosen = {n: p for n, p in chosen.items() if p["path"].rpartition("=")[2] >= first}
+            date = (layout or Layout()).date_of(F.col(table.dated_by)).cast("string")
+            dates, days = rows.agg(F.collect_set(date), F.count_distinct(date)).first()
+            chosen = {n: p for n, p in chosen.items() if p["path"].rpartition("=")[2] in dates}
         chosen |= loose if table.is_clustered else {}
         parts = [self._tables[table.name].pop(name) for name in chosen]
         rows = read_with_all_columns(spark, list(map(self._path, parts)), table.schema)

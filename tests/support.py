@@ -125,6 +125,11 @@ class Scan(NamedTuple):
 def scans_of(collected: DataFrame, table: Table) -> list[Scan]:
     """How the plan of a DataFrame that was just collected read a table, by Spark's own metrics."""
 
+    def files_opened(node: Any) -> int:
+        tasks = node.inputRDD().filePartitions()
+        splits = [split for n in range(tasks.size()) for split in tasks.apply(n).files()]
+        return len({split.urlEncodedPath() for split in splits})
+
     def walk(node: Any, is_exchanged: bool) -> Iterator[Scan]:
         name, children = node.nodeName(), node.children()
         if name == "AdaptiveSparkPlan":
@@ -132,9 +137,8 @@ def scans_of(collected: DataFrame, table: Table) -> list[Scan]:
         elif name.endswith("QueryStage"):
             yield from walk(node.plan(), is_exchanged)
         elif name.startswith("Scan") and table.name in (text := node.simpleString(100)):
-            metrics = node.metrics()
-            files = metrics.apply("numFiles").value() if metrics.contains("numFiles") else None
-            yield Scan(text, metrics.apply("numOutputRows").value(), files, is_exchanged)
+            rows = node.metrics().apply("numOutputRows").value()
+            yield Scan(text, rows, None if "JDBC" in name else files_opened(node), is_exchanged)
         is_exchanged = "Exchange" in name or (is_exchanged and "Join" not in name)
         for number in range(children.size()):
             yield from walk(children.apply(number), is_exchanged)

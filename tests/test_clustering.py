@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderloom.lake.extracts import Archive
 from orderloom.mart.sync import stored_revenue, sync_mart
 from orderloom.operators import keysets
-from orderloom.operators.keysets import absent_from, looked_up, narrow
+from orderloom.operators.keysets import absent_from, looked_up
 from orderloom.plans import store_compaction
 from orderloom.plans.ingestion import ingest
 from orderloom.plans.store_compaction import TABLES, RowsDiffer, compact_store
@@ -105,10 +105,10 @@ def test_bloom_filters_spare_a_small_batch_nearly_all_rows(
     assert 3 <= sum(scan.rows for scan in scans) < len(stored) / 10
 
 
-def test_a_users_versions_come_from_a_few_pages_of_one_bucket(spark, large, as_if_huge):
+def test_a_users_versions_come_from_a_few_pages_of_one_bucket(large):
     versions = table_rows(given_data("sf0.1"), SAT_USERS.name)
     user = next(row[USER_KEY] for row in versions if row[USER_KEY] != md5(42))
-    found = StoredVault(large.snapshot()).matching(SAT_USERS, keys(spark, USER_KEY, [user]), USER_KEY)
+    found = looked_up(large.snapshot().stored(SAT_USERS), [user])
     own = {row["seq"] for row in versions if row[USER_KEY] == user}
     assert {row.seq for row in found.collect()} == own
     (scan,) = scans_of(found, SAT_USERS)
@@ -118,14 +118,16 @@ def test_a_users_versions_come_from_a_few_pages_of_one_bucket(spark, large, as_i
     assert scan.rows < len(own) + 500
 
 
-def test_many_keys_are_looked_up_in_several_scans(spark, large, always_looking_up):
+def test_many_keys_are_looked_up_in_several_scans(spark, large, always_looking_up, monkeypatch):
     versions = table_rows(given_data("sf0.1"), SAT_USERS.name)
     users = {row[USER_KEY] for row in versions[::40]}
     wanted = keys(spark, USER_KEY, [*users, "it's odd\\", None])
-    found = narrow(large.snapshot().stored(SAT_USERS), wanted, USER_KEY)
+    plans = []
+    monkeypatch.setattr(keysets, "looked_up", lambda *a: plans.append(looked_up(*a)) or plans[0])
+    found = StoredVault(large.snapshot()).matching(SAT_USERS, wanted, USER_KEY)
     expected = sorted(row["seq"] for row in versions if row[USER_KEY] in users)
     assert sorted(row.seq for row in found.collect()) == expected
-    assert len(scans_of(found, SAT_USERS)) > 1
+    assert plans[0].collect() and len(scans_of(plans[0], SAT_USERS)) > 1
 
 
 def test_files_are_sorted_by_their_key_and_carry_its_bloom_filter(large, tmp_path):
@@ -172,7 +174,8 @@ def test_cycles_give_the_same_tables_when_their_folders_get_clustered(spark, tmp
         monkeypatch.setattr(store_module, "MAX_SMALL_FOLDERS", merge_at)
         archive = Archive(str(tmp_path / str(merge_at)))
         for delivered in (3, 5, 6):
-            ingest(materialize(frame(spark, STAGING_ORDERS, ORDERS[:delivered])).rows, store, archive)
+            staged = materialize(frame(spark, STAGING_ORDERS, ORDERS[:delivered]))
+            ingest(staged.rows, store, archive)
         assert archive.read(spark).count() == 5 + 8 + 13
     loose, clustered = (store.snapshot() for store in stores)
     for table in (*TABLES, CURRENT_PROFILES):
