@@ -94,13 +94,12 @@ def with_codes(
     parts = len(codebooks.entries)
 
     def encode(some: pa.Array) -> pa.Array:
-        missing = some.is_null().to_numpy(zero_copy_only=False)
         numbers, errors = np.zeros((parts, len(some)), np.int64), np.zeros(len(some), np.int64)
-        if not missing.all():
+        if some.null_count < len(some):
             numbers, errors = codebooks.assign(codebooks.cut(some))
         packed = pa.py_buffer(numbers.T.astype(np.uint8).tobytes())
         codes = pa.Array.from_buffers(pa.binary(parts), len(some), [None, packed]).cast(pa.binary())
-        return pa.StructArray.from_arrays([codes, errors], ["code", "error"], mask=pa.array(missing))
+        return pa.StructArray.from_arrays([codes, errors], ["code", "error"], mask=some.is_null())
 
     coded = per_batch(
         vectors.sparkSession,

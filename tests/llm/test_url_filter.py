@@ -25,7 +25,7 @@ def verdicts_by_brute_force(urls, rules, links):
         ]
         own.append(max(fitting, default=(0, 0, None, None))[2:])
     groups, results = least_reachable(range(len(urls)), links), []
-    blocked = [(g, "".join(p)) for g, p, (_, verdict) in zip(groups, places, own) if verdict == "block"]
+    blocked = [(g, "".join(p)) for g, p, rule in zip(groups, places, own) if rule[1] == "block"]
     for group, place, (rule, verdict) in zip(groups, places, own):
         alias = None if rule else min((name for g, name in blocked if g == group), default=None)
         results.append((*place, rule, verdict or ("block" if alias else "allow"), alias))
