@@ -75,7 +75,8 @@ def simhash_groups(
     roots = _roots(classes, radius, tile_rows).select("node.fingerprint", "root")
     least = F.coalesce("root", F.struct(*_NODE_FIELDS))
     component = F.when(~least["is_null"], least["id"]).alias("component_id")
-    labels = materialize(classes.join(roots, "fingerprint", "left").select("fingerprint", component))
+    rooted = classes.join(roots, "fingerprint", "left")
+    labels = materialize(rooted.select("fingerprint", component))
     own = F.when(~F.col("is_null"), F.col("id")).alias(id_column)
     return lookup(prints, labels.rows, ["fingerprint"]).select(own, "fingerprint", "component_id")
 
@@ -88,13 +89,22 @@ def drop_near_duplicates(
     text_column: str = "text",
     tile_rows: int = 4_096,
 ) -> DataFrame:
-    """Exactly one row of each of the ``simhash_groups``, the one with the least id."""
+    """Exactly one row of each of the ``simhash_groups``, the one with the least id.
+
+    The texts meet only the list of rows that go, and only repeated rows are grouped.
+    """
     prints, row = _fingerprints(docs, shingle_words, id_column, text_column), list(_IDENTITY)
     classes = _classes(prints)
     linked = _roots(classes, radius, tile_rows).select("node.fingerprint")
-    keepers = materialize(classes.join(linked, "fingerprint", "anti").select(row)).rows
+    keepers = classes.join(linked, "fingerprint", "anti").select(*row, F.lit(True).alias("stays"))
+    counted = prints.groupBy(row).count().join(keepers, row, "left")
+    surplus = materialize(counted.where("stays IS NULL OR count > 1"), repeated=F.count("stays"))
     keyed = boxed(docs, **_identity(id_column, text_column))
-    kept = lookup(keyed, keepers, row, "semi").dropDuplicates(row)
+    kept = lookup(keyed, surplus.rows.select(row), row, "anti", skew_of=prints).select(ROW)
+    if surplus.measures["repeated"]:
+        repeated = materialize(surplus.rows.where("stays").select(row)).rows
+        copies = lookup(keyed, repeated, row, "semi", skew_of=prints)
+        kept = kept.union(copies.groupBy(row).agg(F.first(ROW)).drop(*row))
     return kept.select(f"{ROW}.*")
 
 
