@@ -161,7 +161,9 @@ def mine_hard_negatives(
         is_anchor.eqNullSafe(True).alias("is_anchor"),
         finite_vector(vector_column).alias("vector"),
     ).dropna()
-    stored = _with_angles(rows, scale, directions, sample_rows)
+    share = min(2 * sample_rows / max(vectors.count(), 1), 1.0)
+    sample = rows.sample(fraction=share, seed=0).orderBy(F.xxhash64("id")).limit(sample_rows)
+    stored = _with_angles(rows, scale, _directions(sample, scale, directions))
     numbers_per_anchor = (stored.measures["width"] or 0) + directions + 4 * positives * negatives
     anchor_count = stored.measures["anchors"]
     blocks = min(math.ceil(anchor_count * 8 * numbers_per_anchor / block_bytes), anchor_count)
@@ -177,12 +179,15 @@ def mine_hard_negatives(
     return read_files(vectors.sparkSession, folders, StructType.fromDDL(TRIPLETS))
 
 
-def _with_angles(rows: DataFrame, scale: int, count: int, sample_rows: int) -> Written:
-    sample = rows.orderBy(F.xxhash64("id")).limit(sample_rows).toArrow()["vector"].combine_chunks()
-    usual_length = pc.approximate_median(sample.value_lengths()).as_py() or 0
-    sample = sample.filter(pc.less_equal(sample.value_lengths(), math.ceil(usual_length)))
-    directions = reference_directions(quantized(padded(sample), scale, _MAX_NORM), count)
+def _directions(sample: DataFrame, scale: int, count: int) -> np.ndarray:
+    """Unusually long vectors are left out, since all others would be filled up to their length."""
+    vectors = sample.select("vector").toArrow()["vector"].combine_chunks()
+    usual_length = pc.approximate_median(vectors.value_lengths()).as_py() or 0
+    usual = vectors.filter(pc.less_equal(vectors.value_lengths(), math.ceil(usual_length)))
+    return reference_directions(quantized(padded(usual), scale, _MAX_NORM), count)
 
+
+def _with_angles(rows: DataFrame, scale: int, directions: np.ndarray) -> Written:
     def measure(batches: Batches) -> Batches:
         for some in _in_slices(batches):
             integers = quantized(padded(some["vector"]), scale, _MAX_NORM)
