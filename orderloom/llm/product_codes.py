@@ -74,10 +74,10 @@ def train_codebooks(
         raise ValueError(f"parts and entries must be positive, and entries at most {MAX_ENTRIES}")
     rows = vectors.select(column(id_column), finite_vector(vector_column)).toDF("id", "vector")
     rows = rows.dropna(subset="vector")
-    width = math.ceil((rows.agg(F.max(F.size("vector"))).first()[0] or 0) / parts)
-    firsts = rows.orderBy(F.asc_nulls_last("id"), "vector").limit(entries).toArrow()["vector"]
+    longest, firsts = _longest_and_firsts(rows, entries)
+    width = math.ceil(longest / parts)
     codebooks = Codebooks(np.zeros((parts, 0, width), np.int64), scale)
-    codebooks = replace(codebooks, entries=codebooks.cut(firsts.combine_chunks()))
+    codebooks = replace(codebooks, entries=codebooks.cut(firsts))
     for _ in range(rounds if codebooks.entries.size else 0):
         codebooks = _moved_to_means(codebooks, rows.select("vector"))
     return codebooks
@@ -122,6 +122,20 @@ def with_decoded(codes: DataFrame, codebooks: Codebooks, code_column: str = "cod
     return unboxed(boxed(codes, decoded=decoded), decoded=F.col("decoded"))
 
 
+def _longest_and_firsts(rows: DataFrame, count: int) -> tuple[int, pa.Array]:
+    """The greatest length of a vector, and the vectors of the ``count`` least ids.
+
+    The least ids of some hash classes bound those from above, so that few rows have to be sorted.
+    """
+    classes = rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(4 * count)))
+    found = classes.agg(F.min("id").alias("id"), F.max(F.size("vector")).alias("size")).collect()
+    ids = sorted(row.id for row in found if row.id is not None)
+    if len(ids) >= count:
+        rows = rows.where(F.col("id") <= ids[count - 1])
+    firsts = rows.orderBy(F.asc_nulls_last("id"), "vector").limit(count).toArrow()["vector"]
+    return max((row.size for row in found), default=0), firsts.combine_chunks()
+
+
 def _moved_to_means(codebooks: Codebooks, vectors: DataFrame) -> Codebooks:
     parts, count, width = codebooks.entries.shape
 
