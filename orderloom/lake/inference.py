@@ -60,20 +60,20 @@ def compact_inferred(spark: SparkSession, archive_path: str, lake_path: str) ->
     parsed = with_object(read_lines(spark, archive_path), T.VariantType())
     if parsed.isEmpty():
         return CompactionReport(0, 0)
-    record, survey = F.col("object"), Observation()
-    surveyed = parsed.observe(
-        survey, F.count(record).alias("rows"), F.schema_of_variant_agg(record).alias("types")
+    record, seen = F.col("object"), Observation()
+    observed = parsed.observe(
+        seen, F.count(record).alias("rows"), F.schema_of_variant_agg(record).alias("types")
     )
     with scratch_scope(), Store(spark, lake_path).transaction() as transaction:
-        bad = materialize(surveyed.where(record.isNull() & ~is_blank()).select(BAD_LINES.columns))
+        bad = materialize(observed.where(record.isNull() & ~is_blank()).select(BAD_LINES.columns))
         if bad.count or transaction.folders(BAD_LINES):
             transaction.replace(BAD_LINES, bad.rows.hint("rebalance"))
-        schema = storable_type(survey.get["types"])
+        schema = storable_type(seen.get["types"])
         if not isinstance(schema, T.StructType):
             return CompactionReport(0, bad.count)
         rows = _typed(parsed.where(record.isNotNull()), schema)
         transaction.replace(INFERRED_LAKE, rows.hint("rebalance"))
-    return CompactionReport(survey.get["rows"], bad.count)
+    return CompactionReport(seen.get["rows"], bad.count)
 
 
 def read_inferred(spark: SparkSession, lake_path: str) -> DataFrame:

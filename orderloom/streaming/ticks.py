@@ -76,7 +76,7 @@ class TickedIngestion:
             return
         with cached(batch):
             events = snapshot.read(WAITING_DELIVERIES).unionByName(batch, allowMissingColumns=True)
-            now, deliveries = _survey(events)
+            now, deliveries = _clock_and_deliveries(events)
             pending = [each for each in deliveries if [number, each.batch_id] > progress]
             while pending and now is not None:
                 tick = pending[0].newest + -pending[0].newest % step
@@ -128,7 +128,7 @@ def _orders(events: DataFrame) -> DataFrame:
     return events.where(F.col("reading").isNull()).drop("reading")
 
 
-def _survey(events: DataFrame) -> tuple[int | None, list[Row]]:
+def _clock_and_deliveries(events: DataFrame) -> tuple[int | None, list[Row]]:
     """The clock's last reading, and each delivery's ``rows`` and ``newest`` time, oldest first."""
     groups = events.groupBy("batch_id").agg(
         F.unix_micros(F.max("reading")).alias("now"),

@@ -171,7 +171,9 @@ class _RecentVault(Vault):
             return self._whole.matching(table, wanted, key)
         if table not in self._hubs:
             rows = self._context.run(self._whole.matching, table, self._orders, key)
-            self._hubs[table] = self._context.run(reusable, rows.drop("load_date", "record_source"))
+            if rows is not self.table(table):
+                rows = self._context.run(reusable, rows.drop("load_date", "record_source"))
+            self._hubs[table] = rows
         return self._hubs[table]
 
     def latest_of(self, users: DataFrame) -> DataFrame:
