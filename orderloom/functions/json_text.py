@@ -59,9 +59,13 @@ def whole_variant(line: Column, sealed: Column) -> Column:
     return F.when(intact, F.get(sealed, 0))
 
 
-def numbers_quoted(line: Column) -> Column:
-    """Valid JSON with each number made a string, so that a parser keeps all of its digits."""
-    return F.regexp_replace(line, rf'\G((?:[^"\d-]++|{_STRING})*+)(-?\d[\d.eE+-]*+)', '$1"$2"')
+def numbers_quoted(line: Column, mark: str = "") -> Column:
+    """Valid JSON with each number made a string, so that a parser keeps all of its digits.
+
+    Those strings begin with the ``mark``, a word by which they can be told from others.
+    """
+    up_to_a_number = rf'\G((?:[^"\d-]++|{_STRING})*+)(-?\d[\d.eE+-]*+)'
+    return F.regexp_replace(line, up_to_a_number, f'$1"{mark}$2"')
 
 
 def with_nulls(line: Column, names: Sequence[str]) -> Column:

@@ -6,8 +6,9 @@ Spark's own JSON inference would be as lenient with damaged lines as its reader,
 A field whose values are all of one kind keeps that kind: whole numbers become longs, other numbers
 decimals or doubles, objects structs, and arrays arrays. Where kinds conflict, at any depth, or no
 value was seen, the place becomes text and holds what isn't a string as JSON. Quoted numbers stay
-text. Names are compared exactly, so ``price`` and ``Price`` are two columns; such a table can only
-be read with ``spark.sql.caseSensitive``, which ``read_inferred`` sets.
+text. An object with very many names becomes a map, see ``json_types``. Names are compared exactly,
+so ``price`` and ``Price`` are two columns; such a table can only be read with
+``spark.sql.caseSensitive``, which ``read_inferred`` sets.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ from pyspark.sql import types as T
 
 from orderloom.functions.json_text import ANY_FIELDS, JSON_NUMBER, numbers_quoted
 from orderloom.lake.compaction import BAD_LINES, CompactionReport
+from orderloom.lake.json_types import MAX_DEPTH, MAX_NESTED_FIELDS, infer_schema, outline_of
 from orderloom.lake.lines import is_blank, read_lines, with_object
 from orderloom.schemas import DOUBLE, LONG, TEXT, Table
 from orderloom.session import session_with
-from orderloom.sources.files import read_files, unglobbed
+from orderloom.sources.files import read_files, unglobbed, unique_name
 from orderloom.sources.literals import literal_rows
 from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.store import Store
@@ -49,12 +51,19 @@ _KINDS = {
 }
 
 
-def compact_inferred(spark: SparkSession, archive_path: str, lake_path: str) -> CompactionReport:
+def compact_inferred(
+    spark: SparkSession,
+    archive_path: str,
+    lake_path: str,
+    max_nested_fields: int = MAX_NESTED_FIELDS,
+    max_depth: int = MAX_DEPTH,
+) -> CompactionReport:
     """Replace the lake's table with one row per line that is one JSON object, in one commit.
 
-    The first pass finds the schema and sets the other lines aside; the second writes the table.
-    The raw files stay. An archive that is missing, or has no field at all, leaves the earlier
-    table in place. Of a name that repeats within a line, the last value counts.
+    The first pass finds the columns and sets the other lines aside, and the last writes the table.
+    Nested columns take one more; the two bounds of ``infer_schema`` choose their types, and drop no
+    value. The raw files stay. An archive that is missing, or has no field at all, leaves the
+    earlier table in place. Of a name that repeats within a line, the last value counts.
     """
     spark = session_with(spark, _EXACT_NAMES)
     parsed = with_object(read_lines(spark, archive_path), T.VariantType())
@@ -62,17 +71,17 @@ def compact_inferred(spark: SparkSession, archive_path: str, lake_path: str) ->
         return CompactionReport(0, 0)
     record, seen = F.col("object"), Observation()
     observed = parsed.observe(
-        seen, F.count(record).alias("rows"), F.schema_of_variant_agg(record).alias("types")
+        seen, F.count(record).alias("rows"), outline_of(record, F.col("line")).alias("outline")
     )
     with scratch_scope(), Store(spark, lake_path).transaction() as transaction:
         bad = materialize(observed.where(record.isNull() & ~is_blank()).select(BAD_LINES.columns))
         if bad.count or transaction.folders(BAD_LINES):
             transaction.replace(BAD_LINES, bad.rows.hint("rebalance"))
-        schema = storable_type(seen.get["types"])
-        if not isinstance(schema, T.StructType):
+        objects = parsed.where(record.isNotNull())
+        schema = infer_schema(objects, seen.get["outline"], max_nested_fields, max_depth)
+        if not schema.fields:
             return CompactionReport(0, bad.count)
-        rows = _typed(parsed.where(record.isNotNull()), schema)
-        transaction.replace(INFERRED_LAKE, rows.hint("rebalance"))
+        transaction.replace(INFERRED_LAKE, _typed(objects, schema).hint("rebalance"))
     return CompactionReport(seen.get["rows"], bad.count)
 
 
@@ -105,40 +114,44 @@ def profile_columns(spark: SparkSession, lake_path: str) -> DataFrame:
     return read_files(spark, [written.location.path], COLUMN_PROFILE.schema)
 
 
-def storable_type(variant_type: str) -> T.DataType:
-    """The Parquet type that keeps every value of a ``schema_of_variant``."""
-    pieces = variant_type.split("`")
-    pieces[::2] = [unquoted.replace("OBJECT<", "STRUCT<") for unquoted in pieces[::2]]
-    return _storable(T.DataType.fromDDL("`".join(pieces)))
+def _typed(parsed: DataFrame, schema: T.StructType) -> DataFrame:
+    """A variant holds a very long number as a double, so a line with one is parsed again.
+
+    Its numbers then go through the parser as marked strings, and text keeps all of their digits.
+    """
+    line, mark = F.col("line"), unique_name()
+    has_long_number = line.rlike(r"[:,\[]\s*-?([\d.]{39}|[\d.]+[eE])")
+    marked = F.parse_json(numbers_quoted(line, mark)).cast(_numbers_as_text(schema))
+    again = parsed.select("object", _once(F.when(has_long_number, marked)).alias("marked"))
+    row = F.coalesce(_unmarked(F.col("marked"), schema, mark), F.col("object").cast(schema))
+    return again.select(F.inline(F.array(row)))
+
 
+def _once(value: Column) -> Column:
+    """A generator stops the optimizer from copying an expression to each of its uses."""
+    return F.explode(F.array(value))
 
-def _storable(found: T.DataType) -> T.DataType:
-    match found:
-        case T.StructType(fields=[]):
-            # Parquet has no struct without fields.
-            return T.MapType(TEXT, TEXT)
+
+def _numbers_as_text(kind: T.DataType) -> T.DataType:
+    match kind:
         case T.StructType():
-            return T.StructType([T.StructField(f.name, _storable(f.dataType)) for f in found])
+            return T.StructType([T.StructField(f.name, _numbers_as_text(f.dataType)) for f in kind])
         case T.ArrayType():
-            return T.ArrayType(_storable(found.elementType))
-        case T.VariantType() | T.NullType():
-            return TEXT
-    return found
+            return T.ArrayType(_numbers_as_text(kind.elementType))
+        case T.MapType():
+            return T.MapType(TEXT, _numbers_as_text(kind.valueType))
+    return TEXT if isinstance(kind, T.NumericType) else kind
 
 
-def _typed(parsed: DataFrame, schema: T.StructType) -> DataFrame:
-    """A variant holds a very long number as a double, so a text column takes it from the line."""
-    cast = parsed.select("line", F.explode(F.array(F.col("object").cast(schema))).alias("row"))
-    has_long_number = F.col("line").rlike(r":\s*-?([\d.]{39}|[\d.]+[eE])")
-    members = F.map_entries(F.from_json(numbers_quoted(F.col("line")), ANY_FIELDS))
-
-    def value_of(field: T.StructField) -> Column:
-        value = F.col("row")[field.name]
-        if field.dataType == TEXT:
-            is_double = value.rlike(r"^-?(Infinity|\d+\.\d+(E-?\d+)?)\z") & has_long_number
-            same_name = F.filter(members, lambda member: member["key"] == field.name)
-            own_text = F.try_element_at(same_name, F.lit(-1))["value"].cast(TEXT)
-            value = F.when(is_double, own_text).otherwise(value)
-        return value.alias(field.name)
-
-    return cast.select(*map(value_of, schema))
+def _unmarked(value: Column, kind: T.DataType, mark: str) -> Column:
+    match kind:
+        case T.StructType():
+            fields = [_unmarked(value[f.name], f.dataType, mark).alias(f.name) for f in kind]
+            return F.when(value.isNotNull(), F.struct(*fields))
+        case T.ArrayType():
+            return F.transform(value, lambda each: _unmarked(each, kind.elementType, mark))
+        case T.MapType():
+            return F.transform_values(value, lambda _, each: _unmarked(each, kind.valueType, mark))
+        case T.BooleanType():
+            return value
+    return F.regexp_replace(value, f'^{mark}|"{mark}([^"]*)"', "$1").cast(kind)
