@@ -32,6 +32,9 @@ LATE_LINES = RUN_LINES.named("late_lines").stored_as("parquet")
 _CLOSED_BEFORE = Table.of("closed_before", arrived_at=INSTANT, batch_id=LONG, closed_to=LONG)
 _ARRIVAL = ["arrived_at", "batch_id"]
 _MILLISECOND = timedelta(milliseconds=1)
+# Spark's watermark starts in 1970 and would drop anything older, so it sees all times exactly two
+# thousand years later. The stream's progress reports show them so too.
+_AHEAD = micros(timedelta(days=5 * 146_097))
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,7 @@ class ClosingArchive:
     """A run at every multiple of ``interval`` holds the rows of its ``lookback``, itself included.
 
     After each delivery, the runs close that lie ``lateness`` or more before the greatest time so
-    far. Runs before 1970 are closed from the start. All three spans are whole milliseconds.
+    far. All three spans are whole milliseconds.
 
     The runs that close together share an extract in the archive at ``path``, and each line names
     its ``run_at``. The ``store`` keeps the progress and the report of ``LATE_LINES``.
@@ -84,14 +87,15 @@ class ClosingArchive:
         # A window lacks its end and a look-back its start, so the windows are a microsecond later.
         # Watermarks are whole milliseconds, and one millisecond less of delay makes up for that.
         lookback, interval = micros(self.lookback), micros(self.interval)
-        spans = lookback, interval, -lookback % interval + 1
+        spans = lookback, interval, (_AHEAD - lookback) % interval + 1
         window = F.window("load_date", *[f"{span} microseconds" for span in spans])
         delay = f"{micros(self.lateness - _MILLISECOND)} microseconds"
         # A filter that didn't name the time would drop the readings before the watermark saw them.
         is_line = F.col("batch_id").isNotNull() | F.col("load_date").isNull()
-        lines = events.withWatermark("load_date", delay).where(is_line)
-        counted = lines.groupBy(window, *_ARRIVAL, *ARCHIVE_RECORDS.columns).count()
-        run_at = F.timestamp_micros(F.unix_micros("window.end") - 1)
+        ahead = F.timestamp_micros(F.unix_micros("load_date") + _AHEAD)
+        lines = events.withColumn("load_date", ahead).withWatermark("load_date", delay)
+        counted = lines.where(is_line).groupBy(window, *_ARRIVAL, *ARCHIVE_RECORDS.columns).count()
+        run_at = F.timestamp_micros(F.unix_micros("window.end") - _AHEAD - 1)
         return counted.withColumn("run_at", run_at).drop("window")
 
     def _write(self, transaction: Transaction, batch: DataFrame) -> None:
@@ -103,7 +107,7 @@ class ClosingArchive:
         fact, run_at = f"{progress_key(batch)}/closed_to", F.col("run_at")
         closes = F.unix_micros(F.max("load_date")) - micros(self.lateness)
         events = materialize(batch, closes=closes, last_run=F.unix_micros(F.max(run_at)))
-        closed_to, marks = transaction.facts.get(fact, -1), transaction.read(_CLOSED_BEFORE)
+        closed_to, marks = transaction.facts.get(fact, -_AHEAD), transaction.read(_CLOSED_BEFORE)
         is_late = (F.unix_micros(run_at) <= F.col("closed_to")).eqNullSafe(True)
         transaction.clear(_CLOSED_BEFORE)
 

@@ -21,11 +21,11 @@ from orderloom.streaming.backlog import BATCHES, RECEIPTS, Backlog
 from orderloom.streaming.batches import Schedule, table_stream
 from orderloom.streaming.clocks import ManualClock, wall_clock
 from orderloom.streaming.closed_runs import ClosingArchive
-from orderloom.streaming.queries import stream_backlog_load
+from orderloom.streaming.queries import stream_backlog_load, stream_closed_extracts
 from orderloom.streaming.replay import waiting_files
 from orderloom.streaming.ticks import TickedIngestion
 from orderloom.vault.load import load_vault
-from tests.support import assert_same_rows, run_sql, settings, tuples, utc
+from tests.support import assert_same_rows, run_sql, settings, tuples, utc, write_data_folder
 from tests.test_ingestion import ORDERS, stage
 from tests.test_streams import deliveries_of, failing_store
 
@@ -152,6 +152,20 @@ def test_closed_lines_do_not_depend_on_micro_batches_or_failures(
     assert {late for *_, late in lines_of(job)} == {False, True}
 
 
+def test_runs_before_1970_close_like_any_other(spark, tmp_path):
+    deliveries = [
+        ["1901-05-06 07:08:09", "1969-12-31 23:50"],
+        ["1969-12-31 23:39:30", "1969-12-31 23:59:59.999999"],
+        ["1901-05-06 07:08:09", "1970-01-01 00:00", "2024-01-01 12:00"],
+    ]
+    times = [(batch_id, utc(at)) for batch_id, some in enumerate(deliveries) for at in some]
+    rows = [order(n, batch, "00:00") | {"load_date": at} for n, (batch, at) in enumerate(times)]
+    data = write_data_folder(tmp_path, staging_orders=rows)
+    lines = stream_closed_extracts(spark, data)
+    assert_same_rows(lines, run_sql(data, catalog.statements()["stream_closed_extracts"]))
+    assert {user for user, late in tuples(lines, "user_id", "late") if late} == {2, 4}
+
+
 def test_a_backlog_goes_in_by_fifths_and_inserts_what_one_load_would(spark, odd_data):
     flags = "new_user new_product new_link new_details new_version".split()
     inserted, at_once = "::INT + ".join([*flags, "0"]), catalog.statements()["vault_load"]
