@@ -197,9 +197,9 @@ class Database:
             return with_keys(self.read(table), name, few)
         with self._work_table(Table(table.name, keys.schema), keys.dropna().distinct()) as work:
             self.index(Table(work, keys.schema), name)
+            same = same_key(name, f"r.{self.column_names(table)[name]}", f"w.{self._quoted(name)}")
             joined = table.with_columns(**{_ROW: LONG}).named(
-                f"(SELECT r.*, w.{self._quoted(_ROW)} FROM {work} w JOIN {table.name} r "
-                f"ON r.{self.column_names(table)[name]} = w.{self._quoted(name)})"
+                f"(SELECT r.*, w.{self._quoted(_ROW)} FROM {work} w JOIN {table.name} r ON {same})"
             )
             return materialize(self.read_dealt(joined, _ROW).drop(_ROW)).rows
 
@@ -270,11 +270,7 @@ class Database:
 
     def _merge_statement(self, table: Table, work: str, key: str) -> str:
         names = self.column_names(table)
-        stored, new = f"t.{names[key]}", f"w.{self._quoted(key)}"
-        same = f"{stored} = {new}"
-        if key in HASH_KEYS:
-            # Standard SQL compares text as if it had no trailing spaces.
-            same += f" AND LENGTH({stored}) = LENGTH({new})"
+        same = same_key(key, f"t.{names[key]}", f"w.{self._quoted(key)}")
         values = ", ".join(f"w.{self._quoted(name)}" for name in names)
         return (
             f"MERGE INTO {table.name} t USING {work} w ON ({same}) "
@@ -368,6 +364,12 @@ class Database:
         writer.options(url=self.url, dbtable=name, **options).save()
 
 
+def same_key(key: str, left: str, right: str) -> str:
+    """The condition that two columns of a key are equal. Standard SQL ignores trailing spaces."""
+    same_length = f" AND LENGTH({left}) = LENGTH({right})" if key in HASH_KEYS else ""
+    return f"{left} = {right}{same_length}"
+
+
 def _types_by_name(rows: DataFrame) -> dict[str, DataType]:
     return {column.name.lower(): column.dataType for column in rows.schema}
 
