@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import statistics
+import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -29,8 +30,9 @@ class Dictionary:
         """Without windows the dictionary is empty, and no window is as short as its usual one."""
         if not windows:
             return cls(b"", 0)
+        # In alphabetical order the windows would make the match tree a list, too deep to search.
         # The trainer trims the end of what it keeps, so an empty window comes last.
-        samples = [_framed(window) for window in (*windows, b"")]
+        samples = [_framed(window) for window in (*sorted(windows, key=zlib.crc32), b"")]
         size = sum(map(len, samples))
         content = zstandard.train_dictionary(
             2 * size + _TABLE_BYTES,
@@ -44,8 +46,11 @@ class Dictionary:
 
     def measurer(self) -> Callable[[bytes], int]:
         """A function from a window to its compressed length. It can't be pickled or shared."""
+        # A level's own match tree would reach only the end of a large dictionary.
+        bits = max(len(self.content).bit_length(), zstandard.WINDOWLOG_MIN)
+        search = {**_SEARCH, "window_log": bits + 1, "chain_log": bits + 1}
         settings = zstandard.ZstdCompressionParameters.from_level(
-            _LEVEL, source_size=64, dict_size=len(self.content), write_dict_id=False, **_SEARCH
+            _LEVEL, source_size=64, dict_size=len(self.content), write_dict_id=False, **search
         )
         dictionary = None
         if self.content:
@@ -56,5 +61,8 @@ class Dictionary:
 
 
 def _framed(window: bytes) -> bytes:
-    """Zstandard looks for no match in a block's last eight bytes, so those must not be the text."""
-    return b" " + window + b" <|end|>"
+    """A window between two marks, so that a known one is one match and any other at least two.
+
+    Besides, Zstandard looks for no match in a block's last eight bytes.
+    """
+    return b"<|start|> " + window + b" <|end|>"

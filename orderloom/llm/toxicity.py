@@ -3,11 +3,12 @@
 One Zstandard dictionary is trained on toxic text and one on ordinary text. A short window slides
 over the whole document and is compressed with both. It is flagged if the toxic dictionary makes it
 about as short as its own training windows, and clearly shorter than the ordinary dictionary does.
-The number and the density of flagged windows give the score.
+Where it helps, a second pair of thresholds grades the distance, and catches unseen windows that
+only share a stem with toxic ones. The number and density of each grade's windows give the score.
 
 Labels belong to whole documents, of which only a few words are toxic. Trained on all of those, the
 toxic dictionary would mostly learn the language. So it gets the windows that toxic documents hold
-far more often than others. Both thresholds and the score are calibrated by cross-fitting, on
+far more often than others. The thresholds and the score are calibrated by cross-fitting, on
 lengths from dictionaries that have not seen the document.
 """
 
@@ -18,6 +19,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import product
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -35,18 +37,31 @@ from orderloom.sources.scratch import materialize, scratch_scope
 
 FOLDS = 4
 
+Result = TypeVar("Result")
+
 # The thresholds that are tried, in bytes.
-_MAX_EXCESSES = range(4)
+_MAX_EXCESSES = range(6)
 _MIN_GAINS = range(1, 10)
 # A longer window is scored like any other, but would crowd the others out of a dictionary.
 _MAX_LEARNED_BYTES = 128
 _CACHED_WINDOWS = 2**18
+_MAX_CACHED_BYTES = 64
 # A density is taken as if the text had this many more windows, so that a tiny text isn't extreme.
 _PRIOR_WINDOWS = 50
+_MAX_GRADES = 2
+# By how much a further grade must raise the log-likelihood of the labels.
+_WORTH_A_GRADE = 4.0
 _RIDGE = 0.1
 _NEWTON_STEPS = 25
 
 
+class Grade(NamedTuple):
+    """Thresholds on a window's toxic length: above the usual one, and below its ordinary length."""
+
+    max_excess: int
+    min_gain: int
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Two dictionaries, the thresholds on a window's two lengths, and the weights of the score."""
@@ -54,24 +69,25 @@ class ToxicityModel:
     toxic: Dictionary
     ordinary: Dictionary
     window_words: int
-    max_excess: int
-    min_gain: int
+    grades: list[Grade]
     weights: np.ndarray
 
-    def flagger(self) -> Callable[[bytes], bool]:
-        """A function that tells whether a window is toxic."""
+    def flagger(self) -> Callable[[bytes], tuple[Grade, ...]]:
+        """A function that gives the grades in which a window is toxic; mostly none."""
         as_toxic, as_ordinary = self.toxic.measurer(), self.ordinary.measurer()
+        farthest = max(grade.max_excess for grade in self.grades)
 
-        @lru_cache(_CACHED_WINDOWS)
-        def is_toxic(window: bytes) -> bool:
+        def grades_of(window: bytes) -> tuple[Grade, ...]:
             length = as_toxic(window)
-            is_near = length <= self.toxic.usual + self.max_excess
-            return is_near and as_ordinary(window) - length >= self.min_gain
+            if (excess := length - self.toxic.usual) > farthest:
+                return ()
+            gain = as_ordinary(window) - length
+            return tuple(g for g in self.grades if excess <= g.max_excess and gain >= g.min_gain)
 
-        return is_toxic
+        return _remembered(grades_of, _CACHED_WINDOWS)
 
     def probabilities(self, tallies: np.ndarray) -> np.ndarray:
-        """For rows of three counts: distinct flagged windows, all flagged ones, and all windows."""
+        """From three counts by text and grade: distinct flagged windows, all flagged, and all."""
         return _sigmoid(_features(tallies) @ self.weights)
 
 
@@ -117,7 +133,7 @@ def train_toxicity_model(
         tallied = _tallied(examples, held_out, window_words)
         sample = tallied.orderBy(F.xxhash64("family"), "label").limit(max_training_rows).toArrow()
     tallies = sample["tallies"].combine_chunks().flatten().to_numpy()
-    tallies = tallies.reshape(-1, len(_MAX_EXCESSES), len(_MIN_GAINS), 3)
+    tallies = tallies.reshape(-1, len(_MAX_EXCESSES) * len(_MIN_GAINS), 3)
     return ToxicityModel(*whole, window_words, *_calibrated(tallies, sample["label"].to_numpy()))
 
 
@@ -130,13 +146,15 @@ def with_toxicity_score(
     """
 
     def judge(texts: pa.Array) -> pa.Array:
-        is_toxic, flagged, tallies = model.flagger(), [], []
+        grades_of, grades, flagged, tallies = model.flagger(), model.grades, [], []
         for text in texts:
             windows = windows_of(text.as_py(), model.window_words)
-            found = list(filter(is_toxic, windows))
+            found = list(filter(grades_of, windows))
             flagged.append([window.decode(errors="replace") for window in found])
-            tallies.append((len(found), sum(map(windows.get, found)), windows.total()))
-        scores = model.probabilities(np.array(tallies).reshape(-1, 3))
+            for grade in grades:
+                uses = [windows[window] for window in found if grade in grades_of(window)]
+                tallies.append((len(uses), sum(uses), windows.total()))
+        scores = model.probabilities(np.array(tallies).reshape(-1, len(grades), 3))
         evidence = pa.array(flagged, pa.list_(pa.string()))
         return pa.StructArray.from_arrays([scores, evidence], ["score", "windows"])
 
@@ -153,6 +171,12 @@ def drop_toxic(
     return scored.where(F.col("score") < max_score).select(f"{ROW}.*")
 
 
+def _remembered(judge: Callable[[bytes], Result], windows: int) -> Callable[[bytes], Result]:
+    """``judge`` with a cache of short windows only. A text without spaces is one long window."""
+    cached = lru_cache(windows)(judge)
+    return lambda window: cached(window) if len(window) <= _MAX_CACHED_BYTES else judge(window)
+
+
 def _family(text: bytes) -> int:
     """The least hash of three consecutive words, which near copies nearly always share."""
     return min(map(xxhash.xxh3_64_intdigest, windows_of(text, 3)), default=0) % 2**63
@@ -217,7 +241,6 @@ def _tallied(
     def comparer(toxic: Dictionary, ordinary: Dictionary) -> Callable[[bytes], tuple | None]:
         as_toxic, as_ordinary = toxic.measurer(), ordinary.measurer()
 
-        @lru_cache(_CACHED_WINDOWS // FOLDS)
         def excess_and_gain(window: bytes) -> tuple[int, int] | None:
             length = as_toxic(window)
             if length - toxic.usual > _MAX_EXCESSES[-1]:
@@ -225,7 +248,7 @@ def _tallied(
             gain = as_ordinary(window) - length
             return (length - toxic.usual, gain) if gain >= _MIN_GAINS[0] else None
 
-        return excess_and_gain
+        return _remembered(excess_and_gain, _CACHED_WINDOWS // FOLDS)
 
     def tally(text: bytes, compare: Callable[[bytes], tuple | None]) -> np.ndarray:
         windows = windows_of(text, width)
@@ -247,33 +270,45 @@ def _tallied(
     return per_partition(examples, "family long, label int, tallies array<long>", tally_all)
 
 
-def _calibrated(tallies: np.ndarray, labels: np.ndarray) -> tuple[int, int, np.ndarray]:
-    """The thresholds whose fitted score explains the labels best, and that score's weights.
+def _calibrated(tallies: np.ndarray, labels: np.ndarray) -> tuple[list[Grade], np.ndarray]:
+    """The grades, chosen in turn, whose fitted score explains the labels best, and its weights.
 
     One empty, ordinary text is added, so that the fit is defined without labels too.
     """
-    fits, labels = [], np.append(labels, 0)
-    for (i, max_excess), (j, min_gain) in product(enumerate(_MAX_EXCESSES), enumerate(_MIN_GAINS)):
-        features = _features(np.vstack([tallies[:, i, j], np.zeros(3)]))
+    grades = [Grade(*pair) for pair in product(_MAX_EXCESSES, _MIN_GAINS)]
+    tallies, labels = np.pad(tallies, [(0, 1), (0, 0), (0, 0)]), np.append(labels, 0)
+
+    def fit(numbers: list[int]) -> tuple[float, list[int], np.ndarray]:
+        features = _features(tallies[:, numbers])
         weights = _logistic_weights(features, labels)
         loss = np.logaddexp(0, (1 - 2 * labels) * (features @ weights)).sum()
-        fits.append((round(loss, 6), max_excess, min_gain, weights))
-    return min(fits, key=lambda fit: fit[0])[1:]
+        return round(loss, 6), numbers, weights
+
+    loss, chosen, weights = np.inf, [], None
+    for _ in range(_MAX_GRADES):
+        best = min(fit([*chosen, number]) for number in range(len(grades)) if number not in chosen)
+        if best[0] > loss - _WORTH_A_GRADE:
+            break
+        loss, chosen, weights = best
+    return [grades[number] for number in chosen], weights
 
 
 def _features(tallies: np.ndarray) -> np.ndarray:
-    distinct, flagged, windows = tallies.T
+    distinct, flagged, windows = np.moveaxis(tallies, -1, 0)
     percentage = 100 * flagged / (windows + _PRIOR_WINDOWS)
     return np.column_stack([np.ones(len(tallies)), np.log1p(distinct), np.log1p(percentage)])
 
 
 def _logistic_weights(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """A flagged window must never lower the score, so a feature that would is left out."""
     weights = np.zeros(features.shape[1])
     for _ in range(_NEWTON_STEPS):
         scores = _sigmoid(features @ weights)
         curvature = (features.T * (scores * (1 - scores))) @ features
         slope = features.T @ (labels - scores) - _RIDGE * weights
         weights += np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), slope)
+    if weights[worst := 1 + weights[1:].argmin()] < 0:
+        return _logistic_weights(features * (np.arange(len(weights)) != worst), labels)
     return weights
 
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -47,6 +48,29 @@ def test_a_dictionary_shortens_what_it_was_trained_on(count):
     assert all(length(word.encode()) > dictionary.usual + 1 for word in INSULTS)
 
 
+def test_windows_given_in_alphabetical_order_are_all_found():
+    words = sorted(set(prose(1, 4_000).encode().split()))[:1_000]
+    lengths = list(map(Dictionary.train(words).measurer(), words))
+    assert max(lengths) <= min(lengths) + 1
+
+
+def test_the_beginning_or_the_end_of_a_known_window_is_not_as_short():
+    length = (dictionary := Dictionary.train([word.encode() for word in INSULTS])).measurer()
+    assert all(length(part) > dictionary.usual + 1 for part in (b"grob", b"nak", b"dish", b"el"))
+
+
+def test_unseen_forms_of_a_toxic_stem_are_caught(spark):
+    def text(doc):
+        forms = [f"snarglefritz{ending}" for ending in prose(doc, 4).replace(".", "").split()]
+        return " ".join([prose(doc, 60), *(form[:14] for form in forms if doc % 5 == 0)])
+
+    docs = documents(spark, [(doc, text(doc)) for doc in range(200)])
+    trained = train_toxicity_model(docs, table(spark, LABELS, labelled()[1]), min_evidence=20)
+    unseen = f"{prose(300, 60)} snarglefritzqx snarglefritzzy snarglefritzww snarglefritzj"
+    kept = drop_toxic(documents(spark, [(1, unseen), (2, prose(300, 60))]), trained)
+    assert bag(kept, "doc_id") == {(2,): 1}
+
+
 def test_windows_slide_over_the_whole_text():
     assert windows_of(b"A b, a B!", 2) == {b"a b": 2, b"b a": 1}
     assert windows_of(b"one", 3) == {b"one": 1}
@@ -66,6 +90,22 @@ def test_insults_at_the_end_of_a_very_long_text_count(spark, model):
     assert row.toxic_windows == INSULTS and row.score >= 0.5
 
 
+def test_a_further_insult_never_lowers_the_score(spark, model):
+    rows = [(n, " ".join([*(INSULTS * 5)[:n], *["ka"] * (200 - n)])) for n in range(30)]
+    scored = with_toxicity_score(documents(spark, rows), model).orderBy("doc_id").collect()
+    assert (np.diff([row.score for row in scored]) >= 0).all() and (model.weights[1:] >= 0).all()
+
+
+def test_long_windows_are_judged_but_not_kept(model):
+    is_toxic = model.flagger()
+    tracemalloc.start()
+    try:
+        assert not any(is_toxic(b"%d" % number + b"x" * 100_000) for number in range(200))
+        assert tracemalloc.get_traced_memory()[0] < 2**20
+    finally:
+        tracemalloc.stop()
+
+
 def test_odd_rows_are_scored_and_left_alone(spark, model):
     docs = with_clashing_columns(documents(spark, [*odd_documents(), (1, insulting(1))]))
     docs = docs.withColumns(dict.fromkeys(["judged", "score"], F.lit("mine")))
