@@ -5,7 +5,8 @@ first from a sample, and every vector joins the cell of its nearest centre. Cell
 blocks that fit a task, and each block builds its own subtree once. Pairs of cells are pruned by
 their covering radii, and each remaining pair of blocks is one dual traversal. A task holds two
 large groups of subtrees and runs all traversals between them, so a subtree travels once for each
-group and not once for each partner.
+group and not once for each partner. The subtrees are stored once, and the groups meet in waves like
+the rounds of a tournament, so that the disks never hold more than a few copies of them.
 
 The bounds prune as far as the data has structure. Among vectors that are evenly spread over many
 dimensions few pairs can be ruled out, and an exact search then takes quadratic time.
@@ -33,6 +34,7 @@ from orderloom.llm.rows import LAST_ID, column, shuffles_released
 from orderloom.llm.tasks import Batches, per_batch, per_group, ragged_range, slices_of
 from orderloom.operators.components import connected_components
 from orderloom.operators.skew import lookup
+from orderloom.sources.files import read_files
 from orderloom.sources.literals import literal_rows
 from orderloom.sources.scratch import materialize
 
@@ -93,9 +95,8 @@ def embedding_groups(
     different lengths. Repeated rows are links of each other. ``block_rows`` sets a task's memory.
     """
     rows, distinct = _distinct_vectors(vectors, id_column, vector_column)
-    with shuffles_released(vectors.sparkSession):
-        schema = f"a {_NODE}, b {_NODE}, links long"
-        found = materialize(_traverse(distinct, min_cosine, block_rows, schema, _summarize)).rows
+    schema = f"a {_NODE}, b {_NODE}, links long"
+    found = _traverse(distinct, min_cosine, block_rows, schema, _summarize)
     links = found.groupBy(F.col("a.serial").alias("serial")).agg(F.sum("links").alias("links"))
     roots = connected_components(found).select("node.serial", "root")
     judged = distinct.join(links, "serial", "left").join(roots, "serial", "left")
@@ -198,25 +199,55 @@ def _traverse(
     group_size = min(math.ceil(strips.sum() / fewest_groups), fitting)
     spans = [edge[side] for side in (ours, theirs) for edge in (firsts, firsts + strips)]
     cell_pairs = spark.createDataFrame(pa.table(spans, ["a", "a_end", "b", "b_end"]))
-    sent = _meetings(cell_pairs, group_size).join(trees.hint("merge"), "block")
-    tasks = min(math.comb(math.ceil(strips.sum() / group_size) + 1, 2), _MAX_TASKS)
-    number = F.expr("`right` * (`right` + 1) div 2 + `left`")
-    sent = sent.withColumn("task", (number % tasks).cast("int"))
-    return per_group(sent.repartitionById(tasks, "task"), ["task", "left", "right"], schema, meet)
-
-
-def _meetings(cell_pairs: DataFrame, group_size: int) -> DataFrame:
-    """Each ``block`` with the pairs of groups, ``left`` and ``right``, where it has a partner."""
+    groups = math.ceil(strips.sum() / group_size)
+    with shuffles_released(spark):
+        stored = materialize(_partners(cell_pairs, group_size).join(trees.hint("merge"), "block"))
+        waves = [
+            materialize(per_group(sent, ["task", "left", "right"], schema, meet))
+            for sent in _waves(stored.rows, groups)
+        ]
+    stored.discard()
+    return read_files(spark, [wave.location.path for wave in waves], StructType.fromDDL(schema))
+
+
+def _partners(cell_pairs: DataFrame, group_size: int) -> DataFrame:
+    """Each ``block`` with its ``own`` group, and the ``others`` in which it has a partner."""
     both_ways = cell_pairs.union(cell_pairs.select("b", "b_end", "a", "a_end"))
     others = F.explode(F.expr(f"sequence(b div {group_size}, (b_end - 1) div {group_size})"))
-    visits = both_ways.select("a", "a_end", others.alias("other")).distinct()
-    own, other = F.expr(f"block div {group_size}"), F.col("other")
-    return visits.withColumn("block", F.explode(F.expr("sequence(a, a_end - 1)"))).select(
-        "block",
-        F.least(own, other).alias("left"),
-        F.greatest(own, other).alias("right"),
-        (own >= other).alias("is_right"),
-    )
+    cells = both_ways.withColumn("other", others).groupBy("a", "a_end")
+    visits = cells.agg(F.sort_array(F.collect_set("other")).alias("others"))
+    blocks = visits.select(F.explode(F.expr("sequence(a, a_end - 1)")).alias("block"), "others")
+    return blocks.withColumn("own", F.expr(f"block div {group_size}"))
+
+
+def _waves(trees: DataFrame, groups: int) -> Iterator[DataFrame]:
+    """For each wave, the trees in the ``task`` of their pairs of groups, ``left`` and ``right``.
+
+    The groups sit in a circle, and a wave pairs those that are certain numbers of seats apart. Each
+    number costs two copies of the trees, so a wave has only as many as keep the cores busy.
+    """
+    distances = groups // 2 + 1
+    cores = trees.sparkSession.sparkContext.defaultParallelism
+    per_wave = min(math.ceil(2 * cores / groups), distances)
+    tasks, own, other = min(per_wave * groups, _MAX_TASKS), F.col("own"), F.col("other")
+
+    def apart(seat: Column) -> Column:
+        return F.least(F.abs(seat - own), groups - F.abs(seat - own))
+
+    def wave(number: int) -> DataFrame:
+        due = F.filter("others", lambda seat: F.floor(apart(seat) / per_wave) == number)
+        left, right = F.least(own, other), F.greatest(own, other)
+        host = F.when(right - left == apart(other), left).otherwise(right)
+        sent = trees.withColumn("other", F.explode(due)).select(
+            "tree",
+            ((apart(other) * groups + host) % tasks).cast("int").alias("task"),
+            left.alias("left"),
+            right.alias("right"),
+            (own >= other).alias("is_right"),
+        )
+        return sent.repartitionById(tasks, "task")
+
+    return map(wave, range(math.ceil(distances / per_wave)))
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -5,8 +5,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from orderloom.llm import queries
+from orderloom.llm import embedding_dedup, queries
 from orderloom.llm.cover_tree import CoverTree, distance, linked_ranges, unit_vectors
 from orderloom.llm.embedding_dedup import embedding_groups, embedding_pairs
 from tests.llm.support import (
@@ -82,6 +83,25 @@ def test_pairs_are_exactly_those_at_the_threshold_or_above(spark):
     assert bag(pairs, "left_id", "right_id") == Counter(map(tuple, expected))
 
 
+def test_pairs_are_the_same_when_the_groups_meet_in_several_waves(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_GROUP_BYTES", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    test_pairs_are_exactly_those_at_the_threshold_or_above(spark)
+
+
+@pytest.mark.parametrize("groups", [1, 6, 7])
+def test_a_wave_sends_a_tree_twice_at_most_and_all_groups_meet_once(spark, monkeypatch, groups):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    trees = spark.range(groups).selectExpr("id AS own", "id AS tree")
+    trees, met = trees.withColumn("others", F.lit(list(range(groups)))), Counter()
+    for wave in embedding_dedup._waves(trees, groups):
+        sent = wave.collect()
+        assert max(Counter(row.tree for row in sent).values()) <= 2
+        assert len({row.task for row in sent}) == len({row[1:4] for row in sent})
+        met.update((row.tree, row.left if row.is_right else row.right) for row in sent)
+    assert met == Counter((a, b) for a in range(groups) for b in range(groups))
+
+
 def test_vectors_are_compared_with_those_of_their_own_length(spark):
     rows = enumerate([[1.0], [2.0], [1.0, 0.0], [1.0, 0.1], [1.0, 0.1], [1.0, 0.0, 0.0]])
     found = bag(embedding_groups(table(spark, VECTORS, rows)), "vec_id", "n_links", "component_id")
