@@ -44,6 +44,7 @@ _STORED = (
     "id long, label string, is_anchor boolean, vector array<int>, norm double, angles array<float>"
 )
 _MAX_NORM = 2**31
+_NARROW_SCORES = 2**30
 _LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 # An interval is at most twice as wide as the anchor's own angle, so its nearest directions suffice.
 _DIRECTIONS_PER_ANCHOR = 4
@@ -64,11 +65,16 @@ class Points:
         return cls(
             rows["id"].to_numpy(),
             pc.index_in(rows["label"], known_labels).fill_null(-1).to_numpy(),
-            padded(rows["vector"]).astype(np.int64),
+            padded(rows["vector"]),
             rows["norm"].to_numpy(),
             np.ascontiguousarray(padded(rows["angles"]).T),
         )
 
+    def labelled(self, label: int) -> Points:
+        own = np.flatnonzero(self.labels == label)
+        per_row = self.ids, self.labels, self.vectors, self.norms
+        return Points(*(values[own] for values in per_row), self.angles.take(own, axis=1))
+
 
 class WindowSearch:
     """The best ``k`` rows seen so far in each window of scores, by anchor and window."""
@@ -84,10 +90,29 @@ class WindowSearch:
         self._directions = np.argsort(anchors.angles.T, axis=1)[:, :_DIRECTIONS_PER_ANCHOR]
 
     def offer(self, rows: Points) -> None:
+        is_open, labels = (self.lows <= self.highs).any(axis=1), self.anchors.labels
+        if self.same_label:
+            for label in np.intersect1d(labels, rows.labels):
+                self._search(np.flatnonzero(is_open & (labels == label)), rows.labelled(label))
+        else:
+            self._search(np.flatnonzero(is_open), rows)
+
+    def found(self) -> pa.RecordBatch:
+        held = self.scores > _LOWEST
+        anchor, window, _ = np.nonzero(held)
+        return pa.record_batch(
+            [anchor, self.anchors.ids[anchor], window, self.ids[held], self.scores[held]],
+            ["anchor", "anchor_id", "window", "id", "score"],
+        )
+
+    def _search(self, numbers: np.ndarray, rows: Points) -> None:
         anchors = self.anchors
         widths = anchors.vectors.shape[1], rows.vectors.shape[1]
         shared, slack = min(widths), angle_slack(max(widths))
-        for anchor in np.flatnonzero((self.lows <= self.highs).any(axis=1)):
+        # No partial sum of a score exceeds the product of the norms, and narrow sums are faster.
+        is_narrow = anchors.norms[numbers].max(initial=0) * rows.norms.max() < _NARROW_SCORES
+        vectors = rows.vectors[:, :shared].astype(np.int32 if is_narrow else np.int64)
+        for anchor in numbers:
             used, lows, highs = self._directions[anchor], self.lows[anchor], self.highs[anchor]
             norm_products = anchors.norms[anchor] * rows.norms
             own = anchors.angles[used, anchor]
@@ -95,30 +120,25 @@ class WindowSearch:
             windows = np.flatnonzero(lows <= highs)
             overlaps = ((most >= lows[windows, None]) & (least <= highs[windows, None])).any(axis=0)
             chosen = np.flatnonzero(overlaps & self._eligible(anchor, rows))
-            vector = anchors.vectors[anchor, :shared]
-            scores = np.einsum("ij,j->i", rows.vectors[:, :shared].take(chosen, axis=0), vector)
+            vector = anchors.vectors[anchor, :shared].astype(vectors.dtype)
+            scores = np.einsum("ij,j->i", vectors.take(chosen, axis=0), vector)
             self.pairs_scored += len(chosen)
+            high = np.flatnonzero(scores >= lows[windows].min())
+            scores, ids = scores[high].astype(np.int64), rows.ids[chosen[high]]
             for window in windows:
                 inside = np.flatnonzero((scores >= lows[window]) & (scores <= highs[window]))
                 if len(inside):
-                    self._keep_best(anchor, window, scores[inside], rows.ids[chosen[inside]])
-
-    def found(self) -> pa.RecordBatch:
-        held = self.scores > _LOWEST
-        anchor, window, _ = np.nonzero(held)
-        return pa.record_batch(
-            [anchor, self.anchors.ids[anchor], window, self.ids[held], self.scores[held]],
-            ["anchor", "anchor_id", "window", "id", "score"],
-        )
+                    self._keep_best(anchor, window, scores[inside], ids[inside])
 
     def _eligible(self, anchor: int, rows: Points) -> np.ndarray:
         alike = rows.labels == self.anchors.labels[anchor]
         return alike & (rows.ids != self.anchors.ids[anchor]) if self.same_label else ~alike
 
     def _keep_best(self, anchor: int, window: int, scores: np.ndarray, ids: np.ndarray) -> None:
-        at = anchor, window
+        at, k = (anchor, window), self.scores.shape[2]
         scores, ids = np.append(scores, self.scores[at]), np.append(ids, self.ids[at])
-        best = np.lexsort((ids, ~scores))[: self.scores.shape[2]]
+        high = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
+        best = high[np.lexsort((ids[high], ~scores[high]))[:k]]
         self.scores[at], self.ids[at] = scores[best], ids[best]
         self.lows[at] = max(self.lows[at], scores[best[-1]])
 

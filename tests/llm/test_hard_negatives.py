@@ -108,6 +108,15 @@ def test_triplets_equal_brute_force_for_any_block_size(spark, block_bytes):
     assert expected.total() == 60 * 5 * 3
 
 
+@pytest.mark.parametrize("norm", [127.0, 129.0, 182.0, 260.0])
+def test_scores_are_exact_on_both_sides_of_32_bits(spark, norm):
+    points = clustered(2, 120, spread=0.3)
+    points *= norm / np.linalg.norm(points, axis=1, keepdims=True)
+    rows = [(i, vector.tolist(), i % 3) for i, vector in enumerate(points)]
+    mined = mine_hard_negatives(table(spark, VECTORS, rows), F.col("vec_id") % 10 == 0)
+    assert bag(mined) == triplets_by_brute_force(rows, 10) != Counter()
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_ties_repeats_and_odd_vectors(spark):
     vectors = with_clashing_columns(table(spark, VECTORS, odd_vectors()))
