@@ -18,12 +18,11 @@ from orderloom.functions.money import revenue
 from orderloom.lake.extracts import Archive
 from orderloom.plans.ingestion import run_cycle
 from orderloom.schemas import AMOUNT, INSTANT, LONG, PRICE, WAITING_DELIVERIES, Table
-from orderloom.sources.files import Written
 from orderloom.sources.literals import literal_rows
 from orderloom.sources.scratch import scratch_scope
 from orderloom.sources.store import Store, Transaction
 from orderloom.streaming.batches import Schedule, cached, progress_key
-from orderloom.vault.load import Versioning, load_vault
+from orderloom.vault.load import Loaded, Versioning, load_vault
 from orderloom.vault.stored import StoredVault
 
 TICK_LOADS = Table.of("tick_loads", run_at=INSTANT, batch_id=LONG, loaded_rows=LONG)
@@ -102,7 +101,7 @@ class TickedIngestion:
                     transaction.append(WAITING_DELIVERIES, unsaved.where(is_pending))
 
     def _load(self, staged: DataFrame, delivery: Row, tick: int, key: str, number: int) -> None:
-        def load(transaction: Transaction) -> dict[str, Written]:
+        def load(transaction: Transaction) -> Loaded:
             transaction.facts |= {key: [number, delivery.batch_id], _LAST_TICK: tick}
             entry = [(instant(tick), delivery.batch_id, delivery.rows)]
             transaction.append(TICK_LOADS, literal_rows(self.store.spark, TICK_LOADS.schema, entry))
