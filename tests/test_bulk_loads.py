@@ -77,3 +77,21 @@ def test_links_and_details_share_one_exact_search_for_new_orders(
         new = [(n, md5(n)) for n in (half, 3, 4, 27)] + [(31, md5(None))]
         assert tuples(loaded[table.name].rows, "seq", ORDER_KEY) == new
         assert "Exchange" not in plans_written[table.name]
+
+
+def test_an_extract_moves_only_the_versions_of_its_users(spark, store, tmp_path, monkeypatch):
+    rows = [order(n, load_date=utc("2024-01-01 11:00")) for n in range(3_000)]
+    with store.transaction() as transaction:
+        load_vault(transaction, staged(spark, [*rows, order(3_000, user_id=7)]))
+    moved, fan_out = [], model.fan_out
+
+    def counting(orders, versions, *key, **options):
+        moved.append(versions.count())
+        return fan_out(orders, versions, *key, **options)
+
+    monkeypatch.setattr(model, "fan_out", counting)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        whole = StoredVault(store.snapshot()).since(utc("2024-01-01 00:00"))
+        written = Archive(str(tmp_path / "archive")).write_extract(whole, NOON)
+    assert tuples(written.rows, "user_id", "price") == [(7, "3000.00")] * 2
+    assert moved == [2]
