@@ -15,8 +15,10 @@ from orderloom.vault.model import Attribution, Vault
 
 def from_vault(vault: Vault, orders: DataFrame) -> DataFrame:
     """Flatten some of the vault's orders, each with its user's latest name and city."""
-    return vault.describe(orders, Attribution.LATEST).select(
-        order_ref(ORDER_KEY).alias("order_ref"),
+    # The keys are shortened first, so that the joins move only what the mart keeps of them.
+    referenced = orders.withColumn("order_ref", order_ref(ORDER_KEY)).drop(ORDER_KEY)
+    return vault.describe(referenced, Attribution.LATEST).select(
+        "order_ref",
         "user_id",
         F.col("name").alias("user_name"),
         F.col("city").alias("user_city"),

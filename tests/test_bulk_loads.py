@@ -95,3 +95,11 @@ def test_an_extract_moves_only_the_versions_of_its_users(spark, store, tmp_path,
         written = Archive(str(tmp_path / "archive")).write_extract(whole, NOON)
     assert tuples(written.rows, "user_id", "price") == [(7, "3000.00")] * 2
     assert moved == [2]
+
+
+def test_the_joins_of_the_mart_move_no_whole_order_key(spark, odd_data, as_if_huge):
+    vault = model.Vault.in_folder(spark, odd_data)
+    rows = from_vault(vault, materialize(vault.orders()).rows)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    above_joins, _ = plan.split("Join", 1)
+    assert "order_ref" in above_joins and ORDER_KEY not in above_joins
