@@ -103,3 +103,24 @@ def test_the_joins_of_the_mart_move_no_whole_order_key(spark, odd_data, as_if_hu
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     above_joins, _ = plan.split("Join", 1)
     assert "order_ref" in above_joins and ORDER_KEY not in above_joins
+
+
+def test_a_cycle_joins_only_the_orders_that_it_did_not_load_whole(
+    spark, store, tmp_path, as_if_huge, monkeypatch
+):
+    keys = {USER_KEY: md5(3), PRODUCT_KEY: md5(1)}
+    link = {ORDER_KEY: md5(1), **keys, "load_date": utc("1969-01-01")}
+    details = {ORDER_KEY: md5(2), "final_price": Decimal(20), "load_date": NOON, "seq": 0}
+    with store.transaction() as transaction:
+        transaction.append(LINK_ORDERS, frame(spark, LINK_ORDERS, [link]))
+        transaction.append(SAT_ORDER_DETAILS, frame(spark, SAT_ORDER_DETAILS, [details]))
+    joined, with_details = set(), model.with_details
+
+    def recording(links, details, *how):
+        joined.update(key for (key,) in tuples(details, ORDER_KEY))
+        return with_details(links, details, *how)
+
+    monkeypatch.setattr(model, "with_details", recording)
+    ingest(staged(spark, [order(n) for n in (1, 2, 3, 4)]), store, Archive(str(tmp_path / "lines")))
+    assert tuples(store.read(MART_ORDERS), "user_id", "price") == [(2, 20), (3, 1), (3, 3), (4, 4)]
+    assert joined == {md5(1), md5(2)}
