@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.functions.json_text import LOSSLESS
+from orderloom.schemas import HASH_KEYS
 from orderloom.session import set_if_unset
 from orderloom.sources.literals import literal_rows
 
@@ -158,8 +159,15 @@ def write_new(
     location = parent / unique_name()
     observation = Observation()
     aggregates = [column.alias(name) for name, column in measures.items()]
-    options = LOSSLESS if format == "json" else {}
+    options = LOSSLESS if format == "json" else _compression(rows, format)
     observed = rows.observe(observation, F.count("*").alias("_count"), *aggregates)
     observed.write.save(location.path, format, partitionBy=partition_by, **options)
     measured = dict(observation.get)
     return Written(location, rows.schema, format, measured.pop("_count"), measured)
+
+
+def _compression(rows: DataFrame, format: str) -> dict[str, str]:
+    """Zstandard halves hash keys, which Snappy can't shrink. The session's own choice holds."""
+    is_chosen = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None)
+    has_keys = format == "parquet" and any(name in HASH_KEYS for name in rows.columns)
+    return {"compression": "zstd"} if has_keys and not is_chosen else {}

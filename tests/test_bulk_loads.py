@@ -124,3 +124,13 @@ def test_a_cycle_joins_only_the_orders_that_it_did_not_load_whole(
     ingest(staged(spark, [order(n) for n in (1, 2, 3, 4)]), store, Archive(str(tmp_path / "lines")))
     assert tuples(store.read(MART_ORDERS), "user_id", "price") == [(2, 20), (3, 1), (3, 3), (4, 4)]
     assert joined == {md5(1), md5(2)}
+
+
+@pytest.mark.parametrize(("chosen", "codec"), [(None, "ZSTD"), ("gzip", "GZIP")])
+def test_hash_keys_are_compressed_unless_the_session_names_a_codec(spark, store, chosen, codec):
+    conf = {"spark.sql.parquet.compression.codec": chosen} if chosen else {}
+    with settings(spark, conf), store.transaction() as transaction:
+        written = transaction.append(HUB_USERS, users(spark, range(5_000)))
+    (file,) = Path(written.location.path).glob("*.parquet")
+    keys = pq.read_metadata(file).row_group(0).column(0)
+    assert keys.compression == codec and keys.total_compressed_size < 24 * 5_000
