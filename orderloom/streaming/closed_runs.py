@@ -1,8 +1,9 @@
 """Archiving a stream of orders by their own times: each run's lines are written once, as it closes.
 
-The lines of open runs are the state of a windowed count. Spark emits and evicts a run when the
-event-time watermark passes it. Lines that come after that, Spark would drop unseen, so the arriving
-rows also go past the count to the sink, which writes the late ones to a report.
+The open runs are the state of a windowed count, one row for each run and delivery. Spark emits and
+evicts a run when the event-time watermark passes it. The arriving rows go past the count to the
+sink, which writes late lines to a report and keeps each row in the store until its last run closes.
+So no line is shuffled or held in memory.
 """
 
 from __future__ import annotations
@@ -11,14 +12,14 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.functions.clock import LOOKBACK, SYNC_INTERVAL, instant, micros, runs_looking_back_at
+from orderloom.functions.clock import LOOKBACK, SYNC_INTERVAL, instant, micros, next_tick
 from orderloom.lake.extracts import RUN_LINES, Archive, add_extract, record_fields
-from orderloom.operators.skew import lookup, repeat_rows
-from orderloom.schemas import ARCHIVE_RECORDS, INSTANT, LONG, Table
+from orderloom.operators.skew import lookup
+from orderloom.schemas import ARCHIVE_RECORDS, INSTANT, LONG
 from orderloom.sources.files import Location
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Store, Transaction
@@ -27,9 +28,13 @@ from orderloom.streaming.batches import Schedule, progress_key, write_once
 ALLOWED_LATENESS = timedelta(minutes=10)
 
 LATE_LINES = RUN_LINES.named("late_lines").stored_as("parquet")
+# The rows that are still owed to a run: to each of theirs after ``closed_to``, in microseconds.
+OPEN_ROWS = (
+    ARCHIVE_RECORDS.with_columns(load_date=INSTANT, closed_to=LONG)
+    .named("open_rows")
+    .stored_as("parquet")
+)
 
-# For each delivery of the last micro-batch: up to when, in microseconds, runs had closed before it.
-_CLOSED_BEFORE = Table.of("closed_before", arrived_at=INSTANT, batch_id=LONG, closed_to=LONG)
 _ARRIVAL = ["arrived_at", "batch_id"]
 _MILLISECOND = timedelta(milliseconds=1)
 # Spark's watermark starts in 1970 and would drop anything older, so it sees all times exactly two
@@ -45,7 +50,7 @@ class ClosingArchive:
     far. All three spans are whole milliseconds.
 
     The runs that close together share an extract in the archive at ``path``, and each line names
-    its ``run_at``. The ``store`` keeps the progress and the report of ``LATE_LINES``.
+    its ``run_at``. The ``store`` keeps the progress, the ``OPEN_ROWS`` and the ``LATE_LINES``.
     """
 
     store: Store
@@ -70,7 +75,7 @@ class ClosingArchive:
         lines = staged.select("batch_id", "load_date", *fields)
         events = lines.unionByName(clock.toDF("load_date"), allowMissingColumns=True)
         events = events.withColumn("arrived_at", F.current_timestamp())
-        both = self._closed_lines(events).unionByName(events, allowMissingColumns=True)
+        both = self._closed_runs(events).unionByName(events, allowMissingColumns=True)
         return write_once(both, self.store, schedule, self._write)
 
     def closing_time(self, last_order: datetime) -> datetime:
@@ -83,7 +88,7 @@ class ClosingArchive:
         both = on_time.unionByName(self.store.read(LATE_LINES).withColumn("late", F.lit(True)))
         return both.select("run_at", "late", *ARCHIVE_RECORDS.columns)
 
-    def _closed_lines(self, events: DataFrame) -> DataFrame:
+    def _closed_runs(self, events: DataFrame) -> DataFrame:
         # A window lacks its end and a look-back its start, so the windows are a microsecond later.
         # Watermarks are whole milliseconds, and one millisecond less of delay makes up for that.
         lookback, interval = micros(self.lookback), micros(self.interval)
@@ -94,37 +99,59 @@ class ClosingArchive:
         is_line = F.col("batch_id").isNotNull() | F.col("load_date").isNull()
         ahead = F.timestamp_micros(F.unix_micros("load_date") + _AHEAD)
         lines = events.withColumn("load_date", ahead).withWatermark("load_date", delay)
-        counted = lines.where(is_line).groupBy(window, *_ARRIVAL, *ARCHIVE_RECORDS.columns).count()
+        counted = lines.where(is_line).groupBy(window, *_ARRIVAL).count()
         run_at = F.timestamp_micros(F.unix_micros("window.end") - _AHEAD - 1)
         return counted.withColumn("run_at", run_at).drop("window")
 
     def _write(self, transaction: Transaction, batch: DataFrame) -> None:
-        """Report the late ones among the arriving lines, and archive those of the closed runs.
-
-        Lateness goes by delivery. Spark's watermark moves only between micro-batches, so its state
-        may hold late lines too, until the next one; those are left out of the extracts.
-        """
+        """Take in the arriving rows, and archive the lines of the runs that Spark has closed."""
         fact, run_at = f"{progress_key(batch)}/closed_to", F.col("run_at")
         closes = F.unix_micros(F.max("load_date")) - micros(self.lateness)
         events = materialize(batch, closes=closes, last_run=F.unix_micros(F.max(run_at)))
-        closed_to, marks = transaction.facts.get(fact, -_AHEAD), transaction.read(_CLOSED_BEFORE)
-        is_late = (F.unix_micros(run_at) <= F.col("closed_to")).eqNullSafe(True)
-        transaction.clear(_CLOSED_BEFORE)
-
+        if (last_run := events.measures["last_run"]) is not None:
+            self._close(transaction, last_run)
         if events.measures["closes"] is not None:
+            closed_to = transaction.facts.get(fact, -_AHEAD)
             transaction.facts[fact] = max(closed_to, events.measures["closes"])
             arrived = events.rows.where(run_at.isNull() & F.col("batch_id").isNotNull())
             earlier = Window.partitionBy("arrived_at").orderBy("batch_id")
             before = F.max("closes").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
             mark = F.greatest(before, F.lit(closed_to).cast(LONG)).alias("closed_to")
-            own = arrived.groupBy(_ARRIVAL).agg(closes.alias("closes")).select(*_ARRIVAL, mark)
-            marks = marks.union(transaction.append(_CLOSED_BEFORE, own).rows)
-            runs = runs_looking_back_at("load_date", self.lookback, self.interval)
-            lines = lookup(arrived, marks, _ARRIVAL).withColumn("run_at", F.explode(runs))
-            transaction.append(LATE_LINES, lines.where(is_late).select(LATE_LINES.columns))
+            marks = arrived.groupBy(_ARRIVAL).agg(closes.alias("closes")).select(*_ARRIVAL, mark)
+            self._admit(transaction, lookup(arrived, materialize(marks).rows, _ARRIVAL))
 
-        if (last_run := events.measures["last_run"]) is not None:
-            closed = lookup(events.rows.where(run_at.isNotNull()), marks, _ARRIVAL, "left")
-            counted = closed.where(~is_late).select(*RUN_LINES.columns, "count")
-            root, run_id = Location(self.store.spark, self.path), f"closed{last_run}"
-            add_extract(root, instant(last_run), run_id, partial(repeat_rows, counted, "count"))
+    def _admit(self, transaction: Transaction, rows: DataFrame) -> None:
+        """Report the lines of runs that closed before their delivery, and let the others wait.
+
+        Spark's watermark moves only between micro-batches, so it is never ahead of ``closed_to``,
+        and a run that it closes has none of the lines that arrive in the same micro-batch.
+        """
+        late = self._lines_of(rows, up_to=F.col("closed_to"))
+        transaction.append(LATE_LINES, late.select(LATE_LINES.columns))
+        transaction.append(OPEN_ROWS, self._still_open(rows))
+
+    def _close(self, transaction: Transaction, last_run: int) -> None:
+        """Publish the waiting lines up to a run, and keep only the rows that are in later ones."""
+        rows, last = transaction.read(OPEN_ROWS), F.lit(last_run).cast(LONG)
+        due = self._lines_of(rows, up_to=last).where(F.col("run") > F.col("closed_to"))
+        root, run_id = Location(self.store.spark, self.path), f"closed{last_run}"
+        add_extract(root, instant(last_run), run_id, partial(due.select, RUN_LINES.columns))
+        passed = rows.withColumn("closed_to", F.greatest("closed_to", last))
+        transaction.replace(OPEN_ROWS, self._still_open(passed))
+
+    def _runs(self) -> tuple[Column, Column]:
+        """The first and the last run that a row is in, in microseconds."""
+        beyond = F.timestamp_micros(F.unix_micros("load_date") + micros(self.lookback))
+        first, end = (F.unix_micros(next_tick(at, self.interval)) for at in ("load_date", beyond))
+        return first, end - micros(self.interval)
+
+    def _lines_of(self, rows: DataFrame, up_to: Column) -> DataFrame:
+        """Each row for each of its runs up to a time, as ``run_at`` and as a number, ``run``."""
+        first, last = self._runs()
+        runs = F.sequence(first, last, F.lit(micros(self.interval)).cast(LONG))
+        lines = rows.where(first <= up_to).withColumn("run", F.explode(runs))
+        return lines.where(F.col("run") <= up_to).withColumn("run_at", F.timestamp_micros("run"))
+
+    def _still_open(self, rows: DataFrame) -> DataFrame:
+        _, last = self._runs()
+        return rows.where(last > F.col("closed_to")).select(OPEN_ROWS.columns)

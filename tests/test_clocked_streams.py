@@ -20,7 +20,7 @@ from orderloom.sources.tables import read_table
 from orderloom.streaming.backlog import BATCHES, RECEIPTS, Backlog
 from orderloom.streaming.batches import Schedule, table_stream
 from orderloom.streaming.clocks import ManualClock, wall_clock
-from orderloom.streaming.closed_runs import ClosingArchive
+from orderloom.streaming.closed_runs import OPEN_ROWS, ClosingArchive
 from orderloom.streaming.queries import stream_backlog_load, stream_closed_extracts
 from orderloom.streaming.replay import waiting_files
 from orderloom.streaming.ticks import TickedIngestion
@@ -133,6 +133,16 @@ def test_a_run_closes_exactly_at_its_lateness_and_its_state_goes(rig, store):
     assert lines_in_state(query) == 0
 
 
+def test_the_state_does_not_grow_with_the_rows_of_a_run(rig, store):
+    job = ClosingArchive(store, rig.archive)
+    query = rig.run(job, [order(seq, 1, "12:00") for seq in range(50)])
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
+    rig.run(job, until="2024-01-01 12:12")
+    assert len(lines_of(job)) == 100 and store.read(OPEN_ROWS).count() == 50
+    rig.run(job, until="2024-01-01 12:14")
+    assert len(set(lines_of(job))) == job.lines().count() == 150 and store.read(OPEN_ROWS).isEmpty()
+
+
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_closed_lines_do_not_depend_on_micro_batches_or_failures(
     spark, odd_data, rig, store, after_commit
