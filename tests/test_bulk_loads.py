@@ -134,3 +134,11 @@ def test_hash_keys_are_compressed_unless_the_session_names_a_codec(spark, store,
     (file,) = Path(written.location.path).glob("*.parquet")
     keys = pq.read_metadata(file).row_group(0).column(0)
     assert keys.compression == codec and keys.total_compressed_size < 24 * 5_000
+
+
+def test_a_run_on_a_stored_vault_shuffles_its_orders_once_for_both_tables(
+    spark, odd_data, as_if_huge, plans_written
+):
+    expected = run_sql(odd_data, catalog.statements()["ingestion_run"])
+    assert_same_rows(plans.ingestion_run(spark, odd_data), expected)
+    assert not any("Exchange" in plans_written[t.name] for t in (LINK_ORDERS, SAT_ORDER_DETAILS))
