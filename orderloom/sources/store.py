@@ -43,6 +43,9 @@ from orderloom.sources.tables import table_path
 
 # A table that has this many folders smaller than a full file gets them merged on its next append.
 MAX_SMALL_FOLDERS = 32
+# Clustering pays for loads that are small beside the table. So loose folders wait for it until they
+# hold a full file and this many times the latest of them.
+_LOADS_PER_CLUSTERING = 8
 
 _VERSION = "_store_version"
 _ADOPTED = "adopted"
@@ -148,7 +151,8 @@ class Transaction(Snapshot):
         Columns beyond the declared ones are stored too, and are read by declaring them.
         """
         sizes = [part["bytes"] for part in self._own_parts(table).values() if "layout" not in part]
-        is_worth_clustering = table.is_clustered and sum(sizes) >= TARGET_FILE_BYTES
+        enough = max(TARGET_FILE_BYTES, _LOADS_PER_CLUSTERING * sum(sizes[-1:]))
+        is_worth_clustering = table.is_clustered and sum(sizes) >= enough
         if is_worth_clustering or sum(n < TARGET_FILE_BYTES for n in sizes) >= MAX_SMALL_FOLDERS:
             self.compact(table, TARGET_FILE_BYTES)
         if table.key:

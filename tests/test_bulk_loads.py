@@ -60,6 +60,18 @@ def plans_written(monkeypatch) -> dict[str, str]:
     return found
 
 
+def test_large_loads_are_clustered_once_small_ones_follow(spark, store, monkeypatch):
+    def load(numbers: range) -> bool:
+        with store.transaction() as transaction:
+            transaction.append(HUB_USERS, users(spark, numbers))
+        return bool(store.snapshot().stored(HUB_USERS).clustered_folders)
+
+    monkeypatch.setattr(store_module, "TARGET_FILE_BYTES", 50_000)
+    assert [load(range(n, n + 3_000)) for n in (0, 3_000, 6_000)] == [False, False, False]
+    assert [load(range(n, n + 1)) for n in (9_000, 9_001)] == [False, True]
+    assert tuples(store.read(HUB_USERS), "user_id") == [(n,) for n in range(9_002)]
+
+
 def test_links_and_details_share_one_exact_search_for_new_orders(
     spark, store, as_if_huge, plans_written
 ):
