@@ -148,6 +148,15 @@ def test_hash_keys_are_compressed_unless_the_session_names_a_codec(spark, store,
     assert keys.compression == codec and keys.total_compressed_size < 24 * 5_000
 
 
+def test_deliveries_reach_the_dashboard_without_being_rewritten(
+    spark, odd_data, as_if_huge, monkeypatch
+):
+    monkeypatch.setattr(store_module, "TARGET_FILE_BYTES", 1)
+    monkeypatch.setattr(Transaction, "compact", lambda *_: pytest.fail("a table was rewritten"))
+    expected = run_sql(odd_data, catalog.statements()["orders_to_city_stats"])
+    assert_same_rows(plans.orders_to_city_stats(spark, odd_data), expected)
+
+
 def test_a_run_on_a_stored_vault_shuffles_its_orders_once_for_both_tables(
     spark, odd_data, as_if_huge, plans_written
 ):
