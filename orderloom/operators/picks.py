@@ -10,6 +10,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
 
 def first_per_key(
@@ -44,9 +47,15 @@ def _pick(
     order: Sequence[str],
     aggregates: dict[str, Column],
 ) -> DataFrame:
-    row = F.struct(*[name for name in rows.columns if name not in keys])
+    fields = [field for field in rows.schema if field.name not in keys]
     rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    if len(order) == 1 and fields and all(isinstance(f.dataType, _FIXED_WIDTH) for f in fields):
+        # Spark sorts all rows to aggregate a struct, but keeps such values in a hash table. They
+        # meet the rows in the same order, so on a tie they too are all from one row.
+        row = F.struct(*[choose(F.col(field.name), rank).alias(field.name) for field in fields])
+    else:
+        row = choose(F.struct(*[field.name for field in fields]), rank)
     picked = rows.groupBy(*keys).agg(
-        choose(row, rank).alias("_row"), *[value.alias(name) for name, value in aggregates.items()]
+        row.alias("_row"), *[value.alias(name) for name, value in aggregates.items()]
     )
     return picked.select(*keys, "_row.*", *aggregates)

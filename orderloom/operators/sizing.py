@@ -4,10 +4,18 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from orderloom.session import shuffle_partitions
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 MIN_FILE_BYTES = 8 * 1024 * 1024
+# So much Parquet is about half a million narrow rows, which a task sorts in memory.
+SORT_BYTES = 16 * 1024 * 1024
+
+_UNKNOWN_BYTES = 2**62
+# Spark's estimates can be far too high, so they only go this far beyond the session's setting.
+_MAX_TASKS_PER_PARTITION = 16
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -29,3 +37,15 @@ def file_count(spark: SparkSession, size: int, file_bytes: int = TARGET_FILE_BYT
     """How many files to write: full ones, but smaller ones rather than leaving cores idle."""
     busy_cores = min(spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
     return max(1, math.ceil(size / file_bytes), busy_cores)
+
+
+def dealt_for_sorting(rows: DataFrame, key: Column, size: int) -> DataFrame:
+    """Deal rows by a key to tasks that each get about ``SORT_BYTES`` of ``size`` input bytes.
+
+    Adaptive execution goes by compressed bytes, and would merge them into tasks that spill.
+    """
+    if size >= _UNKNOWN_BYTES:
+        return rows.repartition(key)
+    spark = rows.sparkSession
+    most = _MAX_TASKS_PER_PARTITION * shuffle_partitions(spark)
+    return rows.repartition(min(file_count(spark, size, SORT_BYTES), most), key)

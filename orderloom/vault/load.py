@@ -21,7 +21,8 @@ from orderloom.functions.money import revenue
 from orderloom.operators.keysets import Stored, absent_from, absent_from_sequence, narrow
 from orderloom.operators.ordered import Timeline
 from orderloom.operators.picks import first_per_key
-from orderloom.operators.sizing import input_bytes, reads_little
+from orderloom.operators.sizing import dealt_for_sorting, input_bytes, reads_little
+from orderloom.operators.skew import find_hot_keys, fingerprint
 from orderloom.schemas import LONG, ORDER_KEY, PRODUCT_KEY, USER_KEY, VERSION_ORDER, Table
 from orderloom.sources.files import Written
 from orderloom.sources.scratch import materialize, reusable
@@ -111,7 +112,8 @@ def as_details(orders: DataFrame) -> DataFrame:
 def bulk_orders(staged: DataFrame, link: DataFrame, satellite: DataFrame) -> DataFrame:
     """The first message of every order that is a ``new_link``, has ``new_details``, or both.
 
-    One shuffle of the messages serves both tables. Keys travel as bytes, and are not kept in the
+    One shuffle of the messages serves both tables. Few of them repeat an order, so they go to it
+    unsorted. Stored keys travel as bytes. The messages' own keys are neither moved nor kept in the
     intermediate table, since hashing an id again costs less than reading its key.
     """
 
@@ -120,8 +122,9 @@ def bulk_orders(staged: DataFrame, link: DataFrame, satellite: DataFrame) -> Dat
         return ~keys.where(F.col("stored_key") == F.col("key").outer()).exists()
 
     columns = ["order_id", "user_id", "product_id", "price", "status", *_ORIGIN]
-    keyed = staged.select(F.unhex(hash_key("order_id")).alias("key"), *columns)
-    flagged = first_per_key(keyed, ["key"], ["seq"]).select(
+    key, size = F.unhex(hash_key("order_id")), input_bytes(staged) + input_bytes(link)
+    dealt = dealt_for_sorting(_without_hot_repeats(staged.select(columns)), key, size)
+    flagged = first_per_key(dealt.withColumn("key", key), ["key"], ["seq"]).select(
         *columns,
         is_absent_from(link).alias("new_link"),
         is_absent_from(satellite).alias("new_details"),
@@ -223,6 +226,15 @@ def load_receipt(staged: DataFrame, loaded: Mapping[str, Written]) -> DataFrame:
     )
 
 
+def _without_hot_repeats(messages: DataFrame) -> DataFrame:
+    """Of an order that has too many messages for one task, keep only the first."""
+    if not (hot := find_hot_keys(messages, ["order_id"])):
+        return messages
+    is_hot = fingerprint(["order_id"]).isin(list(hot.pieces))
+    first = first_per_key(messages.where(is_hot), ["order_id"], ["seq"])
+    return messages.where(~is_hot).unionByName(first)
+
+
 def _new_hub_rows(staged: DataFrame, hub: Stored, business_key: str, key: str) -> DataFrame:
     """Ids repeat a lot, so they are reduced first and hashed afterwards."""
     first = first_per_key(staged.select(business_key, *_ORIGIN), [business_key], ["seq"])

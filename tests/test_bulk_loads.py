@@ -11,6 +11,8 @@ import pytest
 from orderloom import catalog
 from orderloom.lake.extracts import Archive
 from orderloom.mart.rows import from_vault
+from orderloom.operators import sizing
+from orderloom.operators.picks import first_per_key
 from orderloom.plans import queries as plans
 from orderloom.plans.ingestion import ingest
 from orderloom.schemas import (
@@ -26,8 +28,9 @@ from orderloom.schemas import (
 from orderloom.sources import store as store_module
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Transaction
+from orderloom.vault import load as load_module
 from orderloom.vault import model
-from orderloom.vault.load import load_vault
+from orderloom.vault.load import bulk_orders, load_vault
 from orderloom.vault.stored import StoredVault
 from tests.support import assert_same_rows, frame, md5, run_sql, settings, tuples, utc
 
@@ -163,3 +166,54 @@ def test_a_run_on_a_stored_vault_shuffles_its_orders_once_for_both_tables(
     expected = run_sql(odd_data, catalog.statements()["ingestion_run"])
     assert_same_rows(plans.ingestion_run(spark, odd_data), expected)
     assert not any("Exchange" in plans_written[t.name] for t in (LINK_ORDERS, SAT_ORDER_DETAILS))
+
+
+def shuffles_of_messages(spark, monkeypatch, rows: list[dict]) -> tuple[list[tuple], list]:
+    """The orders that a bulk load finds, and the shuffles of its plan that move prices."""
+    shuffles = []
+
+    def walk(node) -> None:
+        if node.nodeName() == "Exchange" and "price" in node.toString():
+            shuffles.append(node)
+        for number in range(node.children().size()):
+            walk(node.children().apply(number))
+
+    def recording(flagged):
+        flagged.collect()
+        walk(flagged._jdf.queryExecution().executedPlan())
+        return materialize(flagged)
+
+    monkeypatch.setattr(load_module, "materialize", recording)
+    stored = materialize(frame(spark, LINK_ORDERS, [{ORDER_KEY: md5(0)}])).rows
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        orders = bulk_orders(staged(spark, rows), stored, stored)
+    return tuples(orders, "seq", "order_id"), shuffles
+
+
+def test_messages_are_shuffled_once_unsorted_and_without_their_keys(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(sizing, "SORT_BYTES", 200, raising=False)
+    rows = [order(n) for n in range(50)] + [order(50, order_id=7)]
+    orders, (shuffle,) = shuffles_of_messages(spark, monkeypatch, rows)
+    assert orders == [(n, n) for n in range(1, 50)]
+    assert "Sort" not in shuffle.toString()
+    assert not {"key", ORDER_KEY} & set(shuffle.schema().fieldNames())
+    assert shuffle.numPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.mark.parametrize("hot", [7, None])
+def test_the_repeats_of_a_hot_order_do_not_meet_in_one_task(spark, as_if_huge, monkeypatch, hot):
+    rows = [order(n, order_id=hot) for n in range(300, 99, -1)] + [order(1), order(2)]
+    orders, shuffles = shuffles_of_messages(spark, monkeypatch, rows)
+    assert orders == [(1, 1), (2, 2), (100, hot)]
+    assert max(s.metrics().apply("shuffleRecordsWritten").value() for s in shuffles) == 3
+
+
+def test_rows_of_numbers_and_times_are_picked_whole_without_a_sort(spark):
+    rows = [order(2, user_id=1), order(1, price=None), order(3, product_id=8, price=None)]
+    rows += [order(3, product_id=None), order(4, user_id=None)]
+    narrow = staged(spark, rows).select("user_id", "seq", "product_id", "price", "load_date")
+    first = first_per_key(narrow, ["user_id"], ["seq"])
+    no_id, earliest, tied = tuples(first, "user_id", "seq", "product_id", "price")
+    assert (no_id, earliest) == ((None, 4, 1, 4), (1, 1, 1, None))
+    assert tied in ((3, 3, 8, None), (3, 3, None, 3))
+    assert "Sort" not in first._jdf.queryExecution().executedPlan().toString()
