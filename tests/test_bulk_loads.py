@@ -28,6 +28,7 @@ from orderloom.schemas import (
 from orderloom.sources import store as store_module
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Transaction
+from orderloom.staging.deliveries import stored_deliveries
 from orderloom.vault import load as load_module
 from orderloom.vault import model
 from orderloom.vault.load import bulk_orders, load_vault
@@ -217,3 +218,13 @@ def test_rows_of_numbers_and_times_are_picked_whole_without_a_sort(spark):
     assert (no_id, earliest) == ((None, 4, 1, 4), (1, 1, 1, None))
     assert tied in ((3, 3, 8, None), (3, 3, None, 3))
     assert "Sort" not in first._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(("count", "is_copied"), [(8, False), (9, True)])
+def test_only_a_long_backlog_is_copied_to_split_it(spark, count, is_copied):
+    backlog = staged(spark, [order(n, batch_id=12 - n % count) for n in range(2 * count)])
+    split = stored_deliveries(backlog)
+    assert [(batch_id, tuples(rows, "seq")) for batch_id, rows in split] == [
+        (12 - n, [(n,), (n + count,)]) for n in reversed(range(count))
+    ]
+    assert {rows.inputFiles() != backlog.inputFiles() for _, rows in split} == {is_copied}
